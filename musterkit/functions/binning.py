@@ -1,0 +1,35 @@
+"""Putting numbers into bins."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def equal_width_edges(low: float, high: float, bins: int) -> list[float]:
+    """The ``bins + 1`` edges from low to high. A single point is widened by 0.5 each way."""
+    if bins < 1:
+        raise ValueError(f"bins must be at least 1, not {bins}")
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    width = (high - low) / bins
+    return [low, *(low + i * width for i in range(1, bins)), high]
+
+
+def bin_index(value_sql: str, cuts: Sequence[float], *, right_closed: bool = False) -> Column:
+    """The bin, from 0 to ``len(cuts)``, of a SQL expression; null unless it is finite.
+
+    A value equal to a cut belongs to the bin above it, or with ``right_closed`` to the bin
+    below. The search compares with the sorted cuts themselves, because dividing by the bin
+    width misplaces values that lie on an edge.
+    """
+    goes_left = "<=" if right_closed else "<"
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        test = f"{value_sql} {goes_left} double('{cuts[middle]}')"
+        return f"if({test}, {search(first, middle)}, {search(middle + 1, last)})"
+
+    return F.expr(f"if(abs(double({value_sql})) < double('inf'), {search(0, len(cuts))}, NULL)")
