@@ -2,7 +2,7 @@
 
 Commas separate fields. A field that starts with a quote runs to its closing quote, and ``""``
 inside it is one quote. Other quotes and all backslashes are ordinary characters, and nothing is
-trimmed. The patterns are possessive, so a line of any length is matched in linear time.
+trimmed. Repeated groups are possessive, so a line of any length is matched without recursion.
 """
 
 import re
@@ -21,7 +21,7 @@ MISSING_TOKENS = (
 # The types that inference chooses from, narrowest first.
 INFERRED_TYPES = ("bigint", "double", "string")
 
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+FIELD = r'(?:"[^"]*(?:""[^"]*)*+"|(?!")[^,]*)'
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 

@@ -13,17 +13,25 @@ from pyspark.sql.types import DoubleType, FloatType
 from musterkit.functions.columns import ColumnOrName, to_column
 
 
+def _is_floating(frame: DataFrame, name: str) -> bool:
+    return isinstance(frame.schema[name].dataType, DoubleType | FloatType)
+
+
 def is_missing(frame: DataFrame, name: str) -> Column:
     """True where the column is null or NaN; never null itself."""
     value = to_column(name)
-    if isinstance(frame.schema[name].dataType, DoubleType | FloatType):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+    return F.isnull(value) | F.isnan(value) if _is_floating(frame, name) else F.isnull(value)
 
 
 def present(frame: DataFrame, name: str) -> Column:
     """The column, with NaN turned into null."""
-    return F.when(~is_missing(frame, name), to_column(name))
+    value = to_column(name)
+    return F.nanvl(value, F.lit(None)) if _is_floating(frame, name) else value
+
+
+def as_category(frame: DataFrame, name: str) -> Column:
+    """The column as text; null where it is missing."""
+    return present(frame, name).cast("string")
 
 
 def presence_flag(frame: DataFrame, name: str) -> Column:

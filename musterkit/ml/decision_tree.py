@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
-from musterkit.functions.missing import finite, present
+from musterkit.functions.missing import as_category, finite
 from musterkit.operators.frames import small_frame
 from musterkit.operators.order_statistics import running_totals
 from musterkit.storage import cached, materialize
@@ -80,7 +80,7 @@ def _value_counts(
     """Add up the rows ``_n`` and the positives ``_k`` per column and number or category."""
     no_value, no_category = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = {name: (finite(name), no_category) for name in numeric}
-    cells |= {name: (no_value, present(rows, name).cast("string")) for name in categorical}
+    cells |= {name: (no_value, as_category(rows, name)) for name in categorical}
     entries = [part for name, cell in cells.items() for part in (F.lit(name), *cell)]
     stacked = F.stack(F.lit(len(cells)), *entries).alias("column_name", "value", "category")
     return (

@@ -15,14 +15,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterkit.functions.binning import bin_index
 from musterkit.functions.missing import finite
 from musterkit.ml.preparation import (
     MARGINAL_WEIGHT,
@@ -30,17 +29,18 @@ from musterkit.ml.preparation import (
     PreparationModel,
     column_marginals,
 )
-from musterkit.ml.steps import Stage, parameter
+from musterkit.ml.steps import Stage, parameter, scaled
+from musterkit.operators.binning import with_bins
 from musterkit.operators.frames import melt, row_count
 from musterkit.operators.order_statistics import quantile_cuts
 from musterkit.operators.sampling import DEFAULT_SEED
 from musterkit.session import run_concurrently
-from musterkit.storage import cached
+from musterkit.storage import cached, checkpointed
 
 DEEPEST_TREE = 30
 DEFAULT_BINS = 32
-DEFAULT_BLOCKS = 50_000
-BLOCKS_PER_TASK = 8_000
+DEFAULT_BLOCKS = 25_000
+VECTOR = "_vector"
 
 FEATURE_CHOICES = {
     "sqrt": math.isqrt,
@@ -67,51 +67,82 @@ class ForestSettings:
             raise ValueError(f"max_features must be one of {tuple(FEATURE_CHOICES)}")
 
 
-class FeatureBins(Stage, Transformer):
-    """Replaces ``features`` by ``cell``, in which each leading number has become its bin.
-
-    Bin ``k`` holds the values above cut ``k - 1`` up to and including cut ``k``.
-    """
+class FeatureBins(Stage):
+    """The quantile bins of a forest. Bin ``k`` ends with cut ``k``, which it includes."""
 
     cuts = parameter("cuts", "the sorted cuts of each numeric feature, on the prepared scale")
 
-    def _transform(self, frame: DataFrame) -> DataFrame:
-        cuts = self.getOrDefault(self.cuts)
-        bins = [bin_index(f"features[{i}]", each, right_closed=True) for i, each in enumerate(cuts)]
-        flags = F.slice("features", len(cuts) + 1, F.size("features")).cast("array<int>")
-        return frame.withColumn("cell", F.concat(F.array(*bins), flags)).drop("features")
 
+@dataclass(frozen=True)
+class Cells:
+    """Reduces a row to all that the trees can see of it: its bins and its categories."""
+
+    preparation: PreparationModel
+    bins: FeatureBins
+
+    @property
+    def _bin_columns(self) -> list[str]:
+        return [f"_number_{i}_bin" for i in range(len(self.bins.getOrDefault("cuts")))]
+
+    @property
+    def _place_columns(self) -> list[str]:
+        return [f"_place_{i}" for i in range(len(self.preparation.getOrDefault("categories")))]
+
+    @property
+    def columns(self) -> list[str]:
+        """The whole-number columns that name a cell."""
+        return self._bin_columns + self._place_columns
 
-def _with_cell(frame: DataFrame, preparation: PreparationModel, bins: FeatureBins) -> DataFrame:
-    return bins.transform(preparation.transform(frame, {preparation.unseen: "ignore"}))
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add each row's cell. An unseen category sets no indicator."""
+        numbers = [name.removesuffix("_bin") for name in self._bin_columns]
+        values = self.preparation.numbers(frame) + self.preparation.places(frame, "ignore")
+        prepared = frame.withColumns(dict(zip(numbers + self._place_columns, values, strict=True)))
+        bin_starts = {
+            name: [math.nextafter(cut, math.inf) for cut in cuts]
+            for name, cuts in zip(numbers, self.bins.getOrDefault("cuts"), strict=True)
+        }
+        return with_bins(prepared, bin_starts).drop(*numbers)
+
+    def count(self, frame: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
+        """Count the rows ``n`` of each cell and each value of the ``by`` columns."""
+        return self.assign(frame).groupBy(*by, *self.columns).agg(row_count(weight).alias("n"))
+
+    def vector(self) -> Column:
+        """A cell as the trees' input: the feature vector, with bins in place of the numbers."""
+        bins, places = ([*map(F.col, names)] for names in (self._bin_columns, self._place_columns))
+        return array_to_vector(self.preparation.assemble(bins, places))
 
 
 @dataclass(frozen=True)
 class ForestModel:
     """A fitted preparation with the trees that were grown on its output."""
 
-    preparation: PreparationModel
-    bins: FeatureBins
+    cells: Cells
     trees: RandomForestClassificationModel
 
-    def with_cell(self, frame: DataFrame) -> DataFrame:
-        """Add ``cell``, all that the trees see of a row. An unseen category sets no indicator."""
-        return _with_cell(frame, self.preparation, self.bins)
+    @property
+    def preparation(self) -> PreparationModel:
+        """The fill values, ranges and categories that were learned in training."""
+        return self.cells.preparation
 
-    def score_cells(self, cells: DataFrame, leaves: str = "") -> DataFrame:
-        """Replace ``cell`` by ``probability``, the trees' mean, and ``predicted``, 1 above 0.5.
+    def score_cells(self, frame: DataFrame, leaves: str = "") -> DataFrame:
+        """Replace the cell by ``probability``, the trees' mean, and ``predicted``, 1 above 0.5.
 
-        If ``leaves`` names a column, it gets the number of the leaf that each tree reached.
+        A report that needs only counts can score `Cells.count` instead of every row. If
+        ``leaves`` names a column, it gets the number of the leaf that each tree reached.
         """
-        scored = self.trees.transform(
-            cells.withColumn("cell", array_to_vector(F.col("cell"))), {self.trees.leafCol: leaves}
+        vectors = frame.withColumn(VECTOR, self.cells.vector())
+        scored = self.trees.transform(vectors, {self.trees.leafCol: leaves} if leaves else None)
+        return (
+            scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+            .withColumn("predicted", F.expr("int(probability > 0.5)"))
+            .drop(VECTOR, *self.cells.columns)
         )
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-        return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int")).drop("cell")
 
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to each row of a table or stream; no shuffle."""
-        return self.score_cells(self.with_cell(frame))
+        return self.score_cells(self.cells.assign(frame))
 
     def score_or_refuse(self, frame: DataFrame) -> DataFrame:
         """Like `score`, but a row with an unseen category is marked ``refused`` and has no score."""
@@ -120,24 +151,17 @@ class ForestModel:
             {name: F.when(~F.col("refused"), F.col(name)) for name in ("probability", "predicted")}
         )
 
-    def count_cells(self, frame: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Count rows as ``(*by, cell, n)``, so that a report scores each cell and not each row."""
-        return self.with_cell(frame).groupBy(*by, "cell").agg(F.count("*").alias("n"))
-
     def save(self, path: str) -> None:
         """Save the preparation and the trees together, in a new folder."""
-        self.preparation.save(f"{path}/preparation")
-        self.bins.save(f"{path}/bins")
-        self.trees.save(f"{path}/trees")
+        parts = {"preparation": self.preparation, "bins": self.cells.bins, "trees": self.trees}
+        saves = (partial(part.save, f"{path}/{name}") for name, part in parts.items())
+        run_concurrently(SparkSession.active(), *saves)
 
     @classmethod
-    def load(cls, path: str) -> "ForestModel":
+    def load(cls, path: str) -> Self:
         """Load what `save` wrote."""
-        return cls(
-            PreparationModel.load(f"{path}/preparation"),
-            FeatureBins.load(f"{path}/bins"),
-            RandomForestClassificationModel.load(f"{path}/trees"),
-        )
+        cells = Cells(PreparationModel.load(f"{path}/preparation"), FeatureBins.load(f"{path}/bins"))
+        return cls(cells, RandomForestClassificationModel.load(f"{path}/trees"))
 
 
 def train_forest(
@@ -174,18 +198,15 @@ def train_forests(
             lambda: preparation.fit_marginals(marginals),
             lambda: _raw_cuts(marginals, preparation.getOrDefault("numericCols"), n_bins),
         )
-    bins = FeatureBins(
-        cuts=[
-            sorted({(cut - low) / ((high - low) or 1.0) for cut in cuts[name]})
-            for name, (low, high) in fitted.getOrDefault("ranges").items()
-        ]
-    )
-    cells = _with_cell(train, fitted, bins).groupBy("cell", F.col(label).alias("label"))
-    with cached(cells.agg(row_count(weight).alias("n"))) as counts:
+    ranges = fitted.getOrDefault("ranges")
+    prepared_cuts = [sorted({scaled(cut, *ranges[name]) for cut in cuts[name]}) for name in ranges]
+    cells = Cells(fitted, FeatureBins(cuts=prepared_cuts))
+    with cached(cells.count(train, [label], weight).withColumnRenamed(label, "label")) as counts:
         blocks = _bootstrap_blocks(counts, label, n_blocks)
-        grow = partial(_grow_trees, blocks, len(fitted.slots()), bins)
-        forests = run_concurrently(spark, *(partial(grow, each) for each in settings))
-    return [ForestModel(fitted, bins, trees) for trees in forests]
+        # Without their lineage, the blocks never lead back to the rows, and MLlib's tasks are small.
+        blocks = checkpointed(blocks.select(cells.vector().alias(VECTOR), "label", "weight"))
+    forests = run_concurrently(spark, *(partial(_grow_trees, blocks, cells, s) for s in settings))
+    return [ForestModel(cells, trees) for trees in forests]
 
 
 def _raw_cuts(marginals: DataFrame, names: Sequence[str], n_bins: int) -> dict[str, list[float]]:
@@ -210,32 +231,31 @@ def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame
     if n_unusable:
         raise ValueError(f"{label} must be 0 or 1, but {n_unusable} training rows differ")
     block_rows = math.ceil(n_rows / n_blocks)
-    n_tasks = math.ceil(max(n_cells, n_rows / block_rows) / BLOCKS_PER_TASK)
+    # More tasks share the rows, but each also sends statistics for every open node.
+    n_tasks = math.ceil(math.sqrt(max(n_cells, n_rows / block_rows)) / 40)
+    block = [*counts.columns, "part"]
     return (
         counts.selectExpr("*", f"(n + {block_rows - 1}) DIV {block_rows} AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .repartition(n_tasks, "cell", "label", "part")
-        .sortWithinPartitions("cell", "label", "part")
-        .select(
-            array_to_vector(F.col("cell")).alias("cell"),
-            "label",
-            F.expr("(n + part) DIV parts").alias("weight"),
-        )
+        .repartition(n_tasks, *block)
+        .sortWithinPartitions(*block)
+        .selectExpr("*", "(n + part) DIV parts AS weight")
     )
 
 
 def _grow_trees(
-    blocks: DataFrame, width: int, bins: FeatureBins, settings: ForestSettings
+    blocks: DataFrame, cells: Cells, settings: ForestSettings
 ) -> RandomForestClassificationModel:
+    width = len(cells.preparation.slots())
     forest = RandomForestClassifier(
-        featuresCol="cell",
+        featuresCol=VECTOR,
         weightCol="weight",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth or DEEPEST_TREE,
         # A number, because MLlib's own "sqrt" and "log2" go up to the next whole number.
         featureSubsetStrategy=str(FEATURE_CHOICES[settings.max_features](width)),
         impurity="gini",
-        maxBins=max(map(len, bins.getOrDefault("cuts")), default=0) + 2,
+        maxBins=max(map(len, cells.bins.getOrDefault("cuts")), default=0) + 2,
         cacheNodeIds=True,
         checkpointInterval=-1,
         seed=settings.seed,

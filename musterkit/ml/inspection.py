@@ -44,7 +44,7 @@ def tree_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
         return tree.assign(node_path=paths).drop(columns="node_no")
 
     features = F.lit([slot.feature for slot in model.preparation.slots()])
-    cuts = F.lit(model.bins.getOrDefault("cuts")).cast("array<array<double>>")
+    cuts = F.lit(model.cells.bins.getOrDefault("cuts")).cast("array<array<double>>")
     # The trees split between bins. Indicators have no cuts and keep their own threshold.
     threshold = F.coalesce(F.get(F.get(cuts, "slot"), F.col("split_at").cast("int")), "split_at")
     nodes = _stored_nodes(spark, model).select(
@@ -69,7 +69,7 @@ def tree_votes(model: ForestModel, frame: DataFrame, key: str) -> DataFrame:
         F.col("probability").alias("tree_probability"),
     )
     reached = (
-        model.score_cells(model.with_cell(frame), leaves="leaves")
+        model.score_cells(model.cells.assign(frame), leaves="leaves")
         .select(key, "probability", F.posexplode(vector_to_array(F.col("leaves"))))
         .selectExpr(
             key, "pos + 1 AS tree_no", "int(col) AS leaf_no", "probability AS forest_probability"

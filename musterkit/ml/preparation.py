@@ -17,6 +17,7 @@ from musterkit.ml.steps import (
     HasUnseen,
     RangeScaler,
     Stage,
+    category_place,
     filled,
     indicators,
     parameter,
@@ -67,16 +68,26 @@ class PreparationModel(Stage, Model, HasUnseen):
     def _filled(self, frame: DataFrame, name: str) -> Column:
         return filled(frame, name, self.getOrDefault(self.fills)[name])
 
-    def _transform(self, frame: DataFrame) -> DataFrame:
-        numbers = [
-            scaled(self._filled(frame, name), *ends)
-            for name, ends in self.getOrDefault(self.ranges).items()
-        ]
-        blocks = [
-            indicators(self._filled(frame, name), name, known, self.getOrDefault(self.unseen))
+    def numbers(self, frame: DataFrame) -> list[Column]:
+        """Each numeric column, filled and scaled."""
+        ranges = self.getOrDefault(self.ranges)
+        return [scaled(self._filled(frame, name), *ends) for name, ends in ranges.items()]
+
+    def places(self, frame: DataFrame, unseen: str) -> list[Column]:
+        """Each categorical column, filled and turned into its `category_place`."""
+        return [
+            category_place(self._filled(frame, name), name, known, unseen)
             for name, known in self.getOrDefault(self.categories).items()
         ]
-        return frame.withColumn("features", F.concat(F.array(*numbers), *blocks))
+
+    def assemble(self, numbers: Sequence[Column], places: Sequence[Column]) -> Column:
+        """The feature array: the numbers, followed by the indicators of the places."""
+        widths = map(len, self.getOrDefault(self.categories).values())
+        return F.concat(F.array(*numbers), *map(indicators, places, widths))
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        places = self.places(frame, self.getOrDefault(self.unseen))
+        return frame.withColumn("features", self.assemble(self.numbers(frame), places))
 
     def has_unseen_category(self, frame: DataFrame) -> Column:
         """True for rows with a category that training lacked. A missing one is filled instead."""

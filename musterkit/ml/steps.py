@@ -15,8 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.functions.columns import ColumnOrName
-from musterkit.functions.missing import finite, present
+from musterkit.functions.missing import as_category, finite
 from musterkit.operators.frames import collect_bounded, melt, row_count
 from musterkit.operators.order_statistics import medians, numeric_value_counts
 from musterkit.operators.profile import value_ranges
@@ -28,33 +27,41 @@ MAX_CATEGORIES = 10_000
 UNSEEN_POLICIES = ("error", "ignore", "refuse")
 
 
+def _usable(frame: DataFrame, name: str, fill: float | str) -> Column:
+    return as_category(frame, name) if isinstance(fill, str) else finite(name)
+
+
 def filled(frame: DataFrame, name: str, fill: float | str) -> Column:
-    """The column with ``fill`` in place of missing categories, or of numbers that are not finite."""
-    value = present(frame, name).cast("string") if isinstance(fill, str) else finite(name)
-    return F.coalesce(value, F.lit(fill))
+    """The column with ``fill`` for missing categories, or for numbers that are not finite."""
+    return F.coalesce(_usable(frame, name, fill), F.lit(fill))
 
 
-def scaled(number: ColumnOrName, low: float, high: float) -> Column:
+def scaled(number: Column | float, low: float, high: float) -> Column | float:
     """Map low to 0 and high to 1, without clipping. A zero range counts as 1."""
-    return (finite(number) - low) / ((high - low) or 1.0)
+    return (number - low) / ((high - low) or 1.0)
 
 
-def indicators(category: Column, name: str, known: Sequence[str], unseen: str) -> Column:
-    """An array with 1.0 at the category's place in ``known`` and 0.0 elsewhere.
+def category_place(category: Column, name: str, known: Sequence[str], unseen: str) -> Column:
+    """The category's place in ``known``, from 1.
 
-    For any other value, ``unseen`` picks an ``error``, all zeros (``ignore``) or null (``refuse``).
+    For any other value, ``unseen`` picks an ``error``, 0 (``ignore``) or null (``refuse``).
     """
     if unseen not in UNSEEN_POLICIES:
         raise ValueError(f"unseen must be one of {UNSEEN_POLICIES}, not {unseen!r}")
-    zero = F.lit(0.0)
     place = F.array_position(F.lit(list(known)), category).cast("int")
-    block = F.when(place > 0, F.array_insert(F.array_repeat(zero, len(known) - 1), place, 1.0))
-    if unseen == "refuse":
-        return block
     if unseen == "ignore":
-        return block.otherwise(F.array_repeat(zero, len(known)))
+        return place
+    if unseen == "refuse":
+        return F.nullifzero(place)
     message = F.concat_ws(": ", F.lit(f"unseen category in column {name}"), category)
-    return block.otherwise(F.raise_error(message))
+    return F.when(place > 0, place).otherwise(F.raise_error(message))
+
+
+def indicators(place: Column, width: int) -> Column:
+    """An array of 0.0 with 1.0 at a `category_place`: all 0.0 for place 0, and null for null."""
+    # One spare entry in front takes the 1.0 of place 0.
+    padded = F.array_insert(F.array_repeat(F.lit(0.0), width), place + 1, 1.0)
+    return F.slice(padded, 2, width)
 
 
 def parameter(name: str, doc: str) -> Param:
@@ -91,7 +98,7 @@ class HasUnseen(Params):
 class _ColumnEstimator(Stage, Estimator, HasInputCols, HasRowWeight):
     def _category_counts(self, frame: DataFrame) -> DataFrame:
         weight = self.row_weight()
-        texts = {name: present(frame, name).cast("string") for name in self.getInputCols()}
+        texts = {name: as_category(frame, name) for name in self.getInputCols()}
         cells = melt(frame, texts, "category", [weight] if weight else [])
         grouped = cells.where(F.col("category").isNotNull()).groupBy("column_name", "category")
         return grouped.agg(row_count(weight).alias("n"))
@@ -114,8 +121,8 @@ class ExactImputerModel(Stage, Model):
         columns = {name: filled(frame, name, fill) for name, fill in fills.items()}
         if self.isSet(self.flagSuffix):
             for name, fill in fills.items():
-                value = present(frame, name) if isinstance(fill, str) else finite(name)
-                columns[name + self.getOrDefault(self.flagSuffix)] = value.isNull()
+                flag = name + self.getOrDefault(self.flagSuffix)
+                columns[flag] = _usable(frame, name, fill).isNull()
         return frame.withColumns(columns)
 
 
@@ -166,7 +173,7 @@ class RangeScalerModel(Stage, Model):
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         ranges = self.getOrDefault(self.ranges)
-        return frame.withColumns({name: scaled(name, *ends) for name, ends in ranges.items()})
+        return frame.withColumns({name: scaled(finite(name), *ranges[name]) for name in ranges})
 
 
 class RangeScaler(_ColumnEstimator):
@@ -183,13 +190,12 @@ class CategoryEncoderModel(Stage, Model, HasUnseen):
     categories = parameter("categories", "the sorted categories of each column")
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        unseen = self.getOrDefault(self.unseen)
-        return frame.withColumns(
-            {
-                name: indicators(present(frame, name).cast("string"), name, known, unseen)
-                for name, known in self.getOrDefault(self.categories).items()
-            }
-        )
+        blocks = {}
+        for name, known in self.getOrDefault(self.categories).items():
+            category = as_category(frame, name)
+            place = category_place(category, name, known, self.getOrDefault(self.unseen))
+            blocks[name] = indicators(place, len(known))
+        return frame.withColumns(blocks)
 
 
 class CategoryEncoder(_ColumnEstimator, HasUnseen):

@@ -8,13 +8,14 @@ once, so pass a cached or written table.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterkit.functions.missing import finite
+from musterkit.operators.binning import with_bins
 from musterkit.operators.frames import melt, row_count
 
+SLICE_ROWS = 100_000
 SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 
@@ -28,51 +29,57 @@ def numeric_value_counts(
     return grouped.agg(row_count(weight).alias("n"))
 
 
-def _with_slice(counts: DataFrame) -> DataFrame:
-    """Number ranges of ``value`` that hold about equally many rows, in ascending order."""
-    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SLICES)
-    shares = [i / n_slices for i in range(1, n_slices)]
-    cuts = sorted(set(counts.approxQuantile("value", shares, 0.25 / n_slices))) or [0.0]
-    slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="value", outputCol="_slice")
-    return slicer.transform(counts)
+def _window_totals(keys: Sequence[str], measures: Sequence[str]) -> dict[str, Column]:
+    """The columns of `running_totals`, for groups that are known to fit one task."""
+    ordered = Window.partitionBy(*keys).orderBy("value")
+    smaller = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"previous_value": F.max("value").over(smaller)}
+    for name in measures:
+        totals[f"{name}_below"] = F.coalesce(F.sum(name).over(smaller), F.lit(0))
+        totals[f"{name}_total"] = F.sum(name).over(whole)
+    return totals
 
 
 def running_totals(
-    counts: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("n",)
+    counts: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str] = ("n",),
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``previous_value``, and for each measure ``<measure>_below`` and ``<measure>_total``.
 
     These are the group's next smaller value, the measure's sum over all smaller values, and its
-    sum over the group. The values are cut into slices that are summed in parallel. Each slice
-    starts with a carry row that stands for all slices before it, so the cuts, which are only
-    estimated, change the balance of the work and never the result.
+    sum over the group. A table of more than ``slice_rows`` is cut into ranges of values that are
+    summed in parallel. Each slice starts with a carry row that stands for all slices before it,
+    so the cuts, which are only estimated, affect the balance of the work and never the result.
     """
-    sliced = _with_slice(counts)
+    n_rows = counts.count()
+    if n_rows <= slice_rows:
+        return counts.withColumns(_window_totals(keys, measures))
 
-    slices = sliced.groupBy(*keys, "_slice").agg(
-        F.max("value").alias("_last"), *(F.sum(name).alias(f"_{name}") for name in measures)
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = min(math.ceil(n_rows / slice_rows), SLICES_PER_TASK * n_tasks, MAX_SLICES)
+    shares = [i / n_slices for i in range(1, n_slices)]
+    sliced = with_bins(counts, {"value": set(counts.approxQuantile("value", shares, 0.25 / n_slices))})
+
+    slice_keys = [*keys, "value_bin"]
+    slices = sliced.groupBy(*slice_keys).agg(
+        F.max("value").alias("value"), *(F.sum(name).alias(name) for name in measures)
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = slices.select(
-        *keys,
-        "_slice",
+    carries = slices.withColumns(_window_totals(keys, measures)).select(
+        *slice_keys,
         F.lit(True).alias("_carry"),
-        F.max("_last").over(earlier).alias("value"),
-        *(F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(name) for name in measures),
-        *(F.sum(f"_{name}").over(whole).alias(f"{name}_total") for name in measures),
+        F.col("previous_value").alias("value"),
+        *(F.col(f"{name}_below").alias(name) for name in measures),
+        *(f"{name}_total" for name in measures),
     )
-
-    within = Window.partitionBy(*keys, "_slice").orderBy("value")
-    smaller = within.rowsBetween(Window.unboundedPreceding, -1)
-    totals = {"previous_value": F.max("value").over(smaller)}
-    for name in measures:
-        totals[f"{name}_below"] = F.sum(name).over(smaller)
-        totals[f"{name}_total"] = F.max(f"{name}_total").over(smaller)
+    from_carry = Window.partitionBy(*slice_keys).orderBy("value")
+    totals = _window_totals(slice_keys, measures) | {
+        f"{name}_total": F.first(f"{name}_total").over(from_carry) for name in measures
+    }
     summed = sliced.unionByName(carries, allowMissingColumns=True).withColumns(totals)
-    return summed.where(F.col("_carry").isNull()).drop("_slice", "_carry")
+    return summed.where(F.col("_carry").isNull()).select(*counts.columns, *totals)
 
 
 def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

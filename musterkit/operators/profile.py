@@ -5,13 +5,13 @@ The number of scans does not grow with the number of columns.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from musterkit.functions.binning import bin_index, equal_width_edges
-from musterkit.functions.columns import quoted
-from musterkit.functions.missing import finite, is_missing, present
+from musterkit.functions.columns import to_column
+from musterkit.functions.missing import as_category, finite, is_missing
+from musterkit.operators.binning import equal_width_edges, with_bins
 from musterkit.operators.frames import melt, small_frame
 from musterkit.operators.relational import stack
 
@@ -37,7 +37,7 @@ def column_summary(frame: DataFrame) -> DataFrame:
 
 def categories(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """One ``(column_name, category)`` row per non-missing cell, with the value as text."""
-    cells = melt(frame, {name: present(frame, name).cast("string") for name in names}, "category")
+    cells = melt(frame, {name: as_category(frame, name) for name in names}, "category")
     return cells.where(F.col("category").isNotNull())
 
 
@@ -90,9 +90,9 @@ def histogram_edges(
     return {name: equal_width_edges(low, high, bins) for name, (low, high) in ranges.items()}
 
 
-def histogram_bin(name: str, edges: Sequence[float]) -> Column:
-    """The bin of a value within the edges. The last bin includes its upper edge."""
-    return bin_index(quoted(name), edges[1:-1])
+def with_histogram_bins(frame: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add each column's bin as ``<column>_bin``. The last bin includes its upper edge."""
+    return with_bins(frame, {name: each[1:-1] for name, each in edges.items()})
 
 
 def histogram(frame: DataFrame, names: Sequence[str], bins: int = DEFAULT_BINS) -> DataFrame:
@@ -108,7 +108,8 @@ def histogram(frame: DataFrame, names: Sequence[str], bins: int = DEFAULT_BINS)
     )
     if not edges:
         return empty_bins
-    binned = melt(frame, {name: histogram_bin(name, edges[name]) for name in edges}, "bin_no")
+    bin_columns = {name: to_column(f"{name}_bin") for name in edges}
+    binned = melt(with_histogram_bins(frame, edges), bin_columns, "bin_no")
     values = binned.where(F.col("bin_no").isNotNull()).withColumn("n", F.lit(1))
     return (
         empty_bins.unionByName(values, allowMissingColumns=True)
@@ -134,17 +135,18 @@ def compare_distributions(
     or ``above`` it. Values that are missing or not finite form the null band.
     """
     edges = histogram_edges(train, numeric, bins) if numeric else {}
-    bands = {name: present(train, name).cast("string") for name in categorical}
+    bands = {name: as_category(train, name) for name in categorical}
     for name in numeric:
         if name not in edges:
             raise ValueError(f"column {name} has no finite training value to build bands from")
         bands[name] = (
             F.when(finite(name) < edges[name][0], "below")
             .when(finite(name) > edges[name][-1], "above")
-            .otherwise(histogram_bin(name, edges[name]).cast("string"))
+            .otherwise(to_column(f"{name}_bin").cast("string"))
         )
-    sides = {"train": melt(train, bands, "band"), "new": melt(new, bands, "band")}
-    counts = stack(sides, "side").groupBy("column_name", "band").agg(
-        *(F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides)
+    sides = {"train": train, "new": new}
+    banded = melt(with_histogram_bins(stack(sides, "_side"), edges), bands, "band", ["_side"])
+    counts = banded.groupBy("column_name", "band").agg(
+        *(F.count_if(F.col("_side") == side).alias(f"n_{side}") for side in sides)
     )
     return _with_shares(counts, {f"share_{side}": f"n_{side}" for side in sides})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import as_rows
-from musterkit.functions.missing import finite, is_missing, present
+from musterkit.functions.missing import as_category, finite, is_missing
 from musterkit.functions.text import piece_count
 from musterkit.operators.joins import lookup_join
 from musterkit.operators.profile import categories, distinct_values, value_ranges
@@ -103,7 +103,7 @@ def input_problems(
         )
         cells.append({"column_name": name, "category": None, "problem": problem})
     for name in categorical:
-        category = present(new, name).cast("string")
+        category = as_category(new, name)
         problem = F.when(category.isNull(), "missing").otherwise("unseen_category")
         cells.append({"column_name": name, "category": category, "problem": problem})
 

@@ -58,7 +58,7 @@ def forest_accuracy_by_group(
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
     model = train_survival_model(side_rows(sided, "train"), settings)
     groups = ["pclass", "sex"]
-    scored = model.score_cells(model.count_cells(sided, [*groups, "side", LABEL]))
+    scored = model.score_cells(model.cells.count(sided, [*groups, "side", LABEL]))
     test_label = F.when(F.col("side") == "test", F.col(LABEL))
     cells = scored.groupBy(*groups).agg(F.sum("n").alias("n"), *binary_cells(test_label, weight="n"))
     return _with_test_accuracy(cells, *groups, "n")
@@ -70,7 +70,7 @@ def forest_threshold_confusion(
     """Show the test confusion counts and accuracy at every fifth percent of cut-off."""
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
     model = train_survival_model(side_rows(sided, "train"), settings)
-    scored = model.score_cells(model.count_cells(side_rows(sided, "test"), [LABEL]))
+    scored = model.score_cells(model.cells.count(side_rows(sided, "test"), [LABEL]))
     cells = confusion_by_cutoff(scored, LABEL, range(0, 101, 5), weight="n")
     return _with_test_accuracy(cells, "cutoff_pct")
 
@@ -120,7 +120,7 @@ def forest_parameter_search(
     sided = labelled_holdout(load_passengers(spark, data_dir), seed)
     models = train_forests(side_rows(sided, "train"), LABEL, standard_preparation(), candidates)
 
-    with cached(models[0].count_cells(sided, ["side", LABEL])) as cells:
+    with cached(models[0].cells.count(sided, ["side", LABEL])) as cells:
 
         def judge(model: ForestModel) -> dict:
             sides = accuracy(model.score_cells(cells), LABEL, by=["side"], weight="n")

@@ -13,7 +13,7 @@ from musterkit.functions.missing import finite, presence_flag
 from musterkit.functions.text import title
 from musterkit.operators.groups import group_mean, group_mean_interval, group_mean_subtotals
 from musterkit.operators.order_statistics import medians
-from musterkit.operators.profile import DEFAULT_BINS, histogram_bin, histogram_edges
+from musterkit.operators.profile import DEFAULT_BINS, histogram_edges, with_histogram_bins
 from musterkit.operators.sampling import DEFAULT_SEED
 from musterkit.sources.tables import LABEL, load_passengers
 from musterkit.storage import materialize
@@ -58,9 +58,10 @@ def survival_by_age_bin(spark: SparkSession, data_dir: str, bins: int = DEFAULT_
     """Show survival for each sex and bin of the age histogram; unknown ages are bin -1."""
     passengers = load_passengers(spark, data_dir)
     edges = histogram_edges(passengers, ["age"], bins).get("age", [])
-    bin_no = F.coalesce(histogram_bin("age", edges), F.lit(UNKNOWN_AGE_BIN))
+    bin_no = F.coalesce("age_bin", F.lit(UNKNOWN_AGE_BIN))
+    binned = with_histogram_bins(passengers, {"age": edges}).withColumn("bin_no", bin_no)
     lower_edge = F.get(F.lit(edges).cast("array<double>"), "bin_no")
-    return survival_rates(passengers.withColumn("bin_no", bin_no), ["sex", "bin_no"]).select(
+    return survival_rates(binned, ["sex", "bin_no"]).select(
         "sex", "bin_no", lower_edge.alias("lower_edge"), "n", "n_labelled", "survival_rate"
     )
 

@@ -45,7 +45,7 @@ def _coverage_flags(sided: DataFrame) -> dict[str, bool]:
 
 def _holdout_counts(model: ForestModel, sided: DataFrame) -> DataFrame:
     is_test = F.col("side") == "test"
-    return model.score_cells(model.count_cells(sided, ["side", LABEL])).agg(
+    return model.score_cells(model.cells.count(sided, ["side", LABEL])).agg(
         count_where(~is_test, "n").alias("n_train"),
         count_where(is_test, "n").alias("n_test"),
         count_where(~is_test & (F.col(LABEL) == F.col("predicted")), "n").alias("n_train_correct"),

@@ -44,6 +44,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, new_folder(frame.sparkSession, "stage"))
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but the rows also keep their partitions and their order."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of one block. Lost partitions are recomputed from lineage."""
