@@ -44,3 +44,13 @@ def finite(number: ColumnOrName) -> Column:
     value = to_column(number).cast("double")
     # Spark orders NaN above infinity, so one comparison excludes both.
     return F.when(F.abs(value) < math.inf, value)
+
+
+def usable(frame: DataFrame, name: str, like: float | str) -> Column:
+    """The column as a category if ``like`` is text, else as a finite number."""
+    return as_category(frame, name) if isinstance(like, str) else finite(name)
+
+
+def filled(frame: DataFrame, name: str, fill: float | str) -> Column:
+    """The column with ``fill`` for missing categories, or for numbers that are not finite."""
+    return F.coalesce(usable(frame, name, fill), F.lit(fill))

@@ -1,42 +1,93 @@
 """Exact Gini splits for a 0/1 label, and a small tree of them that a person can read.
 
-Unlike MLlib's binned search, every midpoint between neighbouring values is a candidate. The rows
-are counted per value first, and the left side of each candidate is a distributed running total.
+Unlike in MLlib's binned search, every midpoint between neighbouring values is a candidate. A
+search takes two scans. The first rules out the ranges of each number that cannot hold the best
+split, after Alsabti, Ranka and Singh, "CLOUDS: A Decision Tree Classifier for Large Datasets"
+(1998). The second counts the remaining values, whose running totals are the candidates' sides.
+
+Throughout, ``n`` counts rows and ``k`` the positive ones. The *cost* of a split is the sum of
+``k * (n - k) / n`` over its two sides.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
 from musterkit.functions.missing import as_category, finite
-from musterkit.operators.frames import small_frame
-from musterkit.operators.order_statistics import running_totals
-from musterkit.storage import cached, materialize
+from musterkit.operators.frames import melt_fields, small_frame
+from musterkit.operators.order_statistics import running_totals, window_totals
+from musterkit.operators.summary import log_bucket
+from musterkit.storage import checkpointed
 
 # Each node's split is collected, and a tree of this depth is already past reading.
 DEEPEST_TREE = 8
 
+NODE_COLUMN = ["node_id", "column_name"]
+
+
+def _cost(n_left: str, k_left: str) -> Column:
+    sides = [(n_left, k_left), (f"n_total - ({n_left})", f"k_total - ({k_left})")]
+    return F.expr(" + ".join(f"({k}) / greatest({n}, 1) * ({n} - ({k}))" for n, k in sides))
+
+
+def _promising_ranges(cells: DataFrame, per: str) -> DataFrame:
+    """For each node and numeric column that may win, the values between which its best split lies.
+
+    The cost is concave, so no split inside a bucket can beat sending only the bucket's positives
+    left, or only its negatives. A bucket is out if even that loses to a split between buckets.
+    The windows are safe because a column has a bounded number of buckets.
+    """
+    buckets = cells.dropna(subset="value").groupBy(*NODE_COLUMN, log_bucket(F.col("value"))).agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("value"),
+        F.count("*").alias("n"),
+        F.sum("k").alias("k"),
+    )
+    before, after = _cost("n_below", "k_below"), _cost("n_below + n", "k_below + k")
+    inside = F.least(_cost("n_below + k", "k_below + k"), _cost("n_below + n - k", "k_below"))
+    rated = buckets.withColumns(window_totals(NODE_COLUMN, ["n", "k"])).withColumns(
+        {
+            "bound": F.least(before, after, F.when(F.expr("low < value"), inside)),
+            "to_beat": F.min(after).over(Window.partitionBy(per)),
+        }
+    )
+    # The margin covers floating-point error, which must never rule out a tie.
+    promising = rated.where("bound <= to_beat * (1 + 1e-12)").groupBy(*NODE_COLUMN)
+    return promising.agg(F.min("low").alias("low"), F.max("value").alias("high"))
+
+
+def _value_counts(cells: DataFrame, per: str) -> DataFrame:
+    """Count each category, and each number of a promising range.
+
+    Numbers beyond the range count as its nearer end, which changes no split within it.
+    """
+    # At most one row for each node and column.
+    ranges = F.broadcast(_promising_ranges(cells, per))
+    clamped = F.expr("CASE WHEN value < low THEN low WHEN value >= low THEN least(value, high) END")
+    return (
+        cells.join(ranges, NODE_COLUMN, "left")
+        .groupBy(*NODE_COLUMN, clamped.alias("value"), "category")
+        .agg(F.count("*").alias("n"), F.sum("k").alias("k"))
+    )
+
 
-def _candidates(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _candidates(counts: DataFrame) -> DataFrame:
     """Every split with two non-empty sides, with the rows and the positives of each side."""
-    midpoint = F.col("previous_value") / 2 + F.col("value") / 2
-    numeric = running_totals(counts.where(F.col("value").isNotNull()), keys, ["n", "k"]).select(
-        *keys,
-        # Between adjacent doubles, the midpoint may fall on the upper one.
-        F.when(midpoint < F.col("value"), midpoint).otherwise(F.col("previous_value")).alias("threshold"),
-        "category",
-        F.col("n_below").alias("n"),
-        F.col("k_below").alias("k"),
-        "n_total",
-        "k_total",
+    midpoint = "previous_value / 2 + value / 2"
+    # Between adjacent doubles, the midpoint may fall on the upper one.
+    threshold = F.expr(f"if({midpoint} < value, {midpoint}, previous_value)")
+    numbers = running_totals(counts.dropna(subset="value"), NODE_COLUMN, ["n", "k"]).withColumns(
+        {"threshold": threshold, "n": F.col("n_below"), "k": F.col("k_below")}
     )
-    categories = counts.where(F.col("category").isNotNull()).withColumnRenamed("value", "threshold")
-    # One row per column and node.
-    totals = categories.groupBy(*keys).agg(F.sum("n").alias("n_total"), F.sum("k").alias("k_total"))
-    sides = numeric.unionByName(categories.join(F.broadcast(totals), list(keys))).selectExpr(
-        *keys,
+    categories = counts.dropna(subset="category")
+    totals = categories.groupBy(*NODE_COLUMN).agg(
+        F.sum("n").alias("n_total"), F.sum("k").alias("k_total")
+    )
+    categories = categories.join(F.broadcast(totals), NODE_COLUMN)
+    sides = numbers.unionByName(categories, allowMissingColumns=True).selectExpr(
+        *NODE_COLUMN,
         "threshold",
         "category",
         "n AS n_left",
@@ -47,13 +98,13 @@ def _candidates(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sides.where("n_left > 0 AND n_right > 0")
 
 
-def _lowest_cost(candidates: DataFrame, per: str, names: Sequence[str]) -> DataFrame:
-    """Keep the best candidate for each value of ``per``, and add its weighted Gini ``impurity``.
+def _cheapest(candidates: DataFrame, per: str, names: Sequence[str]) -> DataFrame:
+    """Keep the best candidate for each value of ``per``.
 
-    The cost, the sum of ``k * (n - k) / n`` over both sides, is ranked as an exact fraction. In
-    floating point, equal costs can differ in the last bit, and ties would break by accident.
+    The cost is ranked by the whole part and twelve decimals of its exact fraction. In floating
+    point, equal costs can differ in the last bit, and ties would break by accident.
     """
-    fraction = candidates.selectExpr(
+    fractions = candidates.selectExpr(
         "*",
         "CAST(k_left AS DECIMAL(38, 0)) * (n_left - k_left) * n_right"
         " + CAST(k_right AS DECIMAL(38, 0)) * (n_right - k_right) * n_left AS numerator",
@@ -66,28 +117,19 @@ def _lowest_cost(candidates: DataFrame, per: str, names: Sequence[str]) -> DataF
         "threshold",
         "category",
     )
-    best = fraction.groupBy(per).agg(F.min_by(F.struct(*candidates.columns), rank).alias("best"))
-    return best.select("best.*").selectExpr(
-        "*",
-        "2 * (k_left / n_left * (n_left - k_left) + k_right / n_right * (n_right - k_right))"
-        " / (n_left + n_right) AS impurity",
-    )
+    best = F.min_by(F.struct(*candidates.columns), rank)
+    return fractions.groupBy(per).agg(best.alias("best")).select("best.*")
 
 
-def _value_counts(
-    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], by: Sequence[str] = ()
+def _best_splits(
+    rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], per: str
 ) -> DataFrame:
-    """Add up the rows ``_n`` and the positives ``_k`` per column and number or category."""
-    no_value, no_category = F.lit(None).cast("double"), F.lit(None).cast("string")
-    cells = {name: (finite(name), no_category) for name in numeric}
-    cells |= {name: (no_value, as_category(rows, name)) for name in categorical}
-    entries = [part for name, cell in cells.items() for part in (F.lit(name), *cell)]
-    stacked = F.stack(F.lit(len(cells)), *entries).alias("column_name", "value", "category")
-    return (
-        rows.select(*by, "_n", "_k", stacked)
-        .groupBy(*by, "column_name", "value", "category")
-        .agg(F.sum("_n").alias("n"), F.sum("_k").alias("k"))
-    )
+    """The best split of each ``node_id`` or of each ``column_name``, as ``per`` says."""
+    values = {name: {"value": finite(name)} for name in numeric}
+    values |= {name: {"category": as_category(rows, name)} for name in categorical}
+    types = {"value": "double", "category": "string"}
+    cells = melt_fields(rows, values, types, ["node_id", label]).withColumnRenamed(label, "k")
+    return _cheapest(_candidates(checkpointed(_value_counts(cells, per))), per, list(values))
 
 
 def best_split_per_column(
@@ -98,22 +140,29 @@ def best_split_per_column(
     Numbers at most ``threshold`` go left, or one ``category`` does. A column is judged on the
     rows where it has a finite value or a category, and ties go to the smallest.
     """
-    rows = frame.withColumns({"_n": F.lit(1), "_k": to_column(label)})
-    counts = materialize(_value_counts(rows, numeric, categorical))
-    best = _lowest_cost(_candidates(counts, ["column_name"]), "column_name", [*numeric, *categorical])
-    return best.select("column_name", "threshold", "category", "n_left", "n_right", "impurity")
+    root = frame.withColumn("node_id", F.lit(1))
+    return _best_splits(root, label, numeric, categorical, per="column_name").selectExpr(
+        "column_name",
+        "threshold",
+        "category",
+        "n_left",
+        "n_right",
+        "2 * (k_left / n_left * (n_left - k_left) + k_right / n_right * (n_right - k_right))"
+        " / (n_left + n_right) AS impurity",
+    )
 
 
-def _child_node(splits: Mapping[int, Row]) -> Column:
-    """The node that a row moves on to; null if its own is a leaf."""
-    children = []
-    for node_id, split in splits.items():
-        value = to_column(split.column_name)
-        is_numeric = split.category is None
-        goes_left = value <= split.threshold if is_numeric else value.cast("string") == split.category
-        child = F.when(goes_left, 2 * node_id).otherwise(2 * node_id + 1)
-        children.append(F.when(F.col("node_id") == node_id, child))
-    return F.coalesce(*children)
+def _leaf(splits: Mapping[int, Row], node_id: int = 1) -> Column:
+    """The node at which a row ends when it follows the splits from ``node_id`` down."""
+    split = splits.get(node_id)
+    if split is None:
+        return F.lit(node_id)
+    value = to_column(split.column_name)
+    if split.category is None:
+        goes_left = value <= split.threshold
+    else:
+        goes_left = value.cast("string") == split.category
+    return F.when(goes_left, _leaf(splits, 2 * node_id)).otherwise(_leaf(splits, 2 * node_id + 1))
 
 
 def grow_tree(
@@ -126,36 +175,25 @@ def grow_tree(
     """Grow one tree on filled columns: ``node_id, feature, threshold, category, n, n_positive``.
 
     The root is node 1, and node ``i`` has the children ``2i`` (test true) and ``2i + 1``. Ties go
-    to the column named first. The input is scanned once, and all nodes of a level are split by
-    the same jobs.
+    to the column named first. All nodes of a level are split by the same two scans.
     """
     if not 1 <= max_depth <= DEEPEST_TREE:
         raise ValueError(f"max_depth must be 1 to {DEEPEST_TREE}, not {max_depth}")
-    names = [*numeric, *categorical]
-    distinct = frame.groupBy(*map(to_column, names)).agg(
-        F.count("*").alias("_n"), F.sum(to_column(label)).alias("_k")
-    )
+    sizes = {1: tuple(frame.agg(F.count("*"), F.count_if(to_column(label) == 1)).first())}
     splits: dict[int, Row] = {}
-    with cached(distinct):
-        n, k = distinct.agg(F.sum("_n"), F.sum("_k")).first()
-        sizes = {1: (n or 0, k or 0)}
-        rows = distinct.withColumn("node_id", F.lit(1))
-        for _ in range(max_depth):
-            with cached(_value_counts(rows, numeric, categorical, ["node_id"])) as counts:
-                best = _lowest_cost(_candidates(counts, ["node_id", "column_name"]), "node_id", names)
-                mixed = best.where("k_left + k_right NOT IN (0, n_left + n_right)")
-                level = {split.node_id: split for split in mixed.collect()}
-            if not level:
-                break
-            for node_id, split in level.items():
-                sizes[2 * node_id] = (split.n_left, split.k_left)
-                sizes[2 * node_id + 1] = (split.n_right, split.k_right)
-            splits |= level
-            rows = rows.withColumn("node_id", _child_node(level)).dropna(subset="node_id")
+    for depth in range(max_depth):
+        mixed = [i for i, (n, k) in sizes.items() if i >= 2**depth and 0 < k < n]
+        if not mixed:
+            break
+        rows = frame.withColumn("node_id", _leaf(splits)).where(F.col("node_id").isin(mixed))
+        for split in _best_splits(rows, label, numeric, categorical, per="node_id").collect():
+            splits[split.node_id] = split
+            sizes[2 * split.node_id] = (split.n_left, split.k_left)
+            sizes[2 * split.node_id + 1] = (split.n_right, split.k_right)
 
     tests = {i: (split.column_name, split.threshold, split.category) for i, split in splits.items()}
     return small_frame(
         frame.sparkSession,
         [(i, *tests.get(i, (None, None, None)), *sizes[i]) for i in sorted(sizes)],
-        "node_id int, feature string, threshold double, category string, n bigint, n_positive bigint",
+        "node_id int, feature string, threshold double, category string, n long, n_positive long",
     )

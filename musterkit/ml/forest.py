@@ -22,17 +22,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterkit.functions.missing import finite
-from musterkit.ml.preparation import (
-    MARGINAL_WEIGHT,
-    Preparation,
-    PreparationModel,
-    column_marginals,
-)
+from musterkit.ml.preparation import Preparation, PreparationModel
 from musterkit.ml.steps import Stage, parameter, scaled
 from musterkit.operators.binning import with_bins
-from musterkit.operators.frames import melt, row_count
-from musterkit.operators.order_statistics import quantile_cuts
+from musterkit.operators.frames import row_count
 from musterkit.operators.sampling import DEFAULT_SEED
 from musterkit.session import run_concurrently
 from musterkit.storage import cached, checkpointed
@@ -40,6 +33,7 @@ from musterkit.storage import cached, checkpointed
 DEEPEST_TREE = 30
 DEFAULT_BINS = 32
 DEFAULT_BLOCKS = 25_000
+MAX_GRID_CELLS = 200_000
 VECTOR = "_vector"
 
 FEATURE_CHOICES = {
@@ -93,6 +87,20 @@ class Cells:
         """The whole-number columns that name a cell."""
         return self._bin_columns + self._place_columns
 
+    @property
+    def shape(self) -> list[int]:
+        """How many values each of the `columns` can take, from 0."""
+        limits = [*self.bins.getOrDefault("cuts"), *self.preparation.getOrDefault("categories").values()]
+        return [len(each) + 1 for each in limits]
+
+    def grid(self, spark: SparkSession) -> DataFrame:
+        """Every cell that there can be."""
+        digits = (
+            f"int(id DIV {math.prod(self.shape[:i])} % {self.shape[i]}) AS {name}"
+            for i, name in enumerate(self.columns)
+        )
+        return spark.range(math.prod(self.shape)).selectExpr(*digits)
+
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add each row's cell. An unseen category sets no indicator."""
         numbers = [name.removesuffix("_bin") for name in self._bin_columns]
@@ -127,7 +135,7 @@ class ForestModel:
         return self.cells.preparation
 
     def score_cells(self, frame: DataFrame, leaves: str = "") -> DataFrame:
-        """Replace the cell by ``probability``, the trees' mean, and ``predicted``, 1 above 0.5.
+        """Add each cell's ``probability``, the trees' mean, and ``predicted``, 1 above 0.5.
 
         A report that needs only counts can score `Cells.count` instead of every row. If
         ``leaves`` names a column, it gets the number of the leaf that each tree reached.
@@ -137,12 +145,22 @@ class ForestModel:
         return (
             scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
             .withColumn("predicted", F.expr("int(probability > 0.5)"))
-            .drop(VECTOR, *self.cells.columns)
+            .drop(VECTOR)
         )
 
-    def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted`` to each row of a table or stream; no shuffle."""
-        return self.score_cells(self.cells.assign(frame))
+    def score(self, frame: DataFrame, max_grid: int = MAX_GRID_CELLS) -> DataFrame:
+        """Add ``probability`` and ``predicted`` to each row of a table or stream; no shuffle.
+
+        If there can be at most ``max_grid`` cells, all are scored once and the rows look theirs
+        up, which is several times faster. Otherwise each row walks the trees.
+        """
+        rows = self.cells.assign(frame)
+        if math.prod(self.cells.shape) <= max_grid:
+            scores = self.score_cells(self.cells.grid(frame.sparkSession))
+            scored = rows.join(F.broadcast(scores), self.cells.columns, "left")
+        else:
+            scored = self.score_cells(rows)
+        return scored.drop(*self.cells.columns)
 
     def score_or_refuse(self, frame: DataFrame) -> DataFrame:
         """Like `score`, but a row with an unseen category is marked ``refused`` and has no score."""
@@ -192,12 +210,9 @@ def train_forests(
     blocks, each made of rows of one cell, so the trees keep the variety of that many rows.
     """
     spark = train.sparkSession
-    with cached(column_marginals(train, preparation.input_columns(), weight)) as marginals:
-        fitted, cuts = run_concurrently(
-            spark,
-            lambda: preparation.fit_marginals(marginals),
-            lambda: _raw_cuts(marginals, preparation.getOrDefault("numericCols"), n_bins),
-        )
+    summary = preparation.summarize(train, weight)
+    fitted = preparation.fit_summary(summary)
+    cuts = summary.filled(fitted.getOrDefault("fills")).quantile_cuts(n_bins)
     ranges = fitted.getOrDefault("ranges")
     prepared_cuts = [sorted({scaled(cut, *ranges[name]) for cut in cuts[name]}) for name in ranges]
     cells = Cells(fitted, FeatureBins(cuts=prepared_cuts))
@@ -209,16 +224,6 @@ def train_forests(
     return [ForestModel(cells, trees) for trees in forests]
 
 
-def _raw_cuts(marginals: DataFrame, names: Sequence[str], n_bins: int) -> dict[str, list[float]]:
-    cuts = {name: [] for name in names}
-    if names:
-        values = melt(marginals, {name: finite(name) for name in names}, "value", [MARGINAL_WEIGHT])
-        counts = values.where(F.col("value").isNotNull()).withColumnRenamed(MARGINAL_WEIGHT, "n")
-        for name, cut in quantile_cuts(counts, ["column_name"], n_bins).collect():
-            cuts[name].append(cut)
-    return cuts
-
-
 def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame:
     """Cut each cell's rows into blocks of about equal ``weight``, the units of the bootstrap.
 
@@ -260,5 +265,7 @@ def _grow_trees(
         checkpointInterval=-1,
         seed=settings.seed,
     )
+    # The copy sheds the training summary, which would drag the session into every scoring task.
+    trees = forest.fit(blocks).copy()
     # Only the probability is used, and each further output would walk the trees again.
-    return forest.fit(blocks).setRawPredictionCol("").setPredictionCol("")
+    return trees.setRawPredictionCol("").setPredictionCol("")

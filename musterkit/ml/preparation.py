@@ -5,29 +5,22 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterkit.functions.columns import to_column
+from musterkit.functions.missing import filled
 from musterkit.ml.steps import (
-    CategoryEncoder,
-    ExactImputer,
-    HasRowWeight,
     HasUnseen,
-    RangeScaler,
     Stage,
     category_place,
-    filled,
     indicators,
+    number_fills,
     parameter,
     scaled,
 )
-from musterkit.operators.frames import require_columns, row_count, small_frame
-from musterkit.session import run_concurrently
-from musterkit.storage import cached
-
-MARGINAL_WEIGHT = "_n_rows"
+from musterkit.operators.frames import small_frame
+from musterkit.operators.summary import Summary, summarize
 
 
 class Slot(NamedTuple):
@@ -46,18 +39,6 @@ class Slot(NamedTuple):
         return self.column_name if self.category is None else f"{self.column_name}={self.category}"
 
 
-def column_marginals(frame: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Count each column's values on its own, in one scan.
-
-    A row holds one value in its own column, null in all others, and its count in
-    `MARGINAL_WEIGHT`. The size is the sum of the columns' distinct counts, not their product.
-    """
-    require_columns(frame, names)
-    columns = [to_column(name) for name in names]
-    grouped = frame.groupingSets([[column] for column in columns], *columns)
-    return grouped.agg(row_count(weight).alias(MARGINAL_WEIGHT))
-
-
 class PreparationModel(Stage, Model, HasUnseen):
     """Adds ``features``: the scaled numbers, then one block of indicators per category column."""
 
@@ -120,12 +101,11 @@ class PreparationModel(Stage, Model, HasUnseen):
         )
 
 
-class Preparation(Stage, Estimator, HasRowWeight, HasUnseen):
-    """Fits the chains fill-then-scale and fill-then-encode with one scan of the training rows.
+class Preparation(Stage, Estimator, HasUnseen):
+    """Fits the chains fill-then-scale and fill-then-encode together.
 
-    Every step looks at one column at a time, so the chains are fitted on `column_marginals`.
-    The nulls that pad that table do no harm: the imputers ignore them, and their fill value
-    moves no range and adds no category.
+    It learns what a ``Pipeline`` of the single steps would, but each step hands the next one the
+    `Summary` of its output, so the rows are not scanned once per step.
     """
 
     numericCols = parameter("numericCols", "columns to fill and scale")
@@ -136,46 +116,21 @@ class Preparation(Stage, Estimator, HasRowWeight, HasUnseen):
         super().__init__(**params)
         self._setDefault(numericCols=[], categoricalCols=[], strategy="median")
 
-    def input_columns(self) -> list[str]:
-        """The numeric columns, then the categorical ones."""
-        return [*self.getOrDefault(self.numericCols), *self.getOrDefault(self.categoricalCols)]
+    def summarize(self, frame: DataFrame, weight: str | None = None) -> Summary:
+        """Summarize the input columns of the training rows."""
+        numeric, categorical = map(self.getOrDefault, (self.numericCols, self.categoricalCols))
+        return summarize(frame, numeric, categorical, weight)
 
-    def _fit(self, frame: DataFrame) -> PreparationModel:
-        with cached(column_marginals(frame, self.input_columns(), self.row_weight())) as marginals:
-            return self.fit_marginals(marginals)
-
-    def fit_marginals(self, marginals: DataFrame) -> PreparationModel:
-        """Fit on the cached `column_marginals` of the training rows."""
-        (number_fills, ranges), (category_fills, categories) = run_concurrently(
-            marginals.sparkSession,
-            lambda: self._fit_numbers(marginals),
-            lambda: self._fit_categories(marginals),
-        )
+    def fit_summary(self, raw: Summary) -> PreparationModel:
+        """Learn the fills from the raw columns, then ranges and categories from the filled ones."""
+        fills = number_fills(raw, self.getOrDefault(self.strategy)) | raw.modes()
+        complete = raw.filled(fills)
         return PreparationModel(
-            fills=number_fills | category_fills,
-            ranges=ranges,
-            categories=categories,
+            fills=fills,
+            ranges=complete.ranges(),
+            categories={name: sorted(each) for name, each in complete.categories.items()},
             unseen=self.getOrDefault(self.unseen),
         )
 
-    def _fit_numbers(self, marginals: DataFrame) -> tuple[dict, dict]:
-        names, strategy = self.getOrDefault(self.numericCols), self.getOrDefault(self.strategy)
-        if not names:
-            return {}, {}
-        steps = [
-            ExactImputer(inputCols=names, strategy=strategy, weightCol=MARGINAL_WEIGHT),
-            RangeScaler(inputCols=names),
-        ]
-        imputer, scaler = Pipeline(stages=steps).fit(marginals).stages
-        return imputer.getOrDefault("fills"), scaler.getOrDefault("ranges")
-
-    def _fit_categories(self, marginals: DataFrame) -> tuple[dict, dict]:
-        names = self.getOrDefault(self.categoricalCols)
-        if not names:
-            return {}, {}
-        steps = [
-            ExactImputer(inputCols=names, strategy="most_frequent", weightCol=MARGINAL_WEIGHT),
-            CategoryEncoder(inputCols=names),
-        ]
-        imputer, encoder = Pipeline(stages=steps).fit(marginals).stages
-        return imputer.getOrDefault("fills"), encoder.getOrDefault("categories")
+    def _fit(self, frame: DataFrame) -> PreparationModel:
+        return self.fit_summary(self.summarize(frame))

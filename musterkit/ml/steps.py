@@ -5,35 +5,28 @@ and takes no text, and its scaler maps a constant column to 0.5. A fitted step h
 constants per column and applies them row by row, so it also transforms streams.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasInputCols, HasWeightCol
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.functions.missing import as_category, finite
-from musterkit.operators.frames import collect_bounded, melt, row_count
-from musterkit.operators.order_statistics import medians, numeric_value_counts
-from musterkit.operators.profile import value_ranges
-from musterkit.storage import cached
-
-# Every category is a slot of every row's vector, so more than this is an error.
-MAX_CATEGORIES = 10_000
+from musterkit.functions.missing import as_category, filled, finite, usable
+from musterkit.operators.profile import most_frequent, value_ranges
+from musterkit.operators.summary import Summary, require_values, summarize
 
 UNSEEN_POLICIES = ("error", "ignore", "refuse")
 
 
-def _usable(frame: DataFrame, name: str, fill: float | str) -> Column:
-    return as_category(frame, name) if isinstance(fill, str) else finite(name)
-
-
-def filled(frame: DataFrame, name: str, fill: float | str) -> Column:
-    """The column with ``fill`` for missing categories, or for numbers that are not finite."""
-    return F.coalesce(_usable(frame, name, fill), F.lit(fill))
+def number_fills(summary: Summary, strategy: str) -> dict[str, float]:
+    """The ``median`` or the ``mean`` of each numeric column."""
+    if strategy not in ("median", "mean"):
+        raise ValueError(f"numbers are filled by strategy median or mean, not {strategy!r}")
+    return summary.medians() if strategy == "median" else summary.means()
 
 
 def scaled(number: Column | float, low: float, high: float) -> Column | float:
@@ -59,9 +52,9 @@ def category_place(category: Column, name: str, known: Sequence[str], unseen: st
 
 def indicators(place: Column, width: int) -> Column:
     """An array of 0.0 with 1.0 at a `category_place`: all 0.0 for place 0, and null for null."""
-    # One spare entry in front takes the 1.0 of place 0.
-    padded = F.array_insert(F.array_repeat(F.lit(0.0), width), place + 1, 1.0)
-    return F.slice(padded, 2, width)
+    # Each result is a window onto one constant array with a single 1.0 in its middle.
+    spike = F.expr(f"concat(array_repeat(0D, {width - 1}), array(1D), array_repeat(0D, {width}))")
+    return F.slice(spike, width + 1 - place, width)
 
 
 def parameter(name: str, doc: str) -> Param:
@@ -77,14 +70,6 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         self._set(**{name: value for name, value in params.items() if value is not None})
 
 
-class HasRowWeight(HasWeightCol):
-    """A stage that can learn from rows that each stand for ``weightCol`` equal rows."""
-
-    def row_weight(self) -> str | None:
-        """The weight column, if one is set."""
-        return self.getWeightCol() if self.isSet(self.weightCol) else None
-
-
 class HasUnseen(Params):
     """A stage that must decide what to do with a category that it was not fitted on."""
 
@@ -95,21 +80,6 @@ class HasUnseen(Params):
         self._setDefault(unseen="error")
 
 
-class _ColumnEstimator(Stage, Estimator, HasInputCols, HasRowWeight):
-    def _category_counts(self, frame: DataFrame) -> DataFrame:
-        weight = self.row_weight()
-        texts = {name: as_category(frame, name) for name in self.getInputCols()}
-        cells = melt(frame, texts, "category", [weight] if weight else [])
-        grouped = cells.where(F.col("category").isNotNull()).groupBy("column_name", "category")
-        return grouped.agg(row_count(weight).alias("n"))
-
-    def _for_all_columns(self, learned: Mapping[str, Any]) -> dict[str, Any]:
-        empty = [name for name in self.getInputCols() if learned.get(name) is None]
-        if empty:
-            raise ValueError(f"nothing to learn from in column {', '.join(empty)}")
-        return {name: learned[name] for name in self.getInputCols()}
-
-
 class ExactImputerModel(Stage, Model):
     """Fills each column with the value that `ExactImputer` learned."""
 
@@ -122,11 +92,11 @@ class ExactImputerModel(Stage, Model):
         if self.isSet(self.flagSuffix):
             for name, fill in fills.items():
                 flag = name + self.getOrDefault(self.flagSuffix)
-                columns[flag] = _usable(frame, name, fill).isNull()
+                columns[flag] = usable(frame, name, fill).isNull()
         return frame.withColumns(columns)
 
 
-class ExactImputer(_ColumnEstimator):
+class ExactImputer(Stage, Estimator, HasInputCols):
     """Learns a fill value per column.
 
     ``median`` and ``mean`` use the finite numbers. ``most_frequent`` treats the values as text,
@@ -141,30 +111,14 @@ class ExactImputer(_ColumnEstimator):
         self._setDefault(strategy="median", flagSuffix=None)
 
     def _fit(self, frame: DataFrame) -> ExactImputerModel:
-        learners = {"median": self._medians, "mean": self._means, "most_frequent": self._modes}
-        strategy = self.getOrDefault(self.strategy)
-        if strategy not in learners:
-            raise ValueError(f"strategy must be one of {tuple(learners)}, not {strategy!r}")
-        fills = self._for_all_columns(learners[strategy](frame))
+        names, strategy = self.getInputCols(), self.getOrDefault(self.strategy)
+        if strategy == "most_frequent":
+            fills = most_frequent(frame, names)
+            require_values(names, fills)
+        else:
+            fills = number_fills(summarize(frame, numeric=names), strategy)
         return ExactImputerModel(fills=fills, flagSuffix=self.getOrDefault(self.flagSuffix))
 
-    def _medians(self, frame: DataFrame) -> dict[str, float]:
-        with cached(numeric_value_counts(frame, self.getInputCols(), self.row_weight())) as counts:
-            return dict(medians(counts, ["column_name"]).collect())
-
-    def _means(self, frame: DataFrame) -> dict[str, float]:
-        names = self.getInputCols()
-        weight = F.col(self.row_weight()) if self.row_weight() else F.lit(1)
-        means = (
-            F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
-            for value in map(finite, names)
-        )
-        return dict(zip(names, frame.agg(*means).first(), strict=True))
-
-    def _modes(self, frame: DataFrame) -> dict[str, str]:
-        commonest = F.min_by("category", F.struct(-F.col("n"), "category"))
-        return dict(self._category_counts(frame).groupBy("column_name").agg(commonest).collect())
-
 
 class RangeScalerModel(Stage, Model):
     """Scales each column by the range that `RangeScaler` learned; null unless it is finite."""
@@ -176,11 +130,12 @@ class RangeScalerModel(Stage, Model):
         return frame.withColumns({name: scaled(finite(name), *ranges[name]) for name in ranges})
 
 
-class RangeScaler(_ColumnEstimator):
+class RangeScaler(Stage, Estimator, HasInputCols):
     """Learns the range of each column's finite values, for min-max scaling."""
 
     def _fit(self, frame: DataFrame) -> RangeScalerModel:
-        ranges = self._for_all_columns(value_ranges(frame, self.getInputCols()))
+        ranges = value_ranges(frame, self.getInputCols())
+        require_values(self.getInputCols(), ranges)
         return RangeScalerModel(ranges=ranges)
 
 
@@ -198,16 +153,12 @@ class CategoryEncoderModel(Stage, Model, HasUnseen):
         return frame.withColumns(blocks)
 
 
-class CategoryEncoder(_ColumnEstimator, HasUnseen):
+class CategoryEncoder(Stage, Estimator, HasInputCols, HasUnseen):
     """Learns each column's categories, in code point order and none dropped, for one-hot encoding."""
 
     def _fit(self, frame: DataFrame) -> CategoryEncoderModel:
-        what = f"categories to encode in {', '.join(self.getInputCols())}"
-        found: dict[str, list[str]] = {}
-        for name, category, _ in sorted(
-            collect_bounded(self._category_counts(frame), MAX_CATEGORIES, what)
-        ):
-            found.setdefault(name, []).append(category)
+        counts = summarize(frame, categorical=self.getInputCols()).categories
         return CategoryEncoderModel(
-            categories=self._for_all_columns(found), unseen=self.getOrDefault(self.unseen)
+            categories={name: sorted(each) for name, each in counts.items()},
+            unseen=self.getOrDefault(self.unseen),
         )

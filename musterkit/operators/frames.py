@@ -29,16 +29,37 @@ def melt(
     return wide.unpivot(list(keep), [quoted(name) for name in values], "column_name", value_name)
 
 
+def melt_fields(
+    frame: DataFrame,
+    cells: Mapping[str, Mapping[str, Column]],
+    types: Mapping[str, str],
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Like `melt`, with several output fields of the given types. A field left out is null."""
+    nulls = {field: F.lit(None).cast(kind) for field, kind in types.items()}
+    entries = [entry for name, cell in cells.items() for entry in (F.lit(name), *(nulls | cell).values())]
+    return frame.select(*keep, F.stack(F.lit(len(cells)), *entries).alias("column_name", *types))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has fewer splits, ahead of heavy work on each row.
+
+    A large table has enough splits already, and is never shuffled.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def row_count(weight: str | None = None) -> Column:
     """Aggregate: the number of rows, where a ``weight`` column says how many each stands for."""
     return F.sum(weight) if weight else F.count("*")
 
 
-def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_bounded(frame: DataFrame, limit: int, complaint: str) -> list[Row]:
     """Collect a frame that must be small. A larger one is an error, never cut short."""
     rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}")
+        raise ValueError(complaint)
     return rows
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
@@ -19,14 +19,13 @@ FIELD_BYTES = 16
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, int]:
-    """Write a table of flat columns once, and add up its size in memory along the way."""
+    """Write a table of flat columns once, and estimate its size in memory."""
     row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(table.columns))
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(to_column(name)), F.lit(0))
-    size = Observation()
-    stored = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
-    return stored, size.get["bytes"] or 0
+    stored = materialize(table)
+    return stored, stored.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -28,6 +28,8 @@ def merge_latest(
     they do not touch are never shuffled.
     """
     touched = broadcast_if_small(updates.select(key).distinct())
-    contenders = target.join(touched, key, "left_semi").unionByName(updates)
+    # A row without a version loses to any update, so it need not be read for the contest.
+    versioned = target.where(F.col(version[0]).isNotNull())
+    contenders = versioned.join(touched, key, "left_semi").unionByName(updates)
     untouched = target.join(touched, key, "left_anti")
     return untouched.unionByName(latest_per_key(contenders, key, version))

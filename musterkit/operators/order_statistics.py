@@ -1,4 +1,4 @@
-"""Exact running totals, medians and quantiles that never put a whole group into one task.
+"""Exact running totals and medians for any number of groups, however large one of them is.
 
 The operators work on *value counts*: rows of ``(*keys, value, n)`` with one row for each distinct
 finite value of a group. Counting first collapses hot values. They read their input more than
@@ -11,25 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterkit.functions.missing import finite
 from musterkit.operators.binning import with_bins
-from musterkit.operators.frames import melt, row_count
 
 SLICE_ROWS = 100_000
 SLICES_PER_TASK = 4
 MAX_SLICES = 20_000
 
 
-def numeric_value_counts(
-    frame: DataFrame, names: Sequence[str], weight: str | None = None
-) -> DataFrame:
-    """Value counts of several columns, keyed by ``column_name``."""
-    values = melt(frame, {name: finite(name) for name in names}, "value", [weight] if weight else [])
-    grouped = values.where(F.col("value").isNotNull()).groupBy("column_name", "value")
-    return grouped.agg(row_count(weight).alias("n"))
-
-
-def _window_totals(keys: Sequence[str], measures: Sequence[str]) -> dict[str, Column]:
+def window_totals(keys: Sequence[str], measures: Sequence[str]) -> dict[str, Column]:
     """The columns of `running_totals`, for groups that are known to fit one task."""
     ordered = Window.partitionBy(*keys).orderBy("value")
     smaller = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +45,7 @@ def running_totals(
     """
     n_rows = counts.count()
     if n_rows <= slice_rows:
-        return counts.withColumns(_window_totals(keys, measures))
+        return counts.withColumns(window_totals(keys, measures))
 
     n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(math.ceil(n_rows / slice_rows), SLICES_PER_TASK * n_tasks, MAX_SLICES)
@@ -67,7 +56,7 @@ def running_totals(
     slices = sliced.groupBy(*slice_keys).agg(
         F.max("value").alias("value"), *(F.sum(name).alias(name) for name in measures)
     )
-    carries = slices.withColumns(_window_totals(keys, measures)).select(
+    carries = slices.withColumns(window_totals(keys, measures)).select(
         *slice_keys,
         F.lit(True).alias("_carry"),
         F.col("previous_value").alias("value"),
@@ -75,7 +64,7 @@ def running_totals(
         *(f"{name}_total" for name in measures),
     )
     from_carry = Window.partitionBy(*slice_keys).orderBy("value")
-    totals = _window_totals(slice_keys, measures) | {
+    totals = window_totals(slice_keys, measures) | {
         f"{name}_total": F.first(f"{name}_total").over(from_carry) for name in measures
     }
     summed = sliced.unionByName(carries, allowMissingColumns=True).withColumns(totals)
@@ -86,22 +75,3 @@ def medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ``median`` of each group; with an even count, the mean of the two middle values."""
     middle = running_totals(counts, keys).where("n_total BETWEEN 2 * n_below AND 2 * (n_below + n)")
     return middle.groupBy(*keys).agg(F.avg("value").alias("median"))
-
-
-def quantile_cuts(counts: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
-    """Rows of ``(*keys, cut)``: the upper ends of about ``parts`` equally full bins per group.
-
-    A value that fills a part alone gets a bin of its own, so a group has fewer than
-    ``2 * parts`` cuts, some of which may repeat.
-    """
-    ends_part = f"{parts} * (n_below + n) DIV n_total > {parts} * n_below DIV n_total"
-    cuts = running_totals(counts, keys).where(ends_part).select(
-        *keys,
-        F.explode(
-            F.array(
-                F.expr(f"if({parts} * n >= n_total, previous_value, NULL)"),
-                F.expr("if(n_below + n < n_total, value, NULL)"),
-            )
-        ).alias("cut"),
-    )
-    return cuts.where(F.col("cut").isNotNull())

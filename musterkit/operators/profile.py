@@ -61,10 +61,20 @@ def _with_shares(counts: DataFrame, shares: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _category_counts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    return categories(frame, names).groupBy("column_name", "category").agg(F.count("*").alias("n"))
+
+
 def value_counts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Rows per non-missing value of each column: ``column_name, category, n, n_share``."""
-    counts = categories(frame, names).groupBy("column_name", "category").agg(F.count("*").alias("n"))
-    return _with_shares(counts, {"n_share": "n"})
+    return _with_shares(_category_counts(frame, names), {"n_share": "n"})
+
+
+def most_frequent(frame: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """The commonest value of each column that has any, however many; the smallest wins a tie."""
+    commonest = F.min_by("category", F.struct(-F.col("n"), "category"))
+    found = dict(_category_counts(frame, names).groupBy("column_name").agg(commonest).collect())
+    return {name: found[name] for name in names if name in found}
 
 
 def common_values(frame: DataFrame, name: str, min_share: float) -> list[str]:

@@ -1,14 +1,13 @@
 """Simple survival rules: the yardsticks for a model, the best single splits, and one small tree."""
 
-from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import as_rows
 from musterkit.ml.decision_tree import best_split_per_column, grow_tree
 from musterkit.ml.metrics import confusion_matrix, with_accuracy
-from musterkit.ml.steps import ExactImputer
 from musterkit.operators.relational import drop_missing
+from musterkit.operators.summary import summarize
 from musterkit.sources.tables import (
     CATEGORICAL_INPUTS,
     LABEL,
@@ -50,10 +49,7 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 def grow_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
     """Grow one exact tree on the filled model inputs, as rules that a person can read."""
     labelled = with_usable_label(load_passengers(spark, data_dir))
-    steps = [
-        ExactImputer(inputCols=NUMERIC_INPUTS, strategy="median"),
-        ExactImputer(inputCols=CATEGORICAL_INPUTS, strategy="most_frequent"),
-    ]
-    filled = Pipeline(stages=steps).fit(labelled).transform(labelled)
+    summary = summarize(labelled, NUMERIC_INPUTS, CATEGORICAL_INPUTS)
+    filled = summary.filled(summary.medians() | summary.modes()).frame
     tree = grow_tree(filled, LABEL, NUMERIC_INPUTS, CATEGORICAL_INPUTS, max_depth)
     return tree.withColumnRenamed("n_positive", "n_survived")

@@ -60,6 +60,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame, is_wanted: Column) -> DataFrame:
+    """Add ``_fields``, the raw fields of the wanted lines.
+
+    It comes from a generator, below which Spark pushes no filter. Otherwise a later filter on a
+    value would match and split each line again.
+    """
+    fields = F.when(is_wanted, raw_fields(F.col("line_text")))
+    return lines.withColumn("_fields", F.explode(F.array(fields)))
+
+
 @dataclass(frozen=True)
 class CsvLayout:
     """The header and the typed columns that delivered lines are expected to have."""
@@ -84,24 +94,19 @@ class CsvLayout:
     def _is_record(self) -> Column:
         return self._has_fields([field_pattern(field.dataType) for field in self.schema])
 
-    def _with_values(self, lines: DataFrame, fields: Column) -> DataFrame:
-        # Behind a generator, a later filter on a value cannot be pushed down to split lines again.
-        split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Keep every line, and add ``is_record`` and the typed columns, null for other lines."""
+        fields = F.col("_fields")
         values = {
-            field.name: field_value(F.get("_fields", at), field.dataType)
+            field.name: field_value(F.get(fields, at), field.dataType)
             for at, field in enumerate(self.schema)
         }
-        return split.withColumns(values).drop("_fields")
-
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Keep every line, and add ``is_record`` and the typed columns, null for other lines."""
-        marked = lines.withColumn("is_record", self._is_record())
-        return self._with_values(marked, F.when(F.col("is_record"), raw_fields(F.col("line_text"))))
+        split = _with_fields(lines, self._is_record())
+        return split.withColumns({"is_record": fields.isNotNull(), **values}).drop("_fields")
 
     def records(self, lines: DataFrame, keep: Sequence[str] = LINE_KEY) -> DataFrame:
         """The valid lines as typed rows, after the line columns in ``keep``."""
-        typed = self._with_values(lines.where(self._is_record()), raw_fields(F.col("line_text")))
-        return typed.select(*keep, *self.schema.names)
+        return self.parse(lines).where("is_record").select(*keep, *self.schema.names)
 
     def rejected(self, lines: DataFrame) -> DataFrame:
         """The data lines that are no records, each with the first ``reason`` that applies.
@@ -122,9 +127,8 @@ class CsvLayout:
 
         Returns ``file_name, header_name, n_fields, n_missing, inferred_type``.
         """
-        fields = lines.where(self._is_well_formed()).select(
-            "file_name", F.posexplode(raw_fields(F.col("line_text"))).alias("at", "field")
-        )
+        split = _with_fields(lines, self._is_well_formed())
+        fields = split.select("file_name", F.posexplode("_fields").alias("at", "field"))
         texts = fields.withColumn("text", field_text(F.col("field")))
         columns = texts.groupBy("file_name", "at").agg(
             F.count("*").alias("n_fields"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from musterkit.operators.frames import spread
 from musterkit.sources.csv_files import read_csv
 from musterkit.sources.csv_lines import LINES_SCHEMA, CsvLayout, read_lines
 from musterkit.storage import matching_paths
@@ -81,7 +82,7 @@ def load_manifest_lines(spark: SparkSession, source: str) -> DataFrame:
     """
     table = source if source.rstrip("/").endswith(".parquet") else table_path(source, "manifest_lines")
     if matching_paths(spark, table):
-        return spark.read.schema(LINES_SCHEMA).parquet(table)
+        return spread(spark.read.schema(LINES_SCHEMA).parquet(table))
     return read_lines(spark, source)
 
 
