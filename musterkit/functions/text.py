@@ -32,17 +32,17 @@ def _name_part(full_name: ColumnOrName, pattern: str) -> Column:
 
 def family_name(full_name: ColumnOrName) -> Column:
     """The text before the first comma, without outer spaces; null if absent or empty."""
-    return _name_part(full_name, r"^([^,]*+),")
+    return _name_part(full_name, r"^([^,]*),")
 
 
 def title(full_name: ColumnOrName) -> Column:
     """The text from the first comma to the next full stop, trimmed; null if absent or empty."""
-    return _name_part(full_name, r"^[^,]*+,([^.]*+)\.")
+    return _name_part(full_name, r"^[^,]*,([^.]*)\.")
 
 
 def given_names(full_name: ColumnOrName) -> Column:
     """The text after the title, or after the comma if there is no title; null if empty."""
-    return _name_part(full_name, r"(?s)^[^,]*+,(?:[^.]*+\.)?(.*)")
+    return _name_part(full_name, r"(?s)^[^,]*,(?:[^.]*\.)?(.*)")
 
 
 def format_percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 1) -> Column:

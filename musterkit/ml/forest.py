@@ -36,16 +36,16 @@ DEFAULT_BLOCKS = 25_000
 MAX_GRID_CELLS = 200_000
 VECTOR = "_vector"
 
-FEATURE_CHOICES = {
-    "sqrt": math.isqrt,
-    "log2": lambda width: max(1, int(math.log2(width))),
-    "all": lambda width: width,
-}
+FEATURE_CHOICES = ("sqrt", "log2", "all")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the trees are grown. A ``max_depth`` of None is MLlib's greatest depth, 30."""
+    """How the trees are grown.
+
+    A ``max_depth`` of None is MLlib's greatest depth, 30. ``max_features`` says how many features
+    each node draws; a node becomes a leaf when none of them can split it.
+    """
 
     n_trees: int = 20
     max_depth: int | None = None
@@ -58,7 +58,7 @@ class ForestSettings:
         if self.max_depth is not None and not 1 <= self.max_depth <= DEEPEST_TREE:
             raise ValueError(f"max_depth must be None or 1 to {DEEPEST_TREE}, not {self.max_depth}")
         if self.max_features not in FEATURE_CHOICES:
-            raise ValueError(f"max_features must be one of {tuple(FEATURE_CHOICES)}")
+            raise ValueError(f"max_features must be one of {FEATURE_CHOICES}")
 
 
 class FeatureBins(Stage):
@@ -142,8 +142,10 @@ class ForestModel:
         """
         vectors = frame.withColumn(VECTOR, self.cells.vector())
         scored = self.trees.transform(vectors, {self.trees.leafCol: leaves} if leaves else None)
+        # A forest that never saw label 1 has no entry for it.
+        probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
         return (
-            scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+            scored.withColumn("probability", probability)
             .withColumn("predicted", F.expr("int(probability > 0.5)"))
             .drop(VECTOR)
         )
@@ -251,14 +253,12 @@ def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame
 def _grow_trees(
     blocks: DataFrame, cells: Cells, settings: ForestSettings
 ) -> RandomForestClassificationModel:
-    width = len(cells.preparation.slots())
     forest = RandomForestClassifier(
         featuresCol=VECTOR,
         weightCol="weight",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth or DEEPEST_TREE,
-        # A number, because MLlib's own "sqrt" and "log2" go up to the next whole number.
-        featureSubsetStrategy=str(FEATURE_CHOICES[settings.max_features](width)),
+        featureSubsetStrategy=settings.max_features,
         impurity="gini",
         maxBins=max(map(len, cells.bins.getOrDefault("cuts")), default=0) + 2,
         cacheNodeIds=True,

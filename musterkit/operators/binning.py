@@ -31,7 +31,8 @@ def with_bins(frame: DataFrame, cuts: Mapping[str, Collection[float]]) -> DataFr
     if not cuts:
         return frame
     # Bucketizer needs at least one cut, so each column gets one below all finite values.
-    padded = [sorted([-sys.float_info.max, *each]) for each in cuts.values()]
+    # It also orders -0.0 below 0.0, so a cut at zero must be the negative one.
+    padded = [sorted([-sys.float_info.max, *(c or -0.0 for c in each)]) for each in cuts.values()]
     inputs = [f"_bin_input_{i}" for i in range(len(cuts))]
     outputs = [f"_bin_output_{i}" for i in range(len(cuts))]
     bucketizer = Bucketizer(

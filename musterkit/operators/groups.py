@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.missing import finite, present
+from musterkit.operators.frames import small_frame
 from musterkit.operators.joins import lookup_join
 from musterkit.operators.order_statistics import medians
 from musterkit.operators.relational import drop_missing
@@ -34,14 +35,18 @@ def group_mean_subtotals(frame: DataFrame, by: Sequence[str], name: str) -> Data
     finest = frame.groupBy(*by).agg(
         F.count("*").alias("_n"), F.count(value).alias("_n_values"), F.sum(value).alias("_sum")
     )
+    # A group without rows, so that an empty table has its grand total too.
+    nothing = small_frame(frame.sparkSession, [(0, 0)], "_n bigint, _n_values bigint")
     subset = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in by))
-    subtotals = finest.cube(*by).agg(
+    cube = finest.unionByName(nothing, allowMissingColumns=True).cube(*by)
+    subtotals = cube.agg(
         F.when(subset == "", "all").otherwise(subset).alias("grouped_by"),
         F.sum("_n").alias("n"),
         F.sum("_n_values").alias("n_values"),
         F.try_divide(F.sum("_sum"), F.sum("_n_values")).alias("mean"),
     )
-    return subtotals.select("grouped_by", *by, "n", "n_values", "mean")
+    occurring = subtotals.where("n > 0 OR grouped_by = 'all'")
+    return occurring.select("grouped_by", *by, "n", "n_values", "mean")
 
 
 def group_mean_interval(

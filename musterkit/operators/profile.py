@@ -154,9 +154,10 @@ def compare_distributions(
             .when(finite(name) > edges[name][-1], "above")
             .otherwise(to_column(f"{name}_bin").cast("string"))
         )
-    sides = {"train": train, "new": new}
-    banded = melt(with_histogram_bins(stack(sides, "_side"), edges), bands, "band", ["_side"])
-    counts = banded.groupBy("column_name", "band").agg(
-        *(F.count_if(F.col("_side") == side).alias(f"n_{side}") for side in sides)
-    )
+    sides = {
+        side: melt(with_histogram_bins(rows, edges), bands, "band")
+        for side, rows in {"train": train, "new": new}.items()
+    }
+    n_per_side = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides)
+    counts = stack(sides, "side").groupBy("column_name", "band").agg(*n_per_side)
     return _with_shares(counts, {f"share_{side}": f"n_{side}" for side in sides})

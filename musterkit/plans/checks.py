@@ -1,6 +1,6 @@
 """Data checks on the loaded lists. They report what is wrong and let the run go on."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,11 @@ from musterkit.sources.tables import (
     load_passengers,
 )
 
-CHECK_STATEMENTS = {
-    "bad_names": "SELECT count_if(regexp_count(full_name, ',') <> 1) FROM passengers",
-    "missing_survived": "SELECT count_if(survived IS NULL) FROM passengers",
-    "missing_age": "SELECT count_if(age IS NULL OR isnan(age)) FROM passengers",
-}
+CHECK_STATEMENTS = (
+    ("bad_names", "SELECT count_if(array_size(split(full_name, ',')) <> 2) FROM passengers"),
+    ("missing_survived", "SELECT count_if(survived IS NULL) FROM passengers"),
+    ("missing_age", "SELECT count_if(age IS NULL OR isnan(age)) FROM passengers"),
+)
 
 
 def record_checks(records: DataFrame) -> dict[str, Check]:
@@ -40,11 +40,11 @@ def record_checks(records: DataFrame) -> dict[str, Check]:
 
 
 def sql_check_counts(
-    spark: SparkSession, data_dir: str, statements: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, statements: Sequence[tuple[str, str]] = CHECK_STATEMENTS
 ) -> DataFrame:
-    """Run counting SQL statements over ``passengers``: the caller's, or three standard ones."""
+    """Run counting statements over ``passengers``, each given as a name and its SQL text."""
     tables = {"passengers": load_passengers(spark, data_dir)}
-    return run_counts(spark, statements or CHECK_STATEMENTS, tables)
+    return run_counts(spark, dict(statements), tables)
 
 
 def check_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:

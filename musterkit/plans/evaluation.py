@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from musterkit.ml.forest import ForestModel, ForestSettings, train_forest, train_forests
 from musterkit.ml.metrics import BINARY_CELLS, accuracy, binary_cells, confusion_by_cutoff
 from musterkit.ml.preparation import Preparation
-from musterkit.operators.frames import small_frame
+from musterkit.operators.frames import small_frame, spread
 from musterkit.operators.profile import common_values
 from musterkit.operators.sampling import DEFAULT_SEED, assign_folds, assign_sides, side_rows
 from musterkit.plans.features import standard_preparation, with_cabin_flag_and_title
@@ -34,6 +34,9 @@ from musterkit.storage import cached, materialize, new_folder, write_table
 # The values to try for the tree count, the depth and the feature choice; earlier ones win ties.
 SEARCH_GRID = ((10, 20), (5, None), ("sqrt", "all"))
 
+RICH_NUMERIC = (*NUMERIC_INPUTS, "pclass", "sibsp", "parch", "has_cabin")
+RICH_CATEGORICAL = (*CATEGORICAL_INPUTS, "title")
+
 # Titles are free text. Those below this share of the training rows form one category together.
 MIN_TITLE_SHARE = 0.01
 RARE_TITLE = "(rare)"
@@ -162,16 +165,16 @@ def forest_engineered_features(
     The richer forest fills numbers with means. Writes ``predictions`` and ``accuracy``.
     """
     output_dir = output_dir or new_folder(spark, "forest_engineered_features")
-    passengers = with_cabin_flag_and_title(load_passengers(spark, data_dir))
-    sided = labelled_holdout(passengers, settings.seed)
+    engineered = with_cabin_flag_and_title(spread(load_passengers(spark, data_dir)))
+    # Stored, so that the long names are read once and not by every step of both forests.
+    inputs = materialize(engineered.select(KEY, LABEL, *RICH_NUMERIC, *RICH_CATEGORICAL))
+    sided = labelled_holdout(inputs, settings.seed)
     titles = common_values(side_rows(sided, "train"), "title", MIN_TITLE_SHARE)
     pooled = F.when(F.col("title").isin(titles), F.col("title")).otherwise(RARE_TITLE)
     sided = sided.withColumn("title", pooled)
 
     rich_preparation = Preparation(
-        numericCols=[*NUMERIC_INPUTS, "pclass", "sibsp", "parch", "has_cabin"],
-        categoricalCols=[*CATEGORICAL_INPUTS, "title"],
-        strategy="mean",
+        numericCols=RICH_NUMERIC, categoricalCols=RICH_CATEGORICAL, strategy="mean"
     )
     train = partial(train_forest, side_rows(sided, "train"), LABEL, settings=settings)
     models = run_concurrently(

@@ -106,6 +106,16 @@ def csv_to_model_report(
     return write_table(report, f"{output_dir}/report")
 
 
+def forest_holdout_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = ForestSettings(),
+    test_share: float = DEFAULT_TEST_SHARE,
+) -> DataFrame:
+    """Check the loaded labelled list, split it, train the forest, and report how well it does."""
+    return model_report(load_passengers(spark, data_dir), [KEY], settings, test_share)
+
+
 def explore_export_train(
     spark: SparkSession,
     data_dir: str,

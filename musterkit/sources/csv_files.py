@@ -14,6 +14,8 @@ from musterkit.functions.missing import present
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -8,9 +9,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from musterkit.operators.frames import small_frame
 from musterkit.sources.tables import SCHEMAS
 
 
+def frame_of(spark, ddl: str, rows):
+    """A frame of the given rows. With one column, each row may be a bare value."""
+    return small_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], ddl)
+
+
+def column_of(frame, expression) -> list:
+    """The values of one expression, in the order of the rows."""
+    return [row[0] for row in frame.select(expression).collect()]
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows of one of the passenger tables as a Parquet file; absent columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -64,6 +76,17 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
     assert_rows(frame, result.fetchall())
 
 
+@contextmanager
+def setting(spark, name: str, value: str):
+    """Change a session setting for one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def executed_plan(frame) -> str:
     """Run the frame, and return the physical plan that Spark settled on."""
     frame.collect()

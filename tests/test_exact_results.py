@@ -20,9 +20,10 @@ from musterkit.plans import (
     text,
     text_sql,
 )
+from musterkit.sources.tables import SCHEMAS
 from musterkit.streaming import jobs as streams
 from musterkit.streaming import jobs_sql as streams_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, write_rows
 
 EXPECTED = {
     ingest.csv_load: ingest_sql.CSV_RECORDS,
@@ -85,3 +86,29 @@ EXPECTED = {
 def test_job_matches_its_sql(spark, request, job, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir)
+
+
+# These jobs learn fill values, ranges or categories, which an empty list cannot give.
+LEARNING_JOBS = {
+    profiling.compare_feature_distributions,
+    features.impute_median,
+    features.impute_mean,
+    features.impute_most_frequent,
+    features.minmax_scale,
+    features.one_hot_encode,
+    features.fit_preparation,
+    features.feature_matrix,
+    features.engineered_feature_table,
+    rules.grow_decision_tree,
+}
+
+
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_job_handles_empty_tables(spark, tmp_path, job):
+    for table in SCHEMAS:
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    if job in LEARNING_JOBS:
+        with pytest.raises(ValueError, match="column (age|embarked)"):
+            job(spark, str(tmp_path))
+    else:
+        assert_matches_sql(job(spark, str(tmp_path)), EXPECTED[job], str(tmp_path))
