@@ -75,7 +75,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "test_share": {"type": float, "help": "share of the rows on the test side"},
     "n_folds": {"type": int, "help": "number of folds"},
     "bins": {"type": int, "help": "number of histogram bins"},
-    "statements": {"type": _statement, "nargs": "+", "metavar": "NAME=SQL", "help": "what to count"},
+    "statements": {"type": _statement, "nargs": "+", "metavar": "NAME=SQL", "help": "the queries"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files in one batch"},
 }

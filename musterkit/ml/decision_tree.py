@@ -137,7 +137,7 @@ def best_split_per_column(
 ) -> DataFrame:
     """Each column's purest split: ``column_name, threshold, category, n_left, n_right, impurity``.
 
-    Numbers at most ``threshold`` go left, or one ``category`` does. A column is judged on the
+    Numbers at most ``threshold`` go left, or one ``category`` does. A column is split on the
     rows where it has a finite value or a category, and ties go to the smallest.
     """
     root = frame.withColumn("node_id", F.lit(1))

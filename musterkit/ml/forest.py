@@ -1,42 +1,42 @@
-"""A random forest for a 0/1 label that reads its training rows twice, however deep it grows.
+"""A random forest for a 0/1 label whose scans of the training rows do not grow with its depth.
 
 MLlib scans its input once per tree level, and only ever compares binned values. So the rows are
 reduced to what the trees can tell apart before MLlib sees them:
 
-1. One scan counts each column's values. The preparation and the quantile bins come from that.
-2. A second scan counts the rows of each *cell*: a combination of bins, categories and label.
+1. A summary of the columns gives the preparation and the bins (one scan, and one for medians).
+2. One more scan counts the rows of each cell and label.
 3. MLlib grows the trees on the cells, weighted by their counts.
 
-Every row counts, and the number of cells, and with it the size of the model, is bounded by the
-bins and categories and not by the number of rows.
+Every row counts, but the work of growing the trees and the size of the model are bounded by the
+number of cells and not by the number of rows.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import Any, Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterkit.ml.cells import Cells, FeatureBins, fit_cells
 from musterkit.ml.preparation import Preparation, PreparationModel
-from musterkit.ml.steps import Stage, parameter, scaled
-from musterkit.operators.binning import with_bins
-from musterkit.operators.frames import row_count
 from musterkit.operators.sampling import DEFAULT_SEED
 from musterkit.session import run_concurrently
 from musterkit.storage import cached, checkpointed
 
 DEEPEST_TREE = 30
+FEATURE_CHOICES = ("sqrt", "log2", "all")
 DEFAULT_BINS = 32
 DEFAULT_BLOCKS = 25_000
 MAX_GRID_CELLS = 200_000
-VECTOR = "_vector"
 
-FEATURE_CHOICES = ("sqrt", "log2", "all")
+VECTOR = "_vector"
+# Tells MLlib that there are two classes, even if the training rows hold only one.
+BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -61,67 +61,6 @@ class ForestSettings:
             raise ValueError(f"max_features must be one of {FEATURE_CHOICES}")
 
 
-class FeatureBins(Stage):
-    """The quantile bins of a forest. Bin ``k`` ends with cut ``k``, which it includes."""
-
-    cuts = parameter("cuts", "the sorted cuts of each numeric feature, on the prepared scale")
-
-
-@dataclass(frozen=True)
-class Cells:
-    """Reduces a row to all that the trees can see of it: its bins and its categories."""
-
-    preparation: PreparationModel
-    bins: FeatureBins
-
-    @property
-    def _bin_columns(self) -> list[str]:
-        return [f"_number_{i}_bin" for i in range(len(self.bins.getOrDefault("cuts")))]
-
-    @property
-    def _place_columns(self) -> list[str]:
-        return [f"_place_{i}" for i in range(len(self.preparation.getOrDefault("categories")))]
-
-    @property
-    def columns(self) -> list[str]:
-        """The whole-number columns that name a cell."""
-        return self._bin_columns + self._place_columns
-
-    @property
-    def shape(self) -> list[int]:
-        """How many values each of the `columns` can take, from 0."""
-        limits = [*self.bins.getOrDefault("cuts"), *self.preparation.getOrDefault("categories").values()]
-        return [len(each) + 1 for each in limits]
-
-    def grid(self, spark: SparkSession) -> DataFrame:
-        """Every cell that there can be."""
-        digits = (
-            f"int(id DIV {math.prod(self.shape[:i])} % {self.shape[i]}) AS {name}"
-            for i, name in enumerate(self.columns)
-        )
-        return spark.range(math.prod(self.shape)).selectExpr(*digits)
-
-    def assign(self, frame: DataFrame) -> DataFrame:
-        """Add each row's cell. An unseen category sets no indicator."""
-        numbers = [name.removesuffix("_bin") for name in self._bin_columns]
-        values = self.preparation.numbers(frame) + self.preparation.places(frame, "ignore")
-        prepared = frame.withColumns(dict(zip(numbers + self._place_columns, values, strict=True)))
-        bin_starts = {
-            name: [math.nextafter(cut, math.inf) for cut in cuts]
-            for name, cuts in zip(numbers, self.bins.getOrDefault("cuts"), strict=True)
-        }
-        return with_bins(prepared, bin_starts).drop(*numbers)
-
-    def count(self, frame: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-        """Count the rows ``n`` of each cell and each value of the ``by`` columns."""
-        return self.assign(frame).groupBy(*by, *self.columns).agg(row_count(weight).alias("n"))
-
-    def vector(self) -> Column:
-        """A cell as the trees' input: the feature vector, with bins in place of the numbers."""
-        bins, places = ([*map(F.col, names)] for names in (self._bin_columns, self._place_columns))
-        return array_to_vector(self.preparation.assemble(bins, places))
-
-
 @dataclass(frozen=True)
 class ForestModel:
     """A fitted preparation with the trees that were grown on its output."""
@@ -134,7 +73,7 @@ class ForestModel:
         """The fill values, ranges and categories that were learned in training."""
         return self.cells.preparation
 
-    def score_cells(self, frame: DataFrame, leaves: str = "") -> DataFrame:
+    def score_cells(self, frame: DataFrame, leaves: str | None = None) -> DataFrame:
         """Add each cell's ``probability``, the trees' mean, and ``predicted``, 1 above 0.5.
 
         A report that needs only counts can score `Cells.count` instead of every row. If
@@ -142,10 +81,8 @@ class ForestModel:
         """
         vectors = frame.withColumn(VECTOR, self.cells.vector())
         scored = self.trees.transform(vectors, {self.trees.leafCol: leaves} if leaves else None)
-        # A forest that never saw label 1 has no entry for it.
-        probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
         return (
-            scored.withColumn("probability", probability)
+            scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
             .withColumn("predicted", F.expr("int(probability > 0.5)"))
             .drop(VECTOR)
         )
@@ -165,9 +102,9 @@ class ForestModel:
         return scored.drop(*self.cells.columns)
 
     def score_or_refuse(self, frame: DataFrame) -> DataFrame:
-        """Like `score`, but a row with an unseen category is marked ``refused`` and has no score."""
-        scored = self.score(frame.withColumn("refused", self.preparation.has_unseen_category(frame)))
-        return scored.withColumns(
+        """Like `score`, but a row with an unseen category is ``refused`` and has no score."""
+        flagged = frame.withColumn("refused", self.preparation.has_unseen_category(frame))
+        return self.score(flagged).withColumns(
             {name: F.when(~F.col("refused"), F.col(name)) for name in ("probability", "predicted")}
         )
 
@@ -180,7 +117,8 @@ class ForestModel:
     @classmethod
     def load(cls, path: str) -> Self:
         """Load what `save` wrote."""
-        cells = Cells(PreparationModel.load(f"{path}/preparation"), FeatureBins.load(f"{path}/bins"))
+        preparation = PreparationModel.load(f"{path}/preparation")
+        cells = Cells(preparation, FeatureBins.load(f"{path}/bins"))
         return cls(cells, RandomForestClassificationModel.load(f"{path}/trees"))
 
 
@@ -189,7 +127,7 @@ def train_forest(
     label: str,
     preparation: Preparation,
     settings: ForestSettings = ForestSettings(),
-    **options,
+    **options: Any,
 ) -> ForestModel:
     """Fit the preparation and grow one forest. The options are those of `train_forests`."""
     return train_forests(train, label, preparation, [settings], **options)[0]
@@ -205,25 +143,24 @@ def train_forests(
     n_bins: int = DEFAULT_BINS,
     n_blocks: int = DEFAULT_BLOCKS,
 ) -> list[ForestModel]:
-    """Grow one forest for each of the settings, all from the same two scans of the rows.
+    """Grow one forest for each of the settings, all from the same scans of the rows.
 
     ``weight`` names a column that says how many equal rows each row stands for. The bootstrap
-    draws single rows while there are at most ``n_blocks``. Beyond that it draws about ``n_blocks``
-    blocks, each made of rows of one cell, so the trees keep the variety of that many rows.
+    draws single rows while there are at most ``n_blocks``. Beyond that it draws blocks of up to
+    ``n_rows / n_blocks`` rows that share their cell and label.
     """
-    spark = train.sparkSession
-    summary = preparation.summarize(train, weight)
-    fitted = preparation.fit_summary(summary)
-    cuts = summary.filled(fitted.getOrDefault("fills")).quantile_cuts(n_bins)
-    ranges = fitted.getOrDefault("ranges")
-    prepared_cuts = [sorted({scaled(cut, *ranges[name]) for cut in cuts[name]}) for name in ranges]
-    cells = Cells(fitted, FeatureBins(cuts=prepared_cuts))
+    cells = fit_cells(train, preparation, n_bins, weight)
     with cached(cells.count(train, [label], weight).withColumnRenamed(label, "label")) as counts:
-        blocks = _bootstrap_blocks(counts, label, n_blocks)
-        # Without their lineage, the blocks never lead back to the rows, and MLlib's tasks are small.
-        blocks = checkpointed(blocks.select(cells.vector().alias(VECTOR), "label", "weight"))
-    forests = run_concurrently(spark, *(partial(_grow_trees, blocks, cells, s) for s in settings))
-    return [ForestModel(cells, trees) for trees in forests]
+        # Without their lineage the blocks never lead back to the rows, and MLlib's tasks are small.
+        blocks = checkpointed(
+            _bootstrap_blocks(counts, label, n_blocks).select(
+                cells.vector().alias(VECTOR),
+                F.col("label").alias("label", metadata=BINARY_LABEL),
+                "weight",
+            )
+        )
+    growers = (partial(_grow_trees, blocks, max(cells.shape), each) for each in settings)
+    return [ForestModel(cells, trees) for trees in run_concurrently(train.sparkSession, *growers)]
 
 
 def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame:
@@ -238,7 +175,7 @@ def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame
     if n_unusable:
         raise ValueError(f"{label} must be 0 or 1, but {n_unusable} training rows differ")
     block_rows = math.ceil(n_rows / n_blocks)
-    # More tasks share the rows, but each also sends statistics for every open node.
+    # More tasks share the blocks, but each also sends statistics for every open node.
     n_tasks = math.ceil(math.sqrt(max(n_cells, n_rows / block_rows)) / 40)
     block = [*counts.columns, "part"]
     return (
@@ -251,7 +188,7 @@ def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame
 
 
 def _grow_trees(
-    blocks: DataFrame, cells: Cells, settings: ForestSettings
+    blocks: DataFrame, most_values: int, settings: ForestSettings
 ) -> RandomForestClassificationModel:
     forest = RandomForestClassifier(
         featuresCol=VECTOR,
@@ -260,10 +197,12 @@ def _grow_trees(
         maxDepth=settings.max_depth or DEEPEST_TREE,
         featureSubsetStrategy=settings.max_features,
         impurity="gini",
-        maxBins=max(map(len, cells.bins.getOrDefault("cuts")), default=0) + 2,
+        seed=settings.seed,
+        # Enough that MLlib merges none of the bins that it is given.
+        maxBins=most_values + 1,
         cacheNodeIds=True,
+        # Lost node ids are cheap to recompute from the checkpointed blocks.
         checkpointInterval=-1,
-        seed=settings.seed,
     )
     # The copy sheds the training summary, which would drag the session into every scoring task.
     trees = forest.fit(blocks).copy()

@@ -16,14 +16,14 @@ def _stored_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
     """All nodes, read from MLlib's saved form, which numbers each tree's nodes in preorder."""
     path = new_folder(spark, "trees")
     model.trees.save(path)
-    return spark.read.parquet(f"{path}/data").selectExpr(
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    return nodes.selectExpr(
         "treeID + 1 AS tree_no",
-        "nodeData.id AS node_no",
-        "nodeData.leftChild < 0 AS is_leaf",
-        "nodeData.split.featureIndex AS slot",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS split_at",
-        "try_divide(coalesce(get(nodeData.impurityStats, 1), 0),"
-        " aggregate(nodeData.impurityStats, 0D, (total, n) -> total + n)) AS probability",
+        "id AS node_no",
+        "leftChild < 0 AS is_leaf",
+        "split.featureIndex AS slot",
+        "get(split.leftCategoriesOrThreshold, 0) AS split_at",
+        "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]) AS probability",
     )
 
 
@@ -44,7 +44,7 @@ def tree_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
         return tree.assign(node_path=paths).drop(columns="node_no")
 
     features = F.lit([slot.feature for slot in model.preparation.slots()])
-    cuts = F.lit(model.cells.bins.getOrDefault("cuts")).cast("array<array<double>>")
+    cuts = F.lit(model.cells.bins.getCuts()).cast("array<array<double>>")
     # The trees split between bins. Indicators have no cuts and keep their own threshold.
     threshold = F.coalesce(F.get(F.get(cuts, "slot"), F.col("split_at").cast("int")), "split_at")
     nodes = _stored_nodes(spark, model).select(

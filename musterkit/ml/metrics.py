@@ -1,4 +1,4 @@
-"""Judging predictions. With a ``weight`` column, each row stands for that many rows."""
+"""Measuring predictions. With a ``weight`` column, each row stands for that many rows."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from musterkit.functions.columns import ColumnOrName, to_column
 from musterkit.functions.text import format_percent
 
-# The cells of a binary confusion matrix, each with its actual and its predicted label.
-BINARY_CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+# The outcomes of a 0/1 prediction, each with its actual and its predicted label.
+OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 # A matrix has the square of this many rows, so more labels are an error.
 MAX_LABELS = 1_000
@@ -47,14 +47,14 @@ def accuracy(
     return with_accuracy(counts)
 
 
-def binary_cells(
+def outcome_counts(
     label: ColumnOrName, prediction: ColumnOrName = "predicted", weight: str | None = None
 ) -> list[Column]:
     """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``, with 1 as the positive label."""
     label, prediction = to_column(label), to_column(prediction)
     return [
         count_where((label == actual) & (prediction == predicted), weight).alias(name)
-        for name, (actual, predicted) in BINARY_CELLS.items()
+        for name, (actual, predicted) in OUTCOMES.items()
     ]
 
 
@@ -62,10 +62,12 @@ def confusion_matrix(
     scored: DataFrame, label: ColumnOrName, prediction: ColumnOrName = "predicted"
 ) -> DataFrame:
     """Count ``(actual, predicted, n)`` for all labels that occur on either side, zeros included."""
-    pairs = scored.select(to_column(label).alias("actual"), to_column(prediction).alias("predicted"))
-    counts = pairs.dropna().groupBy("actual", "predicted").agg(F.count("*").alias("n"))
+    pairs = scored.groupBy(
+        to_column(label).alias("actual"), to_column(prediction).alias("predicted")
+    )
+    counts = pairs.agg(F.count("*").alias("n")).dropna(subset=["actual", "predicted"])
     # Using n keeps this branch's aggregation the same as above, so that one scan serves both.
-    seen = counts.where(F.col("n") > 0).select(F.explode(F.array("actual", "predicted")).alias("label"))
+    seen = counts.where("n > 0").selectExpr("explode(array(actual, predicted)) AS label")
     labels = seen.distinct().limit(MAX_LABELS + 1).agg(F.collect_list("label").alias("labels"))
     checked = F.when(F.size("labels") <= MAX_LABELS, F.col("labels")).otherwise(
         F.raise_error(f"more than {MAX_LABELS} labels in a confusion matrix")
@@ -82,4 +84,4 @@ def confusion_by_cutoff(
     """``cutoff_pct, tn, fp, fn, tp`` when 1 is predicted above each cut-off on ``probability``."""
     per_cutoff = scored.withColumn("cutoff_pct", F.explode(F.lit(list(cutoff_pcts))))
     predicted = (F.col("probability") > F.col("cutoff_pct") / 100).cast("int")
-    return per_cutoff.groupBy("cutoff_pct").agg(*binary_cells(label, predicted, weight))
+    return per_cutoff.groupBy("cutoff_pct").agg(*outcome_counts(label, predicted, weight))

@@ -1,4 +1,4 @@
-"""From raw columns to a feature vector: numbers are filled and scaled, categories filled and encoded."""
+"""From raw columns to a feature vector: fill and scale numbers, fill and encode categories."""
 
 import operator
 from collections.abc import Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.missing import filled
 from musterkit.ml.steps import (
+    HasCategories,
+    HasFills,
+    HasRanges,
     HasUnseen,
     Stage,
     category_place,
@@ -39,55 +42,51 @@ class Slot(NamedTuple):
         return self.column_name if self.category is None else f"{self.column_name}={self.category}"
 
 
-class PreparationModel(Stage, Model, HasUnseen):
+class PreparationModel(Stage, Model, HasFills, HasRanges, HasCategories, HasUnseen):
     """Adds ``features``: the scaled numbers, then one block of indicators per category column."""
 
-    fills = parameter("fills", "the fill value of each column")
-    ranges = parameter("ranges", "the least and the greatest filled value of each number")
-    categories = parameter("categories", "the sorted categories of each category column")
-
     def _filled(self, frame: DataFrame, name: str) -> Column:
-        return filled(frame, name, self.getOrDefault(self.fills)[name])
+        return filled(frame, name, self.getFills()[name])
 
     def numbers(self, frame: DataFrame) -> list[Column]:
         """Each numeric column, filled and scaled."""
-        ranges = self.getOrDefault(self.ranges)
+        ranges = self.getRanges()
         return [scaled(self._filled(frame, name), *ends) for name, ends in ranges.items()]
 
     def places(self, frame: DataFrame, unseen: str) -> list[Column]:
         """Each categorical column, filled and turned into its `category_place`."""
         return [
             category_place(self._filled(frame, name), name, known, unseen)
-            for name, known in self.getOrDefault(self.categories).items()
+            for name, known in self.getCategories().items()
         ]
 
     def assemble(self, numbers: Sequence[Column], places: Sequence[Column]) -> Column:
         """The feature array: the numbers, followed by the indicators of the places."""
-        widths = map(len, self.getOrDefault(self.categories).values())
+        widths = map(len, self.getCategories().values())
         return F.concat(F.array(*numbers), *map(indicators, places, widths))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        places = self.places(frame, self.getOrDefault(self.unseen))
+        places = self.places(frame, self.getUnseen())
         return frame.withColumn("features", self.assemble(self.numbers(frame), places))
 
     def has_unseen_category(self, frame: DataFrame) -> Column:
         """True for rows with a category that training lacked. A missing one is filled instead."""
         unseen = (
             ~self._filled(frame, name).isin(known)
-            for name, known in self.getOrDefault(self.categories).items()
+            for name, known in self.getCategories().items()
         )
         return reduce(operator.or_, unseen, F.lit(False))
 
     def slots(self) -> list[Slot]:
         """The entries of the feature vector, in order."""
-        fills = self.getOrDefault(self.fills)
+        fills = self.getFills()
         numbers = [
             Slot(name, fill_value=fills[name], min_value=low, max_value=high)
-            for name, (low, high) in self.getOrDefault(self.ranges).items()
+            for name, (low, high) in self.getRanges().items()
         ]
         return numbers + [
             Slot(name, category, is_fill=category == fills[name])
-            for name, known in self.getOrDefault(self.categories).items()
+            for name, known in self.getCategories().items()
             for category in known
         ]
 
@@ -128,8 +127,8 @@ class Preparation(Stage, Estimator, HasUnseen):
         return PreparationModel(
             fills=fills,
             ranges=complete.ranges(),
-            categories={name: sorted(each) for name, each in complete.categories.items()},
-            unseen=self.getOrDefault(self.unseen),
+            categories=complete.sorted_categories(),
+            unseen=self.getUnseen(),
         )
 
     def _fit(self, frame: DataFrame) -> PreparationModel:

@@ -67,7 +67,34 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
     def __init__(self, **params: Any):
         super().__init__()
-        self._set(**{name: value for name, value in params.items() if value is not None})
+        self._set(**params)
+
+
+class HasFills(Params):
+    """A fitted stage that knows the fill value of each column."""
+
+    fills = parameter("fills", "the fill value of each column")
+
+    def getFills(self) -> dict[str, float | str]:
+        return self.getOrDefault(self.fills)
+
+
+class HasRanges(Params):
+    """A fitted stage that knows the range of each numeric column."""
+
+    ranges = parameter("ranges", "the least and the greatest value of each numeric column")
+
+    def getRanges(self) -> dict[str, Sequence[float]]:
+        return self.getOrDefault(self.ranges)
+
+
+class HasCategories(Params):
+    """A fitted stage that knows the categories of each categorical column."""
+
+    categories = parameter("categories", "the sorted categories of each categorical column")
+
+    def getCategories(self) -> dict[str, list[str]]:
+        return self.getOrDefault(self.categories)
 
 
 class HasUnseen(Params):
@@ -79,21 +106,24 @@ class HasUnseen(Params):
         super().__init__()
         self._setDefault(unseen="error")
 
+    def getUnseen(self) -> str:
+        return self.getOrDefault(self.unseen)
+
 
-class ExactImputerModel(Stage, Model):
+class ExactImputerModel(Stage, Model, HasFills):
     """Fills each column with the value that `ExactImputer` learned."""
 
-    fills = parameter("fills", "the fill value of each column")
-    flagSuffix = parameter("flagSuffix", "if set, add a flag per column that marks filled rows")
+    def with_flags(self, frame: DataFrame) -> DataFrame:
+        """Add ``<column>_imputed``, which marks the values that ``transform`` will fill."""
+        flags = {
+            f"{name}_imputed": usable(frame, name, fill).isNull()
+            for name, fill in self.getFills().items()
+        }
+        return frame.withColumns(flags)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        fills = self.getOrDefault(self.fills)
-        columns = {name: filled(frame, name, fill) for name, fill in fills.items()}
-        if self.isSet(self.flagSuffix):
-            for name, fill in fills.items():
-                flag = name + self.getOrDefault(self.flagSuffix)
-                columns[flag] = usable(frame, name, fill).isNull()
-        return frame.withColumns(columns)
+        fills = self.getFills()
+        return frame.withColumns({name: filled(frame, name, fills[name]) for name in fills})
 
 
 class ExactImputer(Stage, Estimator, HasInputCols):
@@ -104,11 +134,9 @@ class ExactImputer(Stage, Estimator, HasInputCols):
     """
 
     strategy = parameter("strategy", "median, mean or most_frequent")
-    flagSuffix = ExactImputerModel.flagSuffix
 
-    def __init__(self, **params: Any):
-        super().__init__(**params)
-        self._setDefault(strategy="median", flagSuffix=None)
+    def __init__(self, strategy: str = "median", **params: Any):
+        super().__init__(strategy=strategy, **params)
 
     def _fit(self, frame: DataFrame) -> ExactImputerModel:
         names, strategy = self.getInputCols(), self.getOrDefault(self.strategy)
@@ -117,16 +145,14 @@ class ExactImputer(Stage, Estimator, HasInputCols):
             require_values(names, fills)
         else:
             fills = number_fills(summarize(frame, numeric=names), strategy)
-        return ExactImputerModel(fills=fills, flagSuffix=self.getOrDefault(self.flagSuffix))
+        return ExactImputerModel(fills=fills)
 
 
-class RangeScalerModel(Stage, Model):
+class RangeScalerModel(Stage, Model, HasRanges):
     """Scales each column by the range that `RangeScaler` learned; null unless it is finite."""
 
-    ranges = parameter("ranges", "the least and the greatest value of each column")
-
     def _transform(self, frame: DataFrame) -> DataFrame:
-        ranges = self.getOrDefault(self.ranges)
+        ranges = self.getRanges()
         return frame.withColumns({name: scaled(finite(name), *ranges[name]) for name in ranges})
 
 
@@ -139,26 +165,20 @@ class RangeScaler(Stage, Estimator, HasInputCols):
         return RangeScalerModel(ranges=ranges)
 
 
-class CategoryEncoderModel(Stage, Model, HasUnseen):
+class CategoryEncoderModel(Stage, Model, HasCategories, HasUnseen):
     """Replaces each column by its array of `indicators`."""
 
-    categories = parameter("categories", "the sorted categories of each column")
-
     def _transform(self, frame: DataFrame) -> DataFrame:
         blocks = {}
-        for name, known in self.getOrDefault(self.categories).items():
-            category = as_category(frame, name)
-            place = category_place(category, name, known, self.getOrDefault(self.unseen))
+        for name, known in self.getCategories().items():
+            place = category_place(as_category(frame, name), name, known, self.getUnseen())
             blocks[name] = indicators(place, len(known))
         return frame.withColumns(blocks)
 
 
 class CategoryEncoder(Stage, Estimator, HasInputCols, HasUnseen):
-    """Learns each column's categories, in code point order and none dropped, for one-hot encoding."""
+    """Learns each column's categories for one-hot encoding: all of them, in code point order."""
 
     def _fit(self, frame: DataFrame) -> CategoryEncoderModel:
-        counts = summarize(frame, categorical=self.getInputCols()).categories
-        return CategoryEncoderModel(
-            categories={name: sorted(each) for name, each in counts.items()},
-            unseen=self.getOrDefault(self.unseen),
-        )
+        summary = summarize(frame, categorical=self.getInputCols())
+        return CategoryEncoderModel(categories=summary.sorted_categories(), unseen=self.getUnseen())

@@ -43,7 +43,8 @@ def with_bins(frame: DataFrame, cuts: Mapping[str, Collection[float]]) -> DataFr
     bins = {}
     for name, each, value, bucket in zip(cuts, padded, inputs, outputs, strict=True):
         # It takes each cut only once, so the repeats are counted here.
-        repeats = ((F.col(value) >= cut).cast("int") for cut, after in pairwise(each) if cut == after)
-        bins[f"{name}_bin"] = sum(repeats, F.expr(f"int({bucket}) - 1"))
+        repeats = (cut for cut, following in pairwise(each) if cut == following)
+        passed = ((F.col(value) >= cut).cast("int") for cut in repeats)
+        bins[f"{name}_bin"] = sum(passed, F.expr(f"int({bucket}) - 1"))
     values = frame.withColumns(dict(zip(inputs, map(finite, cuts), strict=True)))
     return bucketizer.transform(values).withColumns(bins).drop(*inputs, *outputs)

@@ -37,7 +37,9 @@ def melt_fields(
 ) -> DataFrame:
     """Like `melt`, with several output fields of the given types. A field left out is null."""
     nulls = {field: F.lit(None).cast(kind) for field, kind in types.items()}
-    entries = [entry for name, cell in cells.items() for entry in (F.lit(name), *(nulls | cell).values())]
+    entries = []
+    for name, cell in cells.items():
+        entries += [F.lit(name), *(cell.get(field, nulls[field]) for field in types)]
     return frame.select(*keep, F.stack(F.lit(len(cells)), *entries).alias("column_name", *types))
 
 

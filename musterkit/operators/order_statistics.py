@@ -50,7 +50,8 @@ def running_totals(
     n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(math.ceil(n_rows / slice_rows), SLICES_PER_TASK * n_tasks, MAX_SLICES)
     shares = [i / n_slices for i in range(1, n_slices)]
-    sliced = with_bins(counts, {"value": set(counts.approxQuantile("value", shares, 0.25 / n_slices))})
+    cuts = counts.approxQuantile("value", shares, 0.25 / n_slices)
+    sliced = with_bins(counts, {"value": set(cuts)})
 
     slice_keys = [*keys, "value_bin"]
     slices = sliced.groupBy(*slice_keys).agg(

@@ -51,9 +51,9 @@ def run_checks(
     which ``applies`` holds are checked, but the others still put their group in the report.
     """
     names = [f"_check_{i}" for i in range(len(checks))]
-    conditions = [check.violated if applies is None else applies & check.violated for check in checks]
+    applies = F.lit(True) if applies is None else applies
     counts = frame.groupBy(*by).agg(
-        *(F.count_if(condition).alias(name) for condition, name in zip(conditions, names))
+        *(F.count_if(applies & check.violated).alias(name) for check, name in zip(checks, names))
     )
     if by:
         overall = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
@@ -66,7 +66,7 @@ def run_checks(
 
 
 def category_coverage(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count the categories that only one side has: ``column_name, direction, n_violations, passed``.
+    """Count the categories of one side only: ``column_name, direction, n_violations, passed``.
 
     ``train_only`` categories are never tested; ``test_only`` ones are unknown to a fitted encoder.
     """

@@ -12,9 +12,15 @@ from musterkit.functions.missing import is_missing, present
 from musterkit.operators.frames import require_columns
 
 
-def head(frame: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in the given order. Each task keeps ``n`` rows; nothing is sorted."""
-    return frame.orderBy(*order_by).limit(n)
+def head(frame: DataFrame, order_by: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the smallest values of a column, nulls first.
+
+    A scan of that column alone finds the last value to keep. The filter on it then lets a
+    columnar source skip nearly all of the wide rows.
+    """
+    key = to_column(order_by)
+    last = frame.select(key).orderBy(key).limit(n).agg(F.max(key)).first()[0]
+    return frame.where(key.isNull() | (key <= F.lit(last))).orderBy(key).limit(n)
 
 
 def select_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -50,7 +50,7 @@ def _locate(counts: Sequence[tuple[int, int]], rank: int) -> _Boundary:
 
 
 def _cutoffs(frame: DataFrame, draw: Column, ranks: Callable[[int], Sequence[int]]) -> list[int]:
-    """For each of ``ranks(n_rows)``, all below ``n_rows``, a value with that many draws under it."""
+    """For each of ``ranks(n)``, all below the row count ``n``, a value above that many draws."""
     shift = 64 - FIRST_SCAN_BITS
     counts = _prefix_counts(frame, draw, shift)
     if not counts:
@@ -86,7 +86,8 @@ def assign_sides(
     share = Fraction(str(test_share))
     draw = _draw(keys, seed)
     cutoffs = _cutoffs(frame, draw, lambda n: [n - math.ceil(share * n)])
-    return frame.withColumn("side", F.when(_part_number(draw, cutoffs) == 0, "train").otherwise("test"))
+    side = F.when(_part_number(draw, cutoffs) == 0, "train").otherwise("test")
+    return frame.withColumn("side", side)
 
 
 def side_rows(frame: DataFrame, side: str) -> DataFrame:

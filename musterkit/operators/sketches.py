@@ -9,6 +9,13 @@ from musterkit.functions.columns import as_rows, to_column
 from musterkit.functions.missing import finite, is_missing
 from musterkit.operators.profile import categories
 
+TASKS_PER_CORE = 4
+
+
+def _few_tasks(frame: DataFrame) -> DataFrame:
+    """One task merges all sketches of a column, so their number must follow the cluster's size."""
+    return frame.coalesce(TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+
 
 def approx_quantiles(
     frame: DataFrame, names: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
@@ -27,7 +34,8 @@ def approx_quantiles(
         for name in names
     ]
     return (
-        frame.agg(F.inline(F.array(*sketches)))
+        _few_tasks(frame)
+        .agg(F.inline(F.array(*sketches)))
         .select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
         .select("column_name", "pct", "n", F.get("estimates", "at").alias("estimate"))
     )
@@ -43,7 +51,7 @@ def approx_distinct(frame: DataFrame, log2_buckets: int = 14) -> DataFrame:
         F.when(~is_missing(frame, name), F.xxhash64(to_column(name))).alias(f"hash_{i}")
         for i, name in enumerate(frame.columns)
     ]
-    return frame.select(*hashes).agg(
+    return _few_tasks(frame.select(*hashes)).agg(
         as_rows(
             {
                 "column_name": name,
@@ -66,7 +74,8 @@ def approx_frequent(frame: DataFrame, names: Sequence[str], min_share: float = 0
     # side of the cut-off.
     n_reported, n_tracked = int(2 / min_share), int(50 / min_share)
     cutoff = 0.75 * min_share
-    sketches = categories(frame, names).groupBy("column_name").agg(
+    columns = _few_tasks(categories(frame, names)).groupBy("column_name")
+    sketches = columns.agg(
         F.count("*").alias("n_present"),
         F.expr(f"approx_top_k(category, {n_reported}, {n_tracked})").alias("top"),
     )

@@ -98,6 +98,10 @@ class Summary:
             for name, each in self.buckets.items()
         }
 
+    def sorted_categories(self) -> dict[str, list[str]]:
+        """The categories of each categorical column, in code point order."""
+        return {name: sorted(each) for name, each in self.categories.items()}
+
     def modes(self) -> dict[str, str]:
         """The most frequent category of each categorical column; the smallest wins a tie."""
         return {name: max(sorted(each), key=each.get) for name, each in self.categories.items()}
@@ -145,8 +149,8 @@ class Summary:
             old = next(spanning, Bucket(fill, fill, 0, 0.0))
             new = old._replace(n=old.n + n, total=old.total + n * fill)
             buckets[name] = sorted({*buckets[name], new} - {old})
-        frame = self.frame.withColumns({name: filled(self.frame, name, fills[name]) for name in fills})
-        return replace(self, frame=frame, buckets=buckets, categories=categories, n_missing=Counter())
+        columns = {name: filled(self.frame, name, fill) for name, fill in fills.items()}
+        return Summary(self.frame.withColumns(columns), self.weight, buckets, categories, Counter())
 
     def _n_values(self, name: str) -> int:
         return sum(bucket.n for bucket in self.buckets[name])

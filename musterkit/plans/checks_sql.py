@@ -33,7 +33,8 @@ FROM (SELECT {name} FROM {having} EXCEPT SELECT {name} FROM {lacking})
 _NUMBER_PROBLEM = """
 CASE WHEN {0} IS NULL OR NOT isfinite({0}) THEN 'missing'
      WHEN {0} < (SELECT min({0}) FROM passengers WHERE isfinite({0})) THEN 'below_range'
-     WHEN {0} > (SELECT max({0}) FROM passengers WHERE isfinite({0})) THEN 'above_range' END AS {0}"""
+     WHEN {0} > (SELECT max({0}) FROM passengers WHERE isfinite({0})) THEN 'above_range'
+END AS {0}"""
 
 _CATEGORY_PROBLEM = """
 CASE WHEN {0} IS NULL THEN 'missing'

@@ -1,4 +1,4 @@
-"""Judging the forest on passengers that it has not seen.
+"""Testing the forest on passengers that it has not seen.
 
 Only rows labelled 0 or 1 take part. Fill values, ranges, categories and bins are always learned
 from the training rows alone.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.ml.forest import ForestModel, ForestSettings, train_forest, train_forests
-from musterkit.ml.metrics import BINARY_CELLS, accuracy, binary_cells, confusion_by_cutoff
+from musterkit.ml.metrics import OUTCOMES, accuracy, confusion_by_cutoff, outcome_counts
 from musterkit.ml.preparation import Preparation
 from musterkit.operators.frames import small_frame, spread
 from musterkit.operators.profile import common_values
@@ -47,10 +47,10 @@ def labelled_holdout(passengers: DataFrame, seed: int) -> DataFrame:
     return assign_sides(with_usable_label(passengers), [KEY], seed=seed)
 
 
-def _with_test_accuracy(cells: DataFrame, *leading: str) -> DataFrame:
-    n_test = " + ".join(BINARY_CELLS)
-    return cells.selectExpr(
-        *leading, f"{n_test} AS n_test", *BINARY_CELLS, f"try_divide(tn + tp, {n_test}) AS accuracy"
+def _with_test_accuracy(counts: DataFrame, *leading: str) -> DataFrame:
+    n_test = " + ".join(OUTCOMES)
+    return counts.selectExpr(
+        *leading, f"{n_test} AS n_test", *OUTCOMES, f"try_divide(tn + tp, {n_test}) AS accuracy"
     )
 
 
@@ -63,8 +63,10 @@ def forest_accuracy_by_group(
     groups = ["pclass", "sex"]
     scored = model.score_cells(model.cells.count(sided, [*groups, "side", LABEL]))
     test_label = F.when(F.col("side") == "test", F.col(LABEL))
-    cells = scored.groupBy(*groups).agg(F.sum("n").alias("n"), *binary_cells(test_label, weight="n"))
-    return _with_test_accuracy(cells, *groups, "n")
+    counts = scored.groupBy(*groups).agg(
+        F.sum("n").alias("n"), *outcome_counts(test_label, weight="n")
+    )
+    return _with_test_accuracy(counts, *groups, "n")
 
 
 def forest_threshold_confusion(
@@ -74,8 +76,8 @@ def forest_threshold_confusion(
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
     model = train_survival_model(side_rows(sided, "train"), settings)
     scored = model.score_cells(model.cells.count(side_rows(sided, "test"), [LABEL]))
-    cells = confusion_by_cutoff(scored, LABEL, range(0, 101, 5), weight="n")
-    return _with_test_accuracy(cells, "cutoff_pct")
+    counts = confusion_by_cutoff(scored, LABEL, range(0, 101, 5), weight="n")
+    return _with_test_accuracy(counts, "cutoff_pct")
 
 
 def forest_cross_validation(
@@ -117,7 +119,7 @@ def forest_parameter_search(
 ) -> DataFrame:
     """Compare tree counts, depths and feature choices on one split, and mark the best.
 
-    All forests share the scans of the list: they are grown and judged on the same counted cells.
+    All forests share the scans of the list: they are grown and tested on the same counted cells.
     """
     candidates = [ForestSettings(*values, seed=seed) for values in product(*grid)]
     sided = labelled_holdout(load_passengers(spark, data_dir), seed)
@@ -125,11 +127,11 @@ def forest_parameter_search(
 
     with cached(models[0].cells.count(sided, ["side", LABEL])) as cells:
 
-        def judge(model: ForestModel) -> dict:
+        def evaluate(model: ForestModel) -> dict:
             sides = accuracy(model.score_cells(cells), LABEL, by=["side"], weight="n")
             return {row.side: row for row in sides.collect()}
 
-        results = run_concurrently(spark, *(partial(judge, model) for model in models))
+        results = run_concurrently(spark, *(partial(evaluate, model) for model in models))
 
     best = max(results, key=lambda result: result["test"].n_correct)
     rows = [
@@ -184,7 +186,8 @@ def forest_engineered_features(
     for model, output in zip(models, outputs, strict=True):
         sided = model.score(sided).withColumnRenamed("predicted", output).drop("probability")
 
-    predictions = write_table(sided.select(KEY, LABEL, "side", *outputs), f"{output_dir}/predictions")
+    scored = sided.select(KEY, LABEL, "side", *outputs)
+    predictions = write_table(scored, f"{output_dir}/predictions")
     by_forest = predictions.unpivot([LABEL, "side"], outputs, "forest", "predicted")
     accuracy(by_forest, LABEL, by=["forest", "side"]).write.parquet(f"{output_dir}/accuracy")
     return predictions

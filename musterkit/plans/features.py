@@ -28,7 +28,9 @@ from musterkit.storage import new_folder, write_table
 
 def standard_preparation(unseen: str = "error") -> Preparation:
     """Median-filled, scaled age and fare, then mode-filled, one-hot port and sex."""
-    return Preparation(numericCols=NUMERIC_INPUTS, categoricalCols=CATEGORICAL_INPUTS, unseen=unseen)
+    return Preparation(
+        numericCols=NUMERIC_INPUTS, categoricalCols=CATEGORICAL_INPUTS, unseen=unseen
+    )
 
 
 def with_cabin_flag_and_title(passengers: DataFrame) -> DataFrame:
@@ -39,9 +41,9 @@ def with_cabin_flag_and_title(passengers: DataFrame) -> DataFrame:
 
 
 def _impute(spark: SparkSession, data_dir: str, names: Sequence[str], strategy: str) -> DataFrame:
-    imputer = ExactImputer(inputCols=names, strategy=strategy, flagSuffix="_imputed")
-    fitted = imputer.fit(load_passengers(spark, data_dir))
-    return fitted.transform(load_new_passengers(spark, data_dir).select(KEY, *names))
+    fitted = ExactImputer(inputCols=names, strategy=strategy).fit(load_passengers(spark, data_dir))
+    unlabelled = load_new_passengers(spark, data_dir).select(KEY, *names)
+    return fitted.transform(fitted.with_flags(unlabelled))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = Pipeline(stages=steps).fit(load_passengers(spark, data_dir))
     blocks = as_rows(
         {"column_name": name, "categories": known, "block": F.col(name)}
-        for name, known in fitted.stages[-1].getOrDefault("categories").items()
+        for name, known in fitted.stages[-1].getCategories().items()
     )
     return (
         fitted.transform(load_new_passengers(spark, data_dir))

@@ -35,7 +35,9 @@ def csv_load(spark: SparkSession, source: str, output_dir: str | None = None) ->
     return land_lines(load_manifest_lines(spark, source), output_dir).drop("delivered_at")
 
 
-def csv_rejected_lines(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def csv_rejected_lines(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine the lines that cannot be loaded, each with its place and reason."""
     output_dir = output_dir or new_folder(spark, "csv_rejected_lines")
     rejected = MANIFEST.rejected(load_manifest_lines(spark, source))

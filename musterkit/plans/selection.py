@@ -24,7 +24,7 @@ from musterkit.storage import new_folder
 
 def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the five labelled passengers with the smallest ids."""
-    return head(load_passengers(spark, data_dir), [KEY])
+    return head(load_passengers(spark, data_dir), KEY)
 
 
 def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.text import format_percent
 from musterkit.ml.forest import ForestModel, ForestSettings
-from musterkit.ml.metrics import BINARY_CELLS, accuracy, binary_cells, confusion_matrix, count_where
+from musterkit.ml.metrics import OUTCOMES, accuracy, confusion_matrix, count_where, outcome_counts
 from musterkit.operators.quality import category_coverage
 from musterkit.operators.relational import head
 from musterkit.operators.sampling import DEFAULT_TEST_SHARE, assign_sides, side_rows
@@ -49,7 +49,7 @@ def _holdout_counts(model: ForestModel, sided: DataFrame) -> DataFrame:
         count_where(~is_test, "n").alias("n_train"),
         count_where(is_test, "n").alias("n_test"),
         count_where(~is_test & (F.col(LABEL) == F.col("predicted")), "n").alias("n_train_correct"),
-        *binary_cells(F.when(is_test, F.col(LABEL)), weight="n"),
+        *outcome_counts(F.when(is_test, F.col(LABEL)), weight="n"),
     )
 
 
@@ -59,7 +59,7 @@ def model_report(
     settings: ForestSettings = ForestSettings(),
     test_share: float = DEFAULT_TEST_SHARE,
 ) -> DataFrame:
-    """Check passenger records, split them by ``keys``, train the forest and judge it, in one row.
+    """Check passenger records, split them by ``keys``, train the forest and test it, in one row.
 
     The row holds the counts of the data checks, the sizes of both sides, whether the test side
     covers the training categories, the test confusion counts, and both accuracies.
@@ -77,7 +77,7 @@ def model_report(
         "n_train",
         "n_test",
         *(F.lit(covered).alias(name) for name, covered in coverage.items()),
-        *BINARY_CELLS,
+        *OUTCOMES,
         F.try_divide(n_correct, "n_test").alias("test_accuracy"),
         format_percent(n_correct, "n_test").alias("accuracy_text"),
         F.try_divide("n_train_correct", "n_train").alias("train_accuracy"),
@@ -132,10 +132,10 @@ def explore_export_train(
     sided = labelled_holdout(passengers, settings.seed)
 
     def describe() -> None:
-        head(passengers, [KEY]).write.parquet(f"{output_dir}/preview")
+        head(passengers, KEY).write.parquet(f"{output_dir}/preview")
         explore(passengers).write.partitionBy("section").parquet(f"{output_dir}/exploration")
 
-    def train_and_judge() -> DataFrame:
+    def train_and_evaluate() -> DataFrame:
         model = train_survival_model(side_rows(sided, "train"), settings)
         scored = model.score(sided).select(KEY, LABEL, "side", "predicted")
         predictions = write_table(scored, f"{output_dir}/predictions")
@@ -145,6 +145,6 @@ def explore_export_train(
         return predictions
 
     predictions, *_ = run_concurrently(
-        spark, train_and_judge, describe, lambda: export_sides(sided, output_dir)
+        spark, train_and_evaluate, describe, lambda: export_sides(sided, output_dir)
     )
     return predictions

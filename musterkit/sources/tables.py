@@ -80,14 +80,15 @@ def load_manifest_lines(spark: SparkSession, source: str) -> DataFrame:
     ``source`` is a data folder, a table of lines whose name ends in ``.parquet``, or else a CSV
     file or a folder of CSV files.
     """
-    table = source if source.rstrip("/").endswith(".parquet") else table_path(source, "manifest_lines")
+    is_table = source.rstrip("/").endswith(".parquet")
+    table = source if is_table else table_path(source, "manifest_lines")
     if matching_paths(spark, table):
         return spread(spark.read.schema(LINES_SCHEMA).parquet(table))
     return read_lines(spark, source)
 
 
 def with_usable_label(frame: DataFrame) -> DataFrame:
-    """Keep the rows that a model can learn from or be judged on: those labelled 0 or 1."""
+    """Keep the rows that a model can learn from or be tested on: those labelled 0 or 1."""
     return frame.where(F.col(LABEL).isin(*USABLE_LABELS))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.columns import as_rows
 from musterkit.ml.forest import ForestModel, ForestSettings
-from musterkit.ml.metrics import BINARY_CELLS, binary_cells
+from musterkit.ml.metrics import OUTCOMES, outcome_counts
 from musterkit.operators.joins import broadcast_if_small
 from musterkit.operators.profile import categories, distinct_values
 from musterkit.operators.relational import stack
@@ -28,7 +28,13 @@ from musterkit.sources.tables import (
     with_usable_label,
 )
 from musterkit.storage import latest_version, new_folder, publish_version
-from musterkit.streaming.runtime import Pace, append_to_tables, keep_up_to_date, read_stream
+from musterkit.streaming.runtime import (
+    Pace,
+    append_to_tables,
+    first_arrivals,
+    keep_up_to_date,
+    read_stream,
+)
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
@@ -96,7 +102,8 @@ def stream_unseen_categories(
 ) -> DataFrame:
     """Keep ``unseen_categories`` up to date: arriving ports and sexes that no labelled row has."""
     output_dir = output_dir or new_folder(spark, "stream_unseen_categories")
-    known = broadcast_if_small(distinct_values(load_passengers(spark, data_dir), CATEGORICAL_INPUTS))
+    labelled = load_passengers(spark, data_dir)
+    known = broadcast_if_small(distinct_values(labelled, CATEGORICAL_INPUTS))
     arrived = categories(_arrivals(spark, data_dir, "new_passengers", pace), CATEGORICAL_INPUTS)
     unseen = arrived.join(known, known.columns, "left_anti")
     counts = unseen.groupBy(*known.columns).agg(F.count("*").alias("n_rows"))
@@ -117,7 +124,7 @@ def stream_score_passengers(
     output_dir = output_dir or new_folder(spark, "stream_score_passengers")
     model = _saved_model(spark, data_dir, output_dir, settings)
     arrived = _arrivals(spark, data_dir, "new_passengers", pace).select(KEY, *MODEL_INPUTS)
-    scores = passenger_scores(model, arrived.dropDuplicates([KEY]))
+    scores = passenger_scores(model, first_arrivals(arrived, KEY))
     return append_to_tables({"scores": scores}, output_dir, pace)["scores"]
 
 
@@ -132,10 +139,10 @@ def stream_model_confusion(
     output_dir = output_dir or new_folder(spark, "stream_model_confusion")
     model = _saved_model(spark, data_dir, output_dir, settings)
     records = MANIFEST.records(_arrivals(spark, data_dir, "manifest_lines", pace))
-    cells = model.score(with_usable_label(records)).agg(*binary_cells(LABEL))
+    counts = model.score(with_usable_label(records)).agg(*outcome_counts(LABEL))
     n_actual = [F.col("tn") + F.col("fp"), F.col("fn") + F.col("tp")]
     rows = as_rows(
         {"actual": actual, "predicted": predicted, "n": F.col(name), "n_actual": n_actual[actual]}
-        for name, (actual, predicted) in BINARY_CELLS.items()
+        for name, (actual, predicted) in OUTCOMES.items()
     )
-    return keep_up_to_date(cells.select(rows), "confusion_matrix", output_dir, pace)
+    return keep_up_to_date(counts.select(rows), "confusion_matrix", output_dir, pace)

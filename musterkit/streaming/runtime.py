@@ -1,9 +1,11 @@
 """Reading a table as a stream, and writing streams so that a restart loses and repeats nothing."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -35,6 +37,20 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key, however much later the others come. The state holds every key seen.
+
+    Streaming deduplication does nothing before its shuffle, so all copies of a hot key would go
+    to one task. Repeats are therefore dropped within each Arrow batch first.
+    """
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+
+
 def _run(writers: Mapping[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
     """Run the writers together, each with its own checkpoint. If one fails, all are stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -20,7 +20,7 @@ def test_the_model_report_runs_on_one_csv_file(spark, tmp_path, capsys):
     (tmp_path / "list.csv").write_text("\n".join([MANIFEST_HEADER, *lines]))
     options = "--n-trees 3 --max-depth none --max-features all --seed 5 --test-share 0.25".split()
 
-    main(["csv_to_model_report", f"{tmp_path}/list.csv", "--output-dir", f"{tmp_path}/out", *options])
+    main(["csv_to_model_report", f"{tmp_path}/list.csv", f"--output-dir={tmp_path}/out", *options])
 
     assert "100.0%" in capsys.readouterr().out
     assert pd.read_parquet(tmp_path / "out" / "report").n_test.item() == 15

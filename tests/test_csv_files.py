@@ -24,7 +24,7 @@ def test_types_and_values_are_inferred_as_pandas_does(spark, tmp_path):
     path.write_text(SAMPLE)
     frame, wanted = read_csv(spark, str(path)), pd.read_csv(path)
     kinds = {"int64": "bigint", "float64": "double"}
-    assert frame.dtypes == [(name, kinds.get(str(t), "string")) for name, t in wanted.dtypes.items()]
+    assert frame.dtypes == [(name, kinds.get(wanted[name].dtype.name, "string")) for name in wanted]
     assert_rows(frame, wanted.astype(object).where(wanted.notna(), None).to_numpy().tolist())
 
 

@@ -17,6 +17,10 @@ def positives(rows):
     return sum(row[-1] for row in rows)
 
 
+def side_cost(rows):
+    return positives(rows) * (1 - Fraction(positives(rows), len(rows)))
+
+
 def all_splits(rows):
     """Every split as (cost, column, threshold, category, left rows, right rows)."""
     for at in range(3):
@@ -29,8 +33,7 @@ def all_splits(rows):
             sides = [], []
             for row in rows:
                 sides[row[at] != category if threshold is None else row[at] > threshold].append(row)
-            cost = sum(positives(side) * (1 - Fraction(positives(side), len(side))) for side in sides)
-            yield cost, at, threshold, category, *sides
+            yield sum(map(side_cost, sides)), at, threshold, category, *sides
 
 
 def tree_by_hand(rows, depth, node_id=1):

@@ -40,6 +40,6 @@ def test_an_empty_table_keeps_all_rows(rows, table):
 def test_long_text_counts_towards_the_broadcast_limit(spark, rows):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         for length, is_broadcast in [(10, True), (10_000, False)]:
-            keys = broadcast_if_small(frame_of(spark, "key string", ["x" * length]), max_bytes=1_000)
+            keys = broadcast_if_small(frame_of(spark, "key string", ["x" * length]), max_bytes=999)
             plan = executed_plan(rows.join(keys, "key", "left_anti"))
             assert ("BroadcastHashJoin" in plan) == is_broadcast

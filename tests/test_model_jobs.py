@@ -161,7 +161,8 @@ def test_both_forests_of_the_feature_test_learn(spark, medium_dir, holdout, tmp_
     assert len(table) == len(holdout) and table.base_predicted.equals(table.predicted)
     assert (table.base_predicted != table.rich_predicted).any()
     written = pd.read_parquet(tmp_path / "accuracy").set_index(["forest", "side"]).accuracy
-    for forest, (side, rows) in product(["base_predicted", "rich_predicted"], table.groupby("side")):
+    forests = ["base_predicted", "rich_predicted"]
+    for forest, (side, rows) in product(forests, table.groupby("side")):
         assert written[forest, side] == pytest.approx(hit_rate(rows, forest))
         assert hit_rate(rows, forest) >= guessing_rate(rows) + MIN_GAIN
 
@@ -170,7 +171,7 @@ def test_scores_follow_what_is_known_about_survival(labelled, unlabelled, scores
     table = scores.toPandas()
     assert sorted(table.passenger_id) == sorted(unlabelled.passenger_id)
     table = unlabelled.merge(table.drop_duplicates(), validate="m:1")
-    unseen = [table[name].notna() & ~table[name].isin(labelled[name]) for name in ("sex", "embarked")]
+    unseen = [~table[name].isin([None, *labelled[name]]) for name in ("sex", "embarked")]
     assert table.refused.any() and table.refused.equals(unseen[0] | unseen[1])
     assert table.refused.equals(table.probability.isna())
     assert table.refused.equals(table.predicted.isna())

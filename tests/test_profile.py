@@ -29,7 +29,9 @@ def present_values(data_dir, name):
 
 
 @pytest.mark.parametrize("bins", [1, 15])
-@pytest.mark.parametrize("values", [[i / 10 for i in range(31)], [5.0, 5.0], [-3.0, -0.0, 0.0, 12.0]])
+@pytest.mark.parametrize(
+    "values", [[i / 10 for i in range(31)], [5.0, 5.0], [-3.0, -0.0, 0.0, 12.0]]
+)
 def test_histogram_matches_numpy(spark, values, bins):
     counts, edges = (array.tolist() for array in np.histogram(values, bins))
     frame = frame_of(spark, "x double", [*values, None, math.nan, math.inf])
@@ -58,7 +60,7 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     rows = approx_numeric_quantiles(spark, data_dir).collect()
     assert len(rows) == 10
     for row in rows:
-        values = np.array([x for x in present_values(data_dir, row.column_name) if math.isfinite(x)])
+        values = np.array(list(filter(math.isfinite, present_values(data_dir, row.column_name))))
         assert row.n == len(values) and row.estimate in values
         assert (values < row.estimate).sum() <= (row.pct / 100 + 0.001) * row.n + 1
         assert (values <= row.estimate).sum() >= (row.pct / 100 - 0.001) * row.n - 1

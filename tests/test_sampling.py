@@ -20,7 +20,14 @@ def held_out(frame, **options):
 
 @pytest.mark.parametrize(
     ("n", "share", "n_test"),
-    [(0, 0.1, 0), (1, 0.1, 1), (11, 0.1, 2), (891, 0.1, 90), (100, 0.07, 7), (50_000, 0.25, 12_500)],
+    [
+        (0, 0.1, 0),
+        (1, 0.1, 1),
+        (11, 0.1, 2),
+        (891, 0.1, 90),
+        (100, 0.07, 7),
+        (50_000, 0.25, 12_500),
+    ],
 )
 def test_the_test_side_has_exactly_its_share(spark, n, share, n_test):
     assert len(held_out(spark.range(n), test_share=share)) == n_test
