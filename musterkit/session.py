@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM never compiles a longer method, so wide stages must be generated in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job here generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
