@@ -123,4 +123,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(build_session(), args.path, **options)
     if args.save:
         result = write_table(result, args.save)
-    result.show(args.show, truncate=40)
+    result.orderBy(*result.columns).show(args.show, truncate=40)

@@ -4,39 +4,35 @@ A row's *cell* is the quantile bin of each prepared number together with the pla
 category. The number of cells is bounded by the bins and categories, however many rows there are.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.ml.preparation import Preparation, PreparationModel
-from musterkit.ml.steps import Stage, parameter, scaled
+from musterkit.ml.steps import scaled
 from musterkit.operators.binning import with_bins
-from musterkit.operators.frames import row_count
-
-
-class FeatureBins(Stage):
-    """The bins of the numeric features. Bin ``k`` ends with cut ``k``, which it includes."""
-
-    cuts = parameter("cuts", "the sorted cuts of each numeric feature, on the prepared scale")
-
-    def getCuts(self) -> list[list[float]]:
-        return self.getOrDefault(self.cuts)
+from musterkit.operators.frames import row_count, small_frame
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A fitted preparation and the bins of its numbers."""
+    """A fitted preparation, and the sorted ``cuts`` of each number on its prepared scale.
+
+    Bin ``k`` ends with cut ``k``, which it includes.
+    """
 
     preparation: PreparationModel
-    bins: FeatureBins
+    cuts: list[list[float]]
 
     @property
     def _numbers(self) -> list[str]:
-        return [f"_number_{i}" for i in range(len(self.bins.getCuts()))]
+        return [f"_number_{i}" for i in range(len(self.cuts))]
 
     @property
     def _places(self) -> list[str]:
@@ -51,7 +47,7 @@ class Cells:
     def shape(self) -> list[int]:
         """How many values each of the `columns` can take, counting from 0."""
         known = self.preparation.getCategories().values()
-        return [len(each) + 1 for each in [*self.bins.getCuts(), *known]]
+        return [len(each) + 1 for each in [*self.cuts, *known]]
 
     def grid(self, spark: SparkSession) -> DataFrame:
         """Every cell that there can be."""
@@ -67,7 +63,7 @@ class Cells:
         prepared = frame.withColumns(dict(zip(self._numbers + self._places, values, strict=True)))
         bin_starts = {
             number: [math.nextafter(cut, math.inf) for cut in cuts]
-            for number, cuts in zip(self._numbers, self.bins.getCuts(), strict=True)
+            for number, cuts in zip(self._numbers, self.cuts, strict=True)
         }
         return with_bins(prepared, bin_starts).drop(*self._numbers)
 
@@ -80,6 +76,18 @@ class Cells:
         columns, n_numbers = [F.col(name) for name in self.columns], len(self._numbers)
         return array_to_vector(self.preparation.assemble(columns[:n_numbers], columns[n_numbers:]))
 
+    def save(self, path: str) -> None:
+        """Write everything that was learned to a new folder, as one line of JSON."""
+        params = {param.name: value for param, value in self.preparation.extractParamMap().items()}
+        line = json.dumps({"preparation": params, "cuts": self.cuts})
+        small_frame(SparkSession.active(), [(line,)], "value string").write.text(path)
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """Load what `save` wrote."""
+        saved = json.loads(SparkSession.active().read.text(path).first().value)
+        return cls(PreparationModel(**saved["preparation"]), saved["cuts"])
+
 
 def fit_cells(
     train: DataFrame, preparation: Preparation, n_bins: int, weight: str | None = None
@@ -92,4 +100,4 @@ def fit_cells(
         sorted({scaled(cut, low, high) for cut in raw_cuts[name]})
         for name, (low, high) in fitted.getRanges().items()
     ]
-    return Cells(fitted, FeatureBins(cuts=cuts))
+    return Cells(fitted, cuts)

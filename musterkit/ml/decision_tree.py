@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
 from musterkit.functions.missing import as_category, finite
-from musterkit.operators.frames import melt_fields, small_frame
+from musterkit.operators.frames import melt, melt_fields, small_frame
 from musterkit.operators.order_statistics import running_totals, window_totals
 from musterkit.operators.summary import log_bucket
 from musterkit.storage import checkpointed
@@ -25,6 +25,11 @@ from musterkit.storage import checkpointed
 DEEPEST_TREE = 8
 
 NODE_COLUMN = ["node_id", "column_name"]
+ROW_COLUMNS = ["node_id", "_label"]
+
+
+def _sizes() -> list[Column]:
+    return [F.count("*").alias("n"), F.sum("_label").alias("k")]
 
 
 def _cost(n_left: str, k_left: str) -> Column:
@@ -32,19 +37,16 @@ def _cost(n_left: str, k_left: str) -> Column:
     return F.expr(" + ".join(f"({k}) / greatest({n}, 1) * ({n} - ({k}))" for n, k in sides))
 
 
-def _promising_ranges(cells: DataFrame, per: str) -> DataFrame:
+def _promising_ranges(rows: DataFrame, numeric: Sequence[str], per: str) -> list[Row]:
     """For each node and numeric column that may win, the values between which its best split lies.
 
     The cost is concave, so no split inside a bucket can beat sending only the bucket's positives
     left, or only its negatives. A bucket is out if even that loses to a split between buckets.
     The windows are safe because a column has a bounded number of buckets.
     """
-    buckets = cells.dropna(subset="value").groupBy(*NODE_COLUMN, log_bucket(F.col("value"))).agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("value"),
-        F.count("*").alias("n"),
-        F.sum("k").alias("k"),
-    )
+    values = melt(rows, {name: finite(name) for name in numeric}, "value", ROW_COLUMNS)
+    grouped = values.where("value IS NOT NULL").groupBy(*NODE_COLUMN, log_bucket(F.col("value")))
+    buckets = grouped.agg(F.min("value").alias("low"), F.max("value").alias("value"), *_sizes())
     before, after = _cost("n_below", "k_below"), _cost("n_below + n", "k_below + k")
     inside = F.least(_cost("n_below + k", "k_below + k"), _cost("n_below + n - k", "k_below"))
     rated = buckets.withColumns(window_totals(NODE_COLUMN, ["n", "k"])).withColumns(
@@ -55,22 +57,30 @@ def _promising_ranges(cells: DataFrame, per: str) -> DataFrame:
     )
     # The margin covers floating-point error, which must never rule out a tie.
     promising = rated.where("bound <= to_beat * (1 + 1e-12)").groupBy(*NODE_COLUMN)
-    return promising.agg(F.min("low").alias("low"), F.max("value").alias("high"))
+    return promising.agg(F.min("low").alias("low"), F.max("value").alias("high")).collect()
 
 
-def _value_counts(cells: DataFrame, per: str) -> DataFrame:
-    """Count each category, and each number of a promising range.
+def _clamped(name: str, ranges: Sequence[Row]) -> Column:
+    """The number, moved to the nearer end of its node's range; null if there is no range.
 
-    Numbers beyond the range count as its nearer end, which changes no split within it.
+    That changes no split within the range, and leaves no values outside of it.
     """
-    # At most one row for each node and column.
-    ranges = F.broadcast(_promising_ranges(cells, per))
-    clamped = F.expr("CASE WHEN value < low THEN low WHEN value >= low THEN least(value, high) END")
-    return (
-        cells.join(ranges, NODE_COLUMN, "left")
-        .groupBy(*NODE_COLUMN, clamped.alias("value"), "category")
-        .agg(F.count("*").alias("n"), F.sum("k").alias("k"))
-    )
+
+    def per_node(end: str) -> Column:
+        entries = [F.lit(x) for r in ranges if r.column_name == name for x in (r.node_id, r[end])]
+        return F.try_element_at(F.create_map(*entries).cast("map<int,double>"), "node_id")
+
+    value, low, high = finite(name), per_node("low"), per_node("high")
+    return F.when(value < low, low).when(value <= high, value).when(value > high, high)
+
+
+def _value_counts(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], ranges: Sequence[Row]
+) -> DataFrame:
+    fields = {name: {"value": _clamped(name, ranges)} for name in numeric}
+    fields |= {name: {"category": as_category(rows, name)} for name in categorical}
+    values = melt_fields(rows, fields, {"value": "double", "category": "string"}, ROW_COLUMNS)
+    return values.groupBy(*NODE_COLUMN, "value", "category").agg(*_sizes())
 
 
 def _candidates(counts: DataFrame) -> DataFrame:
@@ -125,11 +135,10 @@ def _best_splits(
     rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], per: str
 ) -> DataFrame:
     """The best split of each ``node_id`` or of each ``column_name``, as ``per`` says."""
-    values = {name: {"value": finite(name)} for name in numeric}
-    values |= {name: {"category": as_category(rows, name)} for name in categorical}
-    types = {"value": "double", "category": "string"}
-    cells = melt_fields(rows, values, types, ["node_id", label]).withColumnRenamed(label, "k")
-    return _cheapest(_candidates(checkpointed(_value_counts(cells, per))), per, list(values))
+    rows = rows.withColumn("_label", to_column(label))
+    ranges = _promising_ranges(rows, numeric, per) if numeric else []
+    counts = checkpointed(_value_counts(rows, numeric, categorical, ranges))
+    return _cheapest(_candidates(counts), per, [*numeric, *categorical])
 
 
 def best_split_per_column(

@@ -19,11 +19,12 @@ from typing import Any, Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.ml.cells import Cells, FeatureBins, fit_cells
+from musterkit.ml.cells import Cells, fit_cells
 from musterkit.ml.preparation import Preparation, PreparationModel
+from musterkit.operators.joins import lookup_join
 from musterkit.operators.sampling import DEFAULT_SEED
 from musterkit.session import run_concurrently
 from musterkit.storage import cached, checkpointed
@@ -101,6 +102,15 @@ class ForestModel:
             scored = self.score_cells(rows)
         return scored.drop(*self.cells.columns)
 
+    def score_distinct_cells(self, frame: DataFrame, key: str) -> DataFrame:
+        """Like `score`, for a table and a large grid: only the cells that occur are scored.
+
+        Finding them takes one more scan. ``key`` identifies the rows.
+        """
+        rows, cell = self.cells.assign(frame), self.cells.columns
+        scores = self.score_cells(rows.select(*cell).distinct())
+        return lookup_join(rows, scores, cell, spread_by=key).drop(*cell)
+
     def score_or_refuse(self, frame: DataFrame) -> DataFrame:
         """Like `score`, but a row with an unseen category is ``refused`` and has no score."""
         flagged = frame.withColumn("refused", self.preparation.has_unseen_category(frame))
@@ -110,15 +120,13 @@ class ForestModel:
 
     def save(self, path: str) -> None:
         """Save the preparation and the trees together, in a new folder."""
-        parts = {"preparation": self.preparation, "bins": self.cells.bins, "trees": self.trees}
-        saves = (partial(part.save, f"{path}/{name}") for name, part in parts.items())
-        run_concurrently(SparkSession.active(), *saves)
+        self.cells.save(f"{path}/preparation")
+        self.trees.save(f"{path}/trees")
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Load what `save` wrote."""
-        preparation = PreparationModel.load(f"{path}/preparation")
-        cells = Cells(preparation, FeatureBins.load(f"{path}/bins"))
+        cells = Cells.load(f"{path}/preparation")
         return cls(cells, RandomForestClassificationModel.load(f"{path}/trees"))
 
 

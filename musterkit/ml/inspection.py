@@ -44,7 +44,7 @@ def tree_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
         return tree.assign(node_path=paths).drop(columns="node_no")
 
     features = F.lit([slot.feature for slot in model.preparation.slots()])
-    cuts = F.lit(model.cells.bins.getCuts()).cast("array<array<double>>")
+    cuts = F.lit(model.cells.cuts).cast("array<array<double>>")
     # The trees split between bins. Indicators have no cuts and keep their own threshold.
     threshold = F.coalesce(F.get(F.get(cuts, "slot"), F.col("split_at").cast("int")), "split_at")
     nodes = _stored_nodes(spark, model).select(

@@ -75,7 +75,8 @@ def confusion_matrix(
     zeros = labels.select("labels", F.explode(checked).alias("actual")).select(
         "actual", F.explode("labels").alias("predicted"), F.lit(0).alias("n")
     )
-    return counts.unionByName(zeros).groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
+    matrix = counts.unionByName(zeros).groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
+    return matrix.orderBy("actual", "predicted")
 
 
 def confusion_by_cutoff(

@@ -1,17 +1,15 @@
 """Joins that measure a table before they broadcast it, and that survive hot keys."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
-from musterkit.operators.frames import small_frame
 from musterkit.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-MAX_HOT_KEYS = 10_000
+PARTS_PER_TASK = 4
 
 # What a row costs in a broadcast hash table, apart from its text.
 ROW_OVERHEAD_BYTES = 64
@@ -65,15 +63,12 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sketch the keys that would overfill a task, each with the number of parts to cut it into.
+    """The hashes of the keys that would overfill a task, each with its number of salts.
 
-    The result has at most `MAX_HOT_KEYS` rows. An error in it costs balance, never a row.
+    The rows are thought of as cut into a few equal parts per task. A hot key fills more than one
+    part, so there are fewer hot keys than parts, however large the data.
     """
-    spark = rows.sparkSession
-    sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})")
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
-    frequent, n_rows = hashes.agg(sketch, F.count("*")).first()
-    # Parts of a quarter of a task's share even out when they are hashed to tasks.
-    part_rows = max(1, n_rows / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    hot = [(key_hash, math.ceil(n / part_rows)) for key_hash, n in frequent if n > part_rows]
-    return small_frame(spark, hot, "_key_hash bigint, _n_salts int")
+    n_parts = PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    n_salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * n_parts)
+    return counts.select("_key_hash", n_salts.cast("int").alias("_n_salts")).where("_n_salts > 1")

@@ -9,12 +9,8 @@ from musterkit.functions.columns import as_rows, to_column
 from musterkit.functions.missing import finite, is_missing
 from musterkit.operators.profile import categories
 
-TASKS_PER_CORE = 4
-
-
-def _few_tasks(frame: DataFrame) -> DataFrame:
-    """One task merges all sketches of a column, so their number must follow the cluster's size."""
-    return frame.coalesce(TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+# One task merges all sketches of a column, so their number must not grow with the table.
+MAX_SKETCHES = 10_000
 
 
 def approx_quantiles(
@@ -34,7 +30,7 @@ def approx_quantiles(
         for name in names
     ]
     return (
-        _few_tasks(frame)
+        frame.coalesce(MAX_SKETCHES)
         .agg(F.inline(F.array(*sketches)))
         .select("*", F.posexplode(F.lit(list(percents))).alias("at", "pct"))
         .select("column_name", "pct", "n", F.get("estimates", "at").alias("estimate"))
@@ -51,7 +47,8 @@ def approx_distinct(frame: DataFrame, log2_buckets: int = 14) -> DataFrame:
         F.when(~is_missing(frame, name), F.xxhash64(to_column(name))).alias(f"hash_{i}")
         for i, name in enumerate(frame.columns)
     ]
-    return _few_tasks(frame.select(*hashes)).agg(
+    hashed = frame.select(*hashes).coalesce(MAX_SKETCHES)
+    return hashed.agg(
         as_rows(
             {
                 "column_name": name,
@@ -74,7 +71,7 @@ def approx_frequent(frame: DataFrame, names: Sequence[str], min_share: float = 0
     # side of the cut-off.
     n_reported, n_tracked = int(2 / min_share), int(50 / min_share)
     cutoff = 0.75 * min_share
-    columns = _few_tasks(categories(frame, names)).groupBy("column_name")
+    columns = categories(frame.coalesce(MAX_SKETCHES), names).groupBy("column_name")
     sketches = columns.agg(
         F.count("*").alias("n_present"),
         F.expr(f"approx_top_k(category, {n_reported}, {n_tracked})").alias("top"),

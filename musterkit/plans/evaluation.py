@@ -179,14 +179,14 @@ def forest_engineered_features(
         numericCols=RICH_NUMERIC, categoricalCols=RICH_CATEGORICAL, strategy="mean"
     )
     train = partial(train_forest, side_rows(sided, "train"), LABEL, settings=settings)
-    models = run_concurrently(
+    base, rich = run_concurrently(
         spark, partial(train, standard_preparation()), partial(train, rich_preparation)
     )
-    outputs = ["base_predicted", "rich_predicted"]
-    for model, output in zip(models, outputs, strict=True):
-        sided = model.score(sided).withColumnRenamed("predicted", output).drop("probability")
+    scored = rich.score_distinct_cells(sided, KEY).withColumnRenamed("predicted", "rich_predicted")
+    scored = base.score(scored.drop("probability")).withColumnRenamed("predicted", "base_predicted")
 
-    scored = sided.select(KEY, LABEL, "side", *outputs)
+    outputs = ["base_predicted", "rich_predicted"]
+    scored = scored.select(KEY, LABEL, "side", *outputs)
     predictions = write_table(scored, f"{output_dir}/predictions")
     by_forest = predictions.unpivot([LABEL, "side"], outputs, "forest", "predicted")
     accuracy(by_forest, LABEL, by=["forest", "side"]).write.parquet(f"{output_dir}/accuracy")

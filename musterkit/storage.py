@@ -71,8 +71,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Return the path of the newest complete version under ``folder``, if there is one."""
-    markers = matching_paths(spark, f"{folder}/v*/{COMMIT_MARKER}")
-    return markers[-1].removesuffix(f"/{COMMIT_MARKER}") if markers else None
+    newest_first = reversed(matching_paths(spark, f"{folder}/v*"))
+    complete = (path for path in newest_first if matching_paths(spark, f"{path}/{COMMIT_MARKER}"))
+    return next(complete, None)
 
 
 def publish_version(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:

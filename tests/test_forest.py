@@ -84,6 +84,7 @@ def test_looking_a_cell_up_equals_walking_the_trees(spark, unseen_rows, model):
     strange = [(-1, -50.0, 9.0, "violet", 0), (-2, 1e9, -9.0, "", 0)]
     frame = unseen_rows.union(frame_of(spark, DDL, strange))
     assert probabilities(model, frame) == probabilities(model, frame, max_grid=0)
+    assert_rows(model.score_distinct_cells(frame, "id"), model.score(frame).collect())
     assert model.score(frame).columns == [*frame.columns, "probability", "predicted"]
 
 
