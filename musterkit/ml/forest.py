@@ -27,7 +27,7 @@ from musterkit.ml.preparation import Preparation, PreparationModel
 from musterkit.operators.joins import lookup_join
 from musterkit.operators.sampling import DEFAULT_SEED
 from musterkit.session import run_concurrently
-from musterkit.storage import cached, checkpointed
+from musterkit.storage import checkpointed
 
 DEEPEST_TREE = 30
 FEATURE_CHOICES = ("sqrt", "log2", "all")
@@ -158,15 +158,10 @@ def train_forests(
     ``n_rows / n_blocks`` rows that share their cell and label.
     """
     cells = fit_cells(train, preparation, n_bins, weight)
-    with cached(cells.count(train, [label], weight).withColumnRenamed(label, "label")) as counts:
-        # Without their lineage the blocks never lead back to the rows, and MLlib's tasks are small.
-        blocks = checkpointed(
-            _bootstrap_blocks(counts, label, n_blocks).select(
-                cells.vector().alias(VECTOR),
-                F.col("label").alias("label", metadata=BINARY_LABEL),
-                "weight",
-            )
-        )
+    counts = checkpointed(cells.count(train, [label], weight).withColumnRenamed(label, "label"))
+    blocks = _bootstrap_blocks(counts, label, n_blocks).withMetadata("label", BINARY_LABEL)
+    # MLlib ships the lineage of its input with the tasks of every tree level.
+    blocks = checkpointed(blocks.select(cells.vector().alias(VECTOR), "label", "weight"))
     growers = (partial(_grow_trees, blocks, max(cells.shape), each) for each in settings)
     return [ForestModel(cells, trees) for trees in run_concurrently(train.sparkSession, *growers)]
 

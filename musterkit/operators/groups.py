@@ -12,7 +12,7 @@ from musterkit.operators.frames import small_frame
 from musterkit.operators.joins import lookup_join
 from musterkit.operators.order_statistics import medians
 from musterkit.operators.relational import drop_missing
-from musterkit.storage import cached
+from musterkit.storage import checkpointed
 
 
 def group_mean(frame: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -102,16 +102,16 @@ def fill_with_group_median(frame: DataFrame, name: str, by: Sequence[str], key:
     counts = values.groupingSets([[*by, "value"], ["value"]], *by, "value").agg(
         (F.grouping_id() > 0).alias("_overall"), F.count("*").alias("n")
     )
-    with cached(counts), cached(medians(counts, ["_overall", *by])) as found:
-        overall = found.where("_overall").agg(F.max("median")).first()[0]
-        per_group = found.where(~F.col("_overall")).select(*by, F.col("median").alias("_median"))
-        joined = lookup_join(frame, per_group, by, spread_by=key)
+    found = checkpointed(medians(checkpointed(counts), ["_overall", *by]))
+    overall = F.lit(found.where("_overall").agg(F.max("median")).first()[0])
+    per_group = found.where("NOT _overall").select(*by, F.col("median").alias("_median"))
+    joined = lookup_join(frame, per_group, by, spread_by=key)
     source = (
         F.when(finite(name).isNotNull(), "given")
         .when(F.col("_median").isNotNull(), "group")
         .otherwise("overall")
     )
-    filled = F.coalesce(finite(name), "_median", F.lit(overall))
+    filled = F.coalesce(finite(name), "_median", overall)
     return joined.withColumns({f"{name}_source": source, name: filled}).select(
         *frame.columns, f"{name}_source"
     )

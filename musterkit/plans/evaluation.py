@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.ml.forest import ForestModel, ForestSettings, train_forest, train_forests
@@ -29,7 +29,7 @@ from musterkit.sources.tables import (
     load_passengers,
     with_usable_label,
 )
-from musterkit.storage import cached, materialize, new_folder, write_table
+from musterkit.storage import checkpointed, materialize, new_folder, write_table
 
 # The values to try for the tree count, the depth and the feature choice; earlier ones win ties.
 SEARCH_GRID = ((10, 20), (5, None), ("sqrt", "all"))
@@ -124,15 +124,13 @@ def forest_parameter_search(
     candidates = [ForestSettings(*values, seed=seed) for values in product(*grid)]
     sided = labelled_holdout(load_passengers(spark, data_dir), seed)
     models = train_forests(side_rows(sided, "train"), LABEL, standard_preparation(), candidates)
+    cells = checkpointed(models[0].cells.count(sided, ["side", LABEL]))
 
-    with cached(models[0].cells.count(sided, ["side", LABEL])) as cells:
-
-        def evaluate(model: ForestModel) -> dict:
-            sides = accuracy(model.score_cells(cells), LABEL, by=["side"], weight="n")
-            return {row.side: row for row in sides.collect()}
-
-        results = run_concurrently(spark, *(partial(evaluate, model) for model in models))
+    def evaluate(model: ForestModel) -> dict[str, Row]:
+        sides = accuracy(model.score_cells(cells), LABEL, by=["side"], weight="n")
+        return {row.side: row for row in sides.collect()}
 
+    results = run_concurrently(spark, *(partial(evaluate, model) for model in models))
     best = max(results, key=lambda result: result["test"].n_correct)
     rows = [
         (

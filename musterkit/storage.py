@@ -7,8 +7,7 @@ Nothing is ever overwritten or deleted: a write to an existing path fails.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,28 +39,18 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, by writing it to the shared folder."""
+    """Compute a frame once and cut its lineage, as a Parquet table in the shared folder."""
     return write_table(frame, new_folder(frame.sparkSession, "stage"))
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but the rows also keep their partitions and their order."""
+    """Like `materialize`, for aggregates that are read whole. Partitions and order are kept."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the actions of one block. Lost partitions are recomputed from lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob on any Hadoop file system, in sorted order."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -3,7 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from musterkit.storage import cached, latest_version, materialize, publish_version, shared_folder
+from musterkit.storage import (
+    checkpointed,
+    latest_version,
+    materialize,
+    publish_version,
+    shared_folder,
+)
 
 
 def session_like(master, settings):
@@ -36,12 +42,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
-def test_a_cache_is_released_after_an_error(spark):
-    frame = spark.range(10)
-    with pytest.raises(InterruptedError), cached(frame):
-        assert frame.storageLevel.useMemory
-        raise InterruptedError
-    assert not frame.storageLevel.useMemory
+def test_a_checkpoint_outlives_its_source(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("before")
+    kept = checkpointed(spark.read.text(str(tmp_path)))
+    (tmp_path / "lines.txt").write_text("after!")
+    assert kept.first().value == "before"
 
 
 def test_only_complete_versions_are_seen(spark, tmp_path):
