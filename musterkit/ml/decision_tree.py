@@ -25,16 +25,16 @@ from musterkit.storage import checkpointed
 DEEPEST_TREE = 8
 
 NODE_COLUMN = ["node_id", "column_name"]
-ROW_COLUMNS = ["node_id", "_label"]
 
 
-def _sizes() -> list[Column]:
-    return [F.count("*").alias("n"), F.sum("_label").alias("k")]
+def _cost(n_left: str, k_left: str) -> Column:
+    """The floating-point cost of a split, from SQL for its left side's rows and positives."""
 
+    def side(n: str, k: str) -> str:
+        return f"({k}) / greatest({n}, 1) * ({n} - ({k}))"
 
-def _cost(n_left: str, k_left: str) -> Column:
-    sides = [(n_left, k_left), (f"n_total - ({n_left})", f"k_total - ({k_left})")]
-    return F.expr(" + ".join(f"({k}) / greatest({n}, 1) * ({n} - ({k}))" for n, k in sides))
+    right = side(f"n_total - ({n_left})", f"k_total - ({k_left})")
+    return F.expr(f"{side(n_left, k_left)} + {right}")
 
 
 def _promising_ranges(rows: DataFrame, numeric: Sequence[str], per: str) -> list[Row]:
@@ -44,9 +44,14 @@ def _promising_ranges(rows: DataFrame, numeric: Sequence[str], per: str) -> list
     left, or only its negatives. A bucket is out if even that loses to a split between buckets.
     The windows are safe because a column has a bounded number of buckets.
     """
-    values = melt(rows, {name: finite(name) for name in numeric}, "value", ROW_COLUMNS)
+    values = melt(rows, {name: finite(name) for name in numeric}, "value", ["node_id", "_label"])
     grouped = values.where("value IS NOT NULL").groupBy(*NODE_COLUMN, log_bucket(F.col("value")))
-    buckets = grouped.agg(F.min("value").alias("low"), F.max("value").alias("value"), *_sizes())
+    buckets = grouped.agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("value"),
+        F.count("*").alias("n"),
+        F.sum("_label").alias("k"),
+    )
     before, after = _cost("n_below", "k_below"), _cost("n_below + n", "k_below + k")
     inside = F.least(_cost("n_below + k", "k_below + k"), _cost("n_below + n - k", "k_below"))
     rated = buckets.withColumns(window_totals(NODE_COLUMN, ["n", "k"])).withColumns(
@@ -77,10 +82,24 @@ def _clamped(name: str, ranges: Sequence[Row]) -> Column:
 def _value_counts(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], ranges: Sequence[Row]
 ) -> DataFrame:
-    fields = {name: {"value": _clamped(name, ranges)} for name in numeric}
-    fields |= {name: {"category": as_category(rows, name)} for name in categorical}
-    values = melt_fields(rows, fields, {"value": "double", "category": "string"}, ROW_COLUMNS)
-    return values.groupBy(*NODE_COLUMN, "value", "category").agg(*_sizes())
+    """Count each column's categories or clamped numbers, per node.
+
+    The rows are counted by all columns together first, which costs one lookup per row and not
+    one per row and column.
+    """
+    values = [_clamped(name, ranges).alias(name) for name in numeric]
+    values += [as_category(rows, name).alias(name) for name in categorical]
+    joint = rows.groupBy("node_id", *values).agg(
+        F.count("*").alias("_n"), F.sum("_label").alias("_k")
+    )
+    fields = {name: {"value": to_column(name)} for name in numeric}
+    fields |= {name: {"category": to_column(name)} for name in categorical}
+    types = {"value": "double", "category": "string"}
+    return (
+        melt_fields(joint, fields, types, ["node_id", "_n", "_k"])
+        .groupBy(*NODE_COLUMN, "value", "category")
+        .agg(F.sum("_n").alias("n"), F.sum("_k").alias("k"))
+    )
 
 
 def _candidates(counts: DataFrame) -> DataFrame:

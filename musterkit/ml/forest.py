@@ -33,8 +33,13 @@ DEEPEST_TREE = 30
 FEATURE_CHOICES = ("sqrt", "log2", "all")
 DEFAULT_BINS = 32
 DEFAULT_BLOCKS = 25_000
+BLOCKS_FOR_ONE_TASK = 1_600
+MAX_LEAVES = 50_000
 MAX_GRID_CELLS = 200_000
 
+PREPARATION_FOLDER = "preparation"
+TREES_FOLDER = "trees"
+
 VECTOR = "_vector"
 # Tells MLlib that there are two classes, even if the training rows hold only one.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -120,14 +125,14 @@ class ForestModel:
 
     def save(self, path: str) -> None:
         """Save the preparation and the trees together, in a new folder."""
-        self.cells.save(f"{path}/preparation")
-        self.trees.save(f"{path}/trees")
+        self.cells.save(f"{path}/{PREPARATION_FOLDER}")
+        self.trees.save(f"{path}/{TREES_FOLDER}")
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Load what `save` wrote."""
-        cells = Cells.load(f"{path}/preparation")
-        return cls(cells, RandomForestClassificationModel.load(f"{path}/trees"))
+        cells = Cells.load(f"{path}/{PREPARATION_FOLDER}")
+        return cls(cells, RandomForestClassificationModel.load(f"{path}/{TREES_FOLDER}"))
 
 
 def train_forest(
@@ -156,42 +161,50 @@ def train_forests(
     ``weight`` names a column that says how many equal rows each row stands for. The bootstrap
     draws single rows while there are at most ``n_blocks``. Beyond that it draws blocks of up to
     ``n_rows / n_blocks`` rows that share their cell and label.
+
+    The model is sent to every scoring task. If the features give more than `MAX_LEAVES` cells, a
+    leaf must hold ``1 / MAX_LEAVES`` of the rows, so that the model's size is bounded then too.
     """
     cells = fit_cells(train, preparation, n_bins, weight)
     counts = checkpointed(cells.count(train, [label], weight).withColumnRenamed(label, "label"))
-    blocks = _bootstrap_blocks(counts, label, n_blocks).withMetadata("label", BINARY_LABEL)
-    # MLlib ships the lineage of its input with the tasks of every tree level.
-    blocks = checkpointed(blocks.select(cells.vector().alias(VECTOR), "label", "weight"))
-    growers = (partial(_grow_trees, blocks, max(cells.shape), each) for each in settings)
+    n_rows, n_cells, n_unusable = counts.selectExpr(
+        "sum(n)", "count(*)", "sum(n) FILTER (WHERE (label IN (0, 1)) IS NOT TRUE)"
+    ).first()
+    if n_unusable:
+        raise ValueError(f"{label} must be 0 or 1, but {n_unusable} training rows differ")
+
+    block_rows = math.ceil(n_rows / n_blocks)
+    blocks = _blocks(counts, cells, block_rows, _n_tasks(max(n_cells, n_rows / block_rows)))
+    min_leaf_share = 1 / MAX_LEAVES if n_cells > MAX_LEAVES else 0.0
+    growers = (partial(_grow_trees, blocks, cells, min_leaf_share, each) for each in settings)
     return [ForestModel(cells, trees) for trees in run_concurrently(train.sparkSession, *growers)]
 
 
-def _bootstrap_blocks(counts: DataFrame, label: str, n_blocks: int) -> DataFrame:
+def _n_tasks(n_blocks: float) -> int:
+    """Tasks share the blocks, but each sends statistics for every node, so they grow as a root."""
+    return math.ceil(math.sqrt(n_blocks / BLOCKS_FOR_ONE_TASK))
+
+
+def _blocks(counts: DataFrame, cells: Cells, block_rows: int, n_tasks: int) -> DataFrame:
     """Cut each cell's rows into blocks of about equal ``weight``, the units of the bootstrap.
 
     MLlib seeds its draws per partition. The layout here depends on the counts alone, so a seed
     gives the same forest whatever the order and partitioning of the input.
     """
-    n_rows, n_cells, n_unusable = counts.selectExpr(
-        "sum(n)", "count(*)", "sum(n) FILTER (WHERE (label IN (0, 1)) IS NOT TRUE)"
-    ).first()
-    if n_unusable:
-        raise ValueError(f"{label} must be 0 or 1, but {n_unusable} training rows differ")
-    block_rows = math.ceil(n_rows / n_blocks)
-    # More tasks share the blocks, but each also sends statistics for every open node.
-    n_tasks = math.ceil(math.sqrt(max(n_cells, n_rows / block_rows)) / 40)
     block = [*counts.columns, "part"]
-    return (
+    blocks = (
         counts.selectExpr("*", f"(n + {block_rows - 1}) DIV {block_rows} AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         .repartition(n_tasks, *block)
         .sortWithinPartitions(*block)
-        .selectExpr("*", "(n + part) DIV parts AS weight")
+        .select(cells.vector().alias(VECTOR), "label", F.expr("(n + part) DIV parts AS weight"))
     )
+    # MLlib would otherwise ship this lineage with the tasks of every tree level.
+    return checkpointed(blocks.withMetadata("label", BINARY_LABEL))
 
 
 def _grow_trees(
-    blocks: DataFrame, most_values: int, settings: ForestSettings
+    blocks: DataFrame, cells: Cells, min_leaf_share: float, settings: ForestSettings
 ) -> RandomForestClassificationModel:
     forest = RandomForestClassifier(
         featuresCol=VECTOR,
@@ -200,9 +213,10 @@ def _grow_trees(
         maxDepth=settings.max_depth or DEEPEST_TREE,
         featureSubsetStrategy=settings.max_features,
         impurity="gini",
+        minWeightFractionPerNode=min_leaf_share,
         seed=settings.seed,
         # Enough that MLlib merges none of the bins that it is given.
-        maxBins=most_values + 1,
+        maxBins=max(cells.shape) + 1,
         cacheNodeIds=True,
         # Lost node ids are cheap to recompute from the checkpointed blocks.
         checkpointInterval=-1,

@@ -7,15 +7,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterkit.ml.forest import ForestModel
+from musterkit.ml.forest import TREES_FOLDER, ForestModel
 from musterkit.operators.joins import lookup_join
 from musterkit.storage import new_folder
 
 
-def _stored_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
+def _stored_nodes(
+    spark: SparkSession, model: ForestModel, saved_in: str | None = None
+) -> DataFrame:
     """All nodes, read from MLlib's saved form, which numbers each tree's nodes in preorder."""
-    path = new_folder(spark, "trees")
-    model.trees.save(path)
+    path = f"{saved_in or new_folder(spark, 'model')}/{TREES_FOLDER}"
+    if saved_in is None:
+        model.trees.save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
     return nodes.selectExpr(
         "treeID + 1 AS tree_no",
@@ -27,11 +30,12 @@ def _stored_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
     )
 
 
-def tree_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
+def tree_nodes(spark: SparkSession, model: ForestModel, saved_in: str | None = None) -> DataFrame:
     """One row per node: ``tree_no, node_path, feature, threshold, probability``.
 
     The path gains ``L`` or ``R`` at each step down. Rows whose prepared value is at most the
-    threshold go left. Only leaves have a probability.
+    threshold go left. Only leaves have a probability. If the model is saved already, name its
+    folder in ``saved_in``. Each task gets one tree, whose size training has bounded.
     """
 
     def with_paths(tree: pd.DataFrame) -> pd.DataFrame:
@@ -47,7 +51,7 @@ def tree_nodes(spark: SparkSession, model: ForestModel) -> DataFrame:
     cuts = F.lit(model.cells.cuts).cast("array<array<double>>")
     # The trees split between bins. Indicators have no cuts and keep their own threshold.
     threshold = F.coalesce(F.get(F.get(cuts, "slot"), F.col("split_at").cast("int")), "split_at")
-    nodes = _stored_nodes(spark, model).select(
+    nodes = _stored_nodes(spark, model, saved_in).select(
         "tree_no",
         "node_no",
         F.get(features, "slot").alias("feature"),

@@ -6,6 +6,7 @@ from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ from musterkit.ml.steps import (
     Stage,
     category_place,
     indicators,
-    number_fills,
     parameter,
     scaled,
 )
@@ -42,7 +42,15 @@ class Slot(NamedTuple):
         return self.column_name if self.category is None else f"{self.column_name}={self.category}"
 
 
-class PreparationModel(Stage, Model, HasFills, HasRanges, HasCategories, HasUnseen):
+class _OutputParams(HasUnseen):
+    asVector = parameter("asVector", "give an MLlib vector, for any classifier, and not an array")
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(asVector=False)
+
+
+class PreparationModel(Stage, Model, HasFills, HasRanges, HasCategories, _OutputParams):
     """Adds ``features``: the scaled numbers, then one block of indicators per category column."""
 
     def _filled(self, frame: DataFrame, name: str) -> Column:
@@ -66,8 +74,10 @@ class PreparationModel(Stage, Model, HasFills, HasRanges, HasCategories, HasUnse
         return F.concat(F.array(*numbers), *map(indicators, places, widths))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        places = self.places(frame, self.getUnseen())
-        return frame.withColumn("features", self.assemble(self.numbers(frame), places))
+        features = self.assemble(self.numbers(frame), self.places(frame, self.getUnseen()))
+        if self.getOrDefault(self.asVector):
+            features = F.when(features.isNotNull(), array_to_vector(features))
+        return frame.withColumn("features", features)
 
     def has_unseen_category(self, frame: DataFrame) -> Column:
         """True for rows with a category that training lacked. A missing one is filled instead."""
@@ -100,7 +110,7 @@ class PreparationModel(Stage, Model, HasFills, HasRanges, HasCategories, HasUnse
         )
 
 
-class Preparation(Stage, Estimator, HasUnseen):
+class Preparation(Stage, Estimator, _OutputParams):
     """Fits the chains fill-then-scale and fill-then-encode together.
 
     It learns what a ``Pipeline`` of the single steps would, but each step hands the next one the
@@ -122,13 +132,17 @@ class Preparation(Stage, Estimator, HasUnseen):
 
     def fit_summary(self, raw: Summary) -> PreparationModel:
         """Learn the fills from the raw columns, then ranges and categories from the filled ones."""
-        fills = number_fills(raw, self.getOrDefault(self.strategy)) | raw.modes()
+        strategy = self.getOrDefault(self.strategy)
+        if strategy not in ("median", "mean"):
+            raise ValueError(f"strategy must be median or mean, not {strategy!r}")
+        fills = (raw.medians() if strategy == "median" else raw.means()) | raw.modes()
         complete = raw.filled(fills)
         return PreparationModel(
             fills=fills,
             ranges=complete.ranges(),
             categories=complete.sorted_categories(),
             unseen=self.getUnseen(),
+            asVector=self.getOrDefault(self.asVector),
         )
 
     def _fit(self, frame: DataFrame) -> PreparationModel:

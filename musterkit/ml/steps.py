@@ -16,17 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.missing import as_category, filled, finite, usable
-from musterkit.operators.profile import most_frequent, value_ranges
-from musterkit.operators.summary import Summary, require_values, summarize
+from musterkit.operators.profile import means, most_frequent, value_ranges
+from musterkit.operators.summary import require_values, summarize
 
 UNSEEN_POLICIES = ("error", "ignore", "refuse")
 
-
-def number_fills(summary: Summary, strategy: str) -> dict[str, float]:
-    """The ``median`` or the ``mean`` of each numeric column."""
-    if strategy not in ("median", "mean"):
-        raise ValueError(f"numbers are filled by strategy median or mean, not {strategy!r}")
-    return summary.medians() if strategy == "median" else summary.means()
+FILL_STRATEGIES = {
+    "median": lambda frame, names: summarize(frame, names).medians(),
+    "mean": means,
+    "most_frequent": most_frequent,
+}
 
 
 def scaled(number: Column | float, low: float, high: float) -> Column | float:
@@ -140,11 +139,10 @@ class ExactImputer(Stage, Estimator, HasInputCols):
 
     def _fit(self, frame: DataFrame) -> ExactImputerModel:
         names, strategy = self.getInputCols(), self.getOrDefault(self.strategy)
-        if strategy == "most_frequent":
-            fills = most_frequent(frame, names)
-            require_values(names, fills)
-        else:
-            fills = number_fills(summarize(frame, numeric=names), strategy)
+        if strategy not in FILL_STRATEGIES:
+            raise ValueError(f"strategy must be one of {tuple(FILL_STRATEGIES)}, not {strategy!r}")
+        fills = FILL_STRATEGIES[strategy](frame, names)
+        require_values(names, fills)
         return ExactImputerModel(fills=fills)
 
 

@@ -31,16 +31,16 @@ def melt(
 
 def melt_fields(
     frame: DataFrame,
-    cells: Mapping[str, Mapping[str, Column]],
+    values: Mapping[str, Mapping[str, Column]],
     types: Mapping[str, str],
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Like `melt`, with several output fields of the given types. A field left out is null."""
     nulls = {field: F.lit(None).cast(kind) for field, kind in types.items()}
     entries = []
-    for name, cell in cells.items():
-        entries += [F.lit(name), *(cell.get(field, nulls[field]) for field in types)]
-    return frame.select(*keep, F.stack(F.lit(len(cells)), *entries).alias("column_name", *types))
+    for name, fields in values.items():
+        entries += [F.lit(name), *(fields.get(field, nulls[field]) for field in types)]
+    return frame.select(*keep, F.stack(F.lit(len(values)), *entries).alias("column_name", *types))
 
 
 def spread(scan: DataFrame) -> DataFrame:

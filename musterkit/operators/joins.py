@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
@@ -53,12 +53,13 @@ def lookup_join(
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
-    def salted(frame, salt):
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
         marked = frame.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
 
     dealt = salted(rows, F.pmod(F.hash(spread_by), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    # The hint keeps Spark from broadcasting the table after all, going by its compressed size.
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 

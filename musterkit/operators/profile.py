@@ -85,6 +85,12 @@ def common_values(frame: DataFrame, name: str, min_share: float) -> list[str]:
     return sorted(row.category for row in common.collect())
 
 
+def means(frame: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """The mean of the finite values of each column that has any."""
+    found = frame.agg(*(F.avg(finite(name)) for name in names)).first()
+    return {name: mean for name, mean in zip(names, found, strict=True) if mean is not None}
+
+
 def value_ranges(frame: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The least and greatest finite value of each column that has any."""
     extremes = frame.agg(*(F.array(F.min(value), F.max(value)) for value in map(finite, names)))

@@ -23,6 +23,8 @@ BUCKETS_PER_OCTAVE = 64
 # Doubles of either sign span 2,098 octaves.
 MAX_BUCKETS = 2 * 2_100 * BUCKETS_PER_OCTAVE
 SPLIT_BUCKETS = 2**14
+# A bucket with more of a column than this is too coarse to cut quantile bins from.
+CROWDED_SHARE = 1 / 8
 
 # Every category becomes a slot of every row's feature vector, so more than this is an error.
 MAX_CATEGORIES = 10_000
@@ -39,6 +41,7 @@ class Bucket(NamedTuple):
 
 def log_bucket(value: Column) -> Column:
     """A number that never falls as the value rises, and takes at most `MAX_BUCKETS` values."""
+    # The smallest double is 2 ** -1074, so every magnitude is positive.
     magnitude = F.floor((F.log2(F.abs(value)) + 1075) * BUCKETS_PER_OCTAVE)
     return F.signum(value).cast("bigint") * F.coalesce(magnitude, F.lit(0))
 
@@ -55,10 +58,10 @@ def _sub_bucket(value: Column, buckets: Sequence[Bucket]) -> Column:
     )
 
 
-def _count(frame: DataFrame, cells: Mapping[str, Mapping], weight: str | None) -> DataFrame:
+def _count(frame: DataFrame, fields: Mapping[str, Mapping], weight: str | None) -> DataFrame:
     """Aggregate each column's ``bucket`` with its ``value``, or its ``category``."""
     types = {"bucket": "bigint", "value": "double", "category": "string"}
-    rows = melt_fields(frame, cells, types, [weight] if weight else [])
+    rows = melt_fields(frame, fields, types, [weight] if weight else [])
     return rows.groupBy("column_name", "bucket", "category").agg(
         F.min("value").alias("low"),
         F.max("value").alias("high"),
@@ -77,6 +80,16 @@ def _value_at(buckets: Sequence[Bucket], rank: int) -> float | Bucket:
     return bucket.high if rank == ends[at] - 1 else bucket
 
 
+def _cuts(buckets: Sequence[Bucket], parts: int) -> list[float]:
+    n_total, n_seen, cuts = sum(bucket.n for bucket in buckets), 0, []
+    for bucket, following in pairwise(buckets):
+        ends_part = parts * (n_seen + bucket.n) // n_total > parts * n_seen // n_total
+        if ends_part or parts * following.n >= n_total:
+            cuts.append(bucket.high)
+        n_seen += bucket.n
+    return cuts
+
+
 @dataclass(frozen=True)
 class Summary:
     """The sorted buckets of a frame's finite numbers, and the counts of its categories."""
@@ -123,19 +136,11 @@ class Summary:
         The cuts are values that end a bucket. A bucket that fills a part alone gets a bin of its
         own, so there are fewer than ``2 * parts`` cuts.
         """
-        crowded = {
-            name: [b for b in each if b.low < b.high and 8 * b.n > self._n_values(name)]
-            for name, each in self.buckets.items()
-        }
-        cuts = {}
-        for name, each in self._split(crowded).buckets.items():
-            n, ends = self._n_values(name), accumulate(bucket.n for bucket in each)
-            cuts[name] = [
-                bucket.high
-                for (bucket, following), end in zip(pairwise(each), ends)
-                if parts * end // n > parts * (end - bucket.n) // n or parts * following.n >= n
-            ]
-        return cuts
+        crowded = {}
+        for name, each in self.buckets.items():
+            most = CROWDED_SHARE * self._n_values(name)
+            crowded[name] = [b for b in each if b.n > most and b.low < b.high]
+        return {name: _cuts(each, parts) for name, each in self._split(crowded).buckets.items()}
 
     def filled(self, fills: Mapping[str, float | str]) -> Self:
         """The summary of the frame after its missing values are filled. This needs no scan."""
@@ -157,15 +162,15 @@ class Summary:
 
     def _split(self, chosen: Mapping[str, Sequence[Bucket]]) -> Self:
         """Scan once more, and replace the chosen buckets by about `SPLIT_BUCKETS` finer ones."""
-        cells = {
+        fields = {
             name: {"bucket": _sub_bucket(finite(name), each), "value": finite(name)}
             for name, each in chosen.items()
             if each
         }
-        if not cells:
+        if not fields:
             return self
         buckets = {name: set(each) - set(chosen[name]) for name, each in self.buckets.items()}
-        for row in _count(self.frame, cells, self.weight).dropna(subset="bucket").collect():
+        for row in _count(self.frame, fields, self.weight).dropna(subset="bucket").collect():
             buckets[row.column_name].add(Bucket(row.low, row.high, row.n, row.total))
         return replace(self, buckets={name: sorted(each) for name, each in buckets.items()})
 
@@ -177,15 +182,15 @@ def summarize(
     weight: str | None = None,
 ) -> Summary:
     """Summarize the columns in one scan. A column without a usable value is an error."""
-    cells = {name: {"bucket": log_bucket(finite(name)), "value": finite(name)} for name in numeric}
-    cells |= {name: {"category": as_category(frame, name)} for name in categorical}
+    fields = {name: {"bucket": log_bucket(finite(name)), "value": finite(name)} for name in numeric}
+    fields |= {name: {"category": as_category(frame, name)} for name in categorical}
     too_many = f"more than {MAX_CATEGORIES} categories in column {' or '.join(categorical)}"
     limit = len(numeric) * MAX_BUCKETS + len(categorical) * (MAX_CATEGORIES + 1)
 
     buckets = {name: [] for name in numeric}
     categories = {name: Counter() for name in categorical}
     n_missing = Counter()
-    for row in collect_bounded(_count(frame, cells, weight), limit, too_many):
+    for row in collect_bounded(_count(frame, fields, weight), limit, too_many):
         if row.bucket is not None:
             buckets[row.column_name].append(Bucket(row.low, row.high, row.n, row.total))
         elif row.category is not None:
@@ -195,7 +200,7 @@ def summarize(
 
     if any(len(each) > MAX_CATEGORIES for each in categories.values()):
         raise ValueError(too_many)
-    require_values(cells, [name for name, each in (buckets | categories).items() if each])
+    require_values(fields, [name for name, each in (buckets | categories).items() if each])
     buckets = {name: sorted(each) for name, each in buckets.items()}
     return Summary(frame, weight, buckets, categories, n_missing)
 

@@ -36,8 +36,9 @@ def forest_train(
     """Train the forest, save it with its preparation as ``model``, and list its nodes."""
     output_dir = output_dir or new_folder(spark, "forest_train")
     model = train_survival_model(load_passengers(spark, data_dir), settings)
-    model.save(f"{output_dir}/model")
-    return tree_nodes(spark, model)
+    model_dir = f"{output_dir}/model"
+    model.save(model_dir)
+    return tree_nodes(spark, model, saved_in=model_dir)
 
 
 def score_new_passengers(

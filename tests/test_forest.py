@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from musterkit.ml import forest
 from musterkit.ml.forest import ForestModel, ForestSettings, train_forest
 from musterkit.ml.inspection import column_importances, tree_nodes, tree_votes
 from musterkit.ml.metrics import accuracy
@@ -74,6 +75,13 @@ def test_a_seed_gives_the_same_forest_whatever_the_layout(training, unseen_rows,
     assert probabilities(reseeded, unseen_rows) != wanted
 
 
+def test_many_cells_do_not_make_a_large_model(training, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_LEAVES", 10)
+    noisy = training.withColumn("label", F.col("id") % 2)
+    model = train(noisy, ForestSettings(n_trees=2, max_features="all"))
+    assert all(1 < tree.numNodes < 2 * 10 for tree in model.trees.trees)
+
+
 def test_weighted_rows_train_like_their_copies(training, unseen_rows):
     weighted = train(training.withColumn("copies", F.lit(2)), weight="copies")
     copied = train(training.union(training))

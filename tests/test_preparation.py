@@ -2,6 +2,7 @@ from math import inf, nan
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from musterkit.ml.preparation import Preparation, PreparationModel
@@ -79,6 +80,16 @@ def test_the_preparation_equals_a_saved_pipeline_of_its_steps(spark, awkward_dir
     assert column_of(together, "features") == vectors
 
 
+def test_any_classifier_can_follow_the_preparation(spark, tmp_path):
+    rows = [(float(i), "ab"[i % 2], i % 2) for i in range(20)]
+    frame = frame_of(spark, "x double, c string, label int", [*rows, (None, None, 0)])
+    preparation = Preparation(numericCols=["x"], categoricalCols=["c"], asVector=True)
+    fitted = Pipeline(stages=[preparation, DecisionTreeClassifier()]).fit(frame)
+    fitted.save(str(tmp_path / "model"))
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(frame)
+    assert column_of(scored, "prediction") == column_of(frame, "label")
+
+
 def test_the_saved_preparation_serves_other_tables(spark, awkward_dir, tmp_path):
     slots = fit_preparation(spark, awkward_dir, str(tmp_path))
     loaded = PreparationModel.load(str(tmp_path / "preparation"))

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import pytest
@@ -12,7 +14,7 @@ from musterkit.plans.ingest_sql import CSV_RECORDS, REJECTED_LINES
 from musterkit.plans.scoring import score_new_passengers
 from musterkit.plans.survival_sql import SURVIVAL_BY_CLASS
 from musterkit.sources.tables import MANIFEST, load_manifest_lines, with_usable_label
-from musterkit.storage import latest_version, publish_version
+from musterkit.storage import COMMIT_MARKER, latest_version, publish_version
 from musterkit.streaming import jobs, jobs_sql, runtime
 from musterkit.streaming.runtime import Pace
 from tests.helpers import assert_matches_sql, assert_rows, read_rows, write_rows
@@ -34,10 +36,13 @@ class Feed:
 
     def deliver(self, *parts):
         for part in parts:
-            write_rows(self.table_dir / f"part-{part}.parquet", self.table, self.rows[part::3])
+            # A running stream must not see a file before it is complete.
+            staged = self.table_dir / "_staged"
+            write_rows(staged, self.table, self.rows[part::3])
+            staged.replace(self.table_dir / f"part-{part}.parquet")
 
-    def run(self, spark, job, **options):
-        return job(spark, self.data_dir, self.output_dir, pace=FILE_BY_FILE, **options)
+    def run(self, spark, job, pace=FILE_BY_FILE, **options):
+        return job(spark, self.data_dir, self.output_dir, pace=pace, **options)
 
     def run_with_restarts(self, spark, job, **options):
         for parts in [(2,), (0, 1), ()]:
@@ -94,6 +99,30 @@ def test_a_batch_that_was_published_but_not_committed_counts_once(spark, awkward
     assert_matches_sql(result, SURVIVAL_BY_CLASS, awkward_dir)
 
 
+def test_a_running_stream_keeps_publishing_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    feed = Feed(awkward_dir, "passengers", tmp_path)
+    feed.deliver(0)
+    pace = Pace(interval="200 milliseconds", files_per_batch=1)
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 60
+        while len(list(tmp_path.glob(f"out/survival_by_class/*/{COMMIT_MARKER}"))) < number:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(feed.run, spark, jobs.stream_survival_by_class, pace)
+        try:
+            wait_for_version(1)
+            feed.deliver(1, 2)
+            wait_for_version(3)
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(job.result(), SURVIVAL_BY_CLASS, awkward_dir)
+
+
 @pytest.mark.parametrize("job", [jobs.stream_csv_load, jobs.stream_daily_quality])
 def test_a_stream_without_arrivals_is_empty(spark, awkward_dir, tmp_path, job):
     assert Feed(awkward_dir, "manifest_lines", tmp_path).run(spark, job).isEmpty()
