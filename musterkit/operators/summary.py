@@ -85,7 +85,7 @@ def _cuts(buckets: Sequence[Bucket], parts: int) -> list[float]:
     for bucket, following in pairwise(buckets):
         ends_part = parts * (n_seen + bucket.n) // n_total > parts * n_seen // n_total
         if ends_part or parts * following.n >= n_total:
-            cuts.append(bucket.high)
+            cuts.append(bucket.high / 2 + following.low / 2)
         n_seen += bucket.n
     return cuts
 
@@ -131,10 +131,10 @@ class Summary:
         return {name: sum(value / len(each) for value in each) for name, each in middles.items()}
 
     def quantile_cuts(self, parts: int) -> dict[str, list[float]]:
-        """The upper ends of about ``parts`` equally full bins of each numeric column.
+        """The cuts between about ``parts`` equally full bins of each numeric column.
 
-        The cuts are values that end a bucket. A bucket that fills a part alone gets a bin of its
-        own, so there are fewer than ``2 * parts`` cuts.
+        Each is the midpoint of two neighbouring values. A bucket that fills a part alone gets a
+        bin of its own, so there are fewer than ``2 * parts`` cuts.
         """
         crowded = {}
         for name, each in self.buckets.items():

@@ -63,7 +63,7 @@ def test_quantile_cuts_give_bins_of_similar_size(spark, name):
 
 def test_a_rare_value_beside_a_dominant_one_keeps_its_own_bin(spark):
     summary = summarize(frame_of(spark, "x int", [0] + [1] * 999), ["x"])
-    assert summary.quantile_cuts(32) == {"x": [0.0]}
+    assert summary.quantile_cuts(32) == {"x": [0.5]}
 
 
 def test_an_identifier_is_refused_as_a_category(spark):
