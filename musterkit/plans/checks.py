@@ -42,20 +42,30 @@ def record_checks(records: DataFrame) -> dict[str, Check]:
 def sql_check_counts(
     spark: SparkSession, data_dir: str, statements: Sequence[tuple[str, str]] = CHECK_STATEMENTS
 ) -> DataFrame:
-    """Run counting statements over ``passengers``, each given as a name and its SQL text."""
+    """Run counting statements over ``passengers``, each given as a name and its SQL text.
+
+    This lets an analyst add a check without Python. Returns ``statement_name, n``.
+    """
     tables = {"passengers": load_passengers(spark, data_dir)}
     return run_counts(spark, dict(statements), tables)
 
 
 def check_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the name format, and every column for missing values."""
+    """Check the name format, and every column for missing values.
+
+    Returns ``check_name, column_name, n_violations, passed``, all from one scan.
+    """
     passengers = load_passengers(spark, data_dir)
     not_missing = [not_missing_check(passengers, name) for name in passengers.columns]
     return run_checks(passengers, [piece_count_check("full_name"), *not_missing])
 
 
 def category_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that both lists hold the same ports, sexes and tickets."""
+    """Check that both lists hold the same ports, sexes and tickets.
+
+    For each ``column_name``, ``n_violations`` counts the values of the labelled list alone
+    (direction ``train_only``) and of the unlabelled list alone (``test_only``).
+    """
     train, test = load_passengers(spark, data_dir), load_new_passengers(spark, data_dir)
     return category_coverage(train, test, [*CATEGORICAL_INPUTS, "ticket"])
 
@@ -66,12 +76,20 @@ def holdout_coverage_check(
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Check that both sides of the hold-out split hold the same ports and sexes."""
+    """Check that both sides of the hold-out split hold the same ports and sexes.
+
+    A ``train_only`` category is never tested, and a ``test_only`` one is unknown to the model.
+    Returns ``column_name, direction, n_violations, passed``.
+    """
     train, test = train_test_split(load_passengers(spark, data_dir), [KEY], test_share, seed)
     return category_coverage(train, test, CATEGORICAL_INPUTS)
 
 
 def scoring_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inputs of the unlabelled list that are missing, out of range or unseen."""
+    """List the inputs of the unlabelled list that are missing, out of range or unseen.
+
+    Scores that rest on such inputs deserve less trust. Returns ``passenger_id, column_name,
+    problem``, once even for a repeated row.
+    """
     train, new = load_passengers(spark, data_dir), load_new_passengers(spark, data_dir)
     return input_problems(train, new, KEY, NUMERIC_INPUTS, CATEGORICAL_INPUTS)

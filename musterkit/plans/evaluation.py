@@ -57,7 +57,11 @@ def _with_test_accuracy(counts: DataFrame, *leading: str) -> DataFrame:
 def forest_accuracy_by_group(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Show where the forest errs: its test confusion counts and accuracy by class and sex."""
+    """Show where the forest errs: its test confusion counts and accuracy by class and sex.
+
+    A good overall accuracy can hide a badly served group. ``n`` counts a group's rows on both
+    sides, and ``tn, fp, fn, tp`` its ``n_test`` test rows.
+    """
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
     model = train_survival_model(side_rows(sided, "train"), settings)
     groups = ["pclass", "sex"]
@@ -72,7 +76,11 @@ def forest_accuracy_by_group(
 def forest_threshold_confusion(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Show the test confusion counts and accuracy at every fifth percent of cut-off."""
+    """Show the test confusion counts and accuracy at every fifth percent of cut-off.
+
+    A row is predicted to survive above ``cutoff_pct``, so the table shows how missed survivors
+    trade against false ones.
+    """
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
     model = train_survival_model(side_rows(sided, "train"), settings)
     scored = model.score_cells(model.cells.count(side_rows(sided, "test"), [LABEL]))

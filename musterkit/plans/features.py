@@ -47,22 +47,35 @@ def _impute(spark: SparkSession, data_dir: str, names: Sequence[str], strategy:
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the unlabelled list's missing ages and fares with the exact labelled medians."""
+    """Fill the unlabelled list's missing ages and fares with the exact labelled medians.
+
+    Outliers do not move a median. ``age_imputed`` and ``fare_imputed`` mark the filled values.
+    """
     return _impute(spark, data_dir, NUMERIC_INPUTS, "median")
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the unlabelled list's missing ages and fares with the labelled means."""
+    """Fill the unlabelled list's missing ages and fares with the labelled means.
+
+    ``age_imputed`` and ``fare_imputed`` mark the filled values.
+    """
     return _impute(spark, data_dir, NUMERIC_INPUTS, "mean")
 
 
 def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the unlabelled list's missing ports and sexes with the commonest labelled ones."""
+    """Fill the unlabelled list's missing ports and sexes with the commonest labelled ones.
+
+    ``embarked_imputed`` and ``sex_imputed`` mark the filled values. Unseen values stay as they are.
+    """
     return _impute(spark, data_dir, CATEGORICAL_INPUTS, "most_frequent")
 
 
 def impute_age_by_title_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing ages with the median age of the passengers of the same title and class."""
+    """Fill missing ages with the median age of the passengers of the same title and class.
+
+    One overall value would make a child an adult. ``age_source`` says whether an age is ``given``,
+    that of the ``group``, or the ``overall`` median where there is no such group.
+    """
     passengers = load_passengers(spark, data_dir).select(
         KEY, title("full_name").alias("title"), "pclass", "age"
     )
@@ -70,7 +83,10 @@ def impute_age_by_title_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the unlabelled list's ages and fares by the labelled ranges, without clipping."""
+    """Scale the unlabelled list's ages and fares by the labelled ranges, without clipping.
+
+    ``age_scaled`` and ``fare_scaled`` may lie outside 0 to 1, and are null for missing values.
+    """
     scaler = RangeScaler(inputCols=NUMERIC_INPUTS).fit(load_passengers(spark, data_dir))
     scaled = scaler.transform(load_new_passengers(spark, data_dir))
     return scaled.select(KEY, *(F.col(name).alias(f"{name}_scaled") for name in NUMERIC_INPUTS))
@@ -99,7 +115,11 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the standard preparation, save it as ``preparation``, and list its feature slots."""
+    """Learn the standard preparation, save it as ``preparation``, and list its feature slots.
+
+    Each row says what was learned for one entry of the feature vector. ``PreparationModel.load``
+    reads the saved preparation for use on other tables.
+    """
     output_dir = output_dir or new_folder(spark, "fit_preparation")
     fitted = standard_preparation().fit(load_passengers(spark, data_dir))
     fitted.save(f"{output_dir}/preparation")
@@ -107,7 +127,11 @@ def fit_preparation(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn both lists into feature vectors. A row with an unseen category gets none."""
+    """Turn both lists into feature vectors. A row with an unseen category gets none.
+
+    The preparation is learned from the labelled list. Returns ``origin, passenger_id, survived,
+    features``.
+    """
     lists = load_both_lists(spark, data_dir)
     fitted = standard_preparation(unseen="refuse").fit(lists["passengers"])
     return fitted.transform(stack(lists, "origin")).select("origin", KEY, LABEL, "features")
@@ -116,7 +140,10 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def engineered_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write ``features`` for both lists: mean-filled numbers, filled port, cabin flag and title."""
+    """Write ``features`` for both lists: mean-filled numbers, filled port, cabin flag and title.
+
+    There is one row per input row, with its list in ``origin``.
+    """
     output_dir = output_dir or new_folder(spark, "engineered_feature_table")
     lists = load_both_lists(spark, data_dir)
     steps = [

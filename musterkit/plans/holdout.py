@@ -26,7 +26,11 @@ def holdout_split(
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Put every passenger on the training or the test side, exactly and repeatably."""
+    """Put every passenger on the training or the test side, exactly and repeatably.
+
+    Returns ``passenger_id, side``. The test side is a random ``test_share`` of the rows, taken up
+    to a whole number and not stratified.
+    """
     return assign_sides(load_passengers(spark, data_dir).select(KEY), [KEY], test_share, seed)
 
 
@@ -37,7 +41,11 @@ def split_export_csv(
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Split the labelled list, export both sides as CSV, and return them as read back."""
+    """Split the labelled list, export both sides as CSV, and return them as read back.
+
+    Writes the folders ``train`` and ``test``; ``side`` names a row's folder. NaN and empty text
+    come back as null, and everything else unchanged.
+    """
     output_dir = output_dir or new_folder(spark, "split_export_csv")
     passengers = load_passengers(spark, data_dir)
     export_sides(assign_sides(passengers, [KEY], test_share, seed), output_dir)

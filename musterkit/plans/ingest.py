@@ -30,7 +30,11 @@ def land_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def csv_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Load the CSV into a typed table, and set the lines that cannot be loaded aside."""
+    """Load the CSV into a typed table, and set the lines that cannot be loaded aside.
+
+    Writes ``records`` and ``quarantine``. Returns each record with its ``file_name`` and
+    ``line_no``; repeated records and records without an id are kept.
+    """
     output_dir = output_dir or new_folder(spark, "csv_load")
     return land_lines(load_manifest_lines(spark, source), output_dir).drop("delivered_at")
 
@@ -38,19 +42,30 @@ def csv_load(spark: SparkSession, source: str, output_dir: str | None = None) ->
 def csv_rejected_lines(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the lines that cannot be loaded, each with its place and reason."""
+    """Quarantine the lines that cannot be loaded, each with its place and reason.
+
+    Writes and returns ``quarantine``, from which a sender can repair a delivery. The ``reason`` is
+    ``quoting``, ``field_count`` or ``number``.
+    """
     output_dir = output_dir or new_folder(spark, "csv_rejected_lines")
     rejected = MANIFEST.rejected(load_manifest_lines(spark, source))
     return write_table(rejected, f"{output_dir}/quarantine")
 
 
 def csv_infer_types(spark: SparkSession, source: str) -> DataFrame:
-    """Infer each file's column types, which shows where a number would be read as text."""
+    """Infer each file's column types, which shows where a number would be read as text.
+
+    Returns ``file_name, header_name, n_fields, n_missing, inferred_type``.
+    """
     return MANIFEST.infer_types(load_manifest_lines(spark, source))
 
 
 def csv_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Check the records' names, labels and ages per file, and overall under a null file name."""
+    """Check the records' names, labels and ages per file, and overall under a null file name.
+
+    Returns ``file_name, check_name, column_name, n_violations, passed``. Rejected lines are not
+    checked, and a file without records passes.
+    """
     parsed = MANIFEST.parse(load_manifest_lines(spark, source))
     checks = list(record_checks(parsed).values())
     return run_checks(parsed, checks, by=["file_name"], applies=F.col("is_record"))

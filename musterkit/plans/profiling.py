@@ -31,13 +31,20 @@ PROFILE_PERCENTS = (1, 25, 50, 75, 99)
 
 
 def schema_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each column of the labelled list with its kind and its number of values."""
+    """List each column of the labelled list with its kind and its number of values.
+
+    Returns ``column_name, column_no, is_numeric, n_rows, n_present``.
+    """
     summary = column_summary(load_passengers(spark, data_dir))
     return summary.withColumn("n_present", F.col("n_rows") - F.col("n_missing")).drop("n_missing")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values in every column of both lists."""
+    """Count the missing values in every column of both lists.
+
+    This shows which columns need filling. There is one row per ``table_name`` and ``column_name``,
+    with the count, its share of the rows, and that share as text.
+    """
     lists = load_both_lists(spark, data_dir)
     return stack({name: column_summary(rows) for name, rows in lists.items()}, "table_name").select(
         "table_name",
@@ -49,31 +56,49 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every missing cell of the labelled list."""
+    """Flag every missing cell of the labelled list.
+
+    Returns the id and one ``<column>_missing`` flag per other column, to see which gaps go
+    together.
+    """
     return missing_mask(load_passengers(spark, data_dir), keep=[KEY])
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sexes, ports and cabins that occur in each list."""
+    """List the sexes, ports and cabins that occur in each list.
+
+    Returns ``table_name, column_name, category``. Stray spellings show up as values of their own.
+    """
     lists = load_both_lists(spark, data_dir)
     names = ["sex", "embarked", "cabin"]
     return stack({name: distinct_values(rows, names) for name, rows in lists.items()}, "table_name")
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the passengers of each class, sex, port and ticket, with their shares."""
+    """Count the passengers of each class, sex, port and ticket, with their shares.
+
+    Returns ``column_name, category, n, n_share``. Nulls get no row, so a column's shares sum to 1.
+    """
     return value_counts(load_passengers(spark, data_dir), ["pclass", "sex", "embarked", "ticket"])
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str, bins: int = DEFAULT_BINS) -> DataFrame:
-    """Count ages, fares and the two family columns in bins of equal width."""
+    """Count ages, fares and the two family columns in bins of equal width.
+
+    Returns ``column_name, bin_no, lower_edge, upper_edge, n`` for the finite values, with empty
+    bins.
+    """
     return histogram(load_passengers(spark, data_dir), ["age", "fare", "sibsp", "parch"], bins)
 
 
 def compare_feature_distributions(
     spark: SparkSession, data_dir: str, bins: int = DEFAULT_BINS
 ) -> DataFrame:
-    """Show whether the model inputs are distributed alike in both lists."""
+    """Show whether the model inputs are distributed alike in both lists.
+
+    A model is only to be trusted on data like its training data. There is one row per
+    ``column_name`` and ``band``, with each list's count and share.
+    """
     train, new = load_passengers(spark, data_dir), load_new_passengers(spark, data_dir)
     return compare_distributions(train, new, NUMERIC_INPUTS, CATEGORICAL_INPUTS, bins)
 
@@ -107,22 +132,36 @@ def explore(passengers: DataFrame) -> DataFrame:
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report missing values, text structure, class sizes and rates, and the age histogram."""
+    """Report missing values, text structure, class sizes and rates, and the age histogram.
+
+    Returns ``section, item, n, figure``, where ``figure`` is a class's survival rate or a bin's
+    lower edge.
+    """
     return explore(load_passengers(spark, data_dir))
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and other percentiles of age and fare in one scan."""
+    """Estimate the median and other percentiles of age and fare in one scan.
+
+    Returns ``column_name, pct, n, estimate``. An estimate's rank is off by at most 0.01% of ``n``.
+    """
     return approx_quantiles(load_passengers(spark, data_dir), NUMERIC_INPUTS, PROFILE_PERCENTS)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every column's distinct values, to tell categories from identifiers."""
+    """Estimate every column's distinct values, to tell categories from identifiers.
+
+    Returns ``column_name``, the exact ``n_present``, and ``n_distinct`` to within a few percent.
+    """
     return approx_distinct(load_passengers(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values that hold over 1% of a text column, such as a block ticket."""
+    """Find the values that hold over 1% of a text column, such as a block ticket.
+
+    These are the likely fill values and hot keys. Returns ``column_name, category, n_present,
+    n_estimate``.
+    """
     passengers = load_passengers(spark, data_dir)
     text_columns = [name for name, kind in passengers.dtypes if kind == "string"]
     return approx_frequent(passengers, text_columns)

@@ -23,7 +23,10 @@ def _female_survives() -> Column:
 
 
 def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure two rules that a model must beat: the commonest label, and that women survive."""
+    """Measure two rules that a model must beat: the commonest label, and that women survive.
+
+    Returns ``baseline, n, n_correct, accuracy, accuracy_text`` over the labelled rows.
+    """
     per_label = drop_missing(load_passengers(spark, data_dir), [LABEL]).groupBy(LABEL).agg(
         F.count("*").alias("n"), F.count_if(_female_survives() == F.col(LABEL)).alias("n_by_sex")
     )
@@ -36,19 +39,30 @@ def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate actual against predicted labels for the rule that women survive."""
+    """Tabulate actual against predicted labels for the rule that women survive.
+
+    Returns ``actual, predicted, n`` for every two labels that occur, zero counts included.
+    """
     return confusion_matrix(load_passengers(spark, data_dir), LABEL, _female_survives())
 
 
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each variable, the value that best separates survivors from the others."""
+    """Find, for each variable, the value that best separates survivors from the others.
+
+    Returns the ``threshold`` or ``category`` of each ``column_name``, the sizes of both sides, and
+    their Gini ``impurity``. The lower that is, the more the variable tells alone.
+    """
     labelled = with_usable_label(load_passengers(spark, data_dir))
     numeric = [*NUMERIC_INPUTS, "pclass", "sibsp", "parch"]
     return best_split_per_column(labelled, LABEL, numeric, CATEGORICAL_INPUTS)
 
 
 def grow_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
-    """Grow one exact tree on the filled model inputs, as rules that a person can read."""
+    """Grow one exact tree on the filled model inputs, as rules that a person can read.
+
+    Node ``i`` tests its ``feature`` against a ``threshold`` or a ``category``, and sends a row on
+    to node ``2i`` if the test holds, else to ``2i + 1``. ``n`` and ``n_survived`` count its rows.
+    """
     labelled = with_usable_label(load_passengers(spark, data_dir))
     steps = [
         ExactImputer(inputCols=NUMERIC_INPUTS, strategy="median"),

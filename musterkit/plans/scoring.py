@@ -33,7 +33,11 @@ def forest_train(
     output_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Train the forest, save it with its preparation as ``model``, and list its nodes."""
+    """Train the forest, save it with its preparation as ``model``, and list its nodes.
+
+    Returns ``tree_no, node_path, feature, threshold, probability``. The path gains ``L`` where the
+    prepared value is at most the threshold, and ``R`` otherwise.
+    """
     output_dir = output_dir or new_folder(spark, "forest_train")
     model = train_survival_model(load_passengers(spark, data_dir), settings)
     model_dir = f"{output_dir}/model"
@@ -65,7 +69,11 @@ def score_new_passengers(
 def forest_tree_votes(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Explain each score with every tree's own chance of survival. Refused rows are left out."""
+    """Explain each score with every tree's own chance of survival. Refused rows are left out.
+
+    Returns ``passenger_id, tree_no, tree_probability, forest_probability``, once per passenger and
+    tree. Trees that disagree mark an uncertain score.
+    """
     model = train_survival_model(load_passengers(spark, data_dir), settings)
     passengers = load_new_passengers(spark, data_dir).select(KEY, *MODEL_INPUTS).distinct()
     accepted = passengers.where(~model.preparation.has_unseen_category(passengers))
@@ -75,7 +83,10 @@ def forest_tree_votes(
 def forest_feature_importance(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Rank the model inputs by their share of the forest's Gini decrease."""
+    """Rank the model inputs by their share of the forest's Gini decrease.
+
+    Returns ``column_name, n_train, importance, importance_rank``.
+    """
     train = with_usable_label(load_passengers(spark, data_dir))
     importances = column_importances(train_survival_model(train, settings))
     ranked = sorted(importances, key=lambda name: (-importances[name], name))

@@ -28,14 +28,21 @@ def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the id, the label and the four model inputs."""
+    """Pick the id, the label and the four model inputs.
+
+    Every row is kept with its values unchanged, and the other columns are never read.
+    """
     return select_columns(load_passengers(spark, data_dir), [KEY, LABEL, *MODEL_INPUTS])
 
 
 def separate_features_label(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Return every column but the label, and write the labels by id to ``labels``."""
+    """Return every column but the label, and write the labels by id to ``labels``.
+
+    Whoever builds features from the result cannot leak the outcome into them. Joining the two on
+    the id restores the list.
+    """
     output_dir = output_dir or new_folder(spark, "separate_features_label")
     features, labels = separate_label(load_passengers(spark, data_dir), LABEL, KEY)
     labels.write.parquet(f"{output_dir}/labels")
@@ -43,21 +50,33 @@ def separate_features_label(
 
 
 def rows_missing_age_or_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passengers whose label or age has to be repaired."""
+    """List the passengers whose label or age has to be repaired.
+
+    Returns their whole rows. An age of zero and a label other than 0 or 1 are not missing.
+    """
     return filter_missing(load_passengers(spark, data_dir), [LABEL, "age"])
 
 
 def complete_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the passengers whose label and model inputs are all present."""
+    """Keep the passengers whose label and model inputs are all present.
+
+    These whole rows could be modelled without any filling. Other columns may still be missing.
+    """
     return drop_missing(load_passengers(spark, data_dir), [LABEL, *MODEL_INPUTS])
 
 
 def tickets_only_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tickets of the labelled list that the unlabelled list lacks."""
+    """Find the tickets of the labelled list that the unlabelled list lacks.
+
+    Returns each such ``ticket`` once. Nothing learned about these tickets helps with scoring.
+    """
     labelled, unlabelled = load_passengers(spark, data_dir), load_new_passengers(spark, data_dir)
     return except_values(labelled, unlabelled, "ticket")
 
 
 def stack_passenger_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack both lists by column name, with each row's list in ``origin``."""
+    """Stack both lists by column name, with each row's list in ``origin``.
+
+    The label is null for unlabelled passengers. Repeated rows and shared ids are all kept.
+    """
     return stack(load_both_lists(spark, data_dir), "origin")

@@ -35,13 +35,20 @@ def survival_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_by_class_interval(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Give each class's survival rate with its 95% bootstrap interval."""
+    """Give each class's survival rate with its 95% bootstrap interval.
+
+    The interval shows whether two classes differ by more than chance. Returns ``pclass, n,
+    survival_rate, ci_low, ci_high`` over the labelled rows.
+    """
     intervals = group_mean_interval(load_passengers(spark, data_dir), ["pclass"], LABEL, seed=seed)
     return intervals.withColumnsRenamed(RATE_NAMES)
 
 
 def survival_by_cabin_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether having a cabin goes with survival within each class."""
+    """Show whether having a cabin goes with survival within each class.
+
+    Most cabins are missing, so only their presence, ``has_cabin``, can serve as a feature.
+    """
     passengers = load_passengers(spark, data_dir)
     flagged = passengers.withColumn("has_cabin", presence_flag(passengers, "cabin"))
     return survival_rates(flagged, ["pclass", "has_cabin"])
@@ -55,7 +62,10 @@ def survival_by_family_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_by_age_bin(spark: SparkSession, data_dir: str, bins: int = DEFAULT_BINS) -> DataFrame:
-    """Show survival for each sex and bin of the age histogram; unknown ages are bin -1."""
+    """Show survival for each sex and bin of the age histogram; unknown ages are bin -1.
+
+    The bins span the ages of all passengers, and ``lower_edge`` is where each begins.
+    """
     passengers = load_passengers(spark, data_dir)
     edges = histogram_edges(passengers, ["age"], bins).get("age", [])
     bin_no = F.coalesce("age_bin", F.lit(UNKNOWN_AGE_BIN))
@@ -67,7 +77,10 @@ def survival_by_age_bin(spark: SparkSession, data_dir: str, bins: int = DEFAULT_
 
 
 def survival_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show survival and the exact median age for each title."""
+    """Show survival and the exact median age for each title.
+
+    Titles are taken as written, so ``Mr`` and ``MR`` differ. Names without one are left out.
+    """
     titled = load_passengers(spark, data_dir).groupBy(
         title("full_name").alias("title"), finite("age").alias("value")
     )
@@ -89,7 +102,11 @@ def survival_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survival_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give survival for every combination of class, sex and port, with all subtotals."""
+    """Give survival for every combination of class, sex and port, with all subtotals.
+
+    ``grouped_by`` names the columns of a row's grouping, or is ``all``. That tells a subtotal from
+    a group whose value is null.
+    """
     passengers = load_passengers(spark, data_dir)
     subtotals = group_mean_subtotals(passengers, ["pclass", "sex", "embarked"], LABEL)
     return subtotals.withColumnsRenamed(RATE_NAMES)

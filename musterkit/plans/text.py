@@ -20,25 +20,41 @@ def piece_counts(passengers: DataFrame) -> DataFrame:
 
 
 def text_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pieces of each passenger's ticket and name."""
+    """Count the pieces of each passenger's ticket and name.
+
+    Tickets are cut at slashes and names at commas, which shows how regular both formats are. Empty
+    pieces count, and null text gives null.
+    """
     return piece_counts(load_passengers(spark, data_dir))
 
 
 def malformed_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names that one comma does not cut into a family name and given names."""
+    """List the names that one comma does not cut into a family name and given names.
+
+    Returns ``passenger_id, full_name, n_pieces``, so that the names can be corrected. A null name
+    is not listed.
+    """
     pieces = piece_count("full_name", NAME_SEPARATOR).alias("n_pieces")
     return load_passengers(spark, data_dir).select(KEY, "full_name", pieces).where("n_pieces <> 2")
 
 
 def split_ticket_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pieces of every ticket in order, numbered from 1."""
+    """List the pieces of every ticket in order, numbered from 1.
+
+    Returns ``passenger_id, piece_no, piece``. Joining a passenger's pieces with slashes restores
+    the ticket; a null ticket has none.
+    """
     pieces = F.posexplode(split_pieces("ticket", TICKET_SEPARATOR)).alias("at", "piece")
     exploded = load_passengers(spark, data_dir).select(KEY, pieces)
     return exploded.select(KEY, (F.col("at") + 1).alias("piece_no"), "piece")
 
 
 def parse_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the family name, the title and the given names out of each name."""
+    """Take the family name, the title and the given names out of each name.
+
+    The title says more about age and family than the rest of the name. A name without a comma gives
+    three nulls.
+    """
     return load_passengers(spark, data_dir).select(
         KEY,
         family_name("full_name").alias("family_name"),

@@ -112,7 +112,10 @@ def forest_holdout_report(
     settings: ForestSettings = ForestSettings(),
     test_share: float = DEFAULT_TEST_SHARE,
 ) -> DataFrame:
-    """Check the loaded labelled list, split it, train the forest, and report how well it does."""
+    """Check the loaded labelled list, split it, train the forest, and report how well it does.
+
+    Returns one row with the check counts, the test confusion counts and both accuracies.
+    """
     return model_report(load_passengers(spark, data_dir), [KEY], settings, test_share)
 
 

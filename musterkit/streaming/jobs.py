@@ -58,7 +58,11 @@ def _saved_model(
 def stream_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving CSV lines to ``records`` and ``quarantine``, and sum both up per file."""
+    """Append arriving CSV lines to ``records`` and ``quarantine``, and sum both up per file.
+
+    Each line is written exactly once. Returns ``file_name, n_records, n_rejected, n_ids,
+    n_survived, max_fare`` from the written tables.
+    """
     output_dir = output_dir or new_folder(spark, "stream_csv_load")
     lines = _arrivals(spark, data_dir, "manifest_lines", pace)
     streams = {"records": MANIFEST.records(lines), "quarantine": MANIFEST.rejected(lines)}
@@ -75,7 +79,11 @@ def stream_csv_load(
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``daily_quality`` up to date: the record checks for each day of delivery."""
+    """Keep ``daily_quality`` up to date: the record checks for each day of delivery.
+
+    A late line still counts towards its own day. A day has ``passed`` when none of its records has
+    a bad name, a missing label or a missing age.
+    """
     output_dir = output_dir or new_folder(spark, "stream_daily_quality")
     parsed = MANIFEST.parse(_arrivals(spark, data_dir, "manifest_lines", pace))
     checks, is_record = record_checks(parsed), F.col("is_record")
@@ -91,7 +99,10 @@ def stream_daily_quality(
 def stream_survival_by_class(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``survival_by_class`` up to date while labelled passengers arrive."""
+    """Keep ``survival_by_class`` up to date while labelled passengers arrive.
+
+    Returns ``pclass, n, n_labelled, survival_rate``, as the batch job does.
+    """
     output_dir = output_dir or new_folder(spark, "stream_survival_by_class")
     rates = survival_rates(_arrivals(spark, data_dir, "passengers", pace), ["pclass"])
     return keep_up_to_date(rates, "survival_by_class", output_dir, pace)
@@ -100,7 +111,10 @@ def stream_survival_by_class(
 def stream_unseen_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``unseen_categories`` up to date: arriving ports and sexes that no labelled row has."""
+    """Keep ``unseen_categories`` up to date: arriving ports and sexes that no labelled row has.
+
+    Scoring refuses such passengers, so a growing ``n_rows`` is the sign to train again.
+    """
     output_dir = output_dir or new_folder(spark, "stream_unseen_categories")
     labelled = load_passengers(spark, data_dir)
     known = broadcast_if_small(distinct_values(labelled, CATEGORICAL_INPUTS))
@@ -135,7 +149,11 @@ def stream_model_confusion(
     settings: ForestSettings = ForestSettings(),
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the saved forest's ``confusion_matrix`` up to date over arriving labelled records."""
+    """Keep the saved forest's ``confusion_matrix`` up to date over arriving labelled records.
+
+    This shows whether the model still holds on new outcomes. Returns ``actual, predicted, n`` and
+    ``n_actual``, the records with that actual label.
+    """
     output_dir = output_dir or new_folder(spark, "stream_model_confusion")
     model = _saved_model(spark, data_dir, output_dir, settings)
     records = MANIFEST.records(_arrivals(spark, data_dir, "manifest_lines", pace))
