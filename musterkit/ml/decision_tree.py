@@ -24,6 +24,9 @@ from musterkit.storage import checkpointed
 # Each node's split is collected, and a tree of this depth is already past reading.
 DEEPEST_TREE = 8
 
+# Covers floating-point error in a cost, which must never rule out a tie.
+MARGIN = 1 + 1e-12
+
 NODE_COLUMN = ["node_id", "column_name"]
 
 
@@ -57,12 +60,19 @@ def _promising_ranges(rows: DataFrame, numeric: Sequence[str], per: str) -> list
     rated = buckets.withColumns(window_totals(NODE_COLUMN, ["n", "k"])).withColumns(
         {
             "bound": F.least(before, after, F.when(F.expr("low < value"), inside)),
-            "to_beat": F.min(after).over(Window.partitionBy(per)),
+            "to_beat": F.min(after).over(Window.partitionBy(*NODE_COLUMN)),
         }
     )
-    # The margin covers floating-point error, which must never rule out a tie.
-    promising = rated.where("bound <= to_beat * (1 + 1e-12)").groupBy(*NODE_COLUMN)
-    return promising.agg(F.min("low").alias("low"), F.max("value").alias("high")).collect()
+    promising = rated.where(F.col("bound") <= F.col("to_beat") * MARGIN).groupBy(*NODE_COLUMN)
+    ranges = promising.agg(
+        *(F.min(name).alias(name) for name in ("bound", "to_beat", "low")),
+        F.max("value").alias("high"),
+    ).collect()
+    return [
+        own
+        for own in ranges
+        if all(own.bound <= rival.to_beat * MARGIN for rival in ranges if rival[per] == own[per])
+    ]
 
 
 def _clamped(name: str, ranges: Sequence[Row]) -> Column:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from musterkit.operators.merge import latest_per_key
 from musterkit.plans import checks, features, holdout, ingest, profiling, rules, selection, survival
 from musterkit.sources.tables import MANIFEST, load_manifest_lines, with_usable_label
 from tests.helpers import executed_plan
@@ -57,6 +58,12 @@ def test_columns_and_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(pclass)]" in plan
 
 
+def test_a_hot_id_is_thinned_before_the_merge_shuffles(spark, small_dir):
+    records = MANIFEST.records(load_manifest_lines(spark, small_dir))
+    plan = executed_plan(latest_per_key(records, "passenger_id", ["file_name", "line_no"]))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+
+
 def test_a_filter_on_records_does_not_split_lines_again(spark, small_dir):
     records = with_usable_label(MANIFEST.records(load_manifest_lines(spark, small_dir)))
     assert executed_plan(records).count("regexp_extract_all") == 1
