@@ -19,6 +19,11 @@ def to_column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def to_columns(values: Iterable[ColumnOrName]) -> list[Column]:
+    """`to_column` for several."""
+    return [to_column(value) for value in values]
+
+
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     """Emit one row for each mapping of output name to expression or constant."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterkit.functions.columns import to_columns
 from musterkit.ml.preparation import Preparation, PreparationModel
 from musterkit.ml.steps import scaled
 from musterkit.operators.binning import with_bins
@@ -69,7 +70,8 @@ class Cells:
 
     def count(self, frame: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
         """Count the rows ``n`` of each cell and each value of the ``by`` columns."""
-        return self.assign(frame).groupBy(*by, *self.columns).agg(row_count(weight).alias("n"))
+        grouped = self.assign(frame).groupBy(*to_columns(by), *self.columns)
+        return grouped.agg(row_count(weight).alias("n"))
 
     def vector(self) -> Column:
         """A cell as the trees' input: the feature vector, with bins in place of the numbers."""

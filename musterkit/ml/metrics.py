@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.functions.columns import ColumnOrName, to_column
+from musterkit.functions.columns import ColumnOrName, to_column, to_columns
 from musterkit.functions.text import format_percent
 
 # The outcomes of a 0/1 prediction, each with its actual and its predicted label.
@@ -40,9 +40,9 @@ def accuracy(
     weight: str | None = None,
 ) -> DataFrame:
     """Per group of labelled rows: ``n, n_correct, accuracy, accuracy_text``."""
-    counts = scored.groupBy(*by).agg(
-        count_where(F.col(label).isNotNull(), weight).alias("n"),
-        count_where(F.col(label) == F.col(prediction), weight).alias("n_correct"),
+    counts = scored.groupBy(*to_columns(by)).agg(
+        count_where(to_column(label).isNotNull(), weight).alias("n"),
+        count_where(to_column(label) == to_column(prediction), weight).alias("n_correct"),
     )
     return with_accuracy(counts)
 

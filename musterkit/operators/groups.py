@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterkit.functions.columns import to_column, to_columns
 from musterkit.functions.missing import finite, present
 from musterkit.operators.frames import small_frame
 from musterkit.operators.joins import lookup_join
@@ -21,7 +22,7 @@ def group_mean(frame: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     Rows with a missing key are left out. The frame may be a stream.
     """
     value = present(frame, name)
-    return drop_missing(frame, by).groupBy(*by).agg(
+    return drop_missing(frame, by).groupBy(*to_columns(by)).agg(
         F.count("*").alias("n"), F.count(value).alias("n_values"), F.avg(value).alias("mean")
     )
 
@@ -31,14 +32,14 @@ def group_mean_subtotals(frame: DataFrame, by: Sequence[str], name: str) -> Data
 
     The cube is built on the finest groups, so the input rows are not copied once per subset.
     """
-    value = present(frame, name)
-    finest = frame.groupBy(*by).agg(
+    keys, value = to_columns(by), present(frame, name)
+    finest = frame.groupBy(*keys).agg(
         F.count("*").alias("_n"), F.count(value).alias("_n_values"), F.sum(value).alias("_sum")
     )
     # A group without rows, so that an empty table has its grand total too.
     nothing = small_frame(frame.sparkSession, [(0, 0)], "_n bigint, _n_values bigint")
-    subset = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in by))
-    cube = finest.unionByName(nothing, allowMissingColumns=True).cube(*by)
+    subset = F.concat_ws(",", *(F.when(F.grouping(to_column(key)) == 0, key) for key in by))
+    cube = finest.unionByName(nothing, allowMissingColumns=True).cube(*keys)
     subtotals = cube.agg(
         F.when(subset == "", "all").otherwise(subset).alias("grouped_by"),
         F.sum("_n").alias("n"),
@@ -46,7 +47,7 @@ def group_mean_subtotals(frame: DataFrame, by: Sequence[str], name: str) -> Data
         F.try_divide(F.sum("_sum"), F.sum("_n_values")).alias("mean"),
     )
     occurring = subtotals.where("n > 0 OR grouped_by = 'all'")
-    return occurring.select("grouped_by", *by, "n", "n_values", "mean")
+    return occurring.select("grouped_by", *keys, "n", "n_values", "mean")
 
 
 def group_mean_interval(
@@ -71,20 +72,22 @@ def group_mean_interval(
         generators = map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
         return pd.Series([rng.poisson(n, n_resamples) for rng, n in zip(generators, sizes)])
 
-    values = frame.select(*by, finite(name).alias("_value"))
-    counts = drop_missing(values, values.columns).groupBy(*values.columns).count()
+    keys = to_columns(by)
+    values = frame.select(*keys, finite(name).alias("_value"))
+    grouped = drop_missing(values, values.columns).groupBy(*keys, "_value")
+    counts = grouped.agg(F.count("*").alias("_n"))
     # Sample 0 is the data itself; the resamples follow it.
-    draws = F.concat(F.array("count"), draw_counts("count", F.xxhash64(F.lit(seed), *by, "_value")))
+    draws = F.concat(F.array("_n"), draw_counts("_n", F.xxhash64(F.lit(seed), *keys, "_value")))
     samples = (
-        counts.select(*by, "_value", F.posexplode(draws).alias("_sample", "_draws"))
-        .groupBy(*by, "_sample")
+        counts.select(*keys, "_value", F.posexplode(draws).alias("_sample", "_draws"))
+        .groupBy(*keys, "_sample")
         .agg(
             F.sum("_draws").alias("_n"),
             F.try_divide(F.sum(F.col("_draws") * F.col("_value")), F.sum("_draws")).alias("_mean"),
         )
     )
     resampled_mean = F.when(F.col("_sample") > 0, F.col("_mean"))
-    return samples.groupBy(*by).agg(
+    return samples.groupBy(*keys).agg(
         F.min_by("_n", "_sample").alias("n"),
         F.min_by("_mean", "_sample").alias("mean"),
         F.percentile(resampled_mean, (1 - level) / 2).alias("ci_low"),
@@ -98,13 +101,14 @@ def fill_with_group_median(frame: DataFrame, name: str, by: Sequence[str], key:
     Rows with a null group key, or in a group without finite values, get the median of all rows.
     ``<name>_source`` says ``given``, ``group`` or ``overall``. ``key`` identifies the rows.
     """
-    values = frame.select(*by, finite(name).alias("value")).where(F.col("value").isNotNull())
-    counts = values.groupingSets([[*by, "value"], ["value"]], *by, "value").agg(
+    keys = [f"_key_{i}" for i in range(len(by))]
+    values = frame.select(*to_columns(by), finite(name)).toDF(*keys, "value").dropna(subset="value")
+    counts = values.groupingSets([[*keys, "value"], ["value"]], *keys, "value").agg(
         (F.grouping_id() > 0).alias("_overall"), F.count("*").alias("n")
     )
-    found = checkpointed(medians(checkpointed(counts), ["_overall", *by]))
+    found = checkpointed(medians(checkpointed(counts), ["_overall", *keys]))
     overall = F.lit(found.where("_overall").agg(F.max("median")).first()[0])
-    per_group = found.where("NOT _overall").select(*by, F.col("median").alias("_median"))
+    per_group = found.where("NOT _overall").select(*keys, "median").toDF(*by, "_median")
     joined = lookup_join(frame, per_group, by, spread_by=key)
     source = (
         F.when(finite(name).isNotNull(), "given")
@@ -113,5 +117,5 @@ def fill_with_group_median(frame: DataFrame, name: str, by: Sequence[str], key:
     )
     filled = F.coalesce(finite(name), "_median", overall)
     return joined.withColumns({f"{name}_source": source, name: filled}).select(
-        *frame.columns, f"{name}_source"
+        *to_columns([*frame.columns, f"{name}_source"])
     )

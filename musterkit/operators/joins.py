@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.functions.columns import to_column
+from musterkit.functions.columns import to_column, to_columns
 from musterkit.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -50,14 +50,14 @@ def lookup_join(
         return rows.join(F.broadcast(table), list(keys), "left")
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(to_column(key).cast(rows.schema[key].dataType) for key in keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         marked = frame.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
 
-    dealt = salted(rows, F.pmod(F.hash(spread_by), n_salts))
+    dealt = salted(rows, F.pmod(F.hash(to_column(spread_by)), n_salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # The hint keeps Spark from broadcasting the table after all, going by its compressed size.
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
@@ -70,6 +70,6 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     part, so there are fewer hot keys than parts, however large the data.
     """
     n_parts = PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    counts = rows.groupBy(F.xxhash64(*to_columns(keys)).alias("_key_hash")).count()
     n_salts = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * n_parts)
     return counts.select("_key_hash", n_salts.cast("int").alias("_n_salts")).where("_n_salts > 1")

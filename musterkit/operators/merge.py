@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterkit.functions.columns import to_column, to_columns
 from musterkit.operators.joins import broadcast_if_small
 
 
@@ -13,7 +14,7 @@ def latest_per_key(frame: DataFrame, key: str, version: Sequence[str]) -> DataFr
 
     Spark applies the limit of one row before the shuffle too, so a hot key does not pile up.
     """
-    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, version))
+    newest_first = Window.partitionBy(to_column(key)).orderBy(*map(F.desc, to_columns(version)))
     ranked = frame.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -27,9 +28,9 @@ def merge_latest(
     merging one again changes nothing. While the updated keys fit a broadcast, the rows that
     they do not touch are never shuffled.
     """
-    touched = broadcast_if_small(updates.select(key).distinct())
+    touched = broadcast_if_small(updates.select(to_column(key)).distinct())
     # A row without a version loses to any update, so it need not be read for the contest.
-    versioned = target.where(F.col(version[0]).isNotNull())
+    versioned = target.where(to_column(version[0]).isNotNull())
     contenders = versioned.join(touched, key, "left_semi").unionByName(updates)
     untouched = target.join(touched, key, "left_anti")
     return untouched.unionByName(latest_per_key(contenders, key, version))

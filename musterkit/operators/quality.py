@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.functions.columns import as_rows
+from musterkit.functions.columns import as_rows, to_column, to_columns
 from musterkit.functions.missing import as_category, finite, is_missing
 from musterkit.functions.text import piece_count
 from musterkit.operators.joins import lookup_join
@@ -52,7 +52,7 @@ def run_checks(
     """
     names = [f"_check_{i}" for i in range(len(checks))]
     applies = F.lit(True) if applies is None else applies
-    counts = frame.groupBy(*by).agg(
+    counts = frame.groupBy(*to_columns(by)).agg(
         *(F.count_if(applies & check.violated).alias(name) for check, name in zip(checks, names))
     )
     if by:
@@ -62,7 +62,7 @@ def run_checks(
         {"check_name": check.name, "column_name": check.column, "n_violations": F.col(name)}
         for check, name in zip(checks, names)
     )
-    return _with_verdict(counts.select(*by, rows))
+    return _with_verdict(counts.select(*to_columns(by), rows))
 
 
 def category_coverage(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -107,7 +107,8 @@ def input_problems(
         problem = F.when(category.isNull(), "missing").otherwise("unseen_category")
         cells.append({"column_name": name, "category": category, "problem": problem})
 
-    suspects = new.select(key, as_rows(cells)).where(F.col("problem").isNotNull())
+    suspects = new.select(to_column(key), as_rows(cells)).where(F.col("problem").isNotNull())
     known = distinct_values(train, categorical).withColumn("known", F.lit(True))
     checked = lookup_join(suspects, known, ["column_name", "category"], spread_by=key)
-    return checked.where(F.col("known").isNull()).select(key, "column_name", "problem").distinct()
+    problems = checked.where(F.col("known").isNull())
+    return problems.select(to_column(key), "column_name", "problem").distinct()

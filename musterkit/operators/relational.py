@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterkit.functions.columns import to_column
+from musterkit.functions.columns import to_column, to_columns
 from musterkit.functions.missing import is_missing, present
 from musterkit.operators.frames import require_columns
 
@@ -26,7 +26,7 @@ def head(frame: DataFrame, order_by: str, n: int = 5) -> DataFrame:
 def select_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pick columns by their exact names."""
     require_columns(frame, names)
-    return frame.select(*map(to_column, names))
+    return frame.select(*to_columns(names))
 
 
 def separate_label(frame: DataFrame, label: str, key: str) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +53,7 @@ def missing_mask(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Replace every column outside ``keep`` by a flag named ``<column>_missing``."""
     flagged = [name for name in frame.columns if name not in keep]
     return frame.select(
-        *keep, *(is_missing(frame, name).alias(f"{name}_missing") for name in flagged)
+        *to_columns(keep), *(is_missing(frame, name).alias(f"{name}_missing") for name in flagged)
     )
 
 
@@ -74,7 +74,7 @@ def membership(left: DataFrame, right: DataFrame) -> DataFrame:
     both = left.withColumn("_left", F.lit(True)).unionByName(
         right.withColumn("_left", F.lit(False))
     )
-    return both.groupBy(*map(to_column, left.columns)).agg(
+    return both.groupBy(*to_columns(left.columns)).agg(
         F.bool_or("_left").alias("in_left"), F.bool_or(~F.col("_left")).alias("in_right")
     )
 

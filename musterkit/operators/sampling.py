@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterkit.functions.columns import to_columns
+
 DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.1
 
@@ -35,7 +37,7 @@ class _Boundary(NamedTuple):
 
 
 def _draw(keys: Sequence[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed).cast("bigint"), *keys)
+    return F.xxhash64(F.lit(seed).cast("bigint"), *to_columns(keys))
 
 
 def _prefix_counts(frame: DataFrame, draw: Column, shift: int) -> list[tuple[int, int]]:
