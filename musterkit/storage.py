@@ -1,7 +1,8 @@
 """Where jobs keep their outputs and intermediate tables.
 
 Everything goes to storage that all executors share, so losing one of them loses no result.
-Nothing is ever overwritten or deleted: a write to an existing path fails.
+Nothing is ever overwritten: a write to an existing path fails. The only thing ever removed is the
+folder that a `Scratch` made for itself.
 """
 
 import re
@@ -12,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -51,6 +53,37 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Scratch:
+    """The intermediate data of one computation, released when its ``with`` block ends.
+
+    Inside the block, Spark also drops the shuffle files of each action as soon as it has ended, so
+    a long computation needs disk for its largest step and not for the sum of its steps. Results
+    that outlive the block must be collected or written elsewhere, for example by `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def path(self) -> str:
+        """An unused path that is released with the rest."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once and cut its lineage, until the block ends."""
+        return write_table(frame, self.path())
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob on any Hadoop file system, in sorted order."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
