@@ -3,12 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterkit.llm import sharding, warc
 from musterkit.llm.decontamination import find_contamination
+from musterkit.llm.hamming_search import nearest_codes, sign_code
+from musterkit.llm.html_extraction import extract_main_text
 from musterkit.llm.jaccard_join import similarity_groups
+from musterkit.llm.language_id import fit_languages, identify_languages
 from musterkit.llm.lm_scoring import fit_language_model, score_texts
+from musterkit.llm.pieces import decode_pieces, encode_pieces, read_model
+from musterkit.llm.secret_candidates import RULES
+from musterkit.llm.secret_scan import find_secrets, fit_secret_classifier, label_by_rules
 from musterkit.llm.tables import load_table
+from musterkit.storage import latest_version, materialize, new_folder
 
 N_FOLDS = 5
+QUERY_EVERY = 100
 
 
 def in_fold(fold: int) -> Column:
@@ -38,6 +47,118 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of each document, learning from the labels of four fifths of them."""
+    docs, held_out = load_table(spark, data_dir, "documents"), in_fold(0)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        "language.rejected",
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say where each document holds secrets, without repeating them.
+
+    ``spans`` lists all as ``kind:start:end``. Those that rules find are also counted by kind and
+    digested, so that two scans can be compared whatever their networks learned.
+    """
+    docs = load_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return find_secrets(docs, fit_secret_classifier(label_by_rules(docs))).select(
+        "doc_id",
+        *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page."""
+    pages = extract_main_text(load_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, normalise and index the archives, and list the records as read back.
+
+    The whole-file archives go to ``streamed`` and the indexed ones to ``indexed``.
+    """
+    pages, folder = load_table(spark, data_dir, "pages"), output_dir or new_folder(spark, "warc")
+    indexed, id_type = f"{folder}/indexed", pages.schema["page_id"].dataType
+    reports = warc.normalise_archives(warc.write_archives(pages, f"{folder}/streamed"), indexed)
+    if damaged := reports.where(F.col("error").isNotNull()).first():
+        raise OSError(f"{damaged.source} is damaged: {damaged.error}")
+    return warc.read_archives(warc.read_index(spark, indexed), indexed).select(
+        F.col("page_id").cast(id_type),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type),
+    )
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, n_shards: int = 40, output_dir: str | None = None
+) -> DataFrame:
+    """Place each document in one of several shards of near-equal bytes, at a numbered ``slot``.
+
+    The map of virtual slots is stored in ``output_dir``. If one is there already, it is rebalanced
+    into a new version, so that most documents keep their shard.
+    """
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    folder = output_dir or new_folder(spark, "slot-map")
+    if latest_version(spark, folder):
+        slot_map = sharding.rebalance(sharding.SlotMap.load(spark, folder), docs, n_shards)
+    else:
+        slot_map = sharding.plan_shards(docs, n_shards)
+    slot_map.save(spark, folder)
+
+    checksum = F.zeroifnull(F.crc32("text"))
+    described = docs.withColumns({"size": sharding.record_size(), "text_crc32": checksum})
+    placed = sharding.assign_shards(described, slot_map).select(
+        "record.doc_id", "record.size", "record.text_crc32", "shard", "virtual_slot"
+    )
+    return sharding.number_within_shards(materialize(placed), F.col("doc_id")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every hundredth embedding, find those with the nearest sign bits among all of them."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    codes = vectors.select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes, codes.where(F.col("vec_id") % QUERY_EVERY == 0), k)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode and decode each document, and digest both, so that two tokenisers can be compared."""
+    model = read_model(model_path)
+    encoded = encode_pieces(load_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded.select("doc_id", "pieces.*"), model).select(
+        "doc_id",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its group of exact and near copies, and the number of its links."""
     groups = similarity_groups(load_table(spark, data_dir, "documents"))
