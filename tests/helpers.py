@@ -36,11 +36,9 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -79,12 +77,15 @@ def assert_matches_sql(frame, sql: str, data_dir: str) -> None:
 @contextmanager
 def setting(spark, name: str, value: str):
     """Change a session setting for one block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def executed_plan(frame) -> str:
