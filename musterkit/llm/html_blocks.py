@@ -32,6 +32,12 @@ IMPLIED_ENDS = {
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# No character has such a number, and Python refuses to convert thousands of digits.
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
+# A comment, or else the end of the tag, quote or comment in which a page was cut off.
+CLOSING = "<!--\"'-->"
+
 
 @dataclass(eq=False)
 class Element:
@@ -59,6 +65,8 @@ class _Open(NamedTuple):
 
 
 class _BlockReader(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self) -> None:
         super().__init__()
         self.elements = [Element("body", "", None)]
@@ -67,6 +75,10 @@ class _BlockReader(HTMLParser):
         self._n_open = Counter()
         self._block: Block | None = None
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![`` as a comment, as browsers do; the base class raises an error on most."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
@@ -126,6 +138,6 @@ class _BlockReader(HTMLParser):
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements, parents first, and the visible runs of text, both in page order."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(OVERLONG_REFERENCE.sub("\ufffd", html) + CLOSING)
     reader.close()
     return reader.elements, reader.blocks
