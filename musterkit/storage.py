@@ -1,19 +1,21 @@
 """Where jobs keep their outputs and intermediate tables.
 
 Everything goes to storage that all executors share, so losing one of them loses no result.
-Nothing is ever overwritten: a write to an existing path fails. The only thing ever removed is the
-folder that a `Scratch` made for itself.
+Nothing is ever overwritten: a write to an existing path fails. The only folders ever removed are
+those that the same run made under a random name of its own.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STAGE_FOLDER_SETTING = "spark.musterkit.stageFolder"
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -41,8 +43,42 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, as a Parquet table in the shared folder."""
-    return write_table(frame, new_folder(frame.sparkSession, "stage"))
+    """Compute a frame once and cut its lineage, as a Parquet table in the shared folder.
+
+    The table stays, unless it is made inside a block of `releasing_stages`.
+    """
+    spark = frame.sparkSession
+    if folder := spark.conf.get(STAGE_FOLDER_SETTING, ""):
+        return write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+    return write_table(frame, new_folder(spark, "stage"))
+
+
+def write_parts(
+    frame: DataFrame,
+    column: str,
+    names: Sequence[str],
+    folder: str,
+    save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet,
+) -> None:
+    """Write the rows with each of the ``names`` in ``column`` to a new folder of that name.
+
+    All come from one pass over the frame, and do not hold the column itself.
+    """
+    spark, staged = frame.sparkSession, f"{folder}/_parts-{uuid.uuid4().hex}"
+    store = _file_system(spark, folder)
+    for name in names:
+        if store.exists(_hadoop_path(spark, f"{folder}/{name}")):
+            raise FileExistsError(f"{folder}/{name} exists already")
+    try:
+        save(frame.write.partitionBy(column), staged)
+        for name in names:
+            part, target = _hadoop_path(spark, f"{staged}/{column}={name}"), f"{folder}/{name}"
+            if not store.exists(part):
+                save(frame.drop(column).limit(0).write, target)
+            elif not store.rename(part, _hadoop_path(spark, target)):
+                raise OSError(f"could not move the written rows to {target}")
+    finally:
+        _remove(spark, staged)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -72,8 +108,7 @@ class Scratch:
 
     def __exit__(self, *_) -> None:
         self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, self._cleanup_before)
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(self._spark, self._folder)
 
     def path(self) -> str:
         """An unused path that is released with the rest."""
@@ -84,13 +119,51 @@ class Scratch:
         return write_table(frame, self.path())
 
 
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Release every table that `materialize` makes within the block, when the block ends.
+
+    Put it around a job together with the saving of its result, which may read those tables.
+    """
+    outer = spark.conf.get(STAGE_FOLDER_SETTING, "")
+    with Scratch(spark) as scratch:
+        spark.conf.set(STAGE_FOLDER_SETTING, scratch.path())
+        try:
+            yield
+        finally:
+            spark.conf.set(STAGE_FOLDER_SETTING, outer)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    _file_system(spark, own_folder).delete(_hadoop_path(spark, own_folder), True)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob on any Hadoop file system, in sorted order."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    matches = _file_system(spark, pattern).globStatus(_hadoop_path(spark, pattern))
     return sorted(match.getPath().toString() for match in matches or [])
 
 
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How deep a folder lies; for a file or a glob, the deepest folder that holds all it names."""
+    store, fixed = _file_system(spark, path), re.sub(r"[^/]*[*?[{].*", "", path) or "."
+    root = store.makeQualified(_hadoop_path(spark, fixed))
+    return root.depth() - store.isFile(root)
+
+
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Return the paths of all complete versions under ``folder``, oldest first."""
+    return [path.rpartition("/")[0] for path in matching_paths(spark, f"{folder}/v*/{COMMIT_MARKER}")]
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Return the path of the newest complete version under ``folder``, if there is one."""
     newest_first = reversed(matching_paths(spark, f"{folder}/v*"))
@@ -98,16 +171,38 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return next(complete, None)
 
 
-def publish_version(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
-    """Let ``write`` fill the next version under ``folder``, then make it the newest.
+class Publisher:
+    """Publishes one version after another under a folder, which must have no other publisher.
 
-    Readers keep seeing the previous version until the write has ended, and a write that was
-    stopped half-way is never seen. A folder must have one publisher at a time.
+    With ``keep_versions``, it removes its own versions once that many newer ones exist. Versions
+    from earlier runs are never touched.
     """
-    previous = latest_version(spark, folder)
-    number = int(re.search(r"/v(\d+)-\w+$", previous)[1]) + 1 if previous else 1
-    path = f"{folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-    write(path)
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)
-    marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
-    return path
+
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError(f"keep_versions must be at least 1, not {keep_versions}")
+        previous = latest_version(spark, folder)
+        self._number = int(re.search(r"/v(\d+)-\w+$", previous)[1]) if previous else 0
+        self._spark, self._folder, self._keep_versions = spark, folder, keep_versions
+        self._published: list[str] = []
+
+    def publish(self, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill the next version, then make it the newest.
+
+        Readers keep seeing the previous version until the write has ended, and a write that was
+        stopped half-way is never seen.
+        """
+        path = f"{self._folder}/v{self._number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        write(path)
+        marker = _hadoop_path(self._spark, f"{path}/{COMMIT_MARKER}")
+        _file_system(self._spark, path).createNewFile(marker)
+        self._number += 1
+        self._published.append(path)
+        if self._keep_versions and len(self._published) > self._keep_versions:
+            _remove(self._spark, self._published.pop(0))
+        return path
+
+
+def publish_version(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Publish a single version under ``folder``, as `Publisher.publish` does."""
+    return Publisher(spark, folder).publish(write)

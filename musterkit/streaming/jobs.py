@@ -119,9 +119,13 @@ def stream_unseen_categories(
     labelled = load_passengers(spark, data_dir)
     known = broadcast_if_small(distinct_values(labelled, CATEGORICAL_INPUTS))
     arrived = categories(_arrivals(spark, data_dir, "new_passengers", pace), CATEGORICAL_INPUTS)
-    unseen = arrived.join(known, known.columns, "left_anti")
-    counts = unseen.groupBy(*known.columns).agg(F.count("*").alias("n_rows"))
-    return keep_up_to_date(counts, "unseen_categories", output_dir, pace)
+    # Counting before the join leaves one row per category, however common it is.
+    counts = arrived.groupBy(*known.columns).agg(F.count("*").alias("n_rows"))
+
+    def unseen(totals: DataFrame) -> DataFrame:
+        return totals.join(known, known.columns, "left_anti")
+
+    return keep_up_to_date(counts, "unseen_categories", output_dir, pace, unseen)
 
 
 def stream_score_passengers(
@@ -130,15 +134,17 @@ def stream_score_passengers(
     output_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
     pace: Pace = Pace(),
+    thin_repeats: bool = True,
 ) -> DataFrame:
     """Append one score per arriving passenger to ``scores``, even if a row is sent again.
 
     A repeat may come at any time, so the state keeps every id. `build_session` puts it in RocksDB.
+    ``thin_repeats`` guards against one id that is sent very often, at the price of a Python step.
     """
     output_dir = output_dir or new_folder(spark, "stream_score_passengers")
     model = _saved_model(spark, data_dir, output_dir, settings)
     arrived = _arrivals(spark, data_dir, "new_passengers", pace).select(KEY, *MODEL_INPUTS)
-    scores = passenger_scores(model, first_arrivals(arrived, KEY))
+    scores = passenger_scores(model, first_arrivals(arrived, KEY, thin_repeats))
     return append_to_tables({"scores": scores}, output_dir, pace)["scores"]
 
 

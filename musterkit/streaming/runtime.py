@@ -1,6 +1,6 @@
 """Reading a table as a stream, and writing streams so that a restart loses and repeats nothing."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from musterkit.storage import latest_version, publish_version
+from musterkit.storage import Publisher, latest_version
 
 POLL_SECONDS = 1
 
@@ -20,11 +20,13 @@ class Pace:
     """How a streaming job takes in its input.
 
     Without an ``interval`` it works through what has arrived and returns, which suits a
-    scheduler. With one, such as ``"1 minute"``, it runs until it is stopped.
+    scheduler. With one, such as ``"1 minute"``, it runs until it is stopped. A job that publishes a
+    version after each batch keeps the newest ``keep_versions`` of those from its own run.
     """
 
     interval: str | None = None
     files_per_batch: int = 1_000
+    keep_versions: int = 10
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
@@ -37,18 +39,20 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, pace: Pace)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, key: str, thin_first: bool = True) -> DataFrame:
     """Keep one row per key, however much later the others come. The state holds every key seen.
 
     Streaming deduplication does nothing before its shuffle, so all copies of a hot key would go
-    to one task. Repeats are therefore dropped within each Arrow batch first.
+    to one task. With ``thin_first``, repeats are dropped within each Arrow batch before that. If no
+    key is sent very often, turn it off, and the rows never leave the JVM.
     """
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
+    thinned = stream.mapInArrow(drop_repeats, stream.schema) if thin_first else stream
+    return thinned.dropDuplicates([key])
 
 
 def _run(writers: Mapping[str, DataStreamWriter], output_dir: str, pace: Pace) -> None:
@@ -82,16 +86,24 @@ def append_to_tables(
     }
 
 
-def keep_up_to_date(summary: DataFrame, name: str, output_dir: str, pace: Pace) -> DataFrame:
+def keep_up_to_date(
+    summary: DataFrame,
+    name: str,
+    output_dir: str,
+    pace: Pace,
+    select_rows: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> DataFrame:
     """Publish a streaming aggregate as a new version after each batch, and return the newest.
 
     There is no watermark, so a row counts however late it is. A batch that is run again after a
-    stop starts from the checkpointed state and publishes the same totals.
+    stop starts from the checkpointed state and publishes the same totals. ``select_rows`` picks
+    the totals to publish.
     """
     spark, folder = summary.sparkSession, f"{output_dir}/{name}"
+    publisher = Publisher(spark, folder, pace.keep_versions)
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        publish_version(spark, folder, totals.write.parquet)
+        publisher.publish(select_rows(totals).write.parquet)
 
     _run({name: summary.writeStream.outputMode("complete").foreachBatch(publish)}, output_dir, pace)
     newest = latest_version(spark, folder)

@@ -4,11 +4,17 @@ from types import SimpleNamespace
 import pytest
 
 from musterkit.storage import (
+    Publisher,
+    Scratch,
     checkpointed,
+    complete_versions,
     latest_version,
+    matching_paths,
     materialize,
     publish_version,
+    releasing_stages,
     shared_folder,
+    write_parts,
 )
 
 
@@ -61,3 +67,38 @@ def test_only_complete_versions_are_seen(spark, tmp_path):
         with pytest.raises(InterruptedError):
             publish_version(spark, folder, write_half)
         assert latest_version(spark, folder).endswith(complete)
+
+
+def test_a_publisher_removes_only_its_own_old_versions(spark, tmp_path):
+    def write(path):
+        Path(path).mkdir()
+
+    earlier = publish_version(spark, str(tmp_path), write)
+    publisher = Publisher(spark, str(tmp_path), keep_versions=2)
+    own = [publisher.publish(write) for _ in range(5)]
+    assert complete_versions(spark, str(tmp_path)) == [f"file:{v}" for v in (earlier, *own[-2:])]
+
+
+def test_scratch_tables_are_released_even_after_an_error(spark):
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        released, kept = scratch.table(spark.range(1)), materialize(spark.range(1))
+        raise InterruptedError
+    assert not matching_paths(spark, released.inputFiles()[0]) and kept.count() == 1
+
+
+def test_only_the_stages_of_the_block_are_released(spark):
+    before = materialize(spark.range(1))
+    with releasing_stages(spark):
+        inside = materialize(spark.range(1))
+        assert inside.count() == 1
+    assert not matching_paths(spark, inside.inputFiles()[0])
+    assert before.count() == materialize(spark.range(1)).count() == 1
+
+
+def test_parts_are_written_even_if_empty_and_never_overwritten(spark, tmp_path):
+    frame = spark.range(3).selectExpr("id", "'full' AS part")
+    write_parts(frame, "part", ["full", "none"], str(tmp_path))
+    with pytest.raises(FileExistsError):
+        write_parts(frame, "part", ["full"], str(tmp_path))
+    counts = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
+    assert counts == {"full": 3, "none": 0}
