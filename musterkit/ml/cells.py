@@ -8,17 +8,19 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterkit.functions.columns import to_columns
 from musterkit.ml.preparation import Preparation, PreparationModel
 from musterkit.ml.steps import scaled
 from musterkit.operators.binning import with_bins
-from musterkit.operators.frames import row_count, small_frame
+from musterkit.operators.frames import require_columns, row_count
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,7 @@ class Cells:
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add each row's cell. An unseen category sets no indicator."""
+        require_columns(frame, self.preparation.getFills())
         values = self.preparation.numbers(frame) + self.preparation.places(frame, "ignore")
         prepared = frame.withColumns(dict(zip(self._numbers + self._places, values, strict=True)))
         bin_starts = {
@@ -74,20 +77,30 @@ class Cells:
         return grouped.agg(row_count(weight).alias("n"))
 
     def vector(self) -> Column:
-        """A cell as the trees' input: the feature vector, with bins in place of the numbers."""
-        columns, n_numbers = [F.col(name) for name in self.columns], len(self._numbers)
-        return array_to_vector(self.preparation.assemble(columns[:n_numbers], columns[n_numbers:]))
-
-    def save(self, path: str) -> None:
-        """Write everything that was learned to a new folder, as one line of JSON."""
+        """A cell as the trees' input: the feature vector, with bins in place of the numbers.
+
+        It is sparse, so it has one entry per input column however many categories there are.
+        """
+        n_numbers = len(self._numbers)
+        starts = list(accumulate((size - 1 for size in self.shape[n_numbers:]), initial=n_numbers))
+        # An unseen category, at place 0, becomes a zero in the first slot of its block.
+        slots = [f"{start} + greatest({place} - 1, 0)" for start, place in zip(starts, self._places)]
+        indices = ", ".join([*map(str, range(n_numbers)), *slots])
+        values = ", ".join([*self.columns[:n_numbers], *(f"sign({p})" for p in self._places)])
+        fields = f"'type', 0, 'size', {starts[-1]}, 'indices', array({indices}), 'values', array({values})"
+        # Spark has no function that builds a sparse vector, but it can read one from JSON.
+        text = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
+        return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+    def to_json(self) -> str:
+        """Everything that was learned."""
         params = {param.name: value for param, value in self.preparation.extractParamMap().items()}
-        line = json.dumps({"preparation": params, "cuts": self.cuts})
-        small_frame(SparkSession.active(), [(line,)], "value string").write.text(path)
+        return json.dumps({"preparation": params, "cuts": self.cuts})
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        """Load what `save` wrote."""
-        saved = json.loads(SparkSession.active().read.text(path).first().value)
+    def from_json(cls, text: str) -> Self:
+        """Restore what `to_json` wrote."""
+        saved = json.loads(text)
         return cls(PreparationModel(**saved["preparation"]), saved["cuts"])
 
 

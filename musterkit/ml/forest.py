@@ -5,39 +5,47 @@ reduced to what the trees can tell apart before MLlib sees them:
 
 1. A summary of the columns gives the preparation and the bins (one scan, and one for medians).
 2. One more scan counts the rows of each cell and label.
-3. MLlib grows the trees on the cells, weighted by their counts.
+3. For each tree, every row is drawn Poisson(1) times, so the n rows of a cell Poisson(n) times.
+4. MLlib grows each tree on the cells, weighted by their draws.
 
-Every row counts, but the work of growing the trees and the size of the model are bounded by the
-number of cells and not by the number of rows.
+That is the forest which a bootstrap of single rows gives, by the same method at every size. The
+work of growing the trees and the size of the model follow the cells and not the rows.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any, Self
+from typing import Any
 
+import numpy as np
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.param.shared import HasLabelCol
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReader, MLWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from musterkit.functions.bootstrap import group_draws, row_draws
+from musterkit.functions.columns import to_column
 from musterkit.ml.cells import Cells, fit_cells
 from musterkit.ml.preparation import Preparation, PreparationModel
+from musterkit.ml.steps import Stage, parameter
+from musterkit.operators.frames import require_columns
 from musterkit.operators.joins import lookup_join
 from musterkit.operators.sampling import DEFAULT_SEED
+from musterkit.operators.summary import MAX_CATEGORIES
 from musterkit.session import run_concurrently
 from musterkit.storage import checkpointed
 
 DEEPEST_TREE = 30
 FEATURE_CHOICES = ("sqrt", "log2", "all")
-DEFAULT_BINS = 32
-DEFAULT_BLOCKS = 25_000
-BLOCKS_FOR_ONE_TASK = 1_600
-MAX_LEAVES = 50_000
+CELLS_PER_TASK = 100_000
 MAX_GRID_CELLS = 200_000
 
-PREPARATION_FOLDER = "preparation"
 TREES_FOLDER = "trees"
 
 VECTOR = "_vector"
@@ -50,13 +58,20 @@ class ForestSettings:
     """How the trees are grown.
 
     A ``max_depth`` of None is MLlib's greatest depth, 30. ``max_features`` says how many features
-    each node draws; a node becomes a leaf when none of them can split it.
+    each node draws; a node becomes a leaf when none of them can split it. Numbers are split at
+    about ``n_bins`` quantiles. More than ``max_categories`` values in a column are an error.
+
+    The model goes to every scoring task, and a tree can have a leaf for every cell. With many
+    inputs, set ``min_leaf_share``: a tree then has at most ``1 / min_leaf_share`` leaves.
     """
 
     n_trees: int = 20
     max_depth: int | None = None
     max_features: str = "sqrt"
     seed: int = DEFAULT_SEED
+    n_bins: int = 32
+    min_leaf_share: float = 0.0
+    max_categories: int = MAX_CATEGORIES
 
     def __post_init__(self):
         if self.n_trees < 1:
@@ -65,14 +80,23 @@ class ForestSettings:
             raise ValueError(f"max_depth must be None or 1 to {DEEPEST_TREE}, not {self.max_depth}")
         if self.max_features not in FEATURE_CHOICES:
             raise ValueError(f"max_features must be one of {FEATURE_CHOICES}")
+        if self.n_bins < 2:
+            raise ValueError(f"n_bins must be at least 2, not {self.n_bins}")
+        if not 0 <= self.min_leaf_share < 0.5:
+            raise ValueError(f"min_leaf_share must be from 0 to below 0.5, not {self.min_leaf_share}")
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    """A fitted preparation with the trees that were grown on its output."""
+class ForestModel(Stage, Model):
+    """A fitted preparation with the trees that were grown on its output.
+
+    As a pipeline stage it transforms by `score`, and is saved and loaded whole.
+    """
+
+    featuresCol = parameter("featuresCol", "the array or vector whose entries were inputs, if any")
 
-    cells: Cells
-    trees: RandomForestClassificationModel
+    def __init__(self, cells: Cells, trees: RandomForestClassificationModel, **params: Any):
+        super().__init__(**params)
+        self.cells, self.trees = cells, trees
 
     @property
     def preparation(self) -> PreparationModel:
@@ -123,16 +147,70 @@ class ForestModel:
             {name: F.when(~F.col("refused"), F.col(name)) for name in ("probability", "predicted")}
         )
 
-    def save(self, path: str) -> None:
-        """Save the preparation and the trees together, in a new folder."""
-        self.cells.save(f"{path}/{PREPARATION_FOLDER}")
-        self.trees.save(f"{path}/{TREES_FOLDER}")
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        if not self.isSet(self.featuresCol):
+            return self.score(frame)
+        features = self.getOrDefault(self.featuresCol)
+        entries = [name for name in self.preparation.getRanges() if name.startswith(f"{features}[")]
+        return self.score(_with_entries(frame, features, entries)).drop(*entries)
+
+    def write(self) -> MLWriter:
+        return _ForestWriter(self)
 
     @classmethod
-    def load(cls, path: str) -> Self:
-        """Load what `save` wrote."""
-        cells = Cells.load(f"{path}/{PREPARATION_FOLDER}")
-        return cls(cells, RandomForestClassificationModel.load(f"{path}/{TREES_FOLDER}"))
+    def read(cls) -> MLReader:
+        return _ForestReader()
+
+
+class _ForestWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        cells = {"cells": self.instance.cells.to_json()}
+        self.saveMetadata(self.instance, path, self.sparkSession, extraMetadata=cells)
+        self.instance.trees.save(f"{path}/{TREES_FOLDER}")
+
+
+class _ForestReader(MLReader):
+    def load(self, path: str) -> ForestModel:
+        saved = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        trees = RandomForestClassificationModel.load(f"{path}/{TREES_FOLDER}")
+        return ForestModel(Cells.from_json(saved["cells"]), trees, **saved["paramMap"])
+
+
+class Forest(Stage, Estimator, HasLabelCol):
+    """The preparation and the forest as one pipeline stage, from raw columns to predictions.
+
+    It can also follow a stage that has made a feature column: name that in ``featuresCol``.
+    """
+
+    numericCols = parameter("numericCols", "columns to fill and scale")
+    categoricalCols = parameter("categoricalCols", "columns to fill and one-hot encode")
+    featuresCol = parameter("featuresCol", "an array or vector whose entries are further numbers")
+    strategy = parameter("strategy", "how numbers are filled: median or mean")
+    settings = parameter("settings", "the fields of the ForestSettings, as JSON")
+
+    def __init__(self, settings: ForestSettings = ForestSettings(), **params: Any):
+        super().__init__(settings=json.dumps(asdict(settings)), **params)
+        self._setDefault(numericCols=[], categoricalCols=[], strategy="median")
+
+    def _fit(self, frame: DataFrame) -> ForestModel:
+        params = {param.name: value for param, value in self.extractParamMap().items()}
+        label, features = params.pop("labelCol"), params.pop("featuresCol", None)
+        settings = ForestSettings(**json.loads(params.pop("settings")))
+        if features:
+            require_columns(frame, [features])
+            first = frame.select(to_column(features)).dropna().first()
+            entries = [f"{features}[{i}]" for i in range(len(first[0]) if first else 1)]
+            frame = _with_entries(frame, features, entries)
+            params["numericCols"] = [*params["numericCols"], *entries]
+        model = train_forest(frame, label, Preparation(**params), settings)
+        return model._set(featuresCol=features) if features else model
+
+
+def _with_entries(frame: DataFrame, features: str, names: Sequence[str]) -> DataFrame:
+    values = to_column(features)
+    if not isinstance(frame.schema[features].dataType, ArrayType):
+        values = F.when(values.isNotNull(), vector_to_array(values))
+    return frame.withColumns({name: F.get(values, i) for i, name in enumerate(names)})
 
 
 def train_forest(
@@ -140,88 +218,117 @@ def train_forest(
     label: str,
     preparation: Preparation,
     settings: ForestSettings = ForestSettings(),
-    **options: Any,
+    *,
+    weight: str | None = None,
 ) -> ForestModel:
-    """Fit the preparation and grow one forest. The options are those of `train_forests`."""
-    return train_forests(train, label, preparation, [settings], **options)[0]
+    """Fit the preparation and grow the forest.
+
+    ``weight`` names a column that says how many equal rows each row stands for.
+    """
+    require_columns(train, [label])
+    cells = fit_forest_cells(train, preparation, settings, weight)
+    return grow_forest(cells, cells.count(train, [label], weight), label, settings)
 
 
-def train_forests(
+def train_forest_by_key(
     train: DataFrame,
     label: str,
+    keys: Sequence[str],
     preparation: Preparation,
-    settings: Sequence[ForestSettings],
-    *,
-    weight: str | None = None,
-    n_bins: int = DEFAULT_BINS,
-    n_blocks: int = DEFAULT_BLOCKS,
-) -> list[ForestModel]:
-    """Grow one forest for each of the settings, all from the same scans of the rows.
-
-    ``weight`` names a column that says how many equal rows each row stands for. The bootstrap
-    draws single rows while there are at most ``n_blocks``. Beyond that it draws blocks of up to
-    ``n_rows / n_blocks`` rows that share their cell and label.
+    settings: ForestSettings = ForestSettings(),
+) -> ForestModel:
+    """Like `train_forest`, but with `row_draws`, which can tell later which tree drew which row."""
+    cells = fit_forest_cells(train, preparation, settings)
+    draws = row_draws(keys, settings.n_trees, settings.seed)
+    # As the output of a generator, the draws are computed once and not once for each sum.
+    rows = cells.assign(train).withColumn("_draws", F.explode(F.array(draws)))
+    samples = rows.groupBy(to_column(label).alias("label"), *cells.columns).agg(
+        F.count("*").alias("n"),
+        F.array(*(F.sum(F.get("_draws", tree)) for tree in range(settings.n_trees))).alias("draws"),
+    )
+    return _grow(cells, samples, label, settings)
 
-    The model is sent to every scoring task. If the features give more than `MAX_LEAVES` cells, a
-    leaf must hold ``1 / MAX_LEAVES`` of the rows, so that the model's size is bounded then too.
-    """
-    cells = fit_cells(train, preparation, n_bins, weight)
-    counts = checkpointed(cells.count(train, [label], weight).withColumnRenamed(label, "label"))
-    n_rows, n_cells, n_unusable = counts.selectExpr(
-        "sum(n)", "count(*)", "sum(n) FILTER (WHERE (label IN (0, 1)) IS NOT TRUE)"
-    ).first()
-    if n_unusable:
-        raise ValueError(f"{label} must be 0 or 1, but {n_unusable} training rows differ")
 
-    block_rows = math.ceil(n_rows / n_blocks)
-    blocks = _blocks(counts, cells, block_rows, _n_tasks(max(n_cells, n_rows / block_rows)))
-    min_leaf_share = 1 / MAX_LEAVES if n_cells > MAX_LEAVES else 0.0
-    growers = (partial(_grow_trees, blocks, cells, min_leaf_share, each) for each in settings)
-    return [ForestModel(cells, trees) for trees in run_concurrently(train.sparkSession, *growers)]
+def fit_forest_cells(
+    train: DataFrame, preparation: Preparation, settings: ForestSettings, weight: str | None = None
+) -> Cells:
+    """The first half of training: the preparation and the bins."""
+    limited = preparation.copy({preparation.maxCategories: settings.max_categories})
+    return fit_cells(train, limited, settings.n_bins, weight)
 
 
-def _n_tasks(n_blocks: float) -> int:
-    """Tasks share the blocks, but each sends statistics for every node, so they grow as a root."""
-    return math.ceil(math.sqrt(n_blocks / BLOCKS_FOR_ONE_TASK))
+def grow_forest(cells: Cells, counts: DataFrame, label: str, settings: ForestSettings) -> ForestModel:
+    """The second half: grow the trees on `Cells.count` of the training rows by ``label``."""
+    counts = counts.select(to_column(label).alias("label"), *cells.columns, "n")
+    cell_hash = F.xxhash64(F.lit(settings.seed), F.col("label").cast("int"), *cells.columns)
+    draws = group_draws(F.col("n"), cell_hash, settings.n_trees)
+    return _grow(cells, counts.withColumn("draws", draws), label, settings)
 
 
-def _blocks(counts: DataFrame, cells: Cells, block_rows: int, n_tasks: int) -> DataFrame:
-    """Cut each cell's rows into blocks of about equal ``weight``, the units of the bootstrap.
+def _grow(cells: Cells, samples: DataFrame, label: str, settings: ForestSettings) -> ForestModel:
+    """Grow tree i on the cells, weighted by entry i of their ``draws``."""
+    samples = checkpointed(samples)
+    n_cells, n_unusable, *n_drawn = samples.selectExpr(
+        "count(*)",
+        "sum(n) FILTER (WHERE (label IN (0, 1)) IS NOT TRUE)",
+        *(f"sum(draws[{tree}])" for tree in range(settings.n_trees)),
+    ).first()
+    if n_unusable:
+        raise ValueError(f"{label} must be 0 or 1, but {n_unusable} training rows differ")
 
-    MLlib seeds its draws per partition. The layout here depends on the counts alone, so a seed
-    gives the same forest whatever the order and partitioning of the input.
-    """
-    block = [*counts.columns, "part"]
-    blocks = (
-        counts.selectExpr("*", f"(n + {block_rows - 1}) DIV {block_rows} AS parts")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .repartition(n_tasks, *block)
-        .sortWithinPartitions(*block)
-        .select(cells.vector().alias(VECTOR), "label", F.expr("(n + part) DIV parts AS weight"))
+    # This layout depends on the cells alone, so a seed gives the same forest whatever the order and
+    # partitioning of the input. The checkpoint keeps its lineage out of the tasks of every level.
+    cell = ["label", *cells.columns]
+    points = checkpointed(
+        samples.repartition(math.ceil(n_cells / CELLS_PER_TASK), *cell)
+        .sortWithinPartitions(*cell)
+        .select(cells.vector().alias(VECTOR), F.col("label").cast("double"), "n", "draws")
+        .withMetadata("label", BINARY_LABEL)
     )
-    # MLlib would otherwise ship this lineage with the tasks of every tree level.
-    return checkpointed(blocks.withMetadata("label", BINARY_LABEL))
+    seeds = np.random.default_rng(settings.seed % 2**64).integers(2**62, size=settings.n_trees)
+    # A sample of a handful of rows may come out empty. That tree takes the rows as they are.
+    weights = [f"draws[{tree}]" if n else "n" for tree, n in enumerate(n_drawn)]
+    growers = (partial(_grow_tree, points, cells, settings, *each) for each in zip(weights, seeds))
+    spark = samples.sparkSession
+    return ForestModel(cells, _joined(spark, run_concurrently(spark, *growers)))
 
 
-def _grow_trees(
-    blocks: DataFrame, cells: Cells, min_leaf_share: float, settings: ForestSettings
+def _grow_tree(
+    points: DataFrame, cells: Cells, settings: ForestSettings, weight: str, seed: int
 ) -> RandomForestClassificationModel:
-    forest = RandomForestClassifier(
+    """A forest of one tree, since only MLlib's forest draws features at each node."""
+    single = RandomForestClassifier(
         featuresCol=VECTOR,
         weightCol="weight",
-        numTrees=settings.n_trees,
+        numTrees=1,
+        bootstrap=False,
         maxDepth=settings.max_depth or DEEPEST_TREE,
         featureSubsetStrategy=settings.max_features,
         impurity="gini",
-        minWeightFractionPerNode=min_leaf_share,
-        seed=settings.seed,
+        minWeightFractionPerNode=settings.min_leaf_share,
+        seed=int(seed),
         # Enough that MLlib merges none of the bins that it is given.
         maxBins=max(cells.shape) + 1,
         cacheNodeIds=True,
-        # Lost node ids are cheap to recompute from the checkpointed blocks.
+        # Lost node ids are cheap to recompute from the checkpointed points.
         checkpointInterval=-1,
     )
-    # The copy sheds the training summary, which would drag the session into every scoring task.
-    trees = forest.fit(blocks).copy()
+    drawn = points.selectExpr(VECTOR, "label", f"double({weight}) AS weight")
+    return single.fit(drawn.where("weight > 0"))
+
+
+def _joined(
+    spark: SparkSession, singles: Sequence[RandomForestClassificationModel]
+) -> RandomForestClassificationModel:
+    """One MLlib forest of all the trees, which scores in one pass and is saved as one model.
+
+    PySpark has no call for this, so the JVM class is constructed directly.
+    """
+    package, first = spark._jvm.org.apache.spark.ml.classification, singles[0]
+    trees = spark.sparkContext._gateway.new_array(package.DecisionTreeClassificationModel, len(singles))
+    for number, single in enumerate(singles):
+        trees[number] = single._java_obj.trees()[0]
+    joined = package.RandomForestClassificationModel(first.uid, trees, first.numFeatures, 2)
     # Only the probability is used, and each further output would walk the trees again.
-    return trees.setRawPredictionCol("").setPredictionCol("")
+    forest = RandomForestClassificationModel(joined)
+    return forest.setFeaturesCol(VECTOR).setRawPredictionCol("").setPredictionCol("")

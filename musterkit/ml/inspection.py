@@ -7,7 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterkit.ml.forest import TREES_FOLDER, ForestModel
+from musterkit.functions.bootstrap import row_draws
+from musterkit.ml.forest import TREES_FOLDER, ForestModel, ForestSettings
 from musterkit.operators.joins import lookup_join
 from musterkit.storage import new_folder
 
@@ -35,7 +36,7 @@ def tree_nodes(spark: SparkSession, model: ForestModel, saved_in: str | None = N
 
     The path gains ``L`` or ``R`` at each step down. Rows whose prepared value is at most the
     threshold go left. Only leaves have a probability. If the model is saved already, name its
-    folder in ``saved_in``. Each task gets one tree, whose size training has bounded.
+    folder in ``saved_in``. Each task gets one tree.
     """
 
     def with_paths(tree: pd.DataFrame) -> pd.DataFrame:
@@ -66,6 +67,10 @@ def tree_nodes(spark: SparkSession, model: ForestModel, saved_in: str | None = N
 
 def tree_votes(model: ForestModel, frame: DataFrame, key: str) -> DataFrame:
     """One row per input row and tree: ``key, tree_no, tree_probability, forest_probability``."""
+    return _votes(model, model.cells.assign(frame), key)
+
+
+def _votes(model: ForestModel, frame: DataFrame, key: str) -> DataFrame:
     left_to_right = Window.partitionBy("tree_no").orderBy("node_no")
     leaves = _stored_nodes(frame.sparkSession, model).where("is_leaf").select(
         "tree_no",
@@ -73,7 +78,7 @@ def tree_votes(model: ForestModel, frame: DataFrame, key: str) -> DataFrame:
         F.col("probability").alias("tree_probability"),
     )
     reached = (
-        model.score_cells(model.cells.assign(frame), leaves="leaves")
+        model.score_cells(frame, leaves="leaves")
         .select(key, "probability", F.posexplode(vector_to_array(F.col("leaves"))))
         .selectExpr(
             key, "pos + 1 AS tree_no", "int(col) AS leaf_no", "probability AS forest_probability"
@@ -83,6 +88,36 @@ def tree_votes(model: ForestModel, frame: DataFrame, key: str) -> DataFrame:
     return votes.select(key, "tree_no", "tree_probability", "forest_probability")
 
 
+def out_of_bag_scores(
+    model: ForestModel, train: DataFrame, key: str, settings: ForestSettings
+) -> DataFrame:
+    """Score each training row by the trees that never drew it.
+
+    The model must come from `train_forest_by_key` with this key and these settings. Adds
+    ``n_trees_out``, and ``probability`` and ``predicted``, which are null if every tree drew the
+    row. The trees vote once per cell, and the rows look their cell's votes up.
+    """
+    rows, cell = model.cells.assign(train), model.cells.columns
+    occurring = rows.select(*cell).distinct().withColumn("_cell", F.struct(*cell))
+    in_order = F.sort_array(F.collect_list(F.struct("tree_no", "tree_probability")))
+    votes = _votes(model, occurring, "_cell").groupBy("_cell").agg(in_order.alias("votes"))
+    names = [f"_vote_{tree}" for tree in range(settings.n_trees)]
+    wide = votes.selectExpr(
+        "_cell.*", *(f"votes[{i}].tree_probability AS {name}" for i, name in enumerate(names))
+    )
+
+    draws = row_draws([key], settings.n_trees, settings.seed)
+    unseen = F.zip_with(F.array(*names), draws, lambda vote, n_draws: F.when(n_draws == 0, vote))
+    mean = F.try_divide(F.aggregate("_out", F.lit(0.0), lambda a, b: a + b), F.array_size("_out"))
+    return (
+        lookup_join(rows, wide, cell, spread_by=key)
+        .withColumn("_out", F.array_compact(unseen))
+        .withColumns({"n_trees_out": F.array_size("_out"), "probability": mean})
+        .withColumn("predicted", F.expr("int(probability > 0.5)"))
+        .drop(*cell, *names, "_out")
+    )
+
+
 def column_importances(model: ForestModel) -> dict[str, float]:
     """Each input column's share of the Gini decrease, with its indicators added together."""
     shares = Counter()

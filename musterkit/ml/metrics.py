@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.columns import ColumnOrName, to_column, to_columns
 from musterkit.functions.text import format_percent
+from musterkit.operators.order_statistics import running_totals
+from musterkit.storage import checkpointed
 
 # The outcomes of a 0/1 prediction, each with its actual and its predicted label.
 OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
-# A matrix has the square of this many rows, so more labels are an error.
+# A matrix has the square of this many rows, so by default more labels are an error.
 MAX_LABELS = 1_000
 
 
@@ -59,18 +61,24 @@ def outcome_counts(
 
 
 def confusion_matrix(
-    scored: DataFrame, label: ColumnOrName, prediction: ColumnOrName = "predicted"
+    scored: DataFrame,
+    label: ColumnOrName,
+    prediction: ColumnOrName = "predicted",
+    max_labels: int = MAX_LABELS,
 ) -> DataFrame:
-    """Count ``(actual, predicted, n)`` for all labels that occur on either side, zeros included."""
+    """Count ``(actual, predicted, n)`` for all labels that occur on either side, zeros included.
+
+    More than ``max_labels`` labels are an error; none is ever dropped.
+    """
     pairs = scored.groupBy(
         to_column(label).alias("actual"), to_column(prediction).alias("predicted")
     )
     counts = pairs.agg(F.count("*").alias("n")).dropna(subset=["actual", "predicted"])
     # Using n keeps this branch's aggregation the same as above, so that one scan serves both.
     seen = counts.where("n > 0").selectExpr("explode(array(actual, predicted)) AS label")
-    labels = seen.distinct().limit(MAX_LABELS + 1).agg(F.collect_list("label").alias("labels"))
-    checked = F.when(F.size("labels") <= MAX_LABELS, F.col("labels")).otherwise(
-        F.raise_error(f"more than {MAX_LABELS} labels in a confusion matrix")
+    labels = seen.distinct().limit(max_labels + 1).agg(F.collect_list("label").alias("labels"))
+    checked = F.when(F.size("labels") <= max_labels, F.col("labels")).otherwise(
+        F.raise_error(f"more than {max_labels} labels in a confusion matrix")
     )
     zeros = labels.select("labels", F.explode(checked).alias("actual")).select(
         "actual", F.explode("labels").alias("predicted"), F.lit(0).alias("n")
@@ -86,3 +94,41 @@ def confusion_by_cutoff(
     per_cutoff = scored.withColumn("cutoff_pct", F.explode(F.lit(list(cutoff_pcts))))
     predicted = (F.col("probability") > F.col("cutoff_pct") / 100).cast("int")
     return per_cutoff.groupBy("cutoff_pct").agg(*outcome_counts(label, predicted, weight))
+
+
+def probability_quality(
+    scored: DataFrame, label: str, bins: int = 10, weight: str | None = None
+) -> DataFrame:
+    """How well ``probability`` ranks the rows, and how closely it matches a 0/1 label.
+
+    Returns ``bin_no, n, n_positive, mean_probability`` for equally wide bins, empty ones included.
+    Each row repeats ``n_total``, the ``brier`` score and the exact ``auc``, in which ties count
+    half. The pairs are counted from running totals over the distinct probabilities.
+    """
+    counts = checkpointed(
+        scored.groupBy(F.col("probability").alias("value")).agg(
+            count_where(to_column(label) == 1, weight).alias("ones"),
+            count_where(to_column(label) == 0, weight).alias("zeros"),
+        )
+    )
+    terms = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], ["ones", "zeros"]).selectExpr(
+        f"least(int(floor({bins} * value)), {bins - 1}) AS bin_no",
+        "ones",
+        "zeros",
+        "value * (ones + zeros) AS chances",
+        "ones * pow(1 - value, 2) + zeros * pow(value, 2) AS errors",
+        "ones * (zeros_below + zeros / 2) AS wins",
+    )
+    every_bin = scored.sparkSession.range(bins).selectExpr("int(id) AS bin_no")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in terms.columns[1:]]
+    per_bin = terms.unionByName(every_bin, allowMissingColumns=True).groupBy("bin_no").agg(*sums)
+    row = F.expr(
+        "struct(bin_no, ones + zeros AS n, ones AS n_positive, "
+        "try_divide(chances, ones + zeros) AS mean_probability)"
+    )
+    return per_bin.agg(F.collect_list(row).alias("bins"), *sums).selectExpr(
+        "inline(sort_array(bins))",
+        "ones + zeros AS n_total",
+        "try_divide(errors, ones + zeros) AS brier",
+        "try_divide(wins, double(ones) * zeros) AS auc",
+    )

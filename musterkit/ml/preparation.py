@@ -14,6 +14,7 @@ from musterkit.functions.missing import filled
 from musterkit.ml.steps import (
     HasCategories,
     HasFills,
+    HasMaxCategories,
     HasRanges,
     HasUnseen,
     Stage,
@@ -110,7 +111,7 @@ class PreparationModel(Stage, Model, HasFills, HasRanges, HasCategories, _Output
         )
 
 
-class Preparation(Stage, Estimator, _OutputParams):
+class Preparation(Stage, Estimator, _OutputParams, HasMaxCategories):
     """Fits the chains fill-then-scale and fill-then-encode together.
 
     It learns what a ``Pipeline`` of the single steps would, but each step hands the next one the
@@ -126,9 +127,10 @@ class Preparation(Stage, Estimator, _OutputParams):
         self._setDefault(numericCols=[], categoricalCols=[], strategy="median")
 
     def summarize(self, frame: DataFrame, weight: str | None = None) -> Summary:
-        """Summarize the input columns of the training rows."""
+        """Summarize the input columns of the training rows, as finely as the fills need."""
         numeric, categorical = map(self.getOrDefault, (self.numericCols, self.categoricalCols))
-        return summarize(frame, numeric, categorical, weight)
+        summary = summarize(frame, numeric, categorical, weight, self.getMaxCategories())
+        return summary.refined() if self.getOrDefault(self.strategy) == "median" else summary
 
     def fit_summary(self, raw: Summary) -> PreparationModel:
         """Learn the fills from the raw columns, then ranges and categories from the filled ones."""

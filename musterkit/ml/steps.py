@@ -5,6 +5,8 @@ and takes no text, and its scaler maps a constant column to 0.5. A fitted step h
 constants per column and applies them row by row, so it also transforms streams.
 """
 
+import json
+import zlib
 from collections.abc import Sequence
 from typing import Any
 
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.missing import as_category, filled, finite, usable
 from musterkit.operators.profile import means, most_frequent, value_ranges
-from musterkit.operators.summary import require_values, summarize
+from musterkit.operators.summary import MAX_CATEGORIES, require_values, summarize
 
 UNSEEN_POLICIES = ("error", "ignore", "refuse")
+CATEGORIES_PER_BUCKET = 16
 
 FILL_STRATEGIES = {
     "median": lambda frame, names: summarize(frame, names).medians(),
@@ -40,7 +43,7 @@ def category_place(category: Column, name: str, known: Sequence[str], unseen: st
     """
     if unseen not in UNSEEN_POLICIES:
         raise ValueError(f"unseen must be one of {UNSEEN_POLICIES}, not {unseen!r}")
-    place = F.array_position(F.lit(list(known)), category).cast("int")
+    place = _find(category, known)
     if unseen == "ignore":
         return place
     if unseen == "refuse":
@@ -49,6 +52,19 @@ def category_place(category: Column, name: str, known: Sequence[str], unseen: st
     return F.when(place > 0, place).otherwise(F.raise_error(message))
 
 
+def _find(category: Column, known: Sequence[str]) -> Column:
+    """The place from 1, or 0. Spark searches arrays and maps linearly, so long lists are bucketed."""
+    n_buckets = len(known) // CATEGORIES_PER_BUCKET
+    if n_buckets < 2:
+        return F.array_position(F.lit(list(known)), category).cast("int")
+    buckets = [{} for _ in range(n_buckets)]
+    for place, value in enumerate(known, start=1):
+        buckets[zlib.crc32(value.encode()) % n_buckets][value] = place
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    bucket = F.get(table, (F.crc32(category) % n_buckets).cast("int"))
+    return F.zeroifnull(F.try_element_at(bucket, category))
+
+
 def indicators(place: Column, width: int) -> Column:
     """An array of 0.0 with 1.0 at a `category_place`: all 0.0 for place 0, and null for null."""
     # Each result is a window onto one constant array with a single 1.0 in its middle.
@@ -109,6 +125,19 @@ class HasUnseen(Params):
         return self.getOrDefault(self.unseen)
 
 
+class HasMaxCategories(Params):
+    """An estimator that refuses a column with too many categories, rather than dropping some."""
+
+    maxCategories = parameter("maxCategories", "more categories in one column are an error")
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(maxCategories=MAX_CATEGORIES)
+
+    def getMaxCategories(self) -> int:
+        return self.getOrDefault(self.maxCategories)
+
+
 class ExactImputerModel(Stage, Model, HasFills):
     """Fills each column with the value that `ExactImputer` learned."""
 
@@ -174,9 +203,10 @@ class CategoryEncoderModel(Stage, Model, HasCategories, HasUnseen):
         return frame.withColumns(blocks)
 
 
-class CategoryEncoder(Stage, Estimator, HasInputCols, HasUnseen):
+class CategoryEncoder(Stage, Estimator, HasInputCols, HasUnseen, HasMaxCategories):
     """Learns each column's categories for one-hot encoding: all of them, in code point order."""
 
     def _fit(self, frame: DataFrame) -> CategoryEncoderModel:
-        summary = summarize(frame, categorical=self.getInputCols())
+        names, limit = self.getInputCols(), self.getMaxCategories()
+        summary = summarize(frame, categorical=names, max_categories=limit)
         return CategoryEncoderModel(categories=summary.sorted_categories(), unseen=self.getUnseen())

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterkit.functions.bootstrap import group_draws
 from musterkit.functions.columns import to_column, to_columns
 from musterkit.functions.missing import finite, present
 from musterkit.operators.frames import small_frame
@@ -67,17 +66,13 @@ def group_mean_interval(
     if not 0 < level < 1:
         raise ValueError(f"level must be between 0 and 1, not {level}")
 
-    @F.pandas_udf("array<bigint>")
-    def draw_counts(sizes: pd.Series, seeds: pd.Series) -> pd.Series:
-        generators = map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
-        return pd.Series([rng.poisson(n, n_resamples) for rng, n in zip(generators, sizes)])
-
     keys = to_columns(by)
     values = frame.select(*keys, finite(name).alias("_value"))
     grouped = drop_missing(values, values.columns).groupBy(*keys, "_value")
     counts = grouped.agg(F.count("*").alias("_n"))
     # Sample 0 is the data itself; the resamples follow it.
-    draws = F.concat(F.array("_n"), draw_counts("_n", F.xxhash64(F.lit(seed), *keys, "_value")))
+    value_hash = F.xxhash64(F.lit(seed), *keys, "_value")
+    draws = F.concat(F.array("_n"), group_draws(F.col("_n"), value_hash, n_resamples))
     samples = (
         counts.select(*keys, "_value", F.posexplode(draws).alias("_sample", "_draws"))
         .groupBy(*keys, "_sample")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterkit.functions.missing import as_category, filled, finite
-from musterkit.operators.frames import collect_bounded, melt_fields, row_count
+from musterkit.operators.frames import collect_bounded, melt_fields, require_columns, row_count
 
 BUCKETS_PER_OCTAVE = 64
 # Doubles of either sign span 2,098 octaves.
@@ -26,7 +26,7 @@ SPLIT_BUCKETS = 2**14
 # A bucket with more of a column than this is too coarse to cut quantile bins from.
 CROWDED_SHARE = 1 / 8
 
-# Every category becomes a slot of every row's feature vector, so more than this is an error.
+# Every category becomes a slot of every row's feature vector, so by default more are an error.
 MAX_CATEGORIES = 10_000
 
 
@@ -121,15 +121,17 @@ class Summary:
 
     def medians(self) -> dict[str, float]:
         """The exact median of each numeric column; of two middle values, their mean."""
-        middles, hiding = {}, {}
-        for name, each in self.buckets.items():
-            n = self._n_values(name)
-            middles[name] = {_value_at(each, (n - 1) // 2), _value_at(each, n // 2)}
-            hiding[name] = [middle for middle in middles[name] if isinstance(middle, Bucket)]
-        if any(hiding.values()):
-            return self._split(hiding).medians()
+        middles = self.refined()._middles()
         return {name: sum(value / len(each) for value in each) for name, each in middles.items()}
 
+    def refined(self) -> Self:
+        """The summary after as many scans as it takes until no bucket hides a median."""
+        hiding = {
+            name: [middle for middle in each if isinstance(middle, Bucket)]
+            for name, each in self._middles().items()
+        }
+        return self._split(hiding).refined() if any(hiding.values()) else self
+
     def quantile_cuts(self, parts: int) -> dict[str, list[float]]:
         """The cuts between about ``parts`` equally full bins of each numeric column.
 
@@ -157,6 +159,12 @@ class Summary:
         columns = {name: filled(self.frame, name, fill) for name, fill in fills.items()}
         return Summary(self.frame.withColumns(columns), self.weight, buckets, categories, Counter())
 
+    def _middles(self) -> dict[str, set[float | Bucket]]:
+        return {
+            name: {_value_at(each, (self._n_values(name) - below) // 2) for below in (1, 0)}
+            for name, each in self.buckets.items()
+        }
+
     def _n_values(self, name: str) -> int:
         return sum(bucket.n for bucket in self.buckets[name])
 
@@ -180,12 +188,21 @@ def summarize(
     numeric: Sequence[str] = (),
     categorical: Sequence[str] = (),
     weight: str | None = None,
+    max_categories: int = MAX_CATEGORIES,
 ) -> Summary:
-    """Summarize the columns in one scan. A column without a usable value is an error."""
+    """Summarize the columns in one scan.
+
+    An unknown column, one without a usable value, and one with more than ``max_categories``
+    categories are each an error that names it. No category is ever dropped.
+    """
+    names = [*numeric, *categorical]
+    require_columns(frame, names)
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"name at least one column, and each only once, not {names}")
     fields = {name: {"bucket": log_bucket(finite(name)), "value": finite(name)} for name in numeric}
     fields |= {name: {"category": as_category(frame, name)} for name in categorical}
-    too_many = f"more than {MAX_CATEGORIES} categories in column {' or '.join(categorical)}"
-    limit = len(numeric) * MAX_BUCKETS + len(categorical) * (MAX_CATEGORIES + 1)
+    too_many = f"more than {max_categories} categories in column {' or '.join(categorical)}"
+    limit = len(numeric) * MAX_BUCKETS + len(categorical) * (max_categories + 1)
 
     buckets = {name: [] for name in numeric}
     categories = {name: Counter() for name in categorical}
@@ -198,7 +215,7 @@ def summarize(
         else:
             n_missing[row.column_name] = row.n
 
-    if any(len(each) > MAX_CATEGORIES for each in categories.values()):
+    if any(len(each) > max_categories for each in categories.values()):
         raise ValueError(too_many)
     require_values(fields, [name for name, each in (buckets | categories).items() if each])
     buckets = {name: sorted(each) for name, each in buckets.items()}

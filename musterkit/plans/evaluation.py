@@ -5,20 +5,36 @@ from the training rows alone.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from musterkit.ml.forest import ForestModel, ForestSettings, train_forest, train_forests
-from musterkit.ml.metrics import OUTCOMES, accuracy, confusion_by_cutoff, outcome_counts
+from musterkit.functions.columns import to_column
+from musterkit.ml.forest import (
+    Forest,
+    ForestModel,
+    ForestSettings,
+    fit_forest_cells,
+    grow_forest,
+    train_forest,
+    train_forest_by_key,
+)
+from musterkit.ml.inspection import out_of_bag_scores
+from musterkit.ml.metrics import (
+    OUTCOMES,
+    accuracy,
+    confusion_by_cutoff,
+    outcome_counts,
+    probability_quality,
+)
 from musterkit.ml.preparation import Preparation
-from musterkit.operators.frames import small_frame, spread
+from musterkit.operators.frames import require_columns, small_frame, spread
 from musterkit.operators.profile import common_values
-from musterkit.operators.sampling import DEFAULT_SEED, assign_folds, assign_sides, side_rows
+from musterkit.operators.sampling import assign_folds, assign_sides, side_rows
 from musterkit.plans.features import standard_preparation, with_cabin_flag_and_title
-from musterkit.plans.scoring import train_survival_model
 from musterkit.session import run_concurrently
 from musterkit.sources.tables import (
     CATEGORICAL_INPUTS,
@@ -26,6 +42,7 @@ from musterkit.sources.tables import (
     LABEL,
     MODEL_INPUTS,
     NUMERIC_INPUTS,
+    USABLE_LABELS,
     load_passengers,
     with_usable_label,
 )
@@ -37,9 +54,9 @@ SEARCH_GRID = ((10, 20), (5, None), ("sqrt", "all"))
 RICH_NUMERIC = (*NUMERIC_INPUTS, "pclass", "sibsp", "parch", "has_cabin")
 RICH_CATEGORICAL = (*CATEGORICAL_INPUTS, "title")
 
-# Titles are free text. Those below this share of the training rows form one category together.
-MIN_TITLE_SHARE = 0.01
-RARE_TITLE = "(rare)"
+# A title never holds a full stop, so these two cannot be mistaken for one.
+RARE_TITLE = "rare."
+NO_TITLE = "none."
 
 
 def labelled_holdout(passengers: DataFrame, seed: int) -> DataFrame:
@@ -47,6 +64,21 @@ def labelled_holdout(passengers: DataFrame, seed: int) -> DataFrame:
     return assign_sides(with_usable_label(passengers), [KEY], seed=seed)
 
 
+def scored_holdout_cells(
+    sided: DataFrame, settings: ForestSettings, by: Sequence[str] = ()
+) -> DataFrame:
+    """Train the standard forest, and score the ``n`` rows of each cell, side, label and group.
+
+    The cells are counted once, for training and for testing.
+    """
+    cells = fit_forest_cells(side_rows(sided, "train"), standard_preparation(), settings)
+    counts = checkpointed(cells.count(sided, [*by, "side", LABEL]))
+    train = side_rows(counts, "train")
+    if by:
+        train = train.groupBy(LABEL, *cells.columns).agg(F.sum("n").alias("n"))
+    return grow_forest(cells, train, LABEL, settings).score_cells(counts)
+
+
 def _with_test_accuracy(counts: DataFrame, *leading: str) -> DataFrame:
     n_test = " + ".join(OUTCOMES)
     return counts.selectExpr(
@@ -63,9 +95,8 @@ def forest_accuracy_by_group(
     sides, and ``tn, fp, fn, tp`` its ``n_test`` test rows.
     """
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
-    model = train_survival_model(side_rows(sided, "train"), settings)
     groups = ["pclass", "sex"]
-    scored = model.score_cells(model.cells.count(sided, [*groups, "side", LABEL]))
+    scored = scored_holdout_cells(sided, settings, groups)
     test_label = F.when(F.col("side") == "test", F.col(LABEL))
     counts = scored.groupBy(*groups).agg(
         F.sum("n").alias("n"), *outcome_counts(test_label, weight="n")
@@ -82,12 +113,70 @@ def forest_threshold_confusion(
     trade against false ones.
     """
     sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
-    model = train_survival_model(side_rows(sided, "train"), settings)
-    scored = model.score_cells(model.cells.count(side_rows(sided, "test"), [LABEL]))
+    scored = side_rows(scored_holdout_cells(sided, settings), "test")
     counts = confusion_by_cutoff(scored, LABEL, range(0, 101, 5), weight="n")
     return _with_test_accuracy(counts, "cutoff_pct")
 
 
+def forest_probability_quality(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Judge the test rows' chances of survival: how they rank, and how true they come.
+
+    Each tenth of the scale has a row with its ``n`` passengers, ``n_survived`` and
+    ``mean_probability``. Every row repeats ``n_test``, the ``brier`` score and the ``auc``.
+    """
+    sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
+    scored = side_rows(scored_holdout_cells(sided, settings), "test")
+    quality = probability_quality(scored, LABEL, weight="n")
+    return quality.withColumnsRenamed({"n_positive": "n_survived", "n_total": "n_test"})
+
+
+def forest_out_of_bag(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Validate one forest on its own training rows, each scored by the trees that never drew it.
+
+    This needs neither a test side nor a second forest. Writes ``predictions``, and the
+    ``accuracy`` over the passengers that at least one tree left out.
+    """
+    output_dir = output_dir or new_folder(spark, "forest_out_of_bag")
+    train = with_usable_label(load_passengers(spark, data_dir))
+    model = train_forest_by_key(train, LABEL, [KEY], standard_preparation(), settings)
+    scored = out_of_bag_scores(model, train, KEY, settings)
+    scored = scored.select(KEY, LABEL, "n_trees_out", "probability", "predicted")
+    predictions = write_table(scored, f"{output_dir}/predictions")
+    accuracy(predictions.where("n_trees_out > 0"), LABEL).write.parquet(f"{output_dir}/accuracy")
+    return predictions
+
+
+def forest_chosen_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+    label: str = LABEL,
+    numeric: Sequence[str] = ("age", "sibsp", "parch"),
+    categorical: Sequence[str] = ("pclass", "sex"),
+) -> DataFrame:
+    """Train on columns of your choice, save the whole ``model``, and score with it as reloaded.
+
+    Returns each passenger whose label is 0 or 1, with ``side``, ``probability`` and ``predicted``.
+    """
+    output_dir = output_dir or new_folder(spark, "forest_chosen_inputs")
+    passengers = load_passengers(spark, data_dir)
+    require_columns(passengers, [label, *numeric, *categorical])
+    usable = passengers.where(to_column(label).isin(*USABLE_LABELS))
+    sided = assign_sides(usable, [KEY], seed=settings.seed)
+    forest = Forest(settings, labelCol=label, numericCols=numeric, categoricalCols=categorical)
+    forest.fit(side_rows(sided, "train")).save(f"{output_dir}/model")
+    scored = ForestModel.load(f"{output_dir}/model").transform(sided)
+    return scored.select(KEY, to_column(label), "side", "probability", "predicted")
+
+
 def forest_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -122,29 +211,34 @@ def forest_cross_validation(
 def forest_parameter_search(
     spark: SparkSession,
     data_dir: str,
-    seed: int = DEFAULT_SEED,
+    settings: ForestSettings = ForestSettings(),
     grid: Sequence[Sequence] = SEARCH_GRID,
 ) -> DataFrame:
     """Compare tree counts, depths and feature choices on one split, and mark the best.
 
-    All forests share the scans of the list: they are grown and tested on the same counted cells.
+    The ``grid`` takes the place of those three ``settings``. All forests share the scans of the
+    list: they are grown and tested on the same counted cells.
     """
-    candidates = [ForestSettings(*values, seed=seed) for values in product(*grid)]
-    sided = labelled_holdout(load_passengers(spark, data_dir), seed)
-    models = train_forests(side_rows(sided, "train"), LABEL, standard_preparation(), candidates)
-    cells = checkpointed(models[0].cells.count(sided, ["side", LABEL]))
+    candidates = [
+        replace(settings, n_trees=n_trees, max_depth=max_depth, max_features=max_features)
+        for n_trees, max_depth, max_features in product(*grid)
+    ]
+    sided = labelled_holdout(load_passengers(spark, data_dir), settings.seed)
+    cells = fit_forest_cells(side_rows(sided, "train"), standard_preparation(), settings)
+    counts = checkpointed(cells.count(sided, ["side", LABEL]))
 
-    def evaluate(model: ForestModel) -> dict[str, Row]:
-        sides = accuracy(model.score_cells(cells), LABEL, by=["side"], weight="n")
+    def evaluate(candidate: ForestSettings) -> dict[str, Row]:
+        model = grow_forest(cells, side_rows(counts, "train"), LABEL, candidate)
+        sides = accuracy(model.score_cells(counts), LABEL, by=["side"], weight="n")
         return {row.side: row for row in sides.collect()}
 
-    results = run_concurrently(spark, *(partial(evaluate, model) for model in models))
+    results = run_concurrently(spark, *(partial(evaluate, each) for each in candidates))
     best = max(results, key=lambda result: result["test"].n_correct)
     rows = [
         (
-            settings.n_trees,
-            str(settings.max_depth).lower(),
-            settings.max_features,
+            candidate.n_trees,
+            str(candidate.max_depth).lower(),
+            candidate.max_features,
             result["train"].n,
             result["test"].n,
             result["test"].n_correct,
@@ -152,7 +246,7 @@ def forest_parameter_search(
             result["train"].accuracy,
             result is best,
         )
-        for settings, result in zip(candidates, results, strict=True)
+        for candidate, result in zip(candidates, results, strict=True)
     ]
     return small_frame(
         spark,
@@ -167,18 +261,22 @@ def forest_engineered_features(
     data_dir: str,
     output_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
+    min_title_share: float = 0.01,
 ) -> DataFrame:
     """Test whether class, family, cabin flag and title help: two forests on the same split.
 
-    The richer forest fills numbers with means. Writes ``predictions`` and ``accuracy``.
+    The richer forest fills numbers with means. Titles are free text, so those below
+    ``min_title_share`` of the training rows are one category; having no title is another. Writes
+    ``predictions`` and ``accuracy``.
     """
     output_dir = output_dir or new_folder(spark, "forest_engineered_features")
     engineered = with_cabin_flag_and_title(spread(load_passengers(spark, data_dir)))
     # Stored, so that the long names are read once and not by every step of both forests.
     inputs = materialize(engineered.select(KEY, LABEL, *RICH_NUMERIC, *RICH_CATEGORICAL))
     sided = labelled_holdout(inputs, settings.seed)
-    titles = common_values(side_rows(sided, "train"), "title", MIN_TITLE_SHARE)
-    pooled = F.when(F.col("title").isin(titles), F.col("title")).otherwise(RARE_TITLE)
+    titles = common_values(side_rows(sided, "train"), "title", min_title_share)
+    title = F.col("title")
+    pooled = F.when(title.isNull(), NO_TITLE).when(title.isin(titles), title).otherwise(RARE_TITLE)
     sided = sided.withColumn("title", pooled)
 
     rich_preparation = Preparation(

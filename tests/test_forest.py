@@ -1,15 +1,23 @@
 """The forest on rows with a known rule."""
 
 import random
-from math import nan
+from dataclasses import replace
+from math import nan, sqrt
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from musterkit.ml import forest
-from musterkit.ml.forest import ForestModel, ForestSettings, train_forest
-from musterkit.ml.inspection import column_importances, tree_nodes, tree_votes
+from musterkit.functions.bootstrap import row_draws
+from musterkit.ml.forest import (
+    Forest,
+    ForestModel,
+    ForestSettings,
+    train_forest,
+    train_forest_by_key,
+)
+from musterkit.ml.inspection import column_importances, out_of_bag_scores, tree_nodes, tree_votes
 from musterkit.ml.metrics import accuracy
 from musterkit.ml.preparation import Preparation
 from tests.helpers import assert_rows, column_of, frame_of
@@ -60,14 +68,49 @@ def test_the_default_forest_recovers_the_rule(default_model, unseen_rows):
     assert accuracy(default_model.score(unseen_rows), "label").first().accuracy == 1
 
 
-@pytest.mark.parametrize("n_blocks", [100, 10_000])
-def test_blocks_and_single_rows_both_teach_the_rule(training, unseen_rows, n_blocks):
-    model = train(training, ForestSettings(max_features="all"), n_blocks=n_blocks)
+@pytest.mark.parametrize("copies", [1, 1_000_000])
+def test_few_and_many_rows_both_teach_the_rule(training, unseen_rows, copies):
+    weighted = training.withColumn("copies", F.lit(copies))
+    model = train(weighted, ForestSettings(max_features="all"), weight="copies")
     assert accuracy(model.score(unseen_rows), "label").first().accuracy == 1
     importances = column_importances(model)
     assert importances["noise"] == 0 and sum(importances.values()) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("n_rows", [4_000, 400_000])
+def test_the_votes_spread_as_in_a_bootstrap_of_single_rows(spark, n_rows):
+    """A leaf's vote is a resampled mean of noisy labels, so it has their standard error."""
+    rows = spark.range(n_rows).selectExpr("id", "id % 4 AS x", "int(id DIV 4 % 10 < 2 + id % 4) AS y")
+    model = train_forest(rows, "y", Preparation(numericCols=["x"]))
+    votes = tree_votes(model, rows.where("id < 4"), "id").toPandas().groupby("id").tree_probability
+    errors = [sqrt(p * (1 - p) / (n_rows / 4)) for p in (0.2, 0.3, 0.4, 0.5)]
+    assert (votes.std() / errors).mean() == pytest.approx(1, abs=0.25)
+
+
+def test_out_of_bag_scores_come_from_the_trees_that_lack_the_row(spark):
+    rows = spark.range(300).selectExpr("id", "id % 2 AS x", "int(id % 10 IN (0, 1, 3, 5)) AS y")
+    settings = ForestSettings(n_trees=4)
+    model = train_forest_by_key(rows, "y", ["id"], Preparation(numericCols=["x"]), settings)
+    drawn = rows.withColumn("draws", row_draws(["id"], 4, settings.seed)).collect()
+
+    def vote(tree, x):
+        sample = [row.y for row in drawn if row.x == x for _ in range(row.draws[tree])]
+        return sum(sample) / len(sample)
+
+    wanted = []
+    for row in drawn:
+        votes = [vote(tree, row.x) for tree in range(4) if not row.draws[tree]]
+        mean = sum(votes) / len(votes) if votes else None
+        wanted.append((*row[:3], len(votes), mean, int(mean > 0.5) if votes else None))
+    assert {row[3] for row in wanted} == set(range(5))
+    assert_rows(out_of_bag_scores(model, rows, "id", settings), wanted)
+
+
+def test_one_row_is_enough_for_every_tree(spark):
+    row = frame_of(spark, DDL, [(1, 1.0, 1.0, "red", 1)])
+    assert probabilities(train(row, ForestSettings(n_trees=8)), row) == {1: 1}
+
+
 def test_a_seed_gives_the_same_forest_whatever_the_layout(training, unseen_rows, model):
     wanted = probabilities(model, unseen_rows)
     assert probabilities(train(training.orderBy("noise").repartition(3)), unseen_rows) == wanted
@@ -75,11 +118,45 @@ def test_a_seed_gives_the_same_forest_whatever_the_layout(training, unseen_rows,
     assert probabilities(reseeded, unseen_rows) != wanted
 
 
-def test_many_cells_do_not_make_a_large_model(training, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_LEAVES", 10)
+def test_only_a_least_leaf_share_limits_the_trees(training):
     noisy = training.withColumn("label", F.col("id") % 2)
-    model = train(noisy, ForestSettings(n_trees=2, max_features="all"))
-    assert all(1 < tree.numNodes < 2 * 10 for tree in model.trees.trees)
+    settings = ForestSettings(n_trees=2, max_features="all")
+    limited = train(noisy, replace(settings, min_leaf_share=0.1))
+    assert all(1 < tree.numNodes < 2 * 10 for tree in limited.trees.trees)
+    assert all(tree.numNodes > 500 for tree in train(noisy, settings).trees.trees)
+
+
+def test_bins_and_the_category_limit_can_be_set(training):
+    assert train(training, ForestSettings(n_trees=1, n_bins=4)).cells.shape[1] == 4
+    with pytest.raises(ValueError, match="more than 2 categories in column colour"):
+        train(training, ForestSettings(max_categories=2))
+
+
+def test_thousands_of_categories_reach_the_trees_as_sparse_vectors(spark):
+    rows = spark.range(6_000).selectExpr("id", "concat('é', least(id, 3000)) AS kind")
+    rows = rows.withColumn("label", F.expr("int(id >= 3000)"))
+    model = Forest(ForestSettings(n_trees=1, max_features="all"), categoricalCols=["kind"]).fit(rows)
+    asked = frame_of(spark, "id int, kind string", [(0, "é0"), (1, "é3000"), (2, "unseen")])
+    vectors = column_of(model.cells.assign(asked), model.cells.vector())
+    assert [(v.size, list(v.values)) for v in vectors] == [(3_001, [1]), (3_001, [1]), (3_001, [0])]
+    assert probabilities(model, asked) == {0: 0, 1: 1, 2: 0}
+
+
+@pytest.mark.parametrize("inputs", ["raw", "array", "vector"])
+def test_a_saved_pipeline_reloads_and_predicts_the_same(training, unseen_rows, tmp_path, inputs):
+    columns = {"numericCols": ["size", "noise"], "categoricalCols": ["colour"]}
+    settings = ForestSettings(n_trees=2, max_features="all")
+    stages = [Forest(settings, **columns)]
+    if inputs != "raw":
+        preparation = Preparation(asVector=inputs == "vector", **columns)
+        stages = [preparation, Forest(settings, featuresCol="features")]
+    Pipeline(stages=stages).save(f"{tmp_path}/recipe")
+    fitted = Pipeline.load(f"{tmp_path}/recipe").fit(training)
+    fitted.save(f"{tmp_path}/fitted")
+    scored = PipelineModel.load(f"{tmp_path}/fitted").transform(unseen_rows).drop("features")
+    assert_rows(scored, fitted.transform(unseen_rows).drop("features").collect())
+    assert scored.columns == [*unseen_rows.columns, "probability", "predicted"]
+    assert accuracy(scored, "label").first().accuracy == 1
 
 
 def test_weighted_rows_train_like_their_copies(training, unseen_rows):
@@ -144,7 +221,16 @@ def test_an_unusable_label_is_refused(spark, training, label):
         train(training.union(frame_of(spark, DDL, [(0, 1.0, 1.0, "red", label)])))
 
 
-@pytest.mark.parametrize("wrong", [{"n_trees": 0}, {"max_depth": 31}, {"max_features": "half"}])
+@pytest.mark.parametrize(
+    "wrong",
+    [
+        {"n_trees": 0},
+        {"max_depth": 31},
+        {"max_features": "half"},
+        {"n_bins": 1},
+        {"min_leaf_share": 0.5},
+    ],
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         ForestSettings(**wrong)

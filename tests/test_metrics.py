@@ -1,6 +1,6 @@
 import pytest
 
-from musterkit.ml.metrics import MAX_LABELS, accuracy, confusion_by_cutoff, confusion_matrix
+from musterkit.ml.metrics import MAX_LABELS, accuracy, confusion_by_cutoff, confusion_matrix, probability_quality
 from tests.helpers import assert_rows, frame_of
 
 
@@ -31,3 +31,20 @@ def test_a_probability_must_exceed_the_cutoff(spark):
     scored = frame_of(spark, "label int, probability double", [(0, 0.0), (1, 0.35), (1, 1.0)])
     wanted = [(0, 1, 0, 0, 2), (35, 1, 0, 1, 1), (100, 1, 0, 2, 0)]
     assert_rows(confusion_by_cutoff(scored, "label", [0, 35, 100]), wanted)
+
+
+def test_the_label_limit_can_be_set(spark):
+    scored = frame_of(spark, "label int, predicted int", [(0, 1), (2, 2)])
+    assert confusion_matrix(scored, "label", max_labels=3).count() == 9
+    with pytest.raises(Exception, match="more than 2 labels"):
+        confusion_matrix(scored, "label", max_labels=2).collect()
+
+
+def test_probability_quality_equals_brute_force(spark):
+    rows = [(0.0, 0), (0.2, 0), (0.2, 1), (0.2, 0), (0.8, 0), (0.75, 1), (1.0, 1)]
+    pairs = [(p > q) + (p == q) / 2 for p, one in rows if one for q, other in rows if not other]
+    overall = 7, sum((p - label) ** 2 for p, label in rows) / 7, sum(pairs) / len(pairs)
+    bins = [(0, 4, 1, 0.15), (1, 0, 0, None), (2, 0, 0, None), (3, 3, 2, 0.85)]
+    scored = frame_of(spark, "probability double, label int", rows)
+    assert_rows(probability_quality(scored, "label", bins=4), [(*row, *overall) for row in bins])
+    assert probability_quality(scored.where("label = 1"), "label").first().auc is None

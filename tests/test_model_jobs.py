@@ -2,6 +2,7 @@
 
 import math
 from itertools import product
+from random import Random
 
 import pandas as pd
 import pytest
@@ -12,7 +13,7 @@ from musterkit.plans.ingest_sql import CSV_RECORDS
 from musterkit.plans.profiling_sql import EXPLORATION_REPORT
 from musterkit.plans.selection_sql import FIRST_ROWS
 from musterkit.sources.tables import MODEL_INPUTS
-from tests.helpers import assert_matches_sql, assert_rows, connect, read_rows
+from tests.helpers import assert_matches_sql, assert_rows, connect, read_rows, write_rows
 
 MIN_GAIN = 0.08
 
@@ -155,6 +156,73 @@ def test_cross_validation_predicts_every_row_once(spark, medium_dir, labelled, t
     assert mean == pytest.approx(written.mean())
 
 
+def test_no_fold_is_predicted_by_a_forest_that_saw_it(spark, tmp_path):
+    """Each passenger has a cell to itself and a random label, which only memory can predict."""
+    random, same = Random(1), {"sex": "male", "embarked": "S"}
+    rows = [
+        {"passenger_id": i, "survived": random.randrange(2), "age": i % 20, "fare": i // 20} | same
+        for i in range(400)
+    ]
+    write_rows(tmp_path / "passengers.parquet", "passengers", rows)
+    settings = ForestSettings(n_trees=3, max_features="all")
+    report = workflows.forest_holdout_report(spark, str(tmp_path), settings).first()
+    folds = evaluation.forest_cross_validation(spark, str(tmp_path), settings=settings, n_folds=2)
+    assert report.train_accuracy > 0.8
+    assert all(hit_rate(rows) < 0.62 for _, rows in folds.toPandas().groupby("fold"))
+
+
+def test_the_chances_rank_well_and_come_true(spark, medium_dir, holdout):
+    table = evaluation.forest_probability_quality(spark, medium_dir).toPandas()
+    test = holdout.query("side == 'test'")
+    assert list(table.bin_no) == list(range(10))
+    assert set(table.n_test) == {table.n.sum()} == {len(test)}
+    assert table.n_survived.sum() == test.survived.sum() and table.n[5:].sum() == test.predicted.sum()
+    assert (table.mean_probability - table.n_survived / table.n).abs().max() < 0.1
+    assert table.auc.min() > 0.8 and table.brier.max() < 0.19
+
+
+def test_each_row_is_left_out_by_its_own_third_of_the_trees(spark, medium_dir, labelled, tmp_path):
+    table = evaluation.forest_out_of_bag(spark, medium_dir, str(tmp_path)).toPandas()
+    table = labelled.merge(table, validate="1:1")
+    assert len(table) == len(labelled)
+    for rows in (table, table[table.ticket == table.ticket.mode()[0]]):
+        assert 7.0 < rows.n_trees_out.mean() < 7.7 and 1.9 < rows.n_trees_out.std() < 2.4
+    judged = table[table.n_trees_out > 0]
+    assert guessing_rate(judged) + MIN_GAIN <= hit_rate(judged) < 0.9
+    assert pd.read_parquet(tmp_path / "accuracy").accuracy.item() == pytest.approx(hit_rate(judged))
+
+
+def test_a_forest_on_chosen_inputs_sees_only_those(spark, medium_dir, holdout):
+    table = evaluation.forest_chosen_inputs(spark, medium_dir).toPandas()
+    table = holdout.drop(columns="predicted").merge(table, validate="1:1")
+    test, by_class = table.query("side == 'test'"), table.groupby("pclass").probability.mean()
+    inputs = ["age", "sibsp", "parch", "pclass", "sex"]
+    assert len(table) == len(holdout)
+    assert table.groupby(inputs, dropna=False).probability.nunique().max() == 1
+    assert hit_rate(test) >= guessing_rate(test) + MIN_GAIN and by_class[1] >= by_class[3] + 0.3
+
+
+@pytest.mark.parametrize("choice", [{"label": "deck"}, {"numeric": ["deck"]}, {"categorical": ["deck"]}])
+def test_an_unknown_chosen_column_is_named(spark, small_dir, choice):
+    with pytest.raises(ValueError, match="no such column: deck"):
+        evaluation.forest_chosen_inputs(spark, small_dir, **choice)
+
+
+@pytest.mark.parametrize(("min_share", "n_wrong"), [(0.0001, 0), (0.2, 40)])
+def test_rare_titles_are_pooled_apart_from_missing_ones(spark, tmp_path, min_share, n_wrong):
+    people = [("A, Mr. B", 0)] * 300 + [("A, Dr. B", 0)] * 80 + [("A, Sir. B", 1), (None, 1)] * 40
+    same = dict.fromkeys(["age", "fare", "pclass", "sibsp", "parch"], 1) | {"sex": "", "embarked": ""}
+    rows = [
+        {"passenger_id": i, "full_name": name, "survived": label} | same
+        for i, (name, label) in enumerate(people)
+    ]
+    write_rows(tmp_path / "passengers.parquet", "passengers", rows)
+    table = evaluation.forest_engineered_features(
+        spark, str(tmp_path), None, ForestSettings(n_trees=2, max_features="all"), min_share
+    )
+    assert table.where("rich_predicted != survived").count() == n_wrong
+
+
 def test_both_forests_of_the_feature_test_learn(spark, medium_dir, holdout, tmp_path):
     table = evaluation.forest_engineered_features(spark, medium_dir, str(tmp_path)).toPandas()
     table = table.merge(holdout, validate="1:1")
