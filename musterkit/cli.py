@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from musterkit.functions.columns import to_columns
 from musterkit.ml.forest import FEATURE_CHOICES
 from musterkit.plans import (
     checks,
@@ -24,7 +25,8 @@ from musterkit.plans import (
     workflows,
 )
 from musterkit.session import build_session
-from musterkit.storage import write_table
+from musterkit.sources.tables import MULTI_LINE_SETTING
+from musterkit.storage import releasing_stages, write_table
 from musterkit.streaming import jobs as streams
 
 JOB_MODULES = (
@@ -68,17 +70,28 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"help": "where to write; default: a new folder under spark.checkpoint.dir"},
     "model_dir": {"help": "a saved model to use instead of training one"},
     "deliveries": {"help": "the CSV files or table of lines to merge"},
+    "rows_per_file": {"type": int, "help": "most rows in one file of the merged table"},
     "n_trees": {"type": int, "help": "trees in the forest"},
     "max_depth": {"type": _depth, "help": "greatest depth of a tree; a forest also takes 'none'"},
     "max_features": {"choices": FEATURE_CHOICES, "help": "features tried per split"},
     "seed": {"type": int, "help": "seed of everything random"},
+    "n_bins": {"type": int, "help": "about how many places a tree may split each number at"},
+    "min_leaf_share": {"type": float, "help": "least share of the rows in a leaf"},
+    "max_categories": {"type": int, "help": "more categories in one input are an error"},
+    "min_title_share": {"type": float, "help": "rarer titles form one category together"},
+    "label": {"help": "the column to predict"},
+    "numeric": {"nargs": "*", "metavar": "COLUMN", "help": "inputs to fill and scale"},
+    "categorical": {"nargs": "*", "metavar": "COLUMN", "help": "inputs to fill and encode"},
     "test_share": {"type": float, "help": "share of the rows on the test side"},
     "n_folds": {"type": int, "help": "number of folds"},
     "bins": {"type": int, "help": "number of histogram bins"},
     "statements": {"type": _statement, "nargs": "+", "metavar": "NAME=SQL", "help": "the queries"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "most input files in one batch"},
+    "keep_versions": {"type": int, "help": "how many of this run's published versions to keep"},
+    "thin_repeats": {"action": argparse.BooleanOptionalAction, "help": "guard against a hot id"},
 }
+SINGLE_LINE_HELP = "split large CSV files between tasks; a line break in a field is then an error"
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
@@ -106,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
             for option, default in _defaults(parameter).items():
                 flag = "--" + option.replace("_", "-")
                 command.add_argument(flag, default=default, **OPTIONS[option])
+        command.add_argument("--single-line-csv", action="store_true", help=SINGLE_LINE_HELP)
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
     return parser
@@ -120,7 +134,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         if is_dataclass(parameter.default):
             given = {parameter.name: replace(parameter.default, **given)}
         options |= given
-    result = job(build_session(), args.path, **options)
-    if args.save:
-        result = write_table(result, args.save)
-    result.orderBy(*result.columns).show(args.show, truncate=40)
+    spark = build_session()
+    if args.single_line_csv:
+        spark.conf.set(MULTI_LINE_SETTING, "false")
+    with releasing_stages(spark):
+        result = job(spark, args.path, **options)
+        if args.save:
+            result = write_table(result, args.save)
+        result.orderBy(*to_columns(result.columns)).show(args.show, truncate=40)

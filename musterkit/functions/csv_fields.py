@@ -74,11 +74,15 @@ def without_tokens(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Colu
     return F.when(~text.isin(*tokens), text)
 
 
+def unquoted(field: Column) -> Column:
+    """A raw field's text without the quoting."""
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def field_text(field: Column) -> Column:
     """What a raw field says: its text without the quoting, or null if it is missing."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-    return without_tokens(unquoted.otherwise(field))
+    return without_tokens(unquoted(field))
 
 
 def field_value(field: Column, data_type: DataType) -> Column:

@@ -4,6 +4,7 @@ The number of scans does not grow with the number of columns.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,10 +117,14 @@ def histogram(frame: DataFrame, names: Sequence[str], bins: int = DEFAULT_BINS)
 
     Empty bins are kept, and a column without finite values has no rows.
     """
-    edges = histogram_edges(frame, names, bins)
+    return count_bins(frame, histogram_edges(frame, names, bins))
+
+
+def count_bins(frame: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """The `histogram` for edges that are known already, in one scan."""
     empty_bins = small_frame(
         frame.sparkSession,
-        [(name, i, *edges[name][i : i + 2], 0) for name in edges for i in range(bins)],
+        [(name, i, *ends, 0) for name in edges for i, ends in enumerate(pairwise(edges[name]))],
         "column_name string, bin_no int, lower_edge double, upper_edge double, n bigint",
     )
     if not edges:

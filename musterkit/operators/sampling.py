@@ -75,6 +75,17 @@ def _part_number(draw: Column, cutoffs: Sequence[int]) -> Column:
     return sum(((draw >= cutoff).cast("int") for cutoff in cutoffs), F.lit(0))
 
 
+def random_side(frame: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> Column:
+    """An expression that is ``test`` for exactly ``ceil(test_share * n)`` rows of the frame."""
+    if not 0 < test_share < 1:
+        raise ValueError(f"test_share must be between 0 and 1, not {test_share}")
+    # In floating point, a share of a count can land just above a whole number.
+    share = Fraction(str(test_share))
+    draw = _draw(keys, seed)
+    cutoffs = _cutoffs(frame, draw, lambda n: [n - math.ceil(share * n)])
+    return F.when(_part_number(draw, cutoffs) == 0, "train").otherwise("test")
+
+
 def assign_sides(
     frame: DataFrame,
     keys: Sequence[str],
@@ -82,14 +93,7 @@ def assign_sides(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``side``: ``test`` for exactly ``ceil(test_share * n)`` random rows, else ``train``."""
-    if not 0 < test_share < 1:
-        raise ValueError(f"test_share must be between 0 and 1, not {test_share}")
-    # In floating point, a share of a count can land just above a whole number.
-    share = Fraction(str(test_share))
-    draw = _draw(keys, seed)
-    cutoffs = _cutoffs(frame, draw, lambda n: [n - math.ceil(share * n)])
-    side = F.when(_part_number(draw, cutoffs) == 0, "train").otherwise("test")
-    return frame.withColumn("side", side)
+    return frame.withColumn("side", random_side(frame, keys, test_share, seed))
 
 
 def side_rows(frame: DataFrame, side: str) -> DataFrame:

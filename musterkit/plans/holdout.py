@@ -1,13 +1,13 @@
 """Setting a test part of the labelled list aside, and exporting both parts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterkit.functions.columns import as_rows
+from musterkit.functions.missing import present
 from musterkit.operators.relational import stack
-from musterkit.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_SHARE, assign_sides, side_rows
-from musterkit.session import run_concurrently
-from musterkit.sources.csv_files import read_exported_csv, write_csv
+from musterkit.operators.sampling import DEFAULT_SEED, DEFAULT_TEST_SHARE, assign_sides
+from musterkit.sources.csv_files import read_exported_csv, write_csv, write_csv_parts
 from musterkit.sources.tables import KEY, load_passengers
 from musterkit.storage import new_folder
 
@@ -16,8 +16,7 @@ SIDES = ("train", "test")
 
 def export_sides(sided: DataFrame, output_dir: str) -> None:
     """Write each side's rows to a new CSV folder of that name, the label beside the features."""
-    writes = (partial(write_csv, side_rows(sided, side), f"{output_dir}/{side}") for side in SIDES)
-    run_concurrently(sided.sparkSession, *writes)
+    write_csv_parts(sided, "side", SIDES, output_dir)
 
 
 def holdout_split(
@@ -53,3 +52,45 @@ def split_export_csv(
         side: read_exported_csv(spark, f"{output_dir}/{side}", passengers.schema) for side in SIDES
     }
     return stack(exported, "side").select(*passengers.columns, "side")
+
+
+def export_reload_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the labelled list as CSV, load it as any job would, and account for every value.
+
+    ``output_dir`` becomes a data folder with ``passengers.csv``. For each ``column_name``, a loaded
+    value is counted as kept, as missing before the export too, or as lost, which empty text and
+    tokens such as ``NA`` are. ``n_line_breaks`` counts the loaded values that hold one.
+    """
+    output_dir = output_dir or new_folder(spark, "export_reload_check")
+    passengers = load_passengers(spark, data_dir)
+    write_csv(passengers, f"{output_dir}/passengers.csv")
+
+    def fingerprints(rows: DataFrame, side: str) -> DataFrame:
+        """Texts are compared by their hashes, so that long names are not shuffled."""
+        fields = []
+        for name, kind in rows.dtypes:
+            value, has_break = present(rows, name), F.lit(False)
+            if kind == "string":
+                value, has_break = F.when(value.isNotNull(), F.xxhash64(value)), value.rlike("[\r\n]")
+            fields += [value.alias(name), has_break.alias(f"{name}_has_break")]
+        return rows.select(*fields).alias(side)
+
+    loaded = fingerprints(load_passengers(spark, output_dir), "loaded")
+    counts = []
+    for name in passengers.columns:
+        new, old = F.col(f"loaded.{name}"), F.col(f"original.{name}")
+        counts.append(
+            {
+                "column_name": name,
+                "n_loaded": F.count("*"),
+                "n_kept": F.count_if(new == old),
+                "n_missing": F.count_if(new.isNull() & old.isNull()),
+                "n_lost": F.count_if(new.isNull() & old.isNotNull()),
+                "n_line_breaks": F.count_if(F.col(f"loaded.{name}_has_break")),
+            }
+        )
+    same_passenger = F.col(f"loaded.{KEY}") == F.col(f"original.{KEY}")
+    pairs = loaded.join(fingerprints(passengers, "original"), same_passenger, "left")
+    return pairs.agg(as_rows(counts))

@@ -3,30 +3,130 @@
 ``source`` is a data folder, a Parquet table of lines, a CSV file or a folder of CSV files.
 """
 
+from functools import partial, reduce
+from typing import NamedTuple
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterkit.operators.frames import collect_bounded, small_frame, spread
 from musterkit.operators.merge import merge_latest
+from musterkit.operators.profile import column_summary
 from musterkit.operators.quality import run_checks
+from musterkit.operators.range_table import ROWS_PER_FILE, RangeTable
 from musterkit.plans.checks import record_checks
 from musterkit.session import run_concurrently
-from musterkit.sources.csv_lines import LINE_KEY, LINES_SCHEMA
-from musterkit.sources.tables import KEY, MANIFEST, load_manifest_lines, load_passengers
-from musterkit.storage import latest_version, new_folder, publish_version, write_table
+from musterkit.sources.csv_files import read_csv
+from musterkit.sources.csv_lines import (
+    LINE_KEY,
+    LINE_PLACE,
+    LINES_SCHEMA,
+    line_offsets,
+    with_line_numbers,
+)
+from musterkit.sources.csv_tables import load_files, read_files
+from musterkit.sources.tables import (
+    KEY,
+    MANIFEST,
+    allows_line_breaks,
+    load_manifest_lines,
+    load_passengers,
+    table_path,
+)
+from musterkit.storage import (
+    Scratch,
+    latest_version,
+    matching_paths,
+    new_folder,
+    publish_version,
+    write_parts,
+    write_table,
+)
 
 # Of two records for one passenger, the one that is greater in these columns wins.
 DELIVERY_ORDER = ("delivered_at", "file_name", "line_no")
 
+# Each folder of files becomes a table with Spark jobs of its own.
+MAX_FOLDERS = 1_000
+
+
+class Landed(NamedTuple):
+    """Delivered lines as they were written."""
+
+    records: DataFrame
+    quarantine: DataFrame
+
 
-def land_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write the typed ``records`` and the ``quarantine``, and return the records as written."""
-    records = MANIFEST.records(lines, keep=[*LINE_KEY, "delivered_at"])
-    written, _ = run_concurrently(
-        lines.sparkSession,
-        lambda: write_table(records, f"{output_dir}/records"),
-        lambda: write_table(MANIFEST.rejected(lines), f"{output_dir}/quarantine"),
+def land_lines(lines: DataFrame, output_dir: str) -> Landed:
+    """Write the typed ``records`` and the ``quarantine``, from one pass over the lines.
+
+    Lines that come straight from files are written with their places, beside the places of the
+    ``skipped`` lines and the ``line_offsets``. Their numbers are added as they are read.
+    """
+    is_numbered = "line_no" in lines.columns
+    names = ["records", "quarantine"] + ([] if is_numbered else ["skipped"])
+    part = F.when(F.col("is_record"), "records").when(F.col("reason").isNotNull(), "quarantine")
+    triaged = MANIFEST.triage(lines).withColumn("part", part.otherwise("skipped")).drop("is_record")
+    write_parts(triaged.where(F.col("part").isin(names)), "part", names, output_dir)
+
+    reader = lines.sparkSession.read.schema(triaged.drop("part").schema)
+    parts = [reader.parquet(f"{output_dir}/{name}") for name in names]
+    records, quarantine = parts[:2]
+    if not is_numbered:
+        places = reduce(DataFrame.union, parts).select(*LINE_PLACE)
+        offsets = write_table(line_offsets(places), f"{output_dir}/line_offsets")
+        records, quarantine = (with_line_numbers(rows, offsets) for rows in parts[:2])
+    return Landed(
+        records.select(*LINE_KEY, "delivered_at", *MANIFEST.schema.names),
+        quarantine.select(*LINE_KEY, "line_text", "reason"),
+    )
+
+
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read any well-formed CSV file or folder by its header, inferring each column's type.
+
+    A column is a bigint, a double or text. Differing headers and broken rows are errors here;
+    `csv_files_load` aligns the one and sets the other aside.
+    """
+    return read_csv(spark, path, multi_line=allows_line_breaks(spark))
+
+
+def csv_files_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV files with headers of their own into typed tables, aligning the columns by name.
+
+    ``source`` is a folder of files that make up one table, or a data folder whose ``csv_files``
+    holds the files of several. Writes ``records`` and ``quarantine`` for each table, and returns
+    ``folder, column_name, inferred_type, n_records, n_missing, n_rejected``.
+    """
+    output_dir = output_dir or new_folder(spark, "csv_files_load")
+    if matching_paths(spark, table_path(source, "csv_files")):
+        files = spread(spark.read.parquet(table_path(source, "csv_files")))
+    else:
+        files = read_files(spark, source).withColumn("folder", F.lit("files"))
+    complaint = f"more than {MAX_FOLDERS} folders of CSV files"
+    folders = collect_bounded(files.select("folder").distinct(), MAX_FOLDERS, complaint)
+
+    def load(folder: str) -> list[tuple]:
+        loaded = load_files(files.where(F.col("folder") == folder))
+        target = f"{output_dir}/table-{quote(folder, safe='')}"
+        n_rejected = write_table(loaded.rejected, f"{target}/quarantine").count()
+        if not loaded.header_names:
+            return []
+        records = write_table(loaded.records, f"{target}/records")
+        counts = column_summary(records).orderBy("column_no").collect()
+        return [
+            (folder, name, kind, row.n_rows, row.n_missing, n_rejected)
+            for name, (_, kind), row in zip(loaded.header_names, records.dtypes, counts, strict=True)
+        ]
+
+    reports = run_concurrently(spark, *(partial(load, row.folder) for row in folders))
+    return small_frame(
+        spark,
+        [row for report in reports for row in report],
+        "folder string, column_name string, inferred_type string, "
+        "n_records bigint, n_missing bigint, n_rejected bigint",
     )
-    return written
 
 
 def csv_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -36,7 +136,7 @@ def csv_load(spark: SparkSession, source: str, output_dir: str | None = None) ->
     ``line_no``; repeated records and records without an id are kept.
     """
     output_dir = output_dir or new_folder(spark, "csv_load")
-    return land_lines(load_manifest_lines(spark, source), output_dir).drop("delivered_at")
+    return land_lines(load_manifest_lines(spark, source), output_dir).records.drop("delivered_at")
 
 
 def csv_rejected_lines(
@@ -48,8 +148,13 @@ def csv_rejected_lines(
     ``quoting``, ``field_count`` or ``number``.
     """
     output_dir = output_dir or new_folder(spark, "csv_rejected_lines")
-    rejected = MANIFEST.rejected(load_manifest_lines(spark, source))
-    return write_table(rejected, f"{output_dir}/quarantine")
+    lines = load_manifest_lines(spark, source)
+    if "line_no" in lines.columns:
+        return write_table(MANIFEST.rejected(lines), f"{output_dir}/quarantine")
+    with Scratch(spark) as scratch:
+        places = scratch.table(MANIFEST.triage(lines).select(*LINE_PLACE, "line_text", "reason"))
+        rejected = with_line_numbers(places.dropna(subset="reason"), line_offsets(places))
+        return write_table(rejected, f"{output_dir}/quarantine")
 
 
 def csv_infer_types(spark: SparkSession, source: str) -> DataFrame:
@@ -71,39 +176,51 @@ def csv_quality_report(spark: SparkSession, source: str) -> DataFrame:
     return run_checks(parsed, checks, by=["file_name"], applies=F.col("is_record"))
 
 
-def merge_deliveries(base: DataFrame, lines: DataFrame, table_dir: str) -> DataFrame:
-    """Merge delivered lines into the table under ``table_dir``, which starts as ``base``.
+def merge_deliveries(
+    base: DataFrame, lines: DataFrame, table_dir: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Merge delivered lines into the `RangeTable` under ``table_dir``, which starts as ``base``.
 
-    Each call publishes a new version with the merged ``passengers``, and beside them what it
-    received (``records``) and set aside (``quarantine``, ``without_id``). The table remembers
-    where each row came from, so files may be merged in any order, and more than once.
+    Each call publishes a new version that rewrites only the ranges of ids that were delivered.
+    Beside them lies what it received (``records``) and set aside (``quarantine``, ``without_id``).
+    The table remembers where each row came from, so files may be merged in any order, and again.
     """
     spark = base.sparkSession
-    target = base.withColumns(
+    start = base.withColumns(
         {name: F.lit(None).cast(LINES_SCHEMA[name].dataType) for name in DELIVERY_ORDER}
     )
-    reader = spark.read.schema(target.schema)
-    if previous := latest_version(spark, table_dir):
-        target = reader.parquet(f"{previous}/passengers")
+    previous = latest_version(spark, table_dir)
+    table = RangeTable(spark, table_dir, start.schema, KEY).at_version(previous)
 
     def write_version(path: str) -> None:
-        records = land_lines(lines, path)
-        records.where(F.col(KEY).isNull()).write.parquet(f"{path}/without_id")
-        merged = merge_latest(target, records.where(F.col(KEY).isNotNull()), KEY, DELIVERY_ORDER)
-        merged.write.parquet(f"{path}/passengers")
+        records = land_lines(lines, path).records
+        updates = records.where(F.col(KEY).isNotNull())
+
+        def merged(touched: DataFrame) -> DataFrame:
+            return merge_latest(touched if previous else start, updates, KEY, DELIVERY_ORDER)
+
+        run_concurrently(
+            spark,
+            lambda: table.rewrite(updates, merged, path, rows_per_file),
+            lambda: records.where(F.col(KEY).isNull()).write.parquet(f"{path}/without_id"),
+        )
 
-    current = reader.parquet(f"{publish_version(spark, table_dir, write_version)}/passengers")
+    current = table.at_version(publish_version(spark, table_dir, write_version)).read()
     return current.select(*base.columns, F.col("file_name").alias("source_file"))
 
 
 def merge_csv_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Bring the labelled list up to date with delivered passengers, outcomes and corrections.
 
     ``deliveries`` defaults to the lines of the data folder. Use the same ``output_dir`` again
-    to merge further files.
+    to merge further files; only the files that hold their ids are rewritten.
     """
     output_dir = output_dir or new_folder(spark, "merge_csv_deliveries")
     lines = load_manifest_lines(spark, deliveries or data_dir)
-    return merge_deliveries(load_passengers(spark, data_dir), lines, output_dir)
+    return merge_deliveries(load_passengers(spark, data_dir), lines, output_dir, rows_per_file)

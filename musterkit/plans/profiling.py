@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import as_rows
+from musterkit.functions.missing import finite, is_missing, present
 from musterkit.functions.text import format_percent
-from musterkit.operators.groups import group_mean
+from musterkit.operators.binning import equal_width_edges
 from musterkit.operators.profile import (
     DEFAULT_BINS,
     column_summary,
     compare_distributions,
+    count_bins,
     distinct_values,
     histogram,
     value_counts,
@@ -26,6 +28,7 @@ from musterkit.sources.tables import (
     load_new_passengers,
     load_passengers,
 )
+from musterkit.storage import checkpointed
 
 PROFILE_PERCENTS = (1, 25, 50, 75, 99)
 
@@ -108,27 +111,45 @@ def explore(passengers: DataFrame) -> DataFrame:
 
     The sections are ``missing``, ``ticket_pieces``, ``name_pieces``, ``class_count``,
     ``class_survival`` (figure: the survival rate) and ``age_bin`` (figure: the lower edge).
+    One scan gives all but the bins, and the range of the ages; a second one fills the bins.
     """
-    missing = column_summary(passengers).selectExpr(
-        "'missing' AS section", "column_name AS item", "n_missing AS n", "double(NULL) AS figure"
-    )
-    pieces = value_counts(piece_counts(passengers), ["ticket_pieces", "name_pieces"]).selectExpr(
-        "column_name AS section", "category AS item", "n", "NULL AS figure"
+    pieces, label, age = piece_counts(), present(passengers, LABEL), finite("age")
+    gaps = {name: f"_missing_{i}" for i, name in enumerate(passengers.columns)}
+    groups = checkpointed(
+        passengers.withColumns(pieces)
+        .groupBy("pclass", *pieces)
+        .agg(
+            F.count("*").alias("n"),
+            F.count(label).alias("n_labels"),
+            F.sum(label).alias("label_sum"),
+            F.min(age).alias("youngest"),
+            F.max(age).alias("oldest"),
+            *(F.count_if(is_missing(passengers, name)).alias(gap) for name, gap in gaps.items()),
+        )
     )
     pclass = F.col("pclass").cast("string")
-    classes = group_mean(passengers, ["pclass"], LABEL).select(
-        as_rows(
-            {"section": section, "item": pclass, "n": F.col(n), "figure": figure}
-            for section, n, figure in [
-                ("class_count", "n", None),
-                ("class_survival", "n_values", F.col("mean")),
-            ]
-        )
+    entries = [
+        *(("missing", name, gap, None) for name, gap in gaps.items()),
+        *((name, F.col(name).cast("string"), "n", None) for name in pieces),
+        ("class_count", pclass, "n", None),
+        ("class_survival", pclass, "n_labels", F.col("label_sum")),
+    ]
+    rows = as_rows(
+        {"section": section, "item": item, "count": F.col(count), "total": total}
+        for section, item, count, total in entries
+    )
+    counts = (
+        groups.select(rows)
+        .dropna(subset="item")
+        .groupBy("section", "item")
+        .agg(F.sum("count").alias("n"), F.try_divide(F.sum("total"), F.sum("count")).alias("figure"))
     )
-    ages = histogram(passengers, ["age"]).selectExpr(
+    low, high = groups.agg(F.min("youngest"), F.max("oldest")).first()
+    edges = {} if low is None else {"age": equal_width_edges(low, high, DEFAULT_BINS)}
+    ages = count_bins(passengers, edges).selectExpr(
         "'age_bin' AS section", "string(bin_no) AS item", "n", "lower_edge AS figure"
     )
-    return missing.unionByName(pieces).unionByName(classes).unionByName(ages)
+    return counts.unionByName(ages)
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

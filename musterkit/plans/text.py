@@ -1,6 +1,6 @@
 """The structure of names and tickets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.functions.text import family_name, given_names, piece_count, split_pieces, title
@@ -10,13 +10,12 @@ NAME_SEPARATOR = ","
 TICKET_SEPARATOR = "/"
 
 
-def piece_counts(passengers: DataFrame) -> DataFrame:
-    """Each passenger's id, ``ticket_pieces`` and ``name_pieces``."""
-    return passengers.select(
-        KEY,
-        piece_count("ticket", TICKET_SEPARATOR).alias("ticket_pieces"),
-        piece_count("full_name", NAME_SEPARATOR).alias("name_pieces"),
-    )
+def piece_counts() -> dict[str, Column]:
+    """A passenger's ``ticket_pieces`` and ``name_pieces``."""
+    return {
+        "ticket_pieces": piece_count("ticket", TICKET_SEPARATOR),
+        "name_pieces": piece_count("full_name", NAME_SEPARATOR),
+    }
 
 
 def text_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def text_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Tickets are cut at slashes and names at commas, which shows how regular both formats are. Empty
     pieces count, and null text gives null.
     """
-    return piece_counts(load_passengers(spark, data_dir))
+    return load_passengers(spark, data_dir).withColumns(piece_counts()).select(KEY, *piece_counts())
 
 
 def malformed_name_rows(spark: SparkSession, data_dir: str) -> DataFrame:

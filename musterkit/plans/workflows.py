@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterkit.functions.columns import as_rows
 from musterkit.functions.text import format_percent
-from musterkit.ml.forest import ForestModel, ForestSettings
+from musterkit.ml.forest import ForestSettings
 from musterkit.ml.metrics import OUTCOMES, accuracy, confusion_matrix, count_where, outcome_counts
-from musterkit.operators.quality import category_coverage
 from musterkit.operators.relational import head
-from musterkit.operators.sampling import DEFAULT_TEST_SHARE, assign_sides, side_rows
+from musterkit.operators.sampling import DEFAULT_TEST_SHARE, random_side, side_rows
 from musterkit.plans.checks import record_checks
-from musterkit.plans.evaluation import labelled_holdout
+from musterkit.plans.evaluation import labelled_holdout, scored_holdout_cells
 from musterkit.plans.holdout import export_sides
 from musterkit.plans.ingest import land_lines
 from musterkit.plans.profiling import explore
@@ -23,6 +23,7 @@ from musterkit.sources.tables import (
     CATEGORICAL_INPUTS,
     KEY,
     LABEL,
+    USABLE_LABELS,
     load_manifest_lines,
     load_passengers,
     with_usable_label,
@@ -31,21 +32,31 @@ from musterkit.sources.tables import (
 from musterkit.storage import new_folder, write_table
 
 
-def _check_counts(records: DataFrame) -> dict[str, int]:
-    checks = record_checks(records)
-    counts = (F.count_if(check.violated).alias(name) for name, check in checks.items())
-    return records.agg(F.count("*").alias("n_records"), *counts).first().asDict()
-
-
-def _coverage_flags(sided: DataFrame) -> dict[str, bool]:
-    train, test = side_rows(sided, "train"), side_rows(sided, "test")
-    report = category_coverage(train, test, CATEGORICAL_INPUTS).where("direction = 'train_only'")
-    return {f"{row.column_name}_covered": row.passed for row in report.collect()}
+def _checks(records: DataFrame, side: Column) -> dict[str, int | bool]:
+    """The counts of the record checks, and whether the test side covers each category column."""
+    checks = {"n_records": F.lit(True)}
+    checks |= {name: check.violated for name, check in record_checks(records).items()}
+    side = F.when(F.col(LABEL).isin(*USABLE_LABELS), side)
+    values = as_rows({"column_name": name, "category": F.col(name)} for name in CATEGORICAL_INPUTS)
+    categories = (
+        records.groupBy(side.alias("side"), *CATEGORICAL_INPUTS)
+        .agg(*(F.count_if(violated).alias(name) for name, violated in checks.items()))
+        .select("side", *checks, values)
+        .groupBy("column_name", "category")
+        .agg(F.min("side").alias("first_side"), *(F.sum(name).alias(name) for name in checks))
+    )
+    of_column = {name: F.col("column_name") == name for name in CATEGORICAL_INPUTS}
+    is_untested = F.col("category").isNotNull() & (F.col("first_side") == "train")
+    report = categories.agg(
+        *(count_where(of_column[CATEGORICAL_INPUTS[0]], name).alias(name) for name in checks),
+        *((F.count_if(of & is_untested) == 0).alias(f"{name}_covered") for name, of in of_column.items()),
+    )
+    return report.first().asDict()
 
 
-def _holdout_counts(model: ForestModel, sided: DataFrame) -> DataFrame:
+def _holdout_counts(sided: DataFrame, settings: ForestSettings) -> DataFrame:
     is_test = F.col("side") == "test"
-    return model.score_cells(model.cells.count(sided, ["side", LABEL])).agg(
+    return scored_holdout_cells(sided, settings).agg(
         count_where(~is_test, "n").alias("n_train"),
         count_where(is_test, "n").alias("n_test"),
         count_where(~is_test & (F.col(LABEL) == F.col("predicted")), "n").alias("n_train_correct"),
@@ -64,19 +75,20 @@ def model_report(
     The row holds the counts of the data checks, the sizes of both sides, whether the test side
     covers the training categories, the test confusion counts, and both accuracies.
     """
-    sided = assign_sides(with_usable_label(records), keys, test_share, settings.seed)
-    model, check_counts, coverage = run_concurrently(
+    labelled = with_usable_label(records)
+    side = random_side(labelled, keys, test_share, settings.seed)
+    counts, checked = run_concurrently(
         records.sparkSession,
-        lambda: train_survival_model(side_rows(sided, "train"), settings),
-        lambda: _check_counts(records),
-        lambda: _coverage_flags(sided),
+        lambda: _holdout_counts(labelled.withColumn("side", side), settings),
+        lambda: _checks(records, side),
     )
+    flags = {name: checked.pop(name) for name in list(checked) if name.endswith("_covered")}
     n_correct = F.col("tn") + F.col("tp")
-    return _holdout_counts(model, sided).select(
-        *(F.lit(n).cast("bigint").alias(name) for name, n in check_counts.items()),
+    return counts.select(
+        *(F.lit(n).cast("bigint").alias(name) for name, n in checked.items()),
         "n_train",
         "n_test",
-        *(F.lit(covered).alias(name) for name, covered in coverage.items()),
+        *(F.lit(covered).alias(name) for name, covered in flags.items()),
         *OUTCOMES,
         F.try_divide(n_correct, "n_test").alias("test_accuracy"),
         format_percent(n_correct, "n_test").alias("accuracy_text"),
@@ -97,7 +109,7 @@ def csv_to_model_report(
     loaded) and ``unlabelled`` (records without a usable label).
     """
     output_dir = output_dir or new_folder(spark, "csv_to_model_report")
-    records = land_lines(load_manifest_lines(spark, source), output_dir)
+    records = land_lines(load_manifest_lines(spark, source), output_dir).records
     report, _ = run_concurrently(
         spark,
         lambda: model_report(records, LINE_KEY, settings, test_share),

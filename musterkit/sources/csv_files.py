@@ -1,14 +1,16 @@
 """Reading and writing CSV files that are expected to be well formed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
 from musterkit.functions.columns import quoted, to_column
 from musterkit.functions.csv_fields import MISSING_TOKENS, inferred_type, without_tokens
 from musterkit.functions.missing import present
+from musterkit.operators.frames import require_columns
+from musterkit.storage import write_parts
 
 # Spark's own defaults escape quotes with a backslash and trim fields when writing.
 DIALECT = {
@@ -20,6 +22,15 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+STRICTNESS = {
+    "mode": "FAILFAST",
+    # Checks each file's header against the first, where Spark would bind all by position.
+    "enforceSchema": False,
+    # A parser that skips unused columns does not count them either.
+    "columnPruning": False,
+    "recursiveFileLookup": True,
+}
+
 # A file with quoted line breaks cannot be split between readers, so none may grow large.
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -29,23 +40,26 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     *,
+    aliases: Mapping[str, str] | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or folder with a header. A malformed line is an error.
+    """Read a CSV file with a header, or all files in and below a folder.
+
+    A schema picks and types columns by their header names, which ``aliases`` may map to its own.
+    Without one, a scan of all rows makes each column a bigint, a double or text. Empty fields and
+    ``missing_tokens`` are null. Set ``multi_line`` if fields hold line breaks; each file is then
+    read by one task.
 
-    A schema names and types the columns by position. Without one, a scan of all rows makes each
-    column a bigint, a double or text. Empty fields and ``missing_tokens`` are null. Set
-    ``multi_line`` if fields hold line breaks; each file is then read by one task.
+    These are errors, whichever columns are used: a column that the header lacks, files whose
+    headers differ, a wrong number of fields, and so a line break in a field without ``multi_line``.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, mode="FAILFAST")
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(f.name, StringType()) for f in schema]))
-    raw = reader.csv(path)
-    texts = raw.select(
-        *(without_tokens(to_column(name), missing_tokens).alias(name) for name in raw.columns)
-    )
+    raw = spark.read.options(**DIALECT, **STRICTNESS, multiLine=multi_line).csv(path)
+    names = [(aliases or {}).get(name, name) for name in raw.columns]
+    texts = raw.select(*(without_tokens(to_column(name), missing_tokens) for name in raw.columns))
+    texts = texts.toDF(*names)
     fields = _infer_schema(texts) if schema is None else schema
+    require_columns(texts, fields.names)
     return texts.select(*(_typed(to_column(f.name), f.dataType).alias(f.name) for f in fields))
 
 
@@ -66,12 +80,24 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
     Null, NaN and empty text become empty fields. `read_exported_csv` restores everything else.
     """
-    cleaned = frame.select(*(present(frame, name).alias(name) for name in frame.columns))
-    writer = cleaned.write.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    _save(_without_nan(frame).write, path)
+
+
+def write_csv_parts(frame: DataFrame, column: str, names: Sequence[str], folder: str) -> None:
+    """Like `write_csv`, with a folder for each of the ``names`` in ``column``, from one scan."""
+    write_parts(_without_nan(frame), column, names, folder, _save)
+
+
+def _without_nan(frame: DataFrame) -> DataFrame:
+    return frame.select(*(present(frame, name).alias(name) for name in frame.columns))
+
+
+def _save(writer: DataFrameWriter, path: str) -> None:
+    writer = writer.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.csv(path, emptyValue="", lineSep="\n")
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder of `write_csv` back. Only empty fields are null, so the text ``NA`` stays."""
-    reader = spark.read.schema(schema).options(**DIALECT)
-    return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**DIALECT, **STRICTNESS)
+    return reader.csv(path, multiLine=True, lineSep="\n")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from musterkit.functions.columns import quoted
 from musterkit.functions.csv_fields import (
     FIELD,
     field_pattern,
@@ -22,10 +23,11 @@ from musterkit.functions.csv_fields import (
     matches,
     raw_fields,
 )
-from musterkit.operators.joins import broadcast_if_small
-from musterkit.storage import materialize
+from musterkit.operators.joins import lookup_join
+from musterkit.storage import folder_depth
 
 LINE_KEY = ("file_name", "line_no")
+LINE_PLACE = ("file_name", "block_start", "position")
 LINES_SCHEMA = StructType(
     [
         StructField("file_name", StringType()),
@@ -35,31 +37,50 @@ LINES_SCHEMA = StructType(
     ]
 )
 
+# Enough to broadcast the offsets of a million blocks, which is 128 TB of text.
+MAX_OFFSET_BYTES = 256 * 2**20
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Turn a text file, or a folder of them, into a table of lines.
 
-    ``delivered_at`` is the file's modification time. A large file is read in parallel blocks,
-    and a line's number is its place in its block plus the lines of the blocks before it.
+def relative_path(spark: SparkSession, source: str) -> Column:
+    """In a scan of ``source``, each row's file as a path below that folder."""
+    scheme, folders = "^[^/]*(?://[^/]*)?", f"(?:/[^/]+){{{folder_depth(spark, source)}}}/"
+    encoded = F.regexp_replace("_metadata.file_path", scheme + folders, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a text file, or all files in and below a folder, as lines that are not numbered yet.
+
+    ``file_name`` is the path below the folder, and ``delivered_at`` the modification time. A large
+    file is read in parallel blocks, and no block knows how many lines come before it. So in place
+    of ``line_no``, a line has the `LINE_PLACE` from which `line_offsets` derives it. Places differ
+    from scan to scan, and must be taken from one written copy.
     """
-    block = ["file_path", "file_block_start"]
-    # Stored once, because another scan might cut the files into other blocks.
-    lines = materialize(
-        spark.read.text(path).select(
-            "_metadata.*", "value", F.monotonically_increasing_id().alias("position")
-        )
-    )
-    blocks = lines.groupBy(*block).agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    last_line_no = F.sum("n").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    offsets = blocks.select(*block, (last_line_no - F.col("last")).alias("offset"))
-    return lines.join(broadcast_if_small(offsets), block).select(
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (F.col("position") + F.col("offset")).alias("line_no"),
-        F.col("file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        relative_path(spark, path).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.col("value").alias("line_text"),
     )
 
 
+def line_offsets(places: DataFrame) -> DataFrame:
+    """For each block of the places of all lines, what must be added to a position."""
+    blocks = places.groupBy("file_name", "block_start").agg(
+        F.count("*").alias("n"), F.max("position").alias("last")
+    )
+    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block_start"))
+    return blocks.select("file_name", "block_start", (last_line_no - F.col("last")).alias("offset"))
+
+
+def with_line_numbers(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Replace the place of each row by its ``line_no``."""
+    joined = lookup_join(rows, offsets, ["file_name", "block_start"], "position", MAX_OFFSET_BYTES)
+    others = [name for name in rows.columns if name not in LINE_PLACE]
+    return joined.selectExpr("file_name", "position + offset AS line_no", *map(quoted, others))
+
+
 def _with_fields(lines: DataFrame, is_wanted: Column) -> DataFrame:
     """Add ``_fields``, the raw fields of the wanted lines.
 
@@ -108,19 +129,27 @@ class CsvLayout:
         """The valid lines as typed rows, after the line columns in ``keep``."""
         return self.parse(lines).where("is_record").select(*keep, *self.schema.names)
 
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """The data lines that are no records, each with the first ``reason`` that applies.
-
-        The reasons are ``quoting``, ``field_count`` and ``number``.
-        """
+    def _reason(self) -> Column:
         well_quoted = matches(F.col("line_text"), f"{FIELD}(?:,{FIELD})*+")
-        reason = (
+        return (
             F.when(~well_quoted, "quoting")
             .when(~self._is_well_formed(), "field_count")
             .otherwise("number")
         )
+
+    def rejected(self, lines: DataFrame) -> DataFrame:
+        """The data lines that are no records, each with the first ``reason`` that applies.
+
+        The reasons are ``quoting``, ``field_count`` and ``number``.
+        """
         broken = lines.where(self.is_data_line() & ~self._is_record())
-        return broken.select(*LINE_KEY, "line_text", reason.alias("reason"))
+        return broken.select(*LINE_KEY, "line_text", self._reason().alias("reason"))
+
+    def triage(self, lines: DataFrame) -> DataFrame:
+        """`parse` and `rejected` in one pass. Only rejected lines have a reason and keep their text."""
+        is_rejected = self.is_data_line() & ~F.col("is_record")
+        kept = {"reason": self._reason(), "line_text": F.col("line_text")}
+        return self.parse(lines).withColumns({name: F.when(is_rejected, kept[name]) for name in kept})
 
     def infer_types(self, lines: DataFrame) -> DataFrame:
         """Infer each file's column types from its well-formed lines, ignoring the schema.

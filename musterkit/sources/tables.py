@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from musterkit.operators.frames import spread
 from musterkit.sources.csv_files import read_csv
-from musterkit.sources.csv_lines import LINES_SCHEMA, CsvLayout, read_lines
+from musterkit.sources.csv_lines import LINES_SCHEMA, CsvLayout, scan_lines
 from musterkit.storage import matching_paths
 
 KEY = "passenger_id"
@@ -46,16 +46,26 @@ SCHEMAS = {
 MANIFEST_HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
 MANIFEST = CsvLayout(tuple(MANIFEST_HEADER.split(",")), PASSENGERS_SCHEMA)
 
+# Without line breaks in fields, one large CSV file can be read by many tasks.
+MULTI_LINE_SETTING = "spark.musterkit.csv.multiLine"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in the data folder, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def allows_line_breaks(spark: SparkSession) -> bool:
+    """Whether CSV fields may hold line breaks, which they may unless `MULTI_LINE_SETTING` is off."""
+    return spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+
+
 def _load_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet, csv = table_path(data_dir, name), f"{data_dir}/{name}.csv"
     if matching_paths(spark, csv) and not matching_paths(spark, parquet):
-        return read_csv(spark, csv, SCHEMAS[name])
+        aliases = dict(zip(MANIFEST.header, PASSENGERS_SCHEMA.names, strict=True))
+        multi_line = allows_line_breaks(spark)
+        return read_csv(spark, csv, SCHEMAS[name], aliases=aliases, multi_line=multi_line)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet)
 
 
@@ -78,13 +88,13 @@ def load_manifest_lines(spark: SparkSession, source: str) -> DataFrame:
     """The delivered lines.
 
     ``source`` is a data folder, a table of lines whose name ends in ``.parquet``, or else a CSV
-    file or a folder of CSV files.
+    file or a folder of CSV files, whose lines come as `scan_lines` gives them.
     """
     is_table = source.rstrip("/").endswith(".parquet")
     table = source if is_table else table_path(source, "manifest_lines")
     if matching_paths(spark, table):
         return spread(spark.read.schema(LINES_SCHEMA).parquet(table))
-    return read_lines(spark, source)
+    return scan_lines(spark, source)
 
 
 def with_usable_label(frame: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from musterkit.operators.frames import small_frame
@@ -92,3 +93,25 @@ def executed_plan(frame) -> str:
     """Run the frame, and return the physical plan that Spark settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class ScanCounter:
+    """Counts how often the rows of a frame are read, over all the Spark jobs that a test starts."""
+
+    def __init__(self, spark):
+        self._n_read, self._n_rows = spark.sparkContext.accumulator(0), None
+
+    def watch(self, frame):
+        """The same rows, counted whenever they are computed."""
+        n_read, self._n_rows = self._n_read, frame.count()
+
+        @F.arrow_udf("boolean")
+        def passes(trues: pa.Array) -> pa.Array:
+            n_read.add(len(trues))
+            return trues
+
+        return frame.where(passes.asNondeterministic()(F.lit(True)))
+
+    @property
+    def n_scans(self) -> float:
+        return self._n_read.value / self._n_rows

@@ -36,3 +36,15 @@ def test_statements_come_from_the_command_line(spark, awkward_dir, tmp_path):
     statement = "first=SELECT count(*) FROM passengers WHERE passenger_id = 1"
     main(["sql_check_counts", awkward_dir, "--statements", statement, f"--save={tmp_path}/counts"])
     assert pd.read_parquet(tmp_path / "counts").to_numpy().tolist() == [["first", 1]]
+
+
+def test_any_csv_file_can_be_scanned(spark, tmp_path):
+    (tmp_path / "bags.csv").write_text('Tag no.,Remark\n7,"two\nlines"\n')
+    main(["csv_scan", f"{tmp_path}/bags.csv", f"--save={tmp_path}/bags"])
+    assert pd.read_parquet(tmp_path / "bags").to_dict("list") == {"Tag no.": [7], "Remark": ["two\nlines"]}
+
+
+def test_model_inputs_come_from_the_command_line(spark, small_dir, tmp_path):
+    options = "--numeric --categorical pclass --n-trees 1 --max-features all --n-bins 8".split()
+    main(["forest_chosen_inputs", small_dir, *options, f"--save={tmp_path}/scores"])
+    assert 3 <= pd.read_parquet(tmp_path / "scores").probability.nunique() <= 4

@@ -8,9 +8,16 @@ import pytest
 from pyspark.sql.types import StructType
 
 from musterkit.plans.holdout import split_export_csv
+from musterkit.plans.ingest import csv_scan
+from musterkit.plans.profiling import schema_summary
 from musterkit.sources.csv_files import read_csv, read_exported_csv, write_csv
-from musterkit.sources.tables import MANIFEST_HEADER, PASSENGERS_SCHEMA, load_passengers
-from tests.helpers import assert_rows, frame_of, read_rows
+from musterkit.sources.tables import (
+    MANIFEST_HEADER,
+    MULTI_LINE_SETTING,
+    PASSENGERS_SCHEMA,
+    load_passengers,
+)
+from tests.helpers import assert_rows, frame_of, read_rows, setting
 
 SAMPLE = """id,gappy,Fare.paid,name,day,nothing
 1,4,7.25,"Doe, Ms. Jo ""Joey"", Jr",2025-03-01,
@@ -28,18 +35,54 @@ def test_types_and_values_are_inferred_as_pandas_does(spark, tmp_path):
     assert_rows(frame, wanted.astype(object).where(wanted.notna(), None).to_numpy().tolist())
 
 
-def test_a_schema_names_and_types_the_columns(spark, tmp_path):
-    path = tmp_path / "sample.csv"
-    path.write_text('A,B\n1.0,"two\nlines"\nNA,007\n')
-    frame = read_csv(spark, str(path), StructType.fromDDL("a int, b string"), multi_line=True)
+def test_a_schema_picks_and_types_the_columns_by_name(spark, tmp_path):
+    path, schema = tmp_path / "sample.csv", StructType.fromDDL("a int, b string")
+    path.write_bytes('B,other,a\r\n"two\nlines",x,1.0\r\n007,y,NA\r\n'.encode("utf-8-sig"))
+    frame = read_csv(spark, str(path), schema, aliases={"B": "b"}, multi_line=True)
     assert_rows(frame, [(1, "two\nlines"), (None, "007")])
+    with pytest.raises(ValueError, match="no such column: b"):
+        read_csv(spark, str(path), schema)
 
 
-def test_a_malformed_line_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("line", ["1,2,3", "1"])
+def test_a_malformed_line_is_an_error_whatever_is_read(spark, tmp_path, line, multi_line):
     path = tmp_path / "sample.csv"
-    path.write_text("a,b\n1,2\n1,2,3\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_csv(spark, str(path)).collect()
+    path.write_text(f"a,b\n1,2\n{line}\n")
+    frame = read_csv(spark, str(path), StructType.fromDDL("a int, b int"), multi_line=multi_line)
+    for action in (frame.collect, frame.select("a").collect, frame.count):
+        with pytest.raises(Exception, match="MALFORMED"):
+            action()
+
+
+def test_a_quoted_line_break_is_an_error_unless_it_is_allowed(spark, tmp_path):
+    (tmp_path / "sample.csv").write_text('a,b\n1,"two\nlines"\n')
+    assert_rows(csv_scan(spark, str(tmp_path)), [(1, "two\nlines")])
+    with setting(spark, MULTI_LINE_SETTING, "false"), pytest.raises(Exception, match="MALFORMED"):
+        csv_scan(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_sub_folders_are_read_and_differing_headers_refused(spark, tmp_path, multi_line):
+    (tmp_path / "late").mkdir()
+    (tmp_path / "top.csv").write_text("age,fare\n22,7\n")
+    (tmp_path / "late" / "same.csv").write_text("age,fare\n38,71\n")
+    assert_rows(read_csv(spark, str(tmp_path), multi_line=multi_line), [(22, 7), (38, 71)])
+    (tmp_path / "swapped.csv").write_text("fare,age\n8,26\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), multi_line=multi_line)
+
+
+def test_a_list_with_exchanged_columns_loads_by_name(spark, tmp_path):
+    header = MANIFEST_HEADER.replace("Age", "@").replace("Fare", "Age").replace("@", "Fare")
+    (tmp_path / "passengers.csv").write_text(f"{header}\n1,0,3,Al,male,7.25,1,0,T,22,,S\n")
+    assert_rows(load_passengers(spark, str(tmp_path)).select("age", "fare"), [(22.0, 7.25)])
+
+
+def test_an_exported_list_is_the_input_of_any_job(spark, medium_dir, tmp_path):
+    write_csv(load_passengers(spark, medium_dir), f"{tmp_path}/passengers.csv")
+    n_rows = {row.n_rows for row in schema_summary(spark, str(tmp_path)).collect()}
+    assert n_rows == {len(read_rows(medium_dir, "passengers"))}
 
 
 def test_a_list_may_be_a_csv_file(spark, tmp_path):

@@ -7,6 +7,8 @@ from musterkit.plans import (
     checks_sql,
     features,
     features_sql,
+    holdout,
+    holdout_sql,
     ingest,
     ingest_sql,
     profiling,
@@ -67,6 +69,7 @@ EXPECTED = {
     features.minmax_scale: features_sql.MINMAX_SCALED,
     features.one_hot_encode: features_sql.ONE_HOT_INDICATORS,
     features.fit_preparation: features_sql.PREPARATION_SLOTS,
+    holdout.export_reload_check: holdout_sql.RELOADED_VALUE_COUNTS,
     features.feature_matrix: features_sql.FEATURE_MATRIX,
     features.engineered_feature_table: features_sql.ENGINEERED_FEATURES,
     features.ticket_group_features: features_sql.TICKET_GROUP_FEATURES,

@@ -1,12 +1,15 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from musterkit.operators.range_table import expired_files, listed_files
 from musterkit.plans import ingest
 from musterkit.plans.ingest import merge_deliveries
 from musterkit.plans.ingest_sql import MERGED_PASSENGERS, REJECTED_LINES
 from musterkit.sources.tables import load_manifest_lines, load_passengers
 from musterkit.storage import latest_version
-from tests.helpers import assert_matches_sql, column_of
+from tests.helpers import assert_matches_sql, assert_rows, column_of, write_rows
 
 
 @pytest.fixture
@@ -38,5 +41,31 @@ def test_a_rerun_after_a_stop_gives_the_same_table(spark, awkward_dir, base, lin
 
     assert_matches_sql(merge_deliveries(base, lines, str(tmp_path)), MERGED_PASSENGERS, awkward_dir)
     version = latest_version(spark, str(tmp_path))
-    assert_matches_sql(spark.read.parquet(f"{version}/quarantine"), REJECTED_LINES, awkward_dir)
+    quarantine = spark.read.parquet(f"{version}/quarantine")
+    rejected = quarantine.select("file_name", "line_no", "line_text", "reason")
+    assert_matches_sql(rejected, REJECTED_LINES, awkward_dir)
     assert set(column_of(spark.read.parquet(f"{version}/without_id"), "passenger_id")) == {None}
+
+
+def test_a_small_delivery_rewrites_only_the_ranges_of_its_ids(spark, tmp_path):
+    ids, table_dir = range(0, 2_000, 2), f"{tmp_path}/the table"
+    write_rows(tmp_path / "passengers.parquet", "passengers", [{"passenger_id": i} for i in ids])
+
+    def merge(name, delivered):
+        (tmp_path / name).write_text("".join(f"{i},1,3,Al,male,,0,0,T,1,,S\n" for i in delivered))
+        merged = ingest.merge_csv_deliveries(spark, str(tmp_path), table_dir, f"{tmp_path}/{name}", 50)
+        return merged, listed_files(spark, latest_version(spark, table_dir))
+
+    _, before = merge("first.csv", [])
+    merged, after = merge("second.csv", [-5, 1_000, 2**62])
+    wanted = dict.fromkeys(ids) | dict.fromkeys([-5, 1_000, 2**62], "second.csv")
+    assert_rows(merged.select("passenger_id", "source_file"), wanted.items())
+
+    replaced = set(before) - set(after)
+    assert len(before) >= 20 and len(replaced) == 3
+    assert all(one.high < following.low for one, following in zip(after, after[1:]))
+    assert expired_files(spark, table_dir, keep_versions=2) == []
+    expired = expired_files(spark, table_dir, keep_versions=1)
+    assert set(expired) == {f"{table_dir}/{file.path}" for file in replaced}
+    assert all(Path(path).is_file() for path in expired)
+    assert merge("third.csv", [])[1] == after

@@ -4,10 +4,28 @@ import re
 
 import pytest
 
+from musterkit.ml.forest import ForestSettings
 from musterkit.operators.merge import latest_per_key
-from musterkit.plans import checks, features, holdout, ingest, profiling, rules, selection, survival
-from musterkit.sources.tables import MANIFEST, load_manifest_lines, with_usable_label
-from tests.helpers import executed_plan
+from musterkit.plans import (
+    checks,
+    features,
+    holdout,
+    ingest,
+    profiling,
+    rules,
+    selection,
+    survival,
+    workflows,
+)
+from musterkit.sources.tables import (
+    MANIFEST,
+    load_manifest_lines,
+    load_passengers,
+    with_usable_label,
+)
+from tests.helpers import ScanCounter, executed_plan
+
+TWO_TREES = ForestSettings(n_trees=2)
 
 
 def by_name(value):
@@ -67,3 +85,29 @@ def test_a_hot_id_is_thinned_before_the_merge_shuffles(spark, small_dir):
 def test_a_filter_on_records_does_not_split_lines_again(spark, small_dir):
     records = with_usable_label(MANIFEST.records(load_manifest_lines(spark, small_dir)))
     assert executed_plan(records).count("regexp_extract_all") == 1
+
+
+def test_exploring_scans_the_list_twice(spark, medium_dir):
+    counter = ScanCounter(spark)
+    profiling.explore(counter.watch(load_passengers(spark, medium_dir))).collect()
+    assert counter.n_scans == 2
+
+
+def test_exploring_exporting_and_training_take_ten_scans_at_most(spark, medium_dir, monkeypatch):
+    counter = ScanCounter(spark)
+    passengers = counter.watch(load_passengers(spark, medium_dir))
+    monkeypatch.setattr(workflows, "load_passengers", lambda *_: passengers)
+    workflows.explore_export_train(spark, medium_dir, settings=TWO_TREES).collect()
+    assert 0 < counter.n_scans <= 10
+
+
+def test_the_csv_report_scans_its_records_seven_times_at_most(spark, medium_dir, monkeypatch):
+    of_lines, of_records = ScanCounter(spark), ScanCounter(spark)
+
+    def land_lines(lines, output_dir):
+        landed = ingest.land_lines(of_lines.watch(lines), output_dir)
+        return landed._replace(records=of_records.watch(landed.records))
+
+    monkeypatch.setattr(workflows, "land_lines", land_lines)
+    workflows.csv_to_model_report(spark, medium_dir, settings=TWO_TREES).collect()
+    assert of_lines.n_scans == 1 and 0 < of_records.n_scans <= 7
