@@ -115,23 +115,23 @@ def document_shards(
     The map of virtual slots is stored in ``output_dir``. If one is there already, it is rebalanced
     into a new version, so that most documents keep their shard.
     """
-    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    folder = output_dir or new_folder(spark, "slot-map")
+    stored = ("doc_id", "text_hash", "size")
+    described = load_table(spark, data_dir, "documents").select(
+        *sharding.RecordKeys.of_texts(), F.zeroifnull(F.crc32("text"))
+    )
+    docs = materialize(described.toDF(*stored, "text_crc32"))
+    keys, folder = sharding.RecordKeys(*map(F.col, stored)), output_dir or new_folder(spark, "slots")
     if latest_version(spark, folder):
-        slot_map = sharding.rebalance(sharding.SlotMap.load(spark, folder), docs, n_shards)
+        slot_map = sharding.rebalance(sharding.SlotMap.load(spark, folder), docs, n_shards, keys)
     else:
-        slot_map = sharding.plan_shards(docs, n_shards)
+        slot_map = sharding.plan_shards(docs, n_shards, keys=keys)
     slot_map.save(spark, folder)
 
-    checksum = F.zeroifnull(F.crc32("text"))
-    described = docs.withColumns({"size": sharding.record_size(), "text_crc32": checksum})
-    placed = sharding.assign_shards(described, slot_map).select(
-        "record.doc_id", "record.size", "record.text_crc32", "shard", "virtual_slot"
-    )
-    return sharding.number_within_shards(materialize(placed), F.col("doc_id")).select(
-        "doc_id",
-        "size",
-        "text_crc32",
+    placed = sharding.assign_shards(docs, slot_map, keys)
+    return sharding.number_within_shards(placed, F.col("record.doc_id")).select(
+        "record.doc_id",
+        "record.size",
+        "record.text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

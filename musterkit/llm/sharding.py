@@ -10,6 +10,7 @@ records are dealt out over all slots by their ids.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,17 +70,23 @@ class SlotMap:
         return cls(table["n_shards"][0].as_py(), *columns)
 
 
-def record_size(text_col: str = "text") -> Column:
-    """The UTF-8 bytes of a text, none if it is null, plus what storing a record costs."""
-    return F.zeroifnull(F.octet_length(to_column(text_col))).cast("long") + RECORD_OVERHEAD_BYTES
+class RecordKeys(NamedTuple):
+    """All that sharding needs of a record. Storing these columns saves scanning the texts again."""
+
+    id: Column
+    text_hash: Column
+    size: Column
+
+    @classmethod
+    def of_texts(cls, id_col: str = "doc_id", text_col: str = "text") -> "RecordKeys":
+        """The usual keys. A size is the text's UTF-8 bytes, none if null, plus a fixed overhead."""
+        text = to_column(text_col)
+        size = F.zeroifnull(F.octet_length(text)).cast("long") + RECORD_OVERHEAD_BYTES
+        return cls(to_column(id_col), F.xxhash64(text), size)
 
 
 def plan_shards(
-    docs: DataFrame,
-    n_shards: int,
-    n_slots: int = N_SLOTS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    docs: DataFrame, n_shards: int, n_slots: int = N_SLOTS, keys: RecordKeys | None = None
 ) -> SlotMap:
     """Make the first map for a corpus. A hundred or more slots per shard give a close balance.
 
@@ -89,26 +96,22 @@ def plan_shards(
     if n_slots > MAX_SLOTS:
         raise ValueError(f"there can be at most {MAX_SLOTS} slots")
     unplaced = SlotMap(0, np.zeros(n_slots, np.int32), np.zeros(n_slots, bool), np.zeros(n_slots))
-    return rebalance(unplaced, docs, n_shards, id_col, text_col)
+    return rebalance(unplaced, docs, n_shards, keys)
 
 
 def rebalance(
-    slot_map: SlotMap,
-    docs: DataFrame,
-    n_shards: int | None = None,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    slot_map: SlotMap, docs: DataFrame, n_shards: int | None = None, keys: RecordKeys | None = None
 ) -> SlotMap:
     """Measure the corpus anew, and move only the slots that it takes to level the shards."""
     n_shards, n_slots = slot_map.n_shards if n_shards is None else n_shards, len(slot_map.shards)
     if not 0 < n_shards <= n_slots:
         raise ValueError(f"the number of shards must be from 1 to {n_slots}, not {n_shards}")
-    n_bytes = _bytes_per_slot(docs, slot_map, id_col, text_col)
+    n_bytes = _bytes_per_slot(docs, slot_map, keys)
     is_heavy = n_bytes > n_bytes.mean() + HEAVY_SHARE * n_bytes.sum() / n_shards
     is_scattered = slot_map.is_scattered | is_heavy
     if (is_scattered != slot_map.is_scattered).any():
         scattering = SlotMap(n_shards, slot_map.shards, is_scattered, n_bytes)
-        n_bytes = _bytes_per_slot(docs, scattering, id_col, text_col)
+        n_bytes = _bytes_per_slot(docs, scattering, keys)
 
     shards = slot_map.shards.copy()
     is_placed = shards < min(n_shards, slot_map.n_shards)
@@ -120,20 +123,18 @@ def rebalance(
     return SlotMap(n_shards, shards, is_scattered, n_bytes)
 
 
-def assign_shards(
-    docs: DataFrame, slot_map: SlotMap, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def assign_shards(docs: DataFrame, slot_map: SlotMap, keys: RecordKeys | None = None) -> DataFrame:
     """Return ``(record, virtual_slot, shard)``, where ``record`` holds all columns of a row.
 
     No row is shuffled. Null texts count as equal, a text of any length is one record, rows with
     null ids are placed like any other, and repeated rows all stay, in one shard.
     """
     slots = F.broadcast(slot_map.to_frame(docs.sparkSession))
-    text, n_slots = to_column(text_col), len(slot_map.shards)
+    keys, n_slots = keys or RecordKeys.of_texts(), len(slot_map.shards)
     hashed = docs.select(
         F.struct("*").alias("record"),
-        F.pmod(F.xxhash64(text), n_slots).alias("virtual_slot"),
-        F.pmod(F.xxhash64(text, to_column(id_col)), n_slots).alias("scattered_slot"),
+        F.pmod(keys.text_hash, n_slots).alias("virtual_slot"),
+        F.pmod(F.xxhash64(keys.text_hash, keys.id), n_slots).alias("scattered_slot"),
     )
     slot = F.when(F.col("is_scattered"), F.col("scattered_slot")).otherwise(F.col("virtual_slot"))
     placed = hashed.join(slots, "virtual_slot").select("record", slot.alias("virtual_slot"))
@@ -155,17 +156,17 @@ def number_within_shards(placed: DataFrame, key: Column) -> DataFrame:
 
 
 def write_shards(
-    docs: DataFrame, slot_map: SlotMap, path: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, slot_map: SlotMap, path: str, keys: RecordKeys | None = None
 ) -> None:
     """Write a new Parquet table with a folder per ``shard``, which replaces a column of that name."""
-    placed = assign_shards(docs, slot_map, id_col, text_col)
+    placed = assign_shards(docs, slot_map, keys)
     rows = placed.select(F.col("record").withField("shard", F.col("shard")).alias("record"))
     rows.select("record.*").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
-def _bytes_per_slot(docs: DataFrame, slot_map: SlotMap, id_col: str, text_col: str) -> np.ndarray:
-    sized = docs.select(to_column(id_col).alias("id"), to_column(text_col).alias("text"))
-    placed = assign_shards(sized.withColumn("size", record_size()), slot_map, "id")
+def _bytes_per_slot(docs: DataFrame, slot_map: SlotMap, keys: RecordKeys | None) -> np.ndarray:
+    narrow = docs.select(*(keys or RecordKeys.of_texts())).toDF(*RecordKeys._fields)
+    placed = assign_shards(narrow, slot_map, RecordKeys(*map(F.col, RecordKeys._fields)))
     sums = placed.groupBy("virtual_slot").agg(F.sum("record.size")).toArrow()
     n_bytes = np.zeros(len(slot_map.shards), np.int64)
     n_bytes[sums[0].to_numpy()] = sums[1].to_numpy()
