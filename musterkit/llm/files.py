@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,7 +15,7 @@ BUFFER_BYTES = 2**20
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     if re.match(r"(?!file:)\w+://", uri):
-        return fs.FileSystem.from_uri(uri)
+        return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
     return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", uri))
 
 

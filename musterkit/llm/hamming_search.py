@@ -67,7 +67,8 @@ def nearest_codes(
         rank_in_code = F.row_number().over(Window.partitionBy("code").orderBy("id"))
         rows = scratch.table(rows.withColumn("rank", rank_in_code).where(F.col("rank") <= k))
         found = _search_blocks(rows.drop("rank"), queries, k, block_codes)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "neighbor_id", "distance")
         return materialize(ranked.where(F.col("rank") <= k))
 
@@ -75,7 +76,7 @@ def nearest_codes(
 def _search_blocks(rows: DataFrame, queries: DataFrame, k: int, block_codes: int) -> DataFrame:
     """Each query's k nearest within each block of rows."""
     n_row_blocks = max(1, -(-rows.count() // block_codes))
-    # The index pays off with large blocks of rows, so idle cores are given smaller blocks of queries.
+    # The index pays off with large blocks of rows, so idle cores get smaller blocks of queries.
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_query_blocks = max(-(-queries.count() * k // block_codes), -(-n_cores // n_row_blocks))
 

@@ -8,13 +8,16 @@ from typing import NamedTuple
 
 # Elements that lay out a page, and those that structure the text within one part of it.
 LAYOUT_TAGS = frozenset(
-    "article aside center dialog div fieldset footer form header main menu nav search section".split()
+    "article aside center dialog div fieldset footer form header main menu nav search "
+    "section".split()
 )
 TEXT_TAGS = frozenset(
     "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend "
     "li ol p pre summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNREAD_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
     "template textarea title video".split()
@@ -104,7 +107,8 @@ class _BlockReader(HTMLParser):
             self.elements.append(element)
         is_hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
         if tag != "a" or "href" in given:
-            self._open.append(_Open(tag, element, element is not outer.element, is_unread or is_hidden))
+            is_new = element is not outer.element
+            self._open.append(_Open(tag, element, is_new, is_unread or is_hidden))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -28,10 +28,12 @@ THRESHOLD = 0.5
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog discussion footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright crumbs "
+    "dialog disclaimer discussion foot footer gdpr header legal login masthead menu modal nav "
+    "navbar navigation newsletter notice overlay pager pagination popular popup promo rail "
+    "recommended related replies reply respond responses share sharing side sidebar signup "
+    "social sponsor sponsored subscribe teaser teasers toolbar topbar trending widget".split()
 )
 # Words that mark an article, and first words of classes that only describe an element's state.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -41,9 +43,11 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 NUMBER = re.compile(r"\d+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 
-# How much more a path counts within an article, and within a main part or a content container.
+# How much more a path counts within an article, within a main part or a content container, and
+# within the container of a headline.
 ARTICLE_WEIGHT = 8.0
 CONTENT_WEIGHT = 3.0
+HEADLINE_WEIGHT = 4.0
 
 # A path takes this share of the score of a region for each further container that it lies in.
 NESTING_DECAY = 0.7
@@ -54,7 +58,11 @@ NEIGHBOURS = {step: math.exp(-(step**2) / 2) for step in (-2, -1, 1, 2)}
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root, and the sums over the blocks that end on it."""
+    """A path from the root, and the sums over the blocks that end on it.
+
+    Its ``region`` is the path of its innermost container. ``n_records`` counts the containers on
+    this path that hold several blocks, as each entry of a list of comments or teasers does.
+    """
 
     tag: str
     parent: "TagPath | None"
@@ -62,6 +70,8 @@ class TagPath:
     is_furniture: bool = False
     in_article: bool = False
     in_content: bool = False
+    by_headline: bool = False
+    n_records: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_marks: int = 0
@@ -74,11 +84,18 @@ class TagPath:
             return 0.0
         return max(0.0, 1 - self.n_link_chars / self.n_chars)
 
+    @property
+    def region_share(self) -> float:
+        """How much of its region's score the path takes: none as a list of links or furniture."""
+        is_headline = self.tag == "h1" and not self.is_furniture
+        return 1.0 if is_headline else min(1.0, 2 * self.plain_share)
+
     @property
     def fused_score(self) -> float:
-        """The geometric means of total and ratio per block, for text and for punctuation, fused."""
-        root = math.sqrt(self.n_blocks or 1)
+        """Text and punctuation, each as the geometric mean of its ratios per block and record."""
+        root = math.sqrt(max(1, self.n_blocks) * max(1, self.region.n_records))
         weight = ARTICLE_WEIGHT**self.in_article * CONTENT_WEIGHT**self.in_content
+        weight *= HEADLINE_WEIGHT**self.by_headline
         text, marks = self.n_chars / root, self.n_marks / root
         return weight * self.plain_share**2 * text * math.log2(2 + marks)
 
@@ -104,7 +121,12 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of the article in page order, with all white space reduced to single spaces."""
     elements, blocks = read_blocks(html)
     texts = [" ".join("".join(block.pieces).split()) for block in blocks]
-    path_of = _tag_paths(elements, blocks, texts)
+    for block, text in zip(blocks, texts, strict=True):
+        # A list item that is only a link ends one step deeper than the items of a plain list.
+        if block.element.tag == "li" and block.n_link_chars >= len(text):
+            block.element = Element("a", "", block.element)
+            elements.append(block.element)
+    path_of = _tag_paths(elements, _Holdings(elements, blocks, texts))
     paths = [path_of[block.element] for block in blocks]
     for path, block, text in zip(paths, blocks, texts, strict=True):
         path.n_blocks += 1
@@ -122,52 +144,75 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     return " ".join(texts[place] for place in kept)
 
 
-def _tag_paths(
-    elements: list[Element], blocks: list[Block], texts: list[str]
-) -> dict[Element, TagPath]:
-    """The path of each element. A step is a tag, and for a container its names without numbers."""
-    n_chars, n_blocks, n_landmarks = Counter(), Counter(), Counter()
-    for block, text in zip(blocks, texts, strict=True):
-        n_chars[block.element] += len(text)
-        n_blocks[block.element] += 1
-    for element in reversed(elements):
-        n_landmarks[element] += element.tag in ("main", "h1")
-        for totals in (n_chars, n_blocks, n_landmarks):
-            totals[element.parent] += totals[element]
-
-    body = elements[0]
-    path_of, known = {body: TagPath(body.tag, None)}, {}
-    path_of[body].region = path_of[body]
+class _Holdings:
+    """What each element holds in all: characters, blocks, and headlines or main parts."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block], texts: list[str]):
+        self.body = elements[0]
+        self.n_chars, self.n_blocks, self.n_landmarks = Counter(), Counter(), Counter()
+        self.with_headline = {element.parent for element in elements if element.tag == "h1"}
+        for block, text in zip(blocks, texts, strict=True):
+            self.n_chars[block.element] += len(text)
+            self.n_blocks[block.element] += 1
+        for element in reversed(elements):
+            self.n_landmarks[element] += element.tag in ("main", "h1")
+            for totals in (self.n_chars, self.n_blocks, self.n_landmarks):
+                totals[element.parent] += totals[element]
+
+    def page_share(self, element: Element) -> float:
+        return self.n_chars[element] / max(1, self.n_chars[self.body])
+
+    def is_page_part(self, element: Element) -> bool:
+        """Whether a division or a table cell lays out the page, and is not just one paragraph."""
+        if element.tag not in ("div", "td"):
+            return False
+        is_outer = element.tag == "td" or element.parent is self.body
+        return self.n_blocks[element] > 1 or (is_outer and self.page_share(element) > 1 / 3)
+
+
+def _tag_paths(elements: list[Element], holdings: _Holdings) -> dict[Element, TagPath]:
+    """The path of each element. A step is a tag with its names, without the numbers in them."""
+    root = TagPath("body", None)
+    root.region, path_of, known = root, {holdings.body: root}, {}
     for element in elements[1:]:
+        # Nameless parts of a page have nothing but their place to tell them apart.
+        by_place = not element.names and holdings.is_page_part(element)
         parent = path_of[element.parent]
-        # Nameless containers of several blocks have nothing but their place to tell them apart.
-        is_nameless = element.tag in ("div", "td") and not element.names and n_blocks[element] > 1
-        step = parent, element.tag, element if is_nameless else NUMBER.sub("", element.names)
+        step = parent, element.tag, element if by_place else NUMBER.sub("", element.names)
         if step not in known:
-            wraps_page = n_landmarks[element] > 0 and 2 * n_chars[element] > n_chars[body]
-            known[step] = _extended(parent, element, is_nameless, wraps_page)
+            known[step] = _extended(parent, element, holdings)
         path_of[element] = known[step]
+        known[step].n_records += element.tag != "section" and holdings.n_blocks[element] > 1
+    for path in known.values():
+        path.n_records = max(path.n_records, path.parent.n_records)
     return path_of
 
 
-def _extended(parent: TagPath, element: Element, is_container: bool, wraps_page: bool) -> TagPath:
-    words = set()
+def _extended(parent: TagPath, element: Element, holdings: _Holdings) -> TagPath:
+    words = {element.tag} & CONTENT_WORDS
     for name in element.names.split():
         parts = [part.lower() for part in NAME_WORD.findall(name)]
         if parts and parts[0] not in STATE_WORDS:
             words.update(parts)
-    in_article = parent.in_article or element.tag == "article"
-    in_content = parent.in_content or element.tag == "main" or bool(words & CONTENT_WORDS)
+    in_article, is_content = parent.in_article or element.tag == "article", words & CONTENT_WORDS
     marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
-    if in_article or words & CONTENT_WORDS - {"main"}:
+    if in_article or is_content - {"main"} or parent.tag == "main":
         marks -= {"header"}
-    if wraps_page:
-        marks &= {"header", "footer"}
-
-    is_furniture = parent.is_furniture or bool(marks)
-    path = TagPath(element.tag, parent, parent.region, is_furniture, in_article, in_content)
+    # A wrapper around the headline and its article is no furniture, whatever it is called.
+    if holdings.n_landmarks[element] and (is_content or holdings.page_share(element) > 1 / 2):
+        marks &= {"header", "footer", "nav"}
+
+    path = TagPath(
+        element.tag,
+        parent,
+        parent.region,
+        is_furniture=parent.is_furniture or bool(marks),
+        in_article=in_article,
+        in_content=parent.in_content or bool(is_content),
+        by_headline=parent.by_headline or element in holdings.with_headline,
+    )
     # An article is one region, whatever containers it has inside.
-    if (is_container or element.tag in LAYOUT_TAGS) and not parent.in_article:
+    if (element.tag in LAYOUT_TAGS or holdings.is_page_part(element)) and not parent.in_article:
         path.region = path
     return path
 
@@ -180,10 +225,12 @@ def _smoothed_over_tree(paths: list[TagPath]) -> dict[TagPath, float]:
     for path in paths[1:]:
         if path.region is path and path.parent.region is not paths[0]:
             best[path] = max(best[path], NESTING_DECAY * best[path.parent.region])
-    return {path: best[path.region] * min(1.0, 2 * path.plain_share) for path in paths}
+    return {path: best[path.region] * path.region_share for path in paths}
 
 
-def _smoothed_along_page(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
+def _smoothed_along_page(
+    paths: list[TagPath], scores: dict[TagPath, float]
+) -> dict[TagPath, float]:
     """Raise a path to the mean score around its blocks, where that is higher on both sides."""
     around = Counter()
     side_weight = sum(NEIGHBOURS.values()) / 2

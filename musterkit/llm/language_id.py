@@ -150,7 +150,8 @@ def ngram_counts(text: str, sizes: Sequence[int]) -> Vector:
         if size in sizes:
             features.append((hashes >> 16).astype(np.uint16))
     ordered = np.sort(np.concatenate(features), kind="stable")
-    edges = np.flatnonzero(np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1], [True]]))
+    is_edge = np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1], [True]])
+    edges = np.flatnonzero(is_edge)
     return ordered[edges[:-1]], edges[1:] - edges[:-1]
 
 

@@ -258,5 +258,6 @@ def _partial_scores(network: LogBilinear, frequent: FrequentTokens, rare_weight:
             yield pa.record_batch(sums).to_struct_array()
 
     return sliced_udf(
-        partial_scores, "n_tokens long, n_known long, base double, score double, others array<string>"
+        partial_scores,
+        "n_tokens long, n_known long, base double, score double, others array<string>",
     )

@@ -145,7 +145,9 @@ def train(
             draws = random.random((len(classes), 2 * n_noise))
             draws[:, n_noise:] += classes[:, None] + 1
             shared_rows = np.column_stack([classes, np.searchsorted(noise_edges, draws)])
-            gradients = nce_gradients(network, contexts[batch], symbols[batch], is_real, shared_rows)
+            gradients = nce_gradients(
+                network, contexts[batch], symbols[batch], is_real, shared_rows
+            )
             for table, gradient, summed in zip(network.parameters, gradients, squares, strict=True):
                 summed += np.einsum("ij,ij->i", gradient, gradient)[:, None] / table.shape[1]
                 table += gradient * (learning_rate / np.sqrt(summed))

@@ -133,10 +133,10 @@ class PieceModel:
         unknown = trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode())
         self._pieces = pieces
         self._surfaces = np.array([_surface(*piece, unknown) for piece in pieces], object)
-        codecs.register_error("replace_byte", lambda error: ("�", error.start + 1))
+        codecs.register_error("replace_byte", lambda error: ("\ufffd", error.start + 1))
 
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and the source offsets between them: one more than there are ids."""
+        """The ids of a UTF-8 text, and the source offsets before, between and after them."""
         normalised, sources = self.normaliser.normalise(source)
         text = normalised.decode()
         units = WORD.findall(text) if self._cuts_by_word else [text]
@@ -157,7 +157,9 @@ class PieceModel:
 
     def _drop_leading_space(self, ids: np.ndarray, surfaces: list[bytes]) -> None:
         rules = self.normaliser
-        for place, piece in enumerate(ids if rules.adds_prefix or rules.removes_extra_spaces else ()):
+        if not (rules.adds_prefix or rules.removes_extra_spaces):
+            return
+        for place, piece in enumerate(ids):
             has_space = self._pieces[piece][0].startswith(SPACE_MARK)
             surfaces[place] = surfaces[place][has_space:]
             if surfaces[place] or (has_space and not rules.removes_extra_spaces):

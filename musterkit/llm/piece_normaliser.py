@@ -47,7 +47,8 @@ class CharacterMap:
             starts, nodes = starts[exists], nodes[exists]
             ends_key, nodes = self._ends_key[nodes], nodes ^ self._offsets[nodes]
             for start, at in zip(starts[ends_key].tolist(), self._values[nodes[ends_key]].tolist()):
-                matches[start] = start + depth, self._replacements[at : self._replacements.index(0, at)]
+                replacement = self._replacements[at : self._replacements.index(0, at)]
+                matches[start] = start + depth, replacement
             goes_on = starts + depth < len(codes)
             starts, nodes = starts[goes_on], nodes[goes_on]
         return matches
@@ -63,7 +64,7 @@ class Normaliser:
     removes_extra_spaces: bool
 
     def normalise(self, source: bytes) -> Aligned:
-        """Rewrite valid UTF-8 as the model sees it. Output bytes point to the start of their cause."""
+        """Rewrite valid UTF-8 as the model sees it. Each byte points to the start of its cause."""
         text, sources = self.rewrite(source)
         codes = np.frombuffer(text, np.uint8)
         if self.removes_extra_spaces:

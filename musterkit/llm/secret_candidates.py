@@ -9,7 +9,8 @@ CONTEXT_CHARS = 16
 RULES = {
     "assign": (
         re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+            r"([A-Za-z0-9+/_.=-]+)",
             re.ASCII | re.IGNORECASE,
         ),
         2,
@@ -25,7 +26,7 @@ SUSPICIONS = {
     "credential": (
         re.compile(
             r"""(?:(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|credentials?)"""
-            r"""["']?\x20*[:=]\x20*["']?|bearer\x20+)([^\s"']{8,})""",
+            r"""["']?\x20*[:=]\x20*["']?|bearer\x20+)([^\s"']{7,}[^\s"',;.])""",
             re.ASCII | re.IGNORECASE,
         ),
         1,
@@ -68,7 +69,8 @@ def find_candidates(text: str) -> list[Candidate]:
     candidates, covered = [], 0
     for start, rank, end in spans:
         if rank < len(RULES) or end > covered:
-            before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+            before = text[max(0, start - CONTEXT_CHARS) : start]
+            after = text[end : end + CONTEXT_CHARS]
             candidates.append(Candidate(KINDS[rank], start, end, before, text[start:end], after))
             covered = max(covered, end)
     return candidates

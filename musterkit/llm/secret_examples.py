@@ -23,11 +23,12 @@ ALPHABETS = {
     "any": string.ascii_letters + string.digits + "!#$%&*^",
 }
 NAMES = (
-    "account address all amount array buffer builder by cache client config content count data "
-    "default document element error event factory file first format get handler http id image index "
-    "input item key length list manager max message model name number object option page path "
-    "query reader report request response result server service set size source state stream "
-    "string table test text time to type update user value version view window"
+    "account address all amount array buffer builder by cache client config content count "
+    "data default document element error event factory file first format get handler http "
+    "id image index input item key length list manager max message model name number "
+    "object option page path query reader report request response result server service "
+    "set size source state stream string table test text time to type update user value "
+    "version view window"
 ).split()
 
 # In a format, {alphabet:n} or {alphabet:n-m} is that many random characters, and {name}, {Name} and
@@ -58,7 +59,8 @@ PLACEHOLDER_FORMATS = (
     "********",
     "{name}.{name}({name})",
     "{name}_{name}",
-    "{name}",
+    "{name}{name}",
+    "{Name}{name}",
 )
 HARMLESS_FORMATS = (
     "{digits:12-20}",

@@ -36,7 +36,7 @@ RUNS_PER_SHARD = 256
 
 @dataclass(frozen=True, eq=False)
 class SlotMap:
-    """For each virtual slot: its shard, whether it is scattered, and its bytes when last measured."""
+    """For each virtual slot: its shard, whether it is scattered, and its bytes as last measured."""
 
     n_shards: int
     shards: np.ndarray
@@ -151,14 +151,15 @@ def number_within_shards(placed: DataFrame, key: Column) -> DataFrame:
     first = (F.sum("count").over(earlier_runs) - F.col("count")).alias("first")
     firsts = rows.groupBy("shard", "run").count().select("shard", "run", first)
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy(F.xxhash64(key), key))
-    numbered = rows.join(firsts, ["shard", "run"]).withColumn("position", F.col("first") + place - 1)
+    position = F.col("first") + place - 1
+    numbered = rows.join(firsts, ["shard", "run"]).withColumn("position", position)
     return numbered.select(*placed.columns, "position")
 
 
 def write_shards(
     docs: DataFrame, slot_map: SlotMap, path: str, keys: RecordKeys | None = None
 ) -> None:
-    """Write a new Parquet table with a folder per ``shard``, which replaces a column of that name."""
+    """Write a new Parquet table with a folder per ``shard``; a column of that name is replaced."""
     placed = assign_shards(docs, slot_map, keys)
     rows = placed.select(F.col("record").withField("shard", F.col("shard")).alias("record"))
     rows.select("record.*").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -6,6 +6,11 @@ from musterkit.operators.frames import spread
 from musterkit.sources.tables import table_path
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``documents``, ``pages``, ``embeddings`` or ``benchmark``."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``embeddings`` or ``benchmark``, ready for heavy work on each row."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """`read_table` ahead of heavy work in Python: a small table is dealt out to all cores."""
+    return spread(read_table(spark, data_dir, name))

@@ -32,7 +32,7 @@ from musterkit.llm import warc_records as records
 from musterkit.llm.files import BUFFER_BYTES, create_file, open_file
 from musterkit.llm.texts import SLICE_BYTES, batch_slices, text_of
 from musterkit.operators.joins import lookup_join
-from musterkit.storage import Scratch, matching_paths, materialize
+from musterkit.storage import Scratch, matching_paths, materialize, qualified
 
 ARCHIVE_BYTES = 2**30
 INDEX_SUFFIX = ".index.jsonl"
@@ -69,7 +69,7 @@ def write_archives(
     archive_bytes: int = ARCHIVE_BYTES,
     level: int = 1,
 ) -> DataFrame:
-    """Write one record per row into a new folder of whole-file gzip archives; return their ``path``.
+    """Write one record per row into a new folder of whole-file gzip archives; list each ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     the response and the others are revisits of it. An archive is closed once it has taken
@@ -79,7 +79,7 @@ def write_archives(
     is never revisited. Repeated rows are each written. Other columns are ignored, and an empty
     table writes nothing.
     """
-    _require_new(pages.sparkSession, folder)
+    folder = _new_folder(pages.sparkSession, folder)
     rows = pages.select(
         to_column(id_col).alias("page_id"),
         text_of(url_col).alias("url"),
@@ -94,7 +94,8 @@ def write_archives(
     captured = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        todo = (_record(row, captured) for part in batch_slices(batches) for row in part.to_pylist())
+        own_pages = (page for part in batch_slices(batches) for page in part.to_pylist())
+        todo = (_record(page, captured) for page in own_pages)
         for number, first in enumerate(todo):
             path = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
             with create_file(path) as file:
@@ -126,11 +127,11 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
     It may be one gzip stream, several, or not compressed. Headers and blocks keep their bytes.
     Beside each new archive lies its index: one line of JSON per record, with offset and length.
 
-    Returns ``(source, path, n_records, error)`` per archive. Of a damaged archive, the records before
+    Returns ``(source, path, n_records, error)`` per archive. Of a damaged one, the records before
     the damage are indexed, and ``error`` says what was wrong. Null paths are ignored, a repeated
     path is rewritten once, and an empty archive gives an empty one.
     """
-    _require_new(archives.sparkSession, folder)
+    folder = _new_folder(archives.sparkSession, folder)
     sources = archives.select("path").dropna().distinct()
 
     def normalise_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +156,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     computed anew. A revisit has an empty payload, and states the size and digest of the full one.
     ``page_id`` and ``refers_to`` are the ids that `write_archives` recorded, as text.
     """
+    folder = qualified(index.sparkSession, folder)
 
     def read_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in batch.to_pylist())
@@ -174,9 +176,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     return entries.mapInArrow(read_members, from_arrow_schema(RECORD_SCHEMA))
 
 
-def _require_new(spark: SparkSession, folder: str) -> None:
+def _new_folder(spark: SparkSession, folder: str) -> str:
     if matching_paths(spark, f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty")
+    return qualified(spark, folder)
 
 
 def _record(page: dict, captured: str) -> bytes:

@@ -15,7 +15,8 @@ SYLLABLES = {
 
 def prose(random: Random, n_words: int, language: str = "aa") -> str:
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:

@@ -29,7 +29,8 @@ def test_neighbours_equal_brute_force(spark, block_codes):
     wanted = [
         (query_id, rank, vec_id, bits)
         for query_id, query in queries
-        for rank, (bits, vec_id) in enumerate(sorted((distance(query, c), i) for i, c in rows)[:7], 1)
+        for rank, (bits, vec_id) in enumerate(sorted((distance(query, c), i) for i, c in rows), 1)
+        if rank <= 7
     ]
     odd = [(None, [1]), (999, None)]
     table = frame_of(spark, CODES, rows + rows[:50] + odd).withColumn("rank", F.lit("mine"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from musterkit.llm.html_extraction import extract_main_text, main_text
 from tests.helpers import assert_rows, frame_of
 
-FIRST = "The harbour reopened on Monday, after six weeks of repairs, and ships came back at once. " * 3
-LAST = "Officials said that the old pier, built a century ago, will be next. Work starts in May. " * 2
+FIRST = "The harbour reopened on Monday, after six weeks of repairs, and the ships came back. " * 3
+LAST = "Officials said the old pier, built a century ago, will be next. Work starts in May. " * 2
 BODY = f"<p>{FIRST}</p><h2>What next</h2><ul><li>Piers<li>Cranes</ul><p>{LAST}</p><p>End.</p>"
 ARTICLE = f"Harbour opens {FIRST}What next Piers Cranes {LAST}End."
 H1 = "<h1>Harbour opens</h1>"
@@ -20,12 +20,19 @@ RANT = "<p>" + "I disagree with all of this, and strongly so. " * 30 + "</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article><header>{H1}
         </header>{BODY}<footer>Share it</footer></article><section id=comments><article>{RANT}
-        </article></section></main><aside>{RANT}</aside><form>{NOTE}</form><footer>{NOTE}</footer>""",
+        </article></section></main><aside>{RANT}</aside><form>{NOTE}</form>
+        <footer>{NOTE}</footer>""",
     "named": f"""<div class=cookieBanner>{NOTE}</div><div class="page has-sidebar"><div class=post>
         {H1}<div class=post-body>{BODY}<div class=ad-slot>{NOTE}</div></div></div>
         <div class=sidebar>{RANT}</div><div class=comment-list>{RANT}</div></div>""",
     "meaningless names": f"""<div class=q>{MENU}</div><div class=r>{NOTE}</div><div class=s>{H1}
-        {BODY}</div><div class=t>{f"<div class=u><p>{NOTE}</p></div>" * 5}</div><div>{NOTE}</div>""",
+        {BODY}</div><div class=t>{f"<div class=u><p>{NOTE}</p></div>" * 5}</div>
+        <div>{NOTE}</div>""",
+    "unmarked comments": f"""<div class=a>{H1}<div class=b>{BODY}</div></div>
+        <div class=c>{f"<div class=d><div>Ann</div><div class=e>{FIRST}</div></div>" * 30}</div>""",
+    "named cells": f"<table><tr><td class=l><p>{NOTE}{MENU}<td class=m>{H1}{BODY}</table>",
+    "one long cell": f"<table><tr><td>{NOTE}<td>{ARTICLE.replace('. ', '.<br>')}</table>",
+    "linked headline": f"<article><h1><a href=/>Harbour opens</a></h1>{BODY}{MENU}</article>",
     "no names": f"<div>{MENU}<p>{NOTE}</div><div>{H1}{BODY}</div><div><p>{NOTE}<p>{NOTE}</div>",
     "table": f"<table><tr><td>{MENU}<p>{NOTE}<td>{H1}{BODY}<tr><td>{NOTE}</table>",
     "page in a form": f"<form><nav>{MENU}</nav><div id=x>{H1}{BODY}</div><div>{NOTE}</div></form>",
@@ -67,10 +74,11 @@ def test_a_short_block_between_two_long_ones_is_smoothed_in():
 
 
 TAGS = [f"<{end}{tag}>" for tag in "p div li td tr h1 h2 svg b nav".split() for end in ("", "/")]
+SCRAPS = ["<a href=x>", "</a>", "<p hidden>", "<![", "&#", "<", "x "]
 
 
 @settings(max_examples=1_000)
-@given(st.lists(st.sampled_from([*TAGS, "<a href=x>", "</a>", "<p hidden>", "<![", "&#", "<", "x "])))
+@given(st.lists(st.sampled_from(TAGS + SCRAPS)))
 def test_any_tag_soup_is_read(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

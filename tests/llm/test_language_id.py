@@ -23,7 +23,7 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    """One language has a second script, a twentieth of the labels are random, and one text is hot."""
+    """One language has a second script, one label in twenty is random, and one text is hot."""
     random, rows = Random(7), [("bb", None), ("bb", "123"), (None, "zzz"), ("mute", "")]
     for language in list(SYLLABLES) * 400:
         text = prose(random, random.choice([2, 10, 60]), language)

@@ -14,7 +14,8 @@ from musterkit.llm.pieces import decode_pieces, encode_pieces, read_model
 from tests.helpers import assert_rows, frame_of
 from tests.llm.corpus import docs_of, prose
 
-PARTS = [*"  \t\n\0▁�aAé12ﬁ①㍿😀𝐀日本　​́¨", "the", "ｶﾞ", "<s>", "<ﬁ>", "<0x41>", " " * 20]
+PARTS = [*"  \t\n\0▁\ufffdaAé12ﬁ①㍿😀𝐀日本\u3000\u200b\u0301¨"]
+PARTS += ["the", "ｶﾞ", "<s>", "<ﬁ>", "<0x41>", " " * 20]
 
 
 def variant(name):
@@ -26,7 +27,9 @@ def variant(name):
             spec.REMOVES_EXTRA_SPACES: int("trimmed" in name),
             spec.ADDS_PREFIX: int("bare" not in name),
         }
-        own_piece = write_fields({spec.PIECE_TEXT: "<ﬁ>".encode(), spec.PIECE_KIND: Kind.USER_DEFINED})
+        own_piece = write_fields(
+            {spec.PIECE_TEXT: "<ﬁ>".encode(), spec.PIECE_KIND: Kind.USER_DEFINED}
+        )
         model += write_fields({spec.NORMALISER: write_fields(rules), spec.PIECES: own_piece})
     if "unigram" in name:
         model += write_fields({spec.TRAINER: write_fields({spec.MODEL_TYPE: 1})})
@@ -59,7 +62,8 @@ def test_ids_and_byte_spans_are_the_packages(both):
 def test_any_ids_decode_as_in_the_package(both):
     ours, theirs = both
     random = Random(2)
-    pool = [0, 1, 2, *theirs.encode("".join(PARTS)), *map(theirs.piece_to_id, ["▁", "▁▁", "<0x20>"])]
+    spaces = map(theirs.piece_to_id, ["▁", "▁▁", "<0x20>"])
+    pool = [0, 1, 2, *theirs.encode("".join(PARTS)), *spaces]
     for _ in range(5_000):
         ids = random.choices(pool, k=random.randint(0, 6))
         assert ours.decode(np.array(ids, int)) == theirs.decode(ids), ids

@@ -17,7 +17,7 @@ from tests.llm.corpus import docs_of
 @pytest.fixture(scope="module")
 def docs(spark):
     """A third of the rows are one text, and the others come in pairs."""
-    text = "if(id % 3 = 0, repeat('hot', 50), repeat(concat('é', id DIV 3), int(id DIV 3 % 40) + 1))"
+    text = "if(id % 3 = 0, repeat('hot', 50), repeat('é' || (id DIV 3), int(id DIV 3 % 40) + 1))"
     return spark.range(30_000).selectExpr("id AS doc_id", f"{text} AS text")
 
 

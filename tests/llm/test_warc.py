@@ -49,7 +49,7 @@ def test_pages_come_back_and_equal_ones_revisit_the_first(spark, tmp_path):
 
 
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
-    pages = frame_of(spark, PAGES, [(i, "u", html) for i, html in enumerate(["a", "a", "bb", "bb"])])
+    pages = frame_of(spark, PAGES, [(0, "u", "a"), (1, "u", "a"), (2, "u", "bb"), (3, "u", "bb")])
     found = round_trip(spark, pages, tmp_path, min_revisit_bytes=2)
     assert_rows(found.where("record_type = 'revisit'").select("page_id", "refers_to"), [("3", "2")])
 
@@ -77,7 +77,7 @@ def test_each_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     for report in reports:
         _, n_records, is_damaged = sources[report.source.partition("/in/")[2]]
         assert (report.n_records, bool(report.error)) == (n_records, is_damaged)
-        content = Path(report.path).read_bytes()
+        content = Path(report.path.removeprefix("file:")).read_bytes()
         entries = [entry for entry in index if entry.archive == Path(report.path).name]
         members = [gzip.decompress(content[e.offset : e.offset + e.length]) for e in entries]
         assert members == records[:n_records]
