@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ from musterkit.sources.tables import MULTI_LINE_SETTING
 from musterkit.storage import releasing_stages, write_table
 from musterkit.streaming import jobs as streams
 
+Jobs = dict[str, Callable[..., DataFrame]]
+Options = dict[str, dict[str, Any]]
+
 JOB_MODULES = (
     workflows,
     ingest,
@@ -45,15 +49,20 @@ JOB_MODULES = (
     streams,
 )
 
-# A job is a public function of these modules whose first parameter is the session.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in JOB_MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(job).parameters), None) == "spark"
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules whose first parameter is the session."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(job).parameters), None) == "spark"
+    }
+
+
+JOBS = jobs_in(*JOB_MODULES)
 
 
 def _depth(argument: str) -> int | None:
@@ -66,7 +75,7 @@ def _statement(argument: str) -> tuple[str, str]:
 
 
 # The parameters of jobs, and the fields of their settings, that the command line can set.
-OPTIONS: dict[str, dict[str, Any]] = {
+OPTIONS: Options = {
     "output_dir": {"help": "where to write; default: a new folder under spark.checkpoint.dir"},
     "model_dir": {"help": "a saved model to use instead of training one"},
     "deliveries": {"help": "the CSV files or table of lines to merge"},
@@ -99,46 +108,46 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _defaults(parameter: inspect.Parameter) -> dict[str, Any]:
+def _defaults(parameter: inspect.Parameter, options: Options) -> dict[str, Any]:
     if is_dataclass(parameter.default):
         return asdict(parameter.default)
-    return {parameter.name: parameter.default} if parameter.name in OPTIONS else {}
+    return {parameter.name: parameter.default} if parameter.name in options else {}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, options: Options = OPTIONS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="musterkit", description="Run a job on passenger lists.")
+    parser = argparse.ArgumentParser(prog="musterkit", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         doc = inspect.getdoc(job)
         summary = doc.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=doc)
         path, *optional = _parameters(job)
         command.add_argument("path", metavar=path.name.upper(), help="where the input lies")
         for parameter in optional:
-            for option, default in _defaults(parameter).items():
+            for option, default in _defaults(parameter, options).items():
                 flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, default=default, **OPTIONS[option])
+                command.add_argument(flag, default=default, **options[option])
         command.add_argument("--single-line-csv", action="store_true", help=SINGLE_LINE_HELP)
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, options: Options = OPTIONS) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    args = build_parser().parse_args(argv)
-    job, options = JOBS[args.job], {}
+    args = build_parser(jobs, options).parse_args(argv)
+    job, arguments = jobs[args.job], {}
     for parameter in _parameters(job)[1:]:
-        given = {option: getattr(args, option) for option in _defaults(parameter)}
+        given = {option: getattr(args, option) for option in _defaults(parameter, options)}
         if is_dataclass(parameter.default):
             given = {parameter.name: replace(parameter.default, **given)}
-        options |= given
+        arguments |= given
     spark = build_session()
     if args.single_line_csv:
         spark.conf.set(MULTI_LINE_SETTING, "false")
     with releasing_stages(spark):
-        result = job(spark, args.path, **options)
+        result = job(spark, args.path, **arguments)
         if args.save:
             result = write_table(result, args.save)
         result.orderBy(*to_columns(result.columns)).show(args.show, truncate=40)

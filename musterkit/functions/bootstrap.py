@@ -37,4 +37,5 @@ def row_draws(keys: Sequence[str], n_samples: int, seed: int) -> Column:
     cases = (f"WHEN draw < {int((p - 0.5) * 2**64)} THEN {k}" for k, p in enumerate(chances))
     key = ", ".join(map(quoted, keys))
     hashes = ", ".join(f"xxhash64({seed}L, {key}, {sample})" for sample in range(n_samples))
-    return F.expr(f"transform(array({hashes}), draw -> CASE {' '.join(cases)} ELSE {MOST_DRAWS} END)")
+    count = f"CASE {' '.join(cases)} ELSE {MOST_DRAWS} END"
+    return F.expr(f"transform(array({hashes}), draw -> {count})")

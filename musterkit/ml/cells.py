@@ -84,10 +84,11 @@ class Cells:
         n_numbers = len(self._numbers)
         starts = list(accumulate((size - 1 for size in self.shape[n_numbers:]), initial=n_numbers))
         # An unseen category, at place 0, becomes a zero in the first slot of its block.
-        slots = [f"{start} + greatest({place} - 1, 0)" for start, place in zip(starts, self._places)]
+        slots = [f"{at} + greatest({place} - 1, 0)" for at, place in zip(starts, self._places)]
         indices = ", ".join([*map(str, range(n_numbers)), *slots])
         values = ", ".join([*self.columns[:n_numbers], *(f"sign({p})" for p in self._places)])
-        fields = f"'type', 0, 'size', {starts[-1]}, 'indices', array({indices}), 'values', array({values})"
+        fields = f"'type', 0, 'size', {starts[-1]}, "
+        fields += f"'indices', array({indices}), 'values', array({values})"
         # Spark has no function that builds a sparse vector, but it can read one from JSON.
         text = F.expr(f"to_json(named_struct('vector', named_struct({fields})))")
         return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

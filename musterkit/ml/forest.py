@@ -83,7 +83,7 @@ class ForestSettings:
         if self.n_bins < 2:
             raise ValueError(f"n_bins must be at least 2, not {self.n_bins}")
         if not 0 <= self.min_leaf_share < 0.5:
-            raise ValueError(f"min_leaf_share must be from 0 to below 0.5, not {self.min_leaf_share}")
+            raise ValueError(f"min_leaf_share must be 0 to below 0.5, not {self.min_leaf_share}")
 
 
 class ForestModel(Stage, Model):
@@ -257,7 +257,9 @@ def fit_forest_cells(
     return fit_cells(train, limited, settings.n_bins, weight)
 
 
-def grow_forest(cells: Cells, counts: DataFrame, label: str, settings: ForestSettings) -> ForestModel:
+def grow_forest(
+    cells: Cells, counts: DataFrame, label: str, settings: ForestSettings
+) -> ForestModel:
     """The second half: grow the trees on `Cells.count` of the training rows by ``label``."""
     counts = counts.select(to_column(label).alias("label"), *cells.columns, "n")
     cell_hash = F.xxhash64(F.lit(settings.seed), F.col("label").cast("int"), *cells.columns)
@@ -325,7 +327,8 @@ def _joined(
     PySpark has no call for this, so the JVM class is constructed directly.
     """
     package, first = spark._jvm.org.apache.spark.ml.classification, singles[0]
-    trees = spark.sparkContext._gateway.new_array(package.DecisionTreeClassificationModel, len(singles))
+    new_array = spark.sparkContext._gateway.new_array
+    trees = new_array(package.DecisionTreeClassificationModel, len(singles))
     for number, single in enumerate(singles):
         trees[number] = single._java_obj.trees()[0]
     joined = package.RandomForestClassificationModel(first.uid, trees, first.numFeatures, 2)

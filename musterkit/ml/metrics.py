@@ -111,7 +111,8 @@ def probability_quality(
             count_where(to_column(label) == 0, weight).alias("zeros"),
         )
     )
-    terms = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], ["ones", "zeros"]).selectExpr(
+    totals = running_totals(counts.withColumn("_all", F.lit(0)), ["_all"], ["ones", "zeros"])
+    terms = totals.selectExpr(
         f"least(int(floor({bins} * value)), {bins - 1}) AS bin_no",
         "ones",
         "zeros",

@@ -53,7 +53,7 @@ def category_place(category: Column, name: str, known: Sequence[str], unseen: st
 
 
 def _find(category: Column, known: Sequence[str]) -> Column:
-    """The place from 1, or 0. Spark searches arrays and maps linearly, so long lists are bucketed."""
+    """The place from 1, or 0. Spark searches arrays and maps linearly, so long lists are hashed."""
     n_buckets = len(known) // CATEGORIES_PER_BUCKET
     if n_buckets < 2:
         return F.array_position(F.lit(list(known)), category).cast("int")

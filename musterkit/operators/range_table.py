@@ -80,7 +80,8 @@ class RangeTable:
         ends = written.groupBy("_metadata.file_path").agg(F.min(key), F.max(key)).collect()
         name = version.rpartition("/")[2]
         files = [
-            DataFile(low, high, name + unquote(path).rpartition(name)[2]) for path, low, high in ends
+            DataFile(low, high, name + unquote(path).rpartition(name)[2])
+            for path, low, high in ends
         ]
         files += [file for file in self.files if file not in touched]
         small_frame(self.spark, files, FILES_SCHEMA).coalesce(1).write.parquet(f"{version}/files")
@@ -117,5 +118,6 @@ def expired_files(spark: SparkSession, folder: str, keep_versions: int) -> list[
         raise ValueError(f"keep_versions must be at least 1, not {keep_versions}")
     versions = [f"{version}/files" for version in complete_versions(spark, folder)]
     reader = spark.read.schema(FILES_SCHEMA)
-    old, kept = reader.parquet(*versions[:-keep_versions]), reader.parquet(*versions[-keep_versions:])
+    old = reader.parquet(*versions[:-keep_versions])
+    kept = reader.parquet(*versions[-keep_versions:])
     return sorted(f"{folder}/{row.path}" for row in old.subtract(kept).collect())

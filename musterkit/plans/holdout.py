@@ -73,7 +73,8 @@ def export_reload_check(
         for name, kind in rows.dtypes:
             value, has_break = present(rows, name), F.lit(False)
             if kind == "string":
-                value, has_break = F.when(value.isNotNull(), F.xxhash64(value)), value.rlike("[\r\n]")
+                has_break = value.rlike("[\r\n]")
+                value = F.when(value.isNotNull(), F.xxhash64(value))
             fields += [value.alias(name), has_break.alias(f"{name}_has_break")]
         return rows.select(*fields).alias(side)
 

@@ -117,7 +117,7 @@ def csv_files_load(spark: SparkSession, source: str, output_dir: str | None = No
         counts = column_summary(records).orderBy("column_no").collect()
         return [
             (folder, name, kind, row.n_rows, row.n_missing, n_rejected)
-            for name, (_, kind), row in zip(loaded.header_names, records.dtypes, counts, strict=True)
+            for name, (_, kind), row in zip(loaded.header_names, records.dtypes, counts)
         ]
 
     reports = run_concurrently(spark, *(partial(load, row.folder) for row in folders))

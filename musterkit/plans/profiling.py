@@ -142,7 +142,7 @@ def explore(passengers: DataFrame) -> DataFrame:
         groups.select(rows)
         .dropna(subset="item")
         .groupBy("section", "item")
-        .agg(F.sum("count").alias("n"), F.try_divide(F.sum("total"), F.sum("count")).alias("figure"))
+        .agg(F.expr("sum(count) AS n"), F.expr("try_divide(sum(total), sum(count)) AS figure"))
     )
     low, high = groups.agg(F.min("youngest"), F.max("oldest")).first()
     edges = {} if low is None else {"age": equal_width_edges(low, high, DEFAULT_BINS)}

@@ -49,7 +49,10 @@ def _checks(records: DataFrame, side: Column) -> dict[str, int | bool]:
     is_untested = F.col("category").isNotNull() & (F.col("first_side") == "train")
     report = categories.agg(
         *(count_where(of_column[CATEGORICAL_INPUTS[0]], name).alias(name) for name in checks),
-        *((F.count_if(of & is_untested) == 0).alias(f"{name}_covered") for name, of in of_column.items()),
+        *(
+            (F.count_if(is_own & is_untested) == 0).alias(f"{name}_covered")
+            for name, is_own in of_column.items()
+        ),
     )
     return report.first().asDict()
 

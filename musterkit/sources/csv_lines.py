@@ -146,10 +146,11 @@ class CsvLayout:
         return broken.select(*LINE_KEY, "line_text", self._reason().alias("reason"))
 
     def triage(self, lines: DataFrame) -> DataFrame:
-        """`parse` and `rejected` in one pass. Only rejected lines have a reason and keep their text."""
+        """`parse` and `rejected` in one pass. Only rejected lines have a reason and their text."""
         is_rejected = self.is_data_line() & ~F.col("is_record")
         kept = {"reason": self._reason(), "line_text": F.col("line_text")}
-        return self.parse(lines).withColumns({name: F.when(is_rejected, kept[name]) for name in kept})
+        kept = {name: F.when(is_rejected, value) for name, value in kept.items()}
+        return self.parse(lines).withColumns(kept)
 
     def infer_types(self, lines: DataFrame) -> DataFrame:
         """Infer each file's column types from its well-formed lines, ignoring the schema.

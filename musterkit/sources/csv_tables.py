@@ -50,16 +50,17 @@ class LoadedFiles:
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Turn a file, or all files in and below a folder, into a table of files."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(relative_path(spark, path).alias("file_path"), F.col("value").alias("content"))
+    return files.select(relative_path(spark, path), "value").toDF("file_path", "content")
 
 
 def column_names(header: Sequence[str], key: Callable[[str], str] = str) -> list[str]:
-    """Name empty fields by their position, and give repeats the first free suffix ``.1``, ``.2``."""
+    """Name empty fields by position, and give repeats the first free suffix: ``.1``, ``.2``."""
     names = [name or f"Unnamed: {position}" for position, name in enumerate(header)]
     taken, seen = set(map(key, names)), set()
     for position, name in enumerate(names):
         if key(name) in seen:
-            names[position] = next(f"{name}.{n}" for n in count(1) if key(f"{name}.{n}") not in taken)
+            suffixed = (f"{name}.{n}" for n in count(1))
+            names[position] = next(each for each in suffixed if key(each) not in taken)
             taken.add(key(names[position]))
         seen.add(key(name))
     return names
@@ -77,7 +78,7 @@ def load_files(files: DataFrame, max_headers: int = MAX_HEADERS) -> LoadedFiles:
     headers = headers.withColumn("fields", F.transform("fields", unquoted))
     found = collect_bounded(headers, max_headers, f"more than {max_headers} different headers")
     found.sort(key=lambda header: (-header["count"], header.fields))
-    places = {h.header_id: {name: i for i, name in enumerate(column_names(h.fields))} for h in found}
+    places = {each.header_id: dict(zip(column_names(each.fields), count())) for each in found}
     names = list(dict.fromkeys(name for each in places.values() for name in each))
 
     layouts = [(header, [each.get(name, -1) for name in names]) for header, each in places.items()]
@@ -101,11 +102,11 @@ def load_files(files: DataFrame, max_headers: int = MAX_HEADERS) -> LoadedFiles:
 
 def _split(files: DataFrame) -> DataFrame:
     """One row per row of a file, with its raw ``fields``, or else its text and the ``reason``."""
-    content = F.regexp_replace("content", r"\A﻿", "")
+    content = F.regexp_replace("content", r"\A\ufeff", "")
     is_well_quoted = f"{FIELD}(?:,{FIELD})*+"
     header, text = F.get("rows", 0), F.col("row_text")
-    described = files.select("file_path", F.regexp_extract_all(content, F.lit(ROW), 0).alias("rows"))
-    described = described.withColumns(
+    described = files.select("file_path", F.regexp_extract_all(content, F.lit(ROW), 0))
+    described = described.toDF("file_path", "rows").withColumns(
         {
             "header_id": F.md5(header),
             "n_columns": F.when(matches(header, is_well_quoted), F.array_size(raw_fields(header))),

@@ -56,7 +56,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def allows_line_breaks(spark: SparkSession) -> bool:
-    """Whether CSV fields may hold line breaks, which they may unless `MULTI_LINE_SETTING` is off."""
+    """Whether CSV fields may hold line breaks. They may, unless `MULTI_LINE_SETTING` is off."""
     return spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
 
 

@@ -152,6 +152,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as Spark resolves it, for readers and writers other than Spark."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """How deep a folder lies; for a file or a glob, the deepest folder that holds all it names."""
     store, fixed = _file_system(spark, path), re.sub(r"[^/]*[*?[{].*", "", path) or "."
@@ -161,7 +166,8 @@ def folder_depth(spark: SparkSession, path: str) -> int:
 
 def complete_versions(spark: SparkSession, folder: str) -> list[str]:
     """Return the paths of all complete versions under ``folder``, oldest first."""
-    return [path.rpartition("/")[0] for path in matching_paths(spark, f"{folder}/v*/{COMMIT_MARKER}")]
+    markers = matching_paths(spark, f"{folder}/v*/{COMMIT_MARKER}")
+    return [marker.rpartition("/")[0] for marker in markers]
 
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:

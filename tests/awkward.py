@@ -23,7 +23,7 @@ NAMES = [
     "",
     " ",
     "NA",
-    "Osk, Mr. Pim",
+    "Osk,\u00a0Mr. Pim",
     "Quill,\nMrs. Ru\r\nSa\n",
     'Back\\slash\\", Mr. \\',
     "Wide， Mr. Comma",

@@ -41,7 +41,8 @@ def test_statements_come_from_the_command_line(spark, awkward_dir, tmp_path):
 def test_any_csv_file_can_be_scanned(spark, tmp_path):
     (tmp_path / "bags.csv").write_text('Tag no.,Remark\n7,"two\nlines"\n')
     main(["csv_scan", f"{tmp_path}/bags.csv", f"--save={tmp_path}/bags"])
-    assert pd.read_parquet(tmp_path / "bags").to_dict("list") == {"Tag no.": [7], "Remark": ["two\nlines"]}
+    wanted = {"Tag no.": [7], "Remark": ["two\nlines"]}
+    assert pd.read_parquet(tmp_path / "bags").to_dict("list") == wanted
 
 
 def test_model_inputs_come_from_the_command_line(spark, small_dir, tmp_path):

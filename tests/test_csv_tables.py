@@ -39,13 +39,15 @@ def table_by_hand(contents):
     for header, *rows in filter(None, map(rows_by_hand, contents)):
         own = column_names(header or [])
         good = [dict(zip(own, row)) for row in rows if row and len(row) == len(own)]
-        names, records, n_rejected = names | set(own), records + good, n_rejected + len(rows) - len(good)
+        names, records = names | set(own), records + good
+        n_rejected += len(rows) - len(good)
     columns = {}
     for name in names:
         texts = [None if row.get(name, "") in MISSING_TOKENS else row[name] for row in records]
         decimal = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
         kind = float if all(re.fullmatch(decimal, text) for text in texts if text) else str
-        if all(re.fullmatch("[+-]?[0-9]+", text or "") and -(2**63) <= int(text) < 2**63 for text in texts):
+        is_whole = all(re.fullmatch("[+-]?[0-9]+", text or "") for text in texts)
+        if is_whole and all(-(2**63) <= int(text) < 2**63 for text in texts):
             kind = int
         columns[name] = [text and kind(text) for text in texts]
     return columns, n_rejected
@@ -66,7 +68,8 @@ def test_every_short_arrangement_of_quotes_commas_and_line_breaks(spark):
 
 def test_odd_headers_and_a_long_field(spark):
     long = '""x\n' * 100_000
-    contents = ['\ufeff"a",A,,a,NA\r\n1,2,3,4,5', f'`b.c`,a\n"{long}",+06\n', '"a"x\n1\n', "", "d\n"]
+    contents = ['\ufeff"a",A,,a,NA\r\n1,2,3,4,5', f'`b.c`,a\n"{long}",+06\n']
+    contents += ['"a"x\n1\n', "", "d\n"]
     assert_loads_like_by_hand(spark, contents)
 
 

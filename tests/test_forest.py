@@ -80,7 +80,8 @@ def test_few_and_many_rows_both_teach_the_rule(training, unseen_rows, copies):
 @pytest.mark.parametrize("n_rows", [4_000, 400_000])
 def test_the_votes_spread_as_in_a_bootstrap_of_single_rows(spark, n_rows):
     """A leaf's vote is a resampled mean of noisy labels, so it has their standard error."""
-    rows = spark.range(n_rows).selectExpr("id", "id % 4 AS x", "int(id DIV 4 % 10 < 2 + id % 4) AS y")
+    label = "int(id DIV 4 % 10 < 2 + id % 4) AS y"
+    rows = spark.range(n_rows).selectExpr("id", "id % 4 AS x", label)
     model = train_forest(rows, "y", Preparation(numericCols=["x"]))
     votes = tree_votes(model, rows.where("id < 4"), "id").toPandas().groupby("id").tree_probability
     errors = [sqrt(p * (1 - p) / (n_rows / 4)) for p in (0.2, 0.3, 0.4, 0.5)]
@@ -135,7 +136,8 @@ def test_bins_and_the_category_limit_can_be_set(training):
 def test_thousands_of_categories_reach_the_trees_as_sparse_vectors(spark):
     rows = spark.range(6_000).selectExpr("id", "concat('é', least(id, 3000)) AS kind")
     rows = rows.withColumn("label", F.expr("int(id >= 3000)"))
-    model = Forest(ForestSettings(n_trees=1, max_features="all"), categoricalCols=["kind"]).fit(rows)
+    settings = ForestSettings(n_trees=1, max_features="all")
+    model = Forest(settings, categoricalCols=["kind"]).fit(rows)
     asked = frame_of(spark, "id int, kind string", [(0, "é0"), (1, "é3000"), (2, "unseen")])
     vectors = column_of(model.cells.assign(asked), model.cells.vector())
     assert [(v.size, list(v.values)) for v in vectors] == [(3_001, [1]), (3_001, [1]), (3_001, [0])]

@@ -53,7 +53,8 @@ def test_a_small_delivery_rewrites_only_the_ranges_of_its_ids(spark, tmp_path):
 
     def merge(name, delivered):
         (tmp_path / name).write_text("".join(f"{i},1,3,Al,male,,0,0,T,1,,S\n" for i in delivered))
-        merged = ingest.merge_csv_deliveries(spark, str(tmp_path), table_dir, f"{tmp_path}/{name}", 50)
+        file = f"{tmp_path}/{name}"
+        merged = ingest.merge_csv_deliveries(spark, str(tmp_path), table_dir, file, 50)
         return merged, listed_files(spark, latest_version(spark, table_dir))
 
     _, before = merge("first.csv", [])

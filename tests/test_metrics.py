@@ -1,6 +1,12 @@
 import pytest
 
-from musterkit.ml.metrics import MAX_LABELS, accuracy, confusion_by_cutoff, confusion_matrix, probability_quality
+from musterkit.ml.metrics import (
+    MAX_LABELS,
+    accuracy,
+    confusion_by_cutoff,
+    confusion_matrix,
+    probability_quality,
+)
 from tests.helpers import assert_rows, frame_of
 
 

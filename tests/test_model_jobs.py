@@ -176,7 +176,8 @@ def test_the_chances_rank_well_and_come_true(spark, medium_dir, holdout):
     test = holdout.query("side == 'test'")
     assert list(table.bin_no) == list(range(10))
     assert set(table.n_test) == {table.n.sum()} == {len(test)}
-    assert table.n_survived.sum() == test.survived.sum() and table.n[5:].sum() == test.predicted.sum()
+    assert table.n_survived.sum() == test.survived.sum()
+    assert table.n[5:].sum() == test.predicted.sum()
     assert (table.mean_probability - table.n_survived / table.n).abs().max() < 0.1
     assert table.auc.min() > 0.8 and table.brier.max() < 0.19
 
@@ -202,7 +203,9 @@ def test_a_forest_on_chosen_inputs_sees_only_those(spark, medium_dir, holdout):
     assert hit_rate(test) >= guessing_rate(test) + MIN_GAIN and by_class[1] >= by_class[3] + 0.3
 
 
-@pytest.mark.parametrize("choice", [{"label": "deck"}, {"numeric": ["deck"]}, {"categorical": ["deck"]}])
+@pytest.mark.parametrize(
+    "choice", [{"label": "deck"}, {"numeric": ["deck"]}, {"categorical": ["deck"]}]
+)
 def test_an_unknown_chosen_column_is_named(spark, small_dir, choice):
     with pytest.raises(ValueError, match="no such column: deck"):
         evaluation.forest_chosen_inputs(spark, small_dir, **choice)
@@ -211,7 +214,7 @@ def test_an_unknown_chosen_column_is_named(spark, small_dir, choice):
 @pytest.mark.parametrize(("min_share", "n_wrong"), [(0.0001, 0), (0.2, 40)])
 def test_rare_titles_are_pooled_apart_from_missing_ones(spark, tmp_path, min_share, n_wrong):
     people = [("A, Mr. B", 0)] * 300 + [("A, Dr. B", 0)] * 80 + [("A, Sir. B", 1), (None, 1)] * 40
-    same = dict.fromkeys(["age", "fare", "pclass", "sibsp", "parch"], 1) | {"sex": "", "embarked": ""}
+    same = {"age": 1, "fare": 1, "pclass": 1, "sibsp": 1, "parch": 1, "sex": "", "embarked": ""}
     rows = [
         {"passenger_id": i, "full_name": name, "survived": label} | same
         for i, (name, label) in enumerate(people)

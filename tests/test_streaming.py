@@ -17,7 +17,7 @@ from musterkit.sources.tables import MANIFEST, load_manifest_lines, with_usable_
 from musterkit.storage import COMMIT_MARKER, latest_version, publish_version
 from musterkit.streaming import jobs, jobs_sql, runtime
 from musterkit.streaming.runtime import Pace
-from tests.helpers import assert_matches_sql, assert_rows, read_rows, write_rows
+from tests.helpers import assert_matches_sql, assert_rows, executed_plan, read_rows, write_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -149,3 +149,16 @@ def test_the_running_confusion_matrix_is_that_of_the_saved_model(spark, medium_d
     assert_rows(matrix, wanted)
     n_correct = pairs.count((0, 0)) + pairs.count((1, 1))
     assert n_correct - max(labels.count(0), labels.count(1)) >= 0.08 * len(pairs)
+
+
+def test_a_run_keeps_only_its_newest_versions(spark, awkward_dir, tmp_path):
+    feed = Feed(awkward_dir, "passengers", tmp_path)
+    feed.deliver(0, 1, 2)
+    result = feed.run(spark, jobs.stream_survival_by_class, Pace(None, 1, keep_versions=2))
+    assert_matches_sql(result, SURVIVAL_BY_CLASS, awkward_dir)
+    assert len(list((tmp_path / "out" / "survival_by_class").iterdir())) == 2
+
+
+def test_repeats_can_be_dropped_without_a_python_step(spark):
+    firsts = runtime.first_arrivals(spark.range(9).selectExpr("id % 3 AS id"), "id", False)
+    assert firsts.count() == 3 and "Arrow" not in executed_plan(firsts)
