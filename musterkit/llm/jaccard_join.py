@@ -185,7 +185,9 @@ def _sets(texts: DataFrame, width: int, listed_share: Fraction) -> DataFrame:
             )
 
     described = sliced_udf(describe_sets, "set_key binary, n_shingles long, shingles array<long>")
-    return texts.select("doc_id", described(F.col("text")).alias("set")).select("doc_id", "set.*")
+    # Otherwise Spark derives a filter on the set from a later join, and runs it on every text.
+    own_set = described.asNondeterministic()(F.col("text"))
+    return texts.select("doc_id", own_set.alias("set")).select("doc_id", "set.*")
 
 
 def _arrange(
