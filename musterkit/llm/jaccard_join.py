@@ -5,16 +5,14 @@ Spark brings together the documents that could be similar, in cells of bounded s
 
 1. Documents with equal shingle sets are one class, which its smallest id represents.
 2. A set is set aside once it is known to hold too many shingles that no other set has.
-3. The other sets keep only their shared shingles, rarest first. Two similar sets always have one of
-   their first few in common (the prefix principle of Chaudhuri, Ganti and Kaushik, 2006).
-4. Each set lives in one block, and visits the blocks where one of those first shingles occurs. A
-   pair of sets thus meets in at most one cell: that of their two blocks.
+3. The other sets keep only their shared shingles, rarest first.
+4. `jaccard_cells` deals them into cells by the rarest of those.
 
-A large group of near copies fills many blocks, and its cells are spread over the cluster. Shingles
-are compared by 64-bit hashes, and whole sets by 128-bit ones.
+Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones. Counts are pre-aggregated,
+and the tables that are looked up are written first, so that Spark can split a hot key's partition.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,8 +24,8 @@ from pyspark.sql import functions as F
 
 from musterkit.functions.columns import to_column
 from musterkit.llm.components import connected_components
+from musterkit.llm.jaccard_cells import CellJoin
 from musterkit.llm.shares import SHINGLE_WORDS, SIMILARITY, exact_share, least_overlap
-from musterkit.llm.signature_tree import Pairs, join_blocks
 from musterkit.llm.texts import lists_of, offsets_of, sliced_udf, split_words, text_of
 from musterkit.operators.joins import broadcast_if_small
 from musterkit.storage import Scratch, materialize
@@ -35,9 +33,6 @@ from musterkit.storage import Scratch, materialize
 # 2**64 divided by the golden ratio.
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Each set takes up this much of a block besides its shingles, which bounds the sets per block.
-SET_LOAD = 128
-
 # The first count covers this many times the share of shingles that a similar set may lack.
 PROBE_MARGIN = Fraction(3, 2)
 
@@ -60,6 +55,7 @@ def similarity_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
     settings: JoinSettings = JoinSettings(),
+    count_links: bool = False,
 ) -> DataFrame:
     """Return one row per document, with the group of documents that it is linked to.
 
@@ -67,8 +63,9 @@ def similarity_groups(
     Jaccard similarity of their shingle sets is at least the threshold; a tie links.
 
     The columns are ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
-    links), ``class_id`` (the smallest id with the same set), ``n_links`` (the linked documents,
-    copies included) and ``n_rows`` (how often the id occurs).
+    links), ``class_id`` (the smallest id with the same set) and ``n_rows`` (how often the id
+    occurs). ``count_links`` adds ``n_links``, the linked documents with all their copies. Counting
+    has to compare all different texts of a group of near copies, which grouping alone does not.
 
     A text shorter than one shingle is a single shingle. A null or blank text has no shingles and no
     links. Texts of any length are used whole. Ids are integers; rows without one are left out. Rows
@@ -76,28 +73,17 @@ def similarity_groups(
     it. Other columns are ignored, and an empty table gives an empty result.
     """
     with Scratch(docs.sparkSession) as scratch:
-        members, cells = _arrange(docs, id_col, text_col, settings, scratch)
-        links = scratch.table(
-            cells.mapInArrow(
-                lambda batches: _spanning_links(batches, settings.share),
-                "class_id long, root long, n_links long",
-            )
-        )
+        members, join = _arrange(docs, id_col, text_col, settings, scratch)
+        links = scratch.table(join.counted_links()) if count_links else join.spanning_links()
         components = connected_components(links.select("class_id", "root"), scratch)
-        degrees = links.groupBy("class_id").agg(F.sum("n_links").alias("n_links"))
-        linked = scratch.table(
-            degrees.join(components.toDF("class_id", "component_id"), "class_id", "left")
-        )
-        return materialize(
-            members.join(linked, "class_id", "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("component_id", "class_id").alias("component_id"),
-                "class_id",
-                (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
-                "n_rows",
-            )
-        )
+        classes = components.toDF("class_id", "root")
+        columns = [F.coalesce("root", "class_id").alias("component_id"), "class_id", "n_rows"]
+        if count_links:
+            degrees = links.groupBy("class_id").agg(F.sum("n_links").alias("n_others"))
+            classes = scratch.table(degrees.join(classes, "class_id", "left"))
+            columns.append((F.zeroifnull("n_others") + F.col("n_copies") - 1).alias("n_links"))
+        groups = members.join(classes, "class_id", "left")
+        return materialize(groups.select("doc_id", "n_shingles", *columns))
 
 
 def similar_pairs(
@@ -113,12 +99,8 @@ def similar_pairs(
     which suits large groups of near copies better, as it never lists their pairs.
     """
     with Scratch(docs.sparkSession) as scratch:
-        members, cells = _arrange(docs, id_col, text_col, settings, scratch)
-        pairs = cells.mapInArrow(
-            lambda batches: _listed_links(batches, settings.share),
-            "left_id long, right_id long, overlap long, similarity double",
-        )
-        return materialize(pairs), materialize(members.select("doc_id", "class_id"))
+        members, join = _arrange(docs, id_col, text_col, settings, scratch)
+        return materialize(join.pairs()), materialize(members.select("doc_id", "class_id"))
 
 
 def drop_near_duplicates(
@@ -192,8 +174,8 @@ def _sets(texts: DataFrame, width: int, listed_share: Fraction) -> DataFrame:
 
 def _arrange(
     docs: DataFrame, id_col: str, text_col: str, settings: JoinSettings, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The class of each document, and the cells in which classes are to be compared."""
+) -> tuple[DataFrame, CellJoin]:
+    """The class of each document, and the join of the classes that may have a link."""
     share, width = settings.share, settings.shingle_words
     texts = docs.select(
         to_column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")
@@ -213,7 +195,7 @@ def _arrange(
             .join(open_classes, ["doc_id", "set_key"])
         )
         ranked = scratch.table(_ranked_sets(sets, share, early))
-    return members, _cells(ranked, settings, scratch)
+    return members, CellJoin(ranked, share, settings.block_load, scratch)
 
 
 def _classes(probes: DataFrame, scratch: Scratch) -> DataFrame:
@@ -247,7 +229,8 @@ def _not_isolated(members: DataFrame, probes: DataFrame, share: Fraction) -> Dat
     )
     size = F.col("n_shingles")
     may_link = size - F.coalesce("n_own", F.lit(0)) >= least_overlap(size, share)
-    return classes.join(own, "doc_id", "left").where(may_link).select("doc_id", "set_key", "n_copies")
+    remaining = classes.join(own, "doc_id", "left").where(may_link)
+    return remaining.select("doc_id", "set_key", "n_copies")
 
 
 def _ranked_sets(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
@@ -264,89 +247,3 @@ def _ranked_sets(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFram
         .withColumn("n_needed", least_overlap(F.col("n_shingles"), share).cast("int"))
         .where(F.array_size("shared") >= F.col("n_needed"))
     )
-
-
-def _cells(ranked: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataFrame:
-    """One row per block, and per pair of blocks with a common prefix shingle: the sets to join."""
-    n_shared, n_needed = F.array_size("shared"), F.col("n_needed")
-    homes = ranked.select(
-        "doc_id",
-        F.slice("shared", 1, n_shared - n_needed + 1).alias("prefix"),
-        # Near copies mostly agree on the least hash among their commoner shingles.
-        F.array_min(F.slice("shared", -n_needed, n_needed)).alias("home"),
-        (n_shared + SET_LOAD).alias("load"),
-    )
-    n_blocks = F.ceil(F.sum("load") / settings.block_load).alias("n_blocks")
-    crowded = scratch.table(homes.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
-    salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1)))
-    placed = scratch.table(
-        homes.join(crowded, "home", "left").select(
-            "doc_id", F.xxhash64("home", salt).alias("block"), "prefix"
-        )
-    )
-
-    postings = placed.select("doc_id", "block", F.explode("prefix").alias("shingle"))
-    blocks = F.sort_array(F.collect_set("block")).alias("blocks")
-    bridges = scratch.table(postings.groupBy("shingle").agg(blocks).where("array_size(blocks) > 1"))
-    visits = (
-        postings.join(bridges, "shingle")
-        .select("doc_id", "block", "blocks")
-        .union(placed.select("doc_id", "block", F.array("block")))
-        .groupBy("doc_id")
-        .agg(F.min("block").alias("block"), F.flatten(F.collect_set("blocks")).alias("hosts"))
-    )
-    visitor = F.struct("doc_id", "n_shingles", "n_copies", "block", "shared")
-    return (
-        ranked.join(visits, "doc_id")
-        .withColumn("host", F.explode(F.array_distinct("hosts")))
-        .groupBy(F.least("block", "host"), F.greatest("block", "host"))
-        .agg(F.collect_list(visitor).alias("sets"))
-        .where("array_size(sets) > 1")
-        .select("sets")
-    )
-
-
-def _joined_cells(
-    batches: Iterable[pa.RecordBatch], share: Fraction
-) -> Iterator[tuple[pa.StructArray, Pairs]]:
-    for batch in batches:
-        for cell in batch["sets"]:
-            sets, shared = cell.values, cell.values.field("shared")
-            pairs = join_blocks(
-                shared.flatten().to_numpy(),
-                shared.value_lengths().to_numpy(),
-                sets.field("n_shingles").to_numpy(),
-                sets.field("block").to_numpy(),
-                share,
-            )
-            if len(pairs.left):
-                yield sets, pairs
-
-
-def _listed_links(batches: Iterable[pa.RecordBatch], share: Fraction) -> Iterator[pa.RecordBatch]:
-    for sets, (left, right, overlap) in _joined_cells(batches, share):
-        ids, sizes = sets.field("doc_id").to_numpy(), sets.field("n_shingles").to_numpy()
-        yield pa.record_batch(
-            {
-                "left_id": np.minimum(ids[left], ids[right]),
-                "right_id": np.maximum(ids[left], ids[right]),
-                "overlap": overlap,
-                "similarity": overlap / (sizes[left] + sizes[right] - overlap),
-            }
-        )
-
-
-def _spanning_links(batches: Iterable[pa.RecordBatch], share: Fraction) -> Iterator[pa.RecordBatch]:
-    """Sum up each cell's links in one row per set: its root in the cell, and its linked documents."""
-    for sets, (left, right, _) in _joined_cells(batches, share):
-        ids, copies = sets.field("doc_id").to_numpy(), sets.field("n_copies").to_numpy()
-        one, other = np.concatenate([left, right]), np.concatenate([right, left])
-        n_links = np.zeros(len(ids), np.int64)
-        np.add.at(n_links, one, copies[other])
-        roots = ids.copy()
-        while (roots[left] != roots[right]).any():
-            np.minimum.at(roots, one, roots[other])
-        linked = n_links > 0
-        yield pa.record_batch(
-            {"class_id": ids[linked], "root": roots[linked], "n_links": n_links[linked]}
-        )

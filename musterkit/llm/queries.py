@@ -13,7 +13,7 @@ from musterkit.llm.lm_scoring import fit_language_model, score_texts
 from musterkit.llm.pieces import decode_pieces, encode_pieces, read_model
 from musterkit.llm.secret_candidates import RULES
 from musterkit.llm.secret_scan import find_secrets, fit_secret_classifier, label_by_rules
-from musterkit.llm.tables import load_table
+from musterkit.llm.tables import load_table, read_table
 from musterkit.storage import latest_version, materialize, new_folder
 
 N_FOLDS = 5
@@ -27,8 +27,8 @@ def in_fold(fold: int) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document that holds a benchmark item, with the item and how much of it is there."""
-    items = load_table(spark, data_dir, "benchmark")
-    return find_contamination(load_table(spark, data_dir, "documents"), items)
+    items = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_table(spark, data_dir, "documents"), items)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,8 @@ def document_shards(
         *sharding.RecordKeys.of_texts(), F.zeroifnull(F.crc32("text"))
     )
     docs = materialize(described.toDF(*stored, "text_crc32"))
-    keys, folder = sharding.RecordKeys(*map(F.col, stored)), output_dir or new_folder(spark, "slots")
+    keys = sharding.RecordKeys(*map(F.col, stored))
+    folder = output_dir or new_folder(spark, "slot_map")
     if latest_version(spark, folder):
         slot_map = sharding.rebalance(sharding.SlotMap.load(spark, folder), docs, n_shards, keys)
     else:
@@ -159,7 +160,9 @@ def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its group of exact and near copies, and the number of its links."""
-    groups = similarity_groups(load_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, count_links: bool = False
+) -> DataFrame:
+    """Give each document its group of exact and near copies and, if asked, its number of links."""
+    groups = similarity_groups(load_table(spark, data_dir, "documents"), count_links=count_links)
+    return groups.drop("class_id", "n_rows")

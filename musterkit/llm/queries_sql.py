@@ -84,6 +84,8 @@ SELECT doc_id,
 FROM documents d
 """
 
+DOCUMENT_GROUPS = f"SELECT doc_id, n_shingles, component_id FROM ({LINKED_DOCUMENTS})"
+
 ARCHIVED_RECORDS = """
 WITH digests AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS hex,

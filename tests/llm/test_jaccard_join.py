@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from musterkit.llm import signature_tree
 from musterkit.llm.components import connected_components
+from musterkit.llm.jaccard_cells import CellJoin
 from musterkit.llm.jaccard_join import (
     JoinSettings,
     drop_near_duplicates,
@@ -32,7 +33,7 @@ def groups_by_brute_force(texts, width=5, share=Fraction(3, 4)):
             low, high = sorted((component[i], component[j]))
             component = [low if each == high else each for each in component]
     return [
-        (i, len(own), component[i], sets.index(own) if own else i, n_links[i], 1)
+        (i, len(own), component[i], sets.index(own) if own else i, 1, n_links[i])
         for i, own in enumerate(sets)
     ]
 
@@ -65,7 +66,35 @@ def texts():
 )
 def test_groups_and_links_equal_brute_force(spark, texts, settings):
     wanted = groups_by_brute_force(texts, settings.shingle_words, settings.share)
-    assert_rows(similarity_groups(docs_of(spark, texts), settings=settings), wanted)
+    docs = docs_of(spark, texts)
+    assert_rows(similarity_groups(docs, settings=settings, count_links=True), wanted)
+    assert_rows(similarity_groups(docs, settings=settings), [row[:-1] for row in wanted])
+
+
+def test_tangled_groups_with_many_hubs_equal_brute_force(spark):
+    random = Random(5)
+    letters = "abcdefghijklmnopqrst"
+    texts = [" ".join(random.sample(letters, random.randint(5, 14))) for _ in range(900)]
+    groups = similarity_groups(docs_of(spark, texts), settings=JoinSettings(1, block_load=4_000))
+    wanted = groups_by_brute_force(texts, width=1)
+    assert 300 < len({row[2] for row in wanted}) < 850
+    assert_rows(groups, [row[:-1] for row in wanted])
+
+
+def test_the_work_on_a_group_of_near_copies_follows_its_size(spark, monkeypatch):
+    """The group fills some fifty blocks, yet each of its texts is sent to about one cell."""
+    random, n_seats, filled = Random(6), [], CellJoin._filled
+
+    def counting(join, seats):
+        n_seats.append(seats.count())
+        return filled(join, seats)
+
+    monkeypatch.setattr(CellJoin, "_filled", counting)
+    original = prose(random, 150)
+    texts = [original, *(edited(random, original, random.randint(1, 8)) for _ in range(2_000))]
+    groups = similarity_groups(docs_of(spark, texts), settings=JoinSettings(block_load=8_000))
+    assert 1_000 < groups.where("component_id = 0").count() < 1_800
+    assert sum(n_seats) < 1.5 * len(texts)
 
 
 def test_each_pair_of_classes_is_listed_once(spark, texts):

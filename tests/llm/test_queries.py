@@ -4,12 +4,13 @@ import hashlib
 import html
 import re
 import zlib
+from functools import partial
 
 import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from musterkit.llm import queries, queries_sql
+from musterkit.llm import cli, queries, queries_sql
 from musterkit.llm.pieces import read_model
 from tests.helpers import assert_matches_sql, assert_rows, read_rows
 from tests.llm.corpus import ascii_words
@@ -32,7 +33,8 @@ def with_documents(result, data_dir):
         (queries.benchmark_contamination, queries_sql.CONTAINED_ITEMS),
         (queries.archived_pages, queries_sql.ARCHIVED_RECORDS),
         (queries.nearest_embeddings, queries_sql.NEAREST_BY_SIGN_BITS),
-        (queries.near_duplicate_groups, queries_sql.LINKED_DOCUMENTS),
+        (queries.near_duplicate_groups, queries_sql.DOCUMENT_GROUPS),
+        (partial(queries.near_duplicate_groups, count_links=True), queries_sql.LINKED_DOCUMENTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -94,3 +96,9 @@ def test_pieces_are_those_of_the_package(spark, medium_dir):
         digests = sha256(",".join(map(str, ids))), sha256(package.decode(ids))
         wanted.append((doc["doc_id"], len(ids), *digests))
     assert_rows(queries.document_pieces(spark, medium_dir), wanted)
+
+
+def test_the_command_line_runs_a_query(spark, small_dir, tmp_path):
+    assert len(cli.JOBS) == 10
+    cli.main(["nearest_embeddings", small_dir, "--k=2", f"--save={tmp_path}/found"])
+    assert set(pd.read_parquet(tmp_path / "found")["rank"]) == {1, 2}
