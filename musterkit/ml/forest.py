@@ -333,5 +333,5 @@ def _joined(
         trees[number] = single._java_obj.trees()[0]
     joined = package.RandomForestClassificationModel(first.uid, trees, first.numFeatures, 2)
     # Only the probability is used, and each further output would walk the trees again.
-    forest = RandomForestClassificationModel(joined)
+    forest = RandomForestClassificationModel(joined)._set(numTrees=len(singles))
     return forest.setFeaturesCol(VECTOR).setRawPredictionCol("").setPredictionCol("")

@@ -80,11 +80,12 @@ def test_few_and_many_rows_both_teach_the_rule(training, unseen_rows, copies):
 @pytest.mark.parametrize("n_rows", [4_000, 400_000])
 def test_the_votes_spread_as_in_a_bootstrap_of_single_rows(spark, n_rows):
     """A leaf's vote is a resampled mean of noisy labels, so it has their standard error."""
-    label = "int(id DIV 4 % 10 < 2 + id % 4) AS y"
+    # MLlib merges neighbouring leaves that predict the same label, so the majorities alternate.
+    label = "int(id DIV 4 % 10 < array(2, 7, 3, 8)[int(id % 4)]) AS y"
     rows = spark.range(n_rows).selectExpr("id", "id % 4 AS x", label)
     model = train_forest(rows, "y", Preparation(numericCols=["x"]))
     votes = tree_votes(model, rows.where("id < 4"), "id").toPandas().groupby("id").tree_probability
-    errors = [sqrt(p * (1 - p) / (n_rows / 4)) for p in (0.2, 0.3, 0.4, 0.5)]
+    errors = [sqrt(p * (1 - p) / (n_rows / 4)) for p in (0.2, 0.7, 0.3, 0.8)]
     assert (votes.std() / errors).mean() == pytest.approx(1, abs=0.25)
 
 
