@@ -12,13 +12,18 @@ from musterkit.llm.decontamination import drop_contaminated
 from musterkit.llm.jaccard_join import drop_near_duplicates
 from musterkit.llm.language_id import drop_rejected, fit_languages
 from musterkit.llm.pieces import encode_pieces, read_model
-from musterkit.llm.secret_scan import REDACTED, fit_secret_classifier, label_by_rules, redact_secrets
-from musterkit.llm.tables import load_table
+from musterkit.llm.secret_scan import (
+    REDACTED,
+    fit_secret_classifier,
+    label_by_rules,
+    redact_secrets,
+)
+from musterkit.llm.tables import load_table, read_table
 from musterkit.storage import Scratch, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that resemble no language labelled in ``lang``.
+    """Drop the documents without a letter, and those unlike every language labelled in ``lang``.
 
     A document's own label, null or wrong, does not decide whether it stays.
     """
@@ -32,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark`` table."""
-    return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +49,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add, or replace, ``ids`` and ``n_tokens``: each document's pieces, none for a null text."""
-    encoded = encode_pieces(docs, read_model(), output="ids").withColumn("ids", F.col("ids.ids"))
-    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+    encoded, ids = encode_pieces(docs, read_model(), output="ids", fields=["ids"]), F.col("ids.ids")
+    return encoded.withColumns({"ids": ids, "n_tokens": F.array_size(ids).cast("long")})
 
 
 STAGES = [

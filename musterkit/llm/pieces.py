@@ -1,7 +1,7 @@
 """SentencePiece encoding that keeps each piece's place in the original text, and decoding."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from musterkit.llm.piece_model import PieceModel
 from musterkit.llm.texts import lists_of, sliced_udf, text_of
 
 MODEL_FILE = "piece_bpe_32k.model"
+FIELD_TYPES = {"ids": "array<int>", "offsets": "array<int>", "decoded": "string"}
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -26,24 +27,33 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_pieces(
-    docs: DataFrame, model: bytes, text_col: str = "text", output: str = "pieces"
+    docs: DataFrame,
+    model: bytes,
+    text_col: str = "text",
+    output: str = "pieces",
+    fields: Sequence[str] = ("ids", "offsets"),
 ) -> DataFrame:
-    """Add, or replace, the column ``output``: a struct of the arrays ``ids`` and ``offsets``.
+    """Add, or replace, the column ``output``: a struct of the chosen ``fields``.
 
-    The ids are those of the sentencepiece package, without begin and end ids. Piece i comes from
+    ``ids`` are those of the sentencepiece package, without begin and end ids. Piece i comes from
     the UTF-8 bytes ``offsets[i]`` up to ``offsets[i + 1]`` of the text as it was before
-    normalisation. Where one character gives several pieces, the last has its span and the others
-    are empty. A null or empty text has no ids, and a text of any length is encoded whole. Every row
-    is encoded on its own, and all rows stay.
+    normalisation; where one character gives several pieces, the last has its span and the others
+    are empty. ``decoded`` is what `decode_pieces` makes of the ids.
+
+    A null or empty text has no ids, and a text of any length is encoded whole. Every row is encoded
+    on its own, and all rows stay.
     """
 
     def encode(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(model)
         for part in slices:
             ids, offsets = zip(*map(pieces.encode, part.cast(pa.binary()).to_pylist()))
-            yield pa.StructArray.from_arrays([lists_of(ids), lists_of(offsets)], ["ids", "offsets"])
+            made = {"ids": lists_of(ids), "offsets": lists_of(offsets)}
+            if "decoded" in fields:
+                made["decoded"] = pa.array(map(pieces.decode, ids), pa.string())
+            yield pa.StructArray.from_arrays([made[name] for name in fields], list(fields))
 
-    encoder = sliced_udf(encode, "ids array<int>, offsets array<int>")
+    encoder = sliced_udf(encode, ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields))
     return docs.withColumn(output, encoder(text_of(text_col)))
 
 

@@ -10,7 +10,7 @@ from musterkit.llm.html_extraction import extract_main_text
 from musterkit.llm.jaccard_join import similarity_groups
 from musterkit.llm.language_id import fit_languages, identify_languages
 from musterkit.llm.lm_scoring import fit_language_model, score_texts
-from musterkit.llm.pieces import decode_pieces, encode_pieces, read_model
+from musterkit.llm.pieces import encode_pieces, read_model
 from musterkit.llm.secret_candidates import RULES
 from musterkit.llm.secret_scan import find_secrets, fit_secret_classifier, label_by_rules
 from musterkit.llm.tables import load_table, read_table
@@ -150,9 +150,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode each document, and digest both, so that two tokenisers can be compared."""
-    model = read_model(model_path)
-    encoded = encode_pieces(load_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded.select("doc_id", "pieces.*"), model).select(
+    docs, model = load_table(spark, data_dir, "documents"), read_model(model_path)
+    encoded = encode_pieces(docs, model, fields=["ids", "decoded"]).select("doc_id", "pieces.*")
+    return encoded.select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
