@@ -13,7 +13,7 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import ascii_words, docs_of, prose
 
 # So small that a token may be a symbol, merely frequent, or looked up by the join.
-TIGHT = ModelSettings(n_symbols=35, n_classes=5, max_frequent=2_000, epochs=3)
+TIGHT = ModelSettings(n_symbols=35, n_classes=5, max_frequent=8_000, epochs=3)
 
 
 def sentence(random):
