@@ -109,7 +109,7 @@ def fit_cells(
     train: DataFrame, preparation: Preparation, n_bins: int, weight: str | None = None
 ) -> Cells:
     """Fit the preparation, and about ``n_bins`` bins per number, from one summary of the rows."""
-    summary = preparation.summarize(train, weight)
+    summary = preparation.summarize(train, weight).refined(for_bins=True)
     fitted = preparation.fit_summary(summary)
     raw_cuts = summary.filled(fitted.getFills()).quantile_cuts(n_bins)
     cuts = [

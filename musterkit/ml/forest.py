@@ -311,9 +311,6 @@ def _grow_tree(
         seed=int(seed),
         # Enough that MLlib merges none of the bins that it is given.
         maxBins=max(cells.shape) + 1,
-        cacheNodeIds=True,
-        # Lost node ids are cheap to recompute from the checkpointed points.
-        checkpointInterval=-1,
     )
     drawn = points.selectExpr(VECTOR, "label", f"double({weight}) AS weight")
     return single.fit(drawn.where("weight > 0"))

@@ -127,10 +127,9 @@ class Preparation(Stage, Estimator, _OutputParams, HasMaxCategories):
         self._setDefault(numericCols=[], categoricalCols=[], strategy="median")
 
     def summarize(self, frame: DataFrame, weight: str | None = None) -> Summary:
-        """Summarize the input columns of the training rows, as finely as the fills need."""
+        """Summarize the input columns of the training rows."""
         numeric, categorical = map(self.getOrDefault, (self.numericCols, self.categoricalCols))
-        summary = summarize(frame, numeric, categorical, weight, self.getMaxCategories())
-        return summary.refined() if self.getOrDefault(self.strategy) == "median" else summary
+        return summarize(frame, numeric, categorical, weight, self.getMaxCategories())
 
     def fit_summary(self, raw: Summary) -> PreparationModel:
         """Learn the fills from the raw columns, then ranges and categories from the filled ones."""

@@ -124,13 +124,15 @@ class Summary:
         middles = self.refined()._middles()
         return {name: sum(value / len(each) for value in each) for name, each in middles.items()}
 
-    def refined(self) -> Self:
-        """The summary after as many scans as it takes until no bucket hides a median."""
-        hiding = {
-            name: [middle for middle in each if isinstance(middle, Bucket)]
-            for name, each in self._middles().items()
-        }
-        return self._split(hiding).refined() if any(hiding.values()) else self
+    def refined(self, for_bins: bool = False) -> Self:
+        """The summary after as many scans as it takes until no bucket hides a median.
+
+        With ``for_bins``, the first of them also splits the buckets that `quantile_cuts` would.
+        """
+        chosen = self._crowded() if for_bins else {name: [] for name in self.buckets}
+        for name, each in self._middles().items():
+            chosen[name] = sorted({*chosen[name], *(b for b in each if isinstance(b, Bucket))})
+        return self._split(chosen).refined() if any(chosen.values()) else self
 
     def quantile_cuts(self, parts: int) -> dict[str, list[float]]:
         """The cuts between about ``parts`` equally full bins of each numeric column.
@@ -138,11 +140,8 @@ class Summary:
         Each is the midpoint of two neighbouring values. A bucket that fills a part alone gets a
         bin of its own, so there are fewer than ``2 * parts`` cuts.
         """
-        crowded = {}
-        for name, each in self.buckets.items():
-            most = CROWDED_SHARE * self._n_values(name)
-            crowded[name] = [b for b in each if b.n > most and b.low < b.high]
-        return {name: _cuts(each, parts) for name, each in self._split(crowded).buckets.items()}
+        buckets = self._split(self._crowded()).buckets
+        return {name: _cuts(each, parts) for name, each in buckets.items()}
 
     def filled(self, fills: Mapping[str, float | str]) -> Self:
         """The summary of the frame after its missing values are filled. This needs no scan."""
@@ -159,6 +158,13 @@ class Summary:
         columns = {name: filled(self.frame, name, fill) for name, fill in fills.items()}
         return Summary(self.frame.withColumns(columns), self.weight, buckets, categories, Counter())
 
+    def _crowded(self) -> dict[str, list[Bucket]]:
+        most = {name: CROWDED_SHARE * self._n_values(name) for name in self.buckets}
+        return {
+            name: [bucket for bucket in each if bucket.n > most[name] and bucket.low < bucket.high]
+            for name, each in self.buckets.items()
+        }
+
     def _middles(self) -> dict[str, set[float | Bucket]]:
         return {
             name: {_value_at(each, (self._n_values(name) - below) // 2) for below in (1, 0)}

@@ -7,6 +7,7 @@ from musterkit.functions.columns import as_rows
 from musterkit.functions.missing import finite, is_missing, present
 from musterkit.functions.text import format_percent
 from musterkit.operators.binning import equal_width_edges
+from musterkit.operators.frames import small_frame
 from musterkit.operators.profile import (
     DEFAULT_BINS,
     column_summary,
@@ -129,7 +130,6 @@ def explore(passengers: DataFrame) -> DataFrame:
     )
     pclass = F.col("pclass").cast("string")
     entries = [
-        *(("missing", name, gap, None) for name, gap in gaps.items()),
         *((name, F.col(name).cast("string"), "n", None) for name in pieces),
         ("class_count", pclass, "n", None),
         ("class_survival", pclass, "n_labels", F.col("label_sum")),
@@ -144,12 +144,18 @@ def explore(passengers: DataFrame) -> DataFrame:
         .groupBy("section", "item")
         .agg(F.expr("sum(count) AS n"), F.expr("try_divide(sum(total), sum(count)) AS figure"))
     )
-    low, high = groups.agg(F.min("youngest"), F.max("oldest")).first()
+    totals = (F.zeroifnull(F.sum(gap)) for gap in gaps.values())
+    low, high, *n_missing = groups.agg(F.min("youngest"), F.max("oldest"), *totals).first()
+    missing = small_frame(
+        passengers.sparkSession,
+        [("missing", name, n, None) for name, n in zip(gaps, n_missing, strict=True)],
+        "section string, item string, n bigint, figure double",
+    )
     edges = {} if low is None else {"age": equal_width_edges(low, high, DEFAULT_BINS)}
     ages = count_bins(passengers, edges).selectExpr(
         "'age_bin' AS section", "string(bin_no) AS item", "n", "lower_edge AS figure"
     )
-    return counts.unionByName(ages)
+    return missing.unionByName(counts).unionByName(ages)
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:

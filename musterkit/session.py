@@ -11,8 +11,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # MLlib shuffles its split statistics as objects.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Streaming state holds one entry per scored passenger, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
