@@ -12,15 +12,18 @@ from musterkit.functions.missing import is_missing, present
 from musterkit.operators.frames import require_columns
 
 
-def head(frame: DataFrame, order_by: str, n: int = 5) -> DataFrame:
+def head(frame: DataFrame, order_by: str, n: int = 5, subset: DataFrame | None = None) -> DataFrame:
     """The ``n`` rows with the smallest values of a column, nulls first.
 
     A scan of that column alone finds the last value to keep. The filter on it then lets a
-    columnar source skip nearly all of the wide rows.
+    columnar source skip nearly all of the wide rows. If a ``subset`` of the rows is cheaper to
+    scan than the frame, its first values serve as the bound.
     """
     key = to_column(order_by)
-    last = frame.select(key).orderBy(key).limit(n).agg(F.max(key)).first()[0]
-    return frame.where(key.isNull() | (key <= F.lit(last))).orderBy(key).limit(n)
+    firsts = (frame if subset is None else subset).select(key).orderBy(key).limit(n)
+    last, n_found = firsts.agg(F.max(key), F.count("*")).first()
+    near = frame.where(key.isNull() | (key <= F.lit(last))) if n_found == n else frame
+    return near.orderBy(key).limit(n)
 
 
 def select_columns(frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """End-to-end runs, from raw input to an evaluated forest."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,16 +151,22 @@ def explore_export_train(
     sided = labelled_holdout(passengers, settings.seed)
 
     def describe() -> None:
-        head(passengers, KEY).write.parquet(f"{output_dir}/preview")
         explore(passengers).write.partitionBy("section").parquet(f"{output_dir}/exploration")
 
     def train_and_evaluate() -> DataFrame:
         model = train_survival_model(side_rows(sided, "train"), settings)
         scored = model.score(sided).select(KEY, LABEL, "side", "predicted")
         predictions = write_table(scored, f"{output_dir}/predictions")
-        accuracy(predictions, LABEL, by=["side"]).write.parquet(f"{output_dir}/accuracy")
-        matrix = confusion_matrix(side_rows(predictions, "test"), LABEL)
-        matrix.write.parquet(f"{output_dir}/confusion_matrix")
+        tables = {
+            "preview": lambda: head(passengers, KEY, subset=predictions),
+            "accuracy": lambda: accuracy(predictions, LABEL, by=["side"]),
+            "confusion_matrix": lambda: confusion_matrix(side_rows(predictions, "test"), LABEL),
+        }
+
+        def write(name: str) -> None:
+            tables[name]().write.parquet(f"{output_dir}/{name}")
+
+        run_concurrently(spark, *(partial(write, name) for name in tables))
         return predictions
 
     predictions, *_ = run_concurrently(

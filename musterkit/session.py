@@ -24,7 +24,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 20
 
 
 def build_session(

@@ -14,7 +14,7 @@ from musterkit.plans.ingest_sql import CSV_RECORDS, REJECTED_LINES
 from musterkit.plans.scoring import score_new_passengers
 from musterkit.plans.survival_sql import SURVIVAL_BY_CLASS
 from musterkit.sources.tables import MANIFEST, load_manifest_lines, with_usable_label
-from musterkit.storage import COMMIT_MARKER, latest_version, publish_version
+from musterkit.storage import COMMIT_MARKER, Publisher, latest_version
 from musterkit.streaming import jobs, jobs_sql, runtime
 from musterkit.streaming.runtime import Pace
 from tests.helpers import assert_matches_sql, assert_rows, executed_plan, read_rows, write_rows
@@ -86,14 +86,16 @@ def test_loading_resumes_after_a_failed_batch(spark, awkward_dir, tmp_path):
 
 
 def test_a_batch_that_was_published_but_not_committed_counts_once(spark, awkward_dir, tmp_path):
+    publish = Publisher.publish
+
     def publish_then_stop(*arguments):
-        publish_version(*arguments)
+        publish(*arguments)
         raise InterruptedError
 
     feed = Feed(awkward_dir, "passengers", tmp_path)
     feed.deliver(0, 1, 2)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(runtime, "publish_version", publish_then_stop)
+        patch.setattr(Publisher, "publish", publish_then_stop)
         feed.run(spark, jobs.stream_survival_by_class)
     result = feed.run(spark, jobs.stream_survival_by_class)
     assert_matches_sql(result, SURVIVAL_BY_CLASS, awkward_dir)
