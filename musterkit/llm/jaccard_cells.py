@@ -1,12 +1,13 @@
 """Dealing sets into cells of bounded size, so that every similar pair meets in one of them.
 
-The input is a table of *ranked sets*: ``doc_id, n_shingles, n_copies, n_needed`` and ``shared``,
-the shingles that another set has too, rarest first. A *cell* is a row with the ``sets`` of a block
-or of two, which `signature_tree` joins.
+The input is a table of *ranked sets*. Each has ``doc_id, n_shingles, n_copies``, the overlap
+``n_needed`` for any link, the ``usual_overlap`` with the sets around it, and ``shared``: its
+shingles that another set has too, rarest first. A *cell* is a row with the ``sets`` of one block or
+of two, which `signature_tree` joins.
 
 Two similar sets have one of their first few shingles in common (Chaudhuri, Ganti and Kaushik,
-2006). So each set lives in one block and visits the blocks where one of those occurs, and a pair of
-sets meets in at most one cell: that of their two blocks.
+2006). So each set lives in one block, and visits the blocks where one of those occurs and whose
+sizes allow a link. A pair of sets meets in at most one cell: that of their two blocks.
 
 A large group of near copies fills many blocks, which would all visit one another. Where only the
 groups matter, its sets are first joined with their *hub* alone, the most typical set among them.
@@ -29,6 +30,9 @@ from musterkit.storage import Scratch
 # Each set takes up this much of a block besides its shingles, which bounds the sets per block.
 SET_LOAD = 128
 
+# The sets in one block of a core differ in size by less than this factor.
+CORE_SIZE_STEP = 1.05
+
 JoinedCells = Iterator[tuple[pa.StructArray, Pairs]]
 
 
@@ -62,36 +66,41 @@ class CellJoin:
         return self._summed_up(self._cells(postings, sets)).drop("n_links").union(to_hubs.dropna())
 
     def _prefixes(self) -> tuple[DataFrame, DataFrame]:
-        """The ``(doc_id, shingle)`` that can be the first common one of a link, and their sets."""
+        """The postings that can be the first common shingle of a link, and their sets.
+
+        The shingles from a posting on bound the overlap, and so a partner's size: its ``reach``.
+        """
         n_shared, n_needed, size = F.array_size("shared"), F.col("n_needed"), F.col("n_shingles")
+        top, bottom = self.share.as_integer_ratio()
+
+        def reach(overlap: Column) -> Column:
+            return F.call_function("div", overlap.cast("long") * (top + bottom), F.lit(top)) - size
+
         described = self.ranked.withColumns(
             {
+                "n_shared": n_shared,
                 "load": n_shared + SET_LOAD,
-                "merit": F.struct((n_shared / size).alias("shared_part"), "n_copies", "doc_id"),
+                "merit": F.struct(reach(F.round("usual_overlap")), "n_copies", "doc_id"),
                 # Near copies mostly agree on the least hash among their commoner shingles.
                 "home": F.array_min(F.slice("shared", -n_needed, n_needed)),
             }
         )
         prefix = F.posexplode(F.slice("shared", 1, n_shared - n_needed + 1))
-        postings = described.withColumn("n_shared", n_shared).select(
-            "doc_id", size, "load", "merit", "n_shared", prefix.alias("place", "shingle")
-        )
-        hub = F.when(F.sum("load") > self.block_load, F.max("merit")).alias("hub")
+        postings = described.select("*", prefix.alias("place", "shingle"))
         holders = postings.groupBy("shingle").agg(
-            F.count("*").alias("n"), F.min(size).alias("least"), hub
+            F.count("*").alias("n_holders"),
+            F.min(size).alias("smallest"),
+            F.when(F.sum("load") > self.block_load, F.max("merit")).alias("hub"),
         )
-
-        # From its first common shingle on, a set must have enough left for its smallest partner.
-        n_left = (F.col("n_shared") - F.col("place")).cast("long")
-        top, bottom = self.share.as_integer_ratio()
+        left = F.col("n_shared") - F.col("place")
         postings = self.scratch.table(
-            postings.drop("load", "merit")
-            .join(self.scratch.table(holders.where("n > 1")), "shingle")
-            .where(n_left * (top + bottom) >= (size + F.col("least")) * top)
-            .select("doc_id", "shingle", "hub")
+            postings.select("doc_id", "shingle", size, reach(left).alias("reach"))
+            .join(self.scratch.table(holders.where("n_holders > 1")), "shingle")
+            .where("reach >= smallest")
+            .drop("n_holders", "smallest")
         )
         hubs = postings.groupBy("doc_id").agg(F.max("hub")["doc_id"].alias("hub"))
-        sets = described.select("doc_id", "load", "home", F.lit(None).cast("long").alias("core"))
+        sets = described.selectExpr("doc_id", "n_shingles", "load", "home", "bigint(NULL) AS core")
         return postings.drop("hub"), self.scratch.table(sets.join(hubs, "doc_id"))
 
     def _with_blocks(self, sets: DataFrame, home: Column) -> DataFrame:
@@ -111,7 +120,8 @@ class CellJoin:
 
     def _cells(self, postings: DataFrame, sets: DataFrame) -> DataFrame:
         """The cells in which all pairs with a common posting meet, but for those of one core."""
-        home = F.when(F.col("core").isNull(), F.col("home")).otherwise(F.xxhash64("core"))
+        in_core = F.xxhash64("core", F.floor(F.log(CORE_SIZE_STEP, "n_shingles")))
+        home = F.when(F.col("core").isNull(), F.col("home")).otherwise(in_core)
         placed = self.scratch.table(self._with_blocks(sets, home).select("doc_id", "block", "core"))
         postings = self.scratch.table(postings.join(placed, "doc_id"))
 
@@ -125,14 +135,15 @@ class CellJoin:
         )
         ends = self.scratch.table(
             postings.join(self.scratch.table(bridges.where("spans_blocks")), "shingle")
-            .selectExpr("shingle", "block", "(core = largest_core) IS TRUE AS waits")
-            .distinct()
+            .groupBy("shingle", "block", F.expr("(core = largest_core) IS TRUE").alias("waits"))
+            .agg(F.min("n_shingles").alias("smallest"), F.max("reach").alias("reach"))
         )
+        hosts = ends.drop("waits").toDF("shingle", "host", "host_smallest", "host_reach")
         both_ways = "inline(array(struct(block, host), struct(host AS block, block AS host)))"
         meetings = (
             ends.where("NOT waits")
-            .join(ends.selectExpr("shingle", "block AS host"), "shingle")
-            .where("block != host")
+            .join(hosts, "shingle")
+            .where("block != host AND reach >= host_smallest AND host_reach >= smallest")
             .selectExpr("shingle", both_ways)
         )
         visits = postings.join(meetings, ["shingle", "block"]).select("doc_id", "block", "host")

@@ -237,12 +237,19 @@ def _ranked_sets(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFram
     """The shingles that each set shares with another, rarest first, if they suffice for a link."""
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counts = scratch.table(postings.groupBy("shingle").count().where("count > 1"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    # Among near copies, the median count is the size of the group, and a shingle's count over that
+    # is the chance that another member holds it.
+    median = F.get("entries", (F.array_size("entries") / 2).cast("int"))["count"]
+    capped = F.transform("entries.count", lambda count: F.least(count / F.col("median"), F.lit(1)))
     return (
         postings.join(counts, "shingle")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(by_rarity.alias("shared"))
+        .agg(by_rarity.alias("entries"))
+        .withColumn("median", median)
+        .withColumn("usual_overlap", F.aggregate(capped, F.lit(0.0), lambda a, b: a + b))
+        .select("doc_id", "usual_overlap", F.col("entries.shingle").alias("shared"))
         .join(sets.select("doc_id", "n_shingles", "n_copies"), "doc_id")
         .withColumn("n_needed", least_overlap(F.col("n_shingles"), share).cast("int"))
         .where(F.array_size("shared") >= F.col("n_needed"))

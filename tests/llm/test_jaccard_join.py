@@ -48,6 +48,7 @@ def texts():
     texts = [
         *chain,
         *[common] * 20,
+        *(" ".join(common.split()[:n_words]) for n_words in range(40, 80, 3)),
         *(edited(random, common, random.randint(1, 4)) for _ in range(80)),
         *(f"{passage} {prose(random, random.randint(1, 60))}" for _ in range(60)),
         *(prose(random, random.randint(1, 40)) for _ in range(40)),
@@ -92,6 +93,8 @@ def test_the_work_on_a_group_of_near_copies_follows_its_size(spark, monkeypatch)
     monkeypatch.setattr(CellJoin, "_filled", counting)
     original = prose(random, 150)
     texts = [original, *(edited(random, original, random.randint(1, 8)) for _ in range(2_000))]
+    # Excerpts consist of the group's commonest shingles alone, but would make useless hubs.
+    texts += [" ".join(original.split()[start : start + 60]) for start in (0, 45, 90)]
     groups = similarity_groups(docs_of(spark, texts), settings=JoinSettings(block_load=8_000))
     assert 1_000 < groups.where("component_id = 0").count() < 1_800
     assert sum(n_seats) < 1.5 * len(texts)
