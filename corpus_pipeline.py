@@ -19,6 +19,7 @@ from musterkit.llm.secret_scan import (
     redact_secrets,
 )
 from musterkit.llm.tables import load_table, read_table
+from musterkit.llm.texts import use_small_batches
 from musterkit.storage import Scratch, materialize
 
 
@@ -27,11 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document's own label, null or wrong, does not decide whether it stays.
     """
+    use_small_batches(spark)
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of exact and near copies, and one of its repeated rows."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of every secret, and correct ``n_chars``. All documents stay."""
+    use_small_batches(spark)
     redacted = redact_secrets(docs, fit_secret_classifier(label_by_rules(docs)))
     new_length = F.when(F.col("text").contains(REDACTED), F.length("text"))
     return redacted.withColumn("n_chars", new_length.otherwise(F.col("n_chars")))
@@ -49,6 +53,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add, or replace, ``ids`` and ``n_tokens``: each document's pieces, none for a null text."""
+    use_small_batches(spark)
     encoded, ids = encode_pieces(docs, read_model(), output="ids", fields=["ids"]), F.col("ids.ids")
     return encoded.withColumns({"ids": ids, "n_tokens": F.array_size(ids).cast("long")})
 

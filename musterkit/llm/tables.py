@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterkit.llm.texts import use_small_batches
 from musterkit.operators.frames import spread
 from musterkit.sources.tables import table_path
 
@@ -13,4 +14,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` ahead of heavy work in Python: a small table is dealt out to all cores."""
+    use_small_batches(spark)
     return spread(read_table(spark, data_dir, name))

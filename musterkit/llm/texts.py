@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from musterkit.functions.columns import ColumnOrName, to_column
@@ -15,6 +15,17 @@ from musterkit.functions.columns import ColumnOrName, to_column
 # Working arrays are many times the size of their text, so a task takes this much at a time.
 SLICE_BYTES = 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session send rows to Python a few slices at a time, unless its user chose a size.
+
+    Spark's usual batch of 64 MB is held several times outside the heap, in the JVM and in Python.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
 
 def text_of(column: ColumnOrName) -> Column:
     """A column as text that is never null: null is empty, and invalid UTF-8 becomes U+FFFD."""

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows that go to a few folders at once are written as they come, without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state holds one entry per scored passenger, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
