@@ -111,7 +111,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each of the `similarity_groups`, with all columns.
 
-    Of rows that repeat an id, one stays. Rows without an id, or without words, all stay.
+    Of rows that repeat an id, one with the text that was compared stays, the same one in any order
+    of the rows. Rows without an id, or without words, all stay.
     """
     groups = similarity_groups(docs, id_col, text_col, settings)
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
@@ -123,7 +124,8 @@ def drop_near_duplicates(
 
     kept = matching(~is_first | is_repeated, "anti")
     if not groups.where(is_first & is_repeated).isEmpty():
-        kept = kept.union(matching(is_first & is_repeated, "semi").dropDuplicates(["doc_id"]))
+        repeats = matching(is_first & is_repeated, "semi").select("row.*")
+        kept = kept.union(_compared_rows(repeats, id_col, text_col, settings.shingle_words))
     return kept.select("row.*")
 
 
@@ -150,8 +152,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _sets(texts: DataFrame, width: int, listed_share: Fraction) -> DataFrame:
-    """Each text's set key and size, and its shingles from the given share of all hash values."""
+def _set_of(text: Column, width: int, listed_share: Fraction) -> Column:
+    """A text's set key and size, and its shingles from the given share of all hash values."""
     ceiling = int(min(listed_share, 1) * (2**64 - 1)) - 2**63
 
     def describe_sets(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -168,8 +170,23 @@ def _sets(texts: DataFrame, width: int, listed_share: Fraction) -> DataFrame:
 
     described = sliced_udf(describe_sets, "set_key binary, n_shingles long, shingles array<long>")
     # Otherwise Spark derives a filter on the set from a later join, and runs it on every text.
-    own_set = described.asNondeterministic()(F.col("text"))
-    return texts.select("doc_id", own_set.alias("set")).select("doc_id", "set.*")
+    return described.asNondeterministic()(text).alias("set")
+
+
+def _sets(texts: DataFrame, width: int, listed_share: Fraction) -> DataFrame:
+    own_set = _set_of(F.col("text"), width, listed_share)
+    return texts.select("doc_id", own_set).select("doc_id", "set.*")
+
+
+def _compared_rows(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """One ``(doc_id, row)`` per id, with the least set key: the one that `_classes` goes by."""
+    rows = docs.select(
+        to_column(id_col).cast("long").alias("doc_id"),
+        F.struct("*").alias("row"),
+        _set_of(text_of(text_col), width, Fraction(0)),
+    )
+    order = F.struct("set.set_key", F.xxhash64(F.col("row").cast("string")))
+    return rows.groupBy("doc_id").agg(F.min_by("row", order).alias("row"))
 
 
 def _arrange(

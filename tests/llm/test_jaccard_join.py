@@ -126,6 +126,17 @@ def test_an_id_with_two_texts_is_one_document(spark):
     assert_rows(groups, [(1, 1, 1, 1, 0, 2)])
 
 
+def test_of_an_id_with_two_texts_the_compared_one_stays(spark):
+    """Keeping the other text would leave a copy of document 0, whatever the order of the rows."""
+    rows = [(0, "copied"), *((i, text) for i in range(1, 30) for text in ("copied", f"own {i}"))]
+    kept, kept_in_reverse = (
+        sorted(drop_near_duplicates(docs_of(spark, ordered)).collect())
+        for ordered in ([*rows, (30, "x"), (30, "X")], [(30, "X"), (30, "x"), *rows[::-1]])
+    )
+    assert [row.doc_id for row in kept if row.text == "copied"] == [0]
+    assert len(kept) > 2 and kept == kept_in_reverse
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(docs_of(spark, [])).collect() == []
 
