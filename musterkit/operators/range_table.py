@@ -6,6 +6,7 @@ that the version changed lie in its own ``data`` folder; the others belong to ea
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
@@ -17,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from musterkit.functions.columns import to_column
 from musterkit.operators.frames import small_frame
+from musterkit.session import changed_setting
 from musterkit.storage import complete_versions
 
 ROWS_PER_FILE = 4_000_000
 FILES_SCHEMA = "low bigint, high bigint, path string"
+CONCURRENT_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class DataFile(NamedTuple):
@@ -67,15 +70,16 @@ class RangeTable:
             numbers = keys.select(self._range_number()).distinct().collect()
             touched = {self.files[number] for (number,) in numbers}
         key, data = to_column(self.key), f"{version}/data"
-        (
+        rows = (
             change(self._read(touched))
             .repartitionByRange(key)
             .withColumn("_range", self._range_number())
             .sortWithinPartitions("_range", key)
-            .write.option("maxRecordsPerFile", rows_per_file)
-            .partitionBy("_range")
-            .parquet(data)
         )
+        # Concurrent writers fall back to a sort by range alone, which mixes the keys if it spills.
+        with changed_setting(self.spark, CONCURRENT_WRITERS_SETTING, "0"):
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.partitionBy("_range").parquet(data)
         written = self.spark.read.schema(self.schema).parquet(data)
         ends = written.groupBy("_metadata.file_path").agg(F.min(key), F.max(key)).collect()
         name = version.rpartition("/")[2]
@@ -84,6 +88,8 @@ class RangeTable:
             for path, low, high in ends
         ]
         files += [file for file in self.files if file not in touched]
+        if any(one.high >= following.low for one, following in pairwise(sorted(files))):
+            raise ValueError(f"the files of {version} overlap in {self.key}")
         small_frame(self.spark, files, FILES_SCHEMA).coalesce(1).write.parquet(f"{version}/files")
 
     def _read(self, files) -> DataFrame:

@@ -3,13 +3,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from musterkit.operators.range_table import expired_files, listed_files
+from musterkit.operators.range_table import RangeTable, expired_files, listed_files
 from musterkit.plans import ingest
 from musterkit.plans.ingest import merge_deliveries
 from musterkit.plans.ingest_sql import MERGED_PASSENGERS, REJECTED_LINES
 from musterkit.sources.tables import load_manifest_lines, load_passengers
 from musterkit.storage import latest_version
-from tests.helpers import assert_matches_sql, assert_rows, column_of, write_rows
+from tests.helpers import assert_matches_sql, assert_rows, column_of, setting, write_rows
 
 
 @pytest.fixture
@@ -70,3 +70,31 @@ def test_a_small_delivery_rewrites_only_the_ranges_of_its_ids(spark, tmp_path):
     assert set(expired) == {f"{table_dir}/{file.path}" for file in replaced}
     assert all(Path(path).is_file() for path in expired)
     assert merge("third.csv", [])[1] == after
+
+
+@pytest.fixture
+def spilling_sorts(spark):
+    """Make every sort spill after a few rows, as one of a large table does."""
+    name = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    settings.set(name, "30")
+    yield
+    settings.remove(name)
+
+
+def test_split_ranges_do_not_overlap_when_the_write_spills(spark, tmp_path, spilling_sorts):
+    table = RangeTable(spark, str(tmp_path), spark.range(0).schema, "id")
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        for first in (0, 1):
+            added, version = spark.range(first, 1_000, 2), f"{tmp_path}/version{first}"
+            table.rewrite(added, added.union, version, rows_per_file=50)
+            table = table.at_version(version)
+    assert all(one.high < following.low for one, following in zip(table.files, table.files[1:]))
+    assert sorted(column_of(table.read(), "id")) == list(range(1_000))
+
+
+def test_a_key_in_two_files_is_refused(spark, tmp_path):
+    twice = spark.range(1).union(spark.range(1))
+    table = RangeTable(spark, str(tmp_path), twice.schema, "id")
+    with pytest.raises(ValueError, match="overlap in id"):
+        table.rewrite(twice, twice.union, f"{tmp_path}/version", rows_per_file=1)
