@@ -11,7 +11,7 @@ from musterkit.llm.jaccard_join import similarity_groups
 from musterkit.llm.language_id import fit_languages, identify_languages
 from musterkit.llm.lm_scoring import fit_language_model, score_texts
 from musterkit.llm.pieces import encode_pieces, read_model
-from musterkit.llm.secret_candidates import RULES
+from musterkit.llm.secret_candidates import KINDS, RULES
 from musterkit.llm.secret_scan import find_secrets, fit_secret_classifier, label_by_rules
 from musterkit.llm.tables import load_table, read_table
 from musterkit.storage import latest_version, materialize, new_folder
@@ -62,7 +62,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say where each document holds secrets, without repeating them.
 
-    ``spans`` lists all as ``kind:start:end``. Those that rules find are also counted by kind and
+    ``spans`` lists all as ``kind:start:end``, by start and kind. The span of a rule is its whole
+    match, so an assignment includes its name. Those that rules find are also counted by kind and
     digested, so that two scans can be compared whatever their networks learned.
     """
     docs = load_table(spark, data_dir, "documents")
@@ -70,9 +71,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(*RULES), secret["match_start"]).otherwise(secret["start"])
+        rank, end = F.array_position(F.lit(list(KINDS)), kind), secret["end"]
+        return F.struct(start, rank, F.concat_ws(":", kind, start, end).alias("text"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     return find_secrets(docs, fit_secret_classifier(label_by_rules(docs))).select(
         "doc_id",

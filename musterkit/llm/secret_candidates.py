@@ -45,7 +45,10 @@ WORTH_SEARCHING = r"[0-9:=]|[a-z][A-Z]|AKIA|[a-f]{24}|(?i:bearer)"
 
 
 class Candidate(NamedTuple):
-    """A span in code points, end exclusive, with its text and the text around it."""
+    """A span in code points, end exclusive, with its text and the text around it.
+
+    ``match_start`` is where the whole match begins: for an assigned value, at its name.
+    """
 
     kind: str
     start: int
@@ -53,6 +56,7 @@ class Candidate(NamedTuple):
     before: str
     value: str
     after: str
+    match_start: int = 0
 
 
 def find_candidates(text: str) -> list[Candidate]:
@@ -61,16 +65,16 @@ def find_candidates(text: str) -> list[Candidate]:
     A mere suspicion is left out if it lies within a candidate that comes before it in that order.
     """
     spans = sorted(
-        (match.start(group), rank, match.end(group))
+        (match.start(group), rank, match.end(group), match.start())
         for rank, (kind, (pattern, group, least)) in enumerate((RULES | SUSPICIONS).items())
         for match in pattern.finditer(text)
         if len(match[group]) >= least and (kind != "token" or NOT_A_WORD.search(match[0]))
     )
     candidates, covered = [], 0
-    for start, rank, end in spans:
+    for start, rank, end, match_start in spans:
         if rank < len(RULES) or end > covered:
             before = text[max(0, start - CONTEXT_CHARS) : start]
-            after = text[end : end + CONTEXT_CHARS]
-            candidates.append(Candidate(KINDS[rank], start, end, before, text[start:end], after))
+            value, after = text[start:end], text[end : end + CONTEXT_CHARS]
+            candidates.append(Candidate(KINDS[rank], start, end, before, value, after, match_start))
             covered = max(covered, end)
     return candidates

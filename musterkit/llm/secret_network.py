@@ -101,7 +101,7 @@ def platt_scaling(logits: np.ndarray, is_secret: np.ndarray) -> tuple[float, flo
 def to_frames(candidates: Sequence[Candidate]) -> tuple[np.ndarray, np.ndarray]:
     """Frames that cover every character of the candidates, and the candidate of each."""
     frames, owners = [], []
-    for owner, (_, _, _, before, value, after) in enumerate(candidates):
+    for owner, (_, _, _, before, value, after, _) in enumerate(candidates):
         last = max(0, len(value) - VALUE_CHARS)
         for start in (*range(0, last, VALUE_CHARS), last):
             frames += [

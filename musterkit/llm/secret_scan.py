@@ -49,7 +49,10 @@ def label_by_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Returns ``(kind, before, value, after, is_secret)``. Parts of e-mail addresses are harmless.
     """
-    schema = "array<struct<kind:string,start:int,end:int,before:string,value:string,after:string>>"
+    schema = (
+        "array<struct<kind:string,start:int,end:int,"
+        "before:string,value:string,after:string,match_start:int>>"
+    )
     candidates = docs.select(F.inline(sliced_udf(_list_candidates, schema)(text_of(text_col))))
     in_address = F.col("before").endswith("@") | F.col("after").startswith("@")
     is_harmless = (F.col("kind") == "token") & (F.col("value").rlike(PLAINLY_HARMLESS) | in_address)
@@ -94,19 +97,20 @@ def find_secrets(
 ) -> DataFrame:
     """Add, or replace, the column ``output``: the secrets of each whole text, by start and kind.
 
-    A secret is ``(kind, start, end, probability)``, in code points with the end exclusive. The
-    network scores every candidate. Those of a rule always stay, and the others if they reach their
-    kind's threshold; a tie stays. A null or empty text has none. Every row is scanned on its own,
-    and all rows stay.
+    A secret is ``(kind, start, end, probability, match_start)``, in code points with the end
+    exclusive. The secret value begins at ``start``, and the whole match, with a name such as
+    ``password =``, at ``match_start``. The network scores every candidate. Those of a rule always
+    stay, and the others if they reach their kind's threshold; a tie stays. A null or empty text has
+    none. Every row is scanned on its own, and all rows stay.
     """
 
     def list_secrets(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         span = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
-        kind = pa.list_(pa.struct(span | {"probability": pa.float64()}))
+        kind = pa.list_(pa.struct(span | {"probability": pa.float64(), "match_start": pa.int32()}))
         for part in slices:
             yield pa.array(_secrets(part, classifier), kind)
 
-    schema = "array<struct<kind:string,start:int,end:int,probability:double>>"
+    schema = "array<struct<kind:string,start:int,end:int,probability:double,match_start:int>>"
     return docs.withColumn(output, sliced_udf(list_secrets, schema)(text_of(text_col)))
 
 
@@ -138,7 +142,7 @@ def _candidates(texts: pa.Array) -> list[list[Candidate]]:
 
 
 def _list_candidates(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]
+    types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32()]
     kind = pa.list_(pa.struct(zip(Candidate._fields, types, strict=True)))
     for part in slices:
         yield pa.array(_candidates(part), kind)
@@ -149,7 +153,7 @@ def _secrets(texts: pa.Array, classifier: SecretClassifier) -> list[list[tuple]]
     chances = iter(classifier.probabilities([one for own in candidates for one in own]).tolist())
     return [
         [
-            (one.kind, one.start, one.end, chance)
+            (one.kind, one.start, one.end, chance, one.match_start)
             for one, chance in zip(own, chances)
             if one.kind in RULES or chance >= classifier.thresholds[one.kind]
         ]
@@ -159,7 +163,7 @@ def _secrets(texts: pa.Array, classifier: SecretClassifier) -> list[list[tuple]]
 
 def _redacted(text: str, secrets: list[tuple], mark: str) -> str:
     pieces, done = [], 0
-    for _, start, end, _ in secrets:
+    for _, start, end, *_ in secrets:
         if start >= done:
             pieces += [text[done:start], mark]
         done = max(done, end)

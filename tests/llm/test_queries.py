@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from musterkit.llm import cli, queries, queries_sql
 from musterkit.llm.pieces import read_model
 from tests.helpers import assert_matches_sql, assert_rows, read_rows
-from tests.llm.corpus import ascii_words
+from tests.llm.corpus import ascii_words, docs_of
 
 
 def sha256(text):
@@ -62,11 +62,29 @@ def test_every_assigned_token_is_found_and_nothing_else(spark, medium_dir):
     table = with_documents(queries.document_secrets(spark, medium_dir), medium_dir)
     assert table.n_assign.sum() > 0
     for row in table.itertuples():
-        spans = [match.span(1) for match in re.finditer(r'(?i)token = "(\w+)"', row.text)]
+        spans = [match.span(1) for match in re.finditer(r'(?i)(token = "\w+)"', row.text)]
         assert re.findall(r"assign:\d+:\d+", row.spans) == [f"assign:{a}:{b}" for a, b in spans]
         assert (row.n_assign, row.base_sha256) == (len(spans), sha256(row.spans))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    digits, access = "0123456789abcdef01234567", "AKIA" + "B" * 16
+    cases = [
+        (f'😀 Token = "{digits}"', 1, 0, 1, "assign:2:35,hex:11:35"),
+        (f"'API_KEY':'{access}' apikey=abcde", 1, 1, 0, "assign:1:31,access:11:31"),
+        (f"{digits}apikey: abcdef", 1, 0, 1, "hex:0:25,assign:24:38"),
+        (f"passwd=x{digits} secret:abcdef", 2, 0, 1, "assign:0:32,hex:8:32,assign:33:46"),
+        ("token: token: abcdefgh", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    docs_of(spark, [case[0] for case in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    for row, (_, *counts, spans) in zip(rows, cases, strict=True):
+        assert row[1:5] == (*counts, sha256(spans))
+        assert ",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans)) == spans
+
+
 def test_the_main_text_is_that_of_the_article_element(spark, medium_dir):
     wanted = []
     for page in read_rows(medium_dir, "pages"):
