@@ -1,7 +1,6 @@
 """Finding and redacting secrets: certain ones by rule, the others by a convolutional network."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,9 @@ from musterkit.llm.secret_candidates import (
     Candidate,
     find_candidates,
 )
-from musterkit.llm.secret_examples import draw_findings
-from musterkit.llm.secret_network import VALUE_CHARS, SecretClassifier, fit_classifier
+from musterkit.llm.secret_network import SecretClassifier
+from musterkit.llm.secret_training import ScanSettings, fit_on_table
 from musterkit.llm.texts import sliced_udf, text_of
-from musterkit.storage import Scratch
 
 REDACTED = "[SECRET]"
 
@@ -28,22 +26,6 @@ REDACTED = "[SECRET]"
 PLAINLY_HARMLESS = r"^([0-9./-]+|\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|.*\.[a-z]{2,4})$"
 
 
-@dataclass(frozen=True)
-class ScanSettings:
-    """How the classifier is trained.
-
-    It learns from at most ``max_findings`` of the given findings, half of them secrets, and from
-    ``n_drawn`` that are drawn from well-known formats. Its thresholds keep at least ``recall`` of
-    the secrets that were held back from training.
-    """
-
-    max_findings: int = 2_000
-    n_drawn: int = 10_000
-    recall: float = 0.99
-    epochs: int = 4
-    seed: int = 42
-
-
 def label_by_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Label the candidates that rules can decide, for when nobody has reviewed any.
 
@@ -65,31 +47,20 @@ def label_by_rules(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def fit_secret_classifier(
     findings: DataFrame, settings: ScanSettings = ScanSettings()
 ) -> SecretClassifier:
-    """Train on a bounded sample of findings with the columns of `label_by_rules`.
+    """Fit on all findings of a table with the columns of `label_by_rules`, with their whole values.
 
-    Each sampled finding gives one training frame. Repeated findings count once, and those without
-    a label or a value not at all. With an empty table, only the drawn findings are learned from.
+    Three in four train the network, and the others calibrate it and set its thresholds. Repeated
+    findings count once, and those without a label or a value not at all. With an empty table, only
+    the drawn findings are learned from.
     """
     usable = findings.where(F.col("is_secret").isNotNull() & (F.length("value") > 0)).select(
         "kind",
         F.right(text_of("before"), F.lit(CONTEXT_CHARS)).alias("before"),
-        F.right(text_of("value"), F.lit(VALUE_CHARS)).alias("value"),
+        text_of("value").alias("value"),
         F.left(text_of("after"), F.lit(CONTEXT_CHARS)).alias("after"),
         F.col("is_secret").cast("boolean"),
     )
-    draw, quota = F.xxhash64(*usable.columns, F.lit(settings.seed)), settings.max_findings // 2
-    sample = []
-    with Scratch(findings.sparkSession) as scratch:
-        distinct = scratch.table(usable.distinct())
-        for label, n_rows in sorted(distinct.groupBy("is_secret").count().collect()):
-            # Thinning first keeps the tasks from each handing in a full quota.
-            thinned = distinct.where(draw / 2.0**64 + 0.5 <= 2 * quota / n_rows)
-            rows = thinned.where(F.col("is_secret") == label).orderBy(draw).limit(quota).collect()
-            sample += [(Candidate(r.kind, 0, 0, r.before, r.value, r.after), label) for r in rows]
-
-    prose = [candidate.after.lstrip("\"' ") for candidate, _ in sample]
-    drawn = draw_findings(settings.n_drawn, prose, settings.seed)
-    return fit_classifier(sample + drawn, settings.recall, settings.epochs, settings.seed)
+    return fit_on_table(usable.distinct(), settings)
 
 
 def find_secrets(
