@@ -122,8 +122,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_an_id_with_two_texts_is_one_document(spark):
-    groups = similarity_groups(docs_of(spark, [(1, "a"), (1, "b"), (None, "a")]))
-    assert_rows(groups, [(1, 1, 1, 1, 0, 2)])
+    docs = docs_of(spark, [(1, "a"), (1, "b"), (None, "a")])
+    assert_rows(similarity_groups(docs), [(1, 1, 1, 1, 2)])
+    assert_rows(similarity_groups(docs, count_links=True), [(1, 1, 1, 1, 2, 0)])
 
 
 def test_of_an_id_with_two_texts_the_compared_one_stays(spark):
