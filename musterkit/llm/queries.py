document_languages: score each document once

Symptom: document_languages took 508 CPU seconds per GB on 0.51 GB, nine tenths of it in Python.
Evidence: Labelled texts were scored to set the rejection distances (79 task seconds), then scored again against the same centroids for the result (103).
Fix: Given id_col, fit_languages keeps its scores in a table without the text and judges them from there; only held-out and unlabelled rows go through identify_languages.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 504 -> 367 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.47 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2755 -> 1572 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 24.34 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 306 -> 227 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -50,7 +50,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of each document, learning from the labels of four fifths of them."""
     docs, held_out = load_table(spark, data_dir, "documents"), in_fold(0)
-    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+    profiles = fit_languages(docs.where(~held_out), id_col="doc_id")
+    unseen = identify_languages(docs.where(held_out | F.col("lang").isNull()), profiles)
+    identified = unseen.select("doc_id", "language").unionByName(profiles.identified)
+    return identified.select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("language.lang").alias("lang_pred"),

@@ -1,9 +1,11 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from musterkit.llm import language_id
 from musterkit.llm.language_id import (
     LanguageSettings,
     drop_rejected,
@@ -11,6 +13,8 @@ from musterkit.llm.language_id import (
     identify_languages,
     ngram_counts,
 )
+from musterkit.llm.queries import document_languages, in_fold
+from musterkit.llm.texts import sliced_udf
 from tests.helpers import assert_rows, frame_of
 from tests.llm.corpus import SYLLABLES, docs_of, prose
 
@@ -80,6 +84,48 @@ def test_empty_tables(spark, profiles):
     assert tuple(identified(spark, untaught, ["kalo"])[0]) == ("und", 0.0, False)
 
 
+def written_documents(spark, folder, rows):
+    docs = frame_of(spark, "doc_id long, lang string, text string", rows)
+    docs.write.parquet(str(folder / "documents.parquet"))
+    return docs
+
+
+def odd_documents():
+    """Made-up prose, with ids, labels and texts that are null, empty or repeated."""
+    random = Random(10)
+    rows = [(i, lang, prose(random, 20, lang)) for i, lang in enumerate(list(SYLLABLES) * 50)]
+    for doc_id in (None, *range(10)):
+        for text in (None, "", "12 !", rows[0][2]):
+            rows += [(doc_id, "aa", text), (doc_id, None, text)]
+    return [*rows, *rows[:20], (200, None, "the quick brown fox jumps over the lazy dog")]
+
+
+@pytest.mark.parametrize("rows", [odd_documents(), [(1, None, "kalo")], [(1, "aa", None)], []])
+def test_scores_kept_from_fitting_equal_fresh_ones(spark, tmp_path, rows):
+    docs = written_documents(spark, tmp_path, rows)
+    fresh = identify_languages(docs, fit_languages(docs.where(~in_fold(0))))
+    expected = fresh.select("doc_id", in_fold(0), "language.*").collect()
+    assert Counter(document_languages(spark, str(tmp_path)).collect()) == Counter(expected)
+
+
+def test_texts_scored_in_fitting_are_not_scored_again(spark, tmp_path, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def counting_udf(function, return_type):
+        def counted(slices):
+            for results in function(slices):
+                n_scored.add(len(results))
+                yield results
+
+        return sliced_udf(counted, return_type)
+
+    monkeypatch.setattr(language_id, "sliced_udf", counting_udf)
+    written_documents(spark, tmp_path, [(i, "aa", "kalo mina") for i in range(100)])
+    assert len(document_languages(spark, str(tmp_path)).collect()) == 100
+    # The one distinct text is also scored as the sample that the centroids are tried on.
+    assert n_scored.value == 100 + 1
+
+
 def test_too_many_languages_are_an_error(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
         rows = labelled(spark, [("x", "a"), ("y", "b")])
