@@ -1,3 +1,5 @@
+import re
+import sys
 from collections import Counter
 from random import Random
 
@@ -136,3 +138,34 @@ def test_ngrams_ignore_case_punctuation_and_identifiers():
     features, counts = ngram_counts("ab ab", (2, 3))
     assert sorted(counts) == [1, 2, 2, 2, 2, 2]
     assert np.array_equal(ngram_counts("  AB!! | 9f3e ab.", (2, 3)), (features, counts))
+
+
+def plain_ngram_counts(text, sizes):
+    text = text.lower()
+    words = re.sub("(?<![a-z0-9])[a-z]*[0-9][a-z0-9]*", " ", text)
+    text = words if any(map(str.isalpha, words)) else text
+    words = "".join(char if char.isalpha() else " " for char in text).split()
+    line, counts = f" {' '.join(words)} " if words else "", Counter()
+    for size in sizes:
+        for start in range(len(line) - size + 1):
+            value = 0
+            for char in line[start : start + size]:
+                value = (value ^ ord(char)) * int(language_id.HASH_MULTIPLIER) % 2**32
+            counts[value >> 16] += 1
+    return sorted(counts.items())
+
+
+@pytest.mark.parametrize("sizes", [(2, 3, 4), (1, 6)])
+def test_ngrams_equal_those_counted_one_by_one(sizes):
+    # Made-up jumbles of letters, digits and marks, some with unusual lower-case forms.
+    random = Random(11)
+    for _ in range(1000):
+        text = "".join(random.choices("abzAZ09 _.\n\0éΣİ\u212a²٣日𐐀😀", k=random.randint(0, 12)))
+        assert list(zip(*ngram_counts(text, sizes))) == plain_ngram_counts(text, sizes)
+
+
+def test_letters_are_looked_up_without_asking_unicode_again(monkeypatch):
+    every_character = map(chr, range(sys.maxunicode + 1))
+    assert language_id._letter_table().tolist() == [char.isalpha() for char in every_character]
+    monkeypatch.delattr(np.strings, "isalpha")
+    assert list(zip(*ngram_counts("Ça va?", (2,)))) == plain_ngram_counts("Ça va?", (2,))
