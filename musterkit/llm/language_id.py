document_languages: count document frequencies without sorting

Symptom: The IDF pass of document_languages, which the pipeline's language stage shares, still took 49 task seconds on 0.51 GB.
Evidence: It sorted and counted each text's n-grams and then threw the counts away; in a timing of the steps, that was about two fifths of its Python time.
Fix: Each text marks the features it has in an array of 64 KB, and the marks are summed.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 504 -> 367 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.47 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2755 -> 1572 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 24.26 -> 24.34 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 306 -> 227 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import batched
 from string import ascii_lowercase, digits
 
 import numpy as np
@@ -163,13 +164,7 @@ def ngram_counts(text: str, sizes: Sequence[int]) -> Vector:
 
     Hashes and other identifiers belong to no language, and count only if there is nothing else.
     """
-    points = _word_points(_without_identifiers(text.lower()))
-    hashes, features = np.zeros(len(points) + 1, np.uint32), []
-    for size in range(1, max(sizes) + 1):
-        hashes = (hashes[:-1] ^ points[size - 1 :]) * HASH_MULTIPLIER
-        if size in sizes:
-            features.append((hashes >> 16).astype(np.uint16))
-    ordered = np.sort(np.concatenate(features), kind="stable")
+    ordered = np.sort(np.concatenate(_hashed_ngrams(text, sizes)), kind="stable")
     is_edge = np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1], [True]])
     edges = np.flatnonzero(is_edge)
     return ordered[edges[:-1]], edges[1:] - edges[:-1]
@@ -216,6 +211,25 @@ def _word_points(text: str) -> np.ndarray:
     return np.where(is_letter, points, SPACE)[stays]
 
 
+def _hashed_ngrams(text: str, sizes: Sequence[int]) -> list[np.ndarray]:
+    """For each size, the feature of every n-gram of a text, repeats included."""
+    points = _word_points(_without_identifiers(text.lower()))
+    hashes, features = np.zeros(len(points) + 1, np.uint32), []
+    for size in range(1, max(sizes) + 1):
+        hashes = (hashes[:-1] ^ points[size - 1 :]) * HASH_MULTIPLIER
+        if size in sizes:
+            features.append((hashes >> 16).astype(np.uint16))
+    return features
+
+
+def _has_features(text: str, sizes: Sequence[int]) -> np.ndarray:
+    """For each feature, 1 if the text has it and 0 if not."""
+    found = np.zeros(N_FEATURES, np.uint8)
+    for features in _hashed_ngrams(text, sizes):
+        found[features.astype(np.intp)] = 1
+    return found
+
+
 def _direction(vectors: Iterable[Vector]) -> np.ndarray:
     total = np.zeros(N_FEATURES, np.float32)
     for features, values in vectors:
@@ -267,8 +281,9 @@ def _idf(labelled: DataFrame, n_texts: int, sizes: Sequence[int]) -> np.ndarray:
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_FEATURES, np.int64)
         for part in batch_slices(batches):
-            for text in part["text"].to_pylist():
-                np.add.at(counts, ngram_counts(text, sizes)[0], 1)
+            # Bytes are the cheapest to add, so texts go in groups whose sum fits into one.
+            for texts in batched(part["text"].to_pylist(), np.iinfo(np.uint8).max):
+                counts += sum(_has_features(text, sizes) for text in texts)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = labelled.select("text").mapInArrow(count_texts, "feature long, n long")

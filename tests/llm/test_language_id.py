@@ -169,3 +169,20 @@ def test_letters_are_looked_up_without_asking_unicode_again(monkeypatch):
     assert language_id._letter_table().tolist() == [char.isalpha() for char in every_character]
     monkeypatch.delattr(np.strings, "isalpha")
     assert list(zip(*ngram_counts("Ça va?", (2,)))) == plain_ngram_counts("Ça va?", (2,))
+
+
+def test_a_feature_counts_once_for_every_text_that_has_it(spark):
+    texts = ["kalo kalo kalo"] * 700 + ["mina 9f3e kalo", "0a1", "12 !", "", None]
+    counts = np.zeros(language_id.N_FEATURES)
+    for text in texts:
+        counts[[feature for feature, _ in plain_ngram_counts(text or "", (2, 3, 4))]] += 1
+    expected = (1 + np.log((1 + len(texts)) / (1 + counts))).astype(np.float32)
+    profiles = fit_languages(labelled(spark, [("aa", text) for text in texts]).coalesce(1))
+    assert np.array_equal(profiles.idf, expected)
+
+
+def test_features_are_marked_without_sorting(monkeypatch):
+    expected, _ = ngram_counts("kalo mina kalo", (2, 3))
+    monkeypatch.delattr(np, "sort")
+    found = language_id._has_features("kalo mina kalo", (2, 3))
+    assert np.array_equal(np.flatnonzero(found), expected)
